@@ -62,7 +62,7 @@ def dismissal_rank(deliveries: DataFrame, iterations: int = RANK_ITERATIONS) ->
     start = start.union(players.select("node", F.lit(1 / player_count)))
 
     def step(scores: DataFrame) -> DataFrame:
-        received = network.send(scores).groupBy(F.col("target").alias("node"))
+        received = network.send(scores, "score").groupBy(F.col("target").alias("node"))
         return received.agg(F.expr("sum(score * weight + bonus)").alias("score"))
 
     ranked = players.join(iterate(start, step, iterations), "node")

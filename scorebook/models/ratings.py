@@ -35,31 +35,24 @@ def team_strengths(headers: DataFrame, iterations: int = STRENGTH_ITERATIONS) ->
     teams that are not connected by any chain of matches on the same scale.
     """
     decided = appearances(headers.where(is_a_side("winner")))
-    fixtures = decided.groupBy(F.col("team_name").alias("source"), F.col("opponent").alias("target"))
-    network = Network(fixtures.agg(F.count("*").alias("matches"), F.count_if("is_win").alias("wins")))
+    # A team's link to itself counts no match and stands for the imaginary team.
+    links = decided.selectExpr(
+        "team_name AS target", "stack(2, opponent, 1, is_win, team_name, 0, false) AS (source, played, won)"
+    )
+    network = Network(
+        links.groupBy("source", "target").agg(F.sum("played").alias("matches"), F.count_if("won").alias("wins"))
+    )
+    exposure = "if(source = target, 2 / (own + 1), matches / (own + strength))"
+    updated = [
+        F.sum("matches").alias("matches"),
+        F.sum("wins").alias("wins"),
+        F.expr(f"(sum(wins) + 1) / sum({exposure})").alias("strength"),
+    ]
 
     def step(teams: DataFrame) -> DataFrame:
-        # Each team sends its strength to its pairings, so that no task needs all opponents of a team.
-        ends = network.send(teams.select("node", "strength")).selectExpr(
-            "least(source, target) AS a", "greatest(source, target) AS b", "source < target AS is_a", "*"
-        )
-        pairings = ends.groupBy("a", "b", "matches").agg(
-            F.expr("max(if(is_a, wins, 0))").alias("wins_a"),
-            F.expr("max(if(is_a, strength, 0))").alias("strength_a"),
-            F.expr("max(if(is_a, 0, strength))").alias("strength_b"),
-        )
-        shares = pairings.selectExpr(
-            "matches",
-            "matches / (strength_a + strength_b) AS exposure",
-            "stack(2, a, wins_a, strength_a, b, matches - wins_a, strength_b) AS (node, wins, strength)",
-        )
-        return shares.groupBy("node").agg(
-            F.sum("matches").alias("matches"),
-            F.sum("wins").alias("wins"),
-            F.expr("(sum(wins) + 1) / (2 / (max(strength) + 1) + sum(exposure))").alias("strength"),
-        )
+        return network.exchange(teams, "strength").groupBy(F.col("target").alias("node")).agg(*updated)
 
-    start = decided.selectExpr("team_name AS node", "1D AS strength").distinct()
+    start = network.senders().withColumn("strength", F.lit(1.0))
     return iterate(start, step, iterations).withColumnRenamed("node", "team_name")
 
 

@@ -42,18 +42,36 @@ class Network:
         hubs = self._links.groupBy("source").count().where(F.col("count") > links_per_task).collect()
         self._slices = {node: ceil(degree / links_per_task) for node, degree in hubs}
 
-    def _slice_count(self) -> Column:
-        return F.coalesce(F.try_element_at(constant(self._slices, "map<string, bigint>"), "source"), F.lit(1))
+    def _slice_count(self, node: str) -> Column:
+        return F.coalesce(F.try_element_at(constant(self._slices, "map<string, bigint>"), node), F.lit(1))
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Every link together with the columns of the row of ``values`` whose ``node`` is its source."""
-        senders = values.withColumnRenamed("node", "source")
+    def senders(self) -> DataFrame:
+        """Every ``node`` that is the source of a link."""
+        return self._links.selectExpr("source AS node").distinct()
+
+    def send(self, values: DataFrame, value: str) -> DataFrame:
+        """Every link together with the column ``value`` of the row of ``values`` whose ``node`` is its source."""
+        senders = values.selectExpr("node AS source", value)
         if not self._slices:
             return senders.join(self._links, "source")
-        copies = senders.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
-        links = self._links.withColumn("_slice", F.pmod(F.xxhash64("target"), self._slice_count()))
+        copies = senders.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slice_count("source") - 1)))
+        links = self._links.withColumn("_slice", F.pmod(F.xxhash64("target"), self._slice_count("source")))
         return copies.join(links, ["source", "_slice"]).drop("_slice")
 
+    def exchange(self, values: DataFrame, value: str) -> DataFrame:
+        """As :meth:`send`, adding the target's value as ``own``.
+
+        This needs a network whose links all run both ways and in which every node links to itself.
+        """
+        sent, inbox = self.send(values, value), ["target"]
+        if self._slices:
+            slices = self._slice_count("target")
+            everywhere, somewhere = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("source"), slices))
+            sent = sent.withColumn("_slice", F.explode(F.when(F.expr("source = target"), everywhere).otherwise(somewhere)))
+            inbox.append("_slice")
+        own = f"max(CASE WHEN source = target THEN {value} END) OVER (PARTITION BY {', '.join(inbox)}) AS own"
+        return sent.selectExpr("*", own)
+
 
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """Solve each partition's share of the links, giving every ``node`` in it the ``root`` of its piece."""

@@ -1,12 +1,14 @@
 """Joins that recur across jobs.
 
-None forces a broadcast. Dimensions grow with the data, so Spark broadcasts one only while its size
-is below the session's threshold and otherwise shuffles it, splitting skewed partitions at run time.
+Dimensions grow with the data, so none is broadcast unchecked. Either Spark compares its size with the
+session's threshold, or :func:`fits_in_broadcast` measures it. Beyond that it is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,12 @@ from pyspark.sql import functions as F
 # The number of pieces that the rows of one group are dealt into.
 GROUP_SLICES = 1024
 
+# A broadcast of this size is still far cheaper than shuffling a table a hundred times as large.
+BROADCAST_BYTES = 128 * 2**20
+
+# Rows whose ids differ only in this many low bits form one block of a blockwise lookup.
+BLOCK_BITS = 8
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, on: Mapping[str, str], take: Mapping[str, str], how: str = "inner"
@@ -31,6 +39,51 @@ def look_up(
     return rows.join(partners, list(on), how)
 
 
+def fits_in_broadcast(*tables: DataFrame) -> bool:
+    """Whether flat tables, measured row by row, are small enough together to be sent to every executor."""
+    if tables[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    sizes = []
+    for table in tables:
+        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+        sizes.append(table.selectExpr(" + ".join([f"8L * {len(table.columns) + 1}", *texts]) + " AS bytes"))
+    return (reduce(DataFrame.union, sizes).select(F.sum("bytes")).first()[0] or 0) <= BROADCAST_BYTES
+
+
+class Lookup(NamedTuple):
+    """A step that adds columns to rows, and may drop or repeat rows, by nothing but their ``keys``."""
+
+    keys: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame]
+
+
+def look_up_by_block(rows: DataFrame, row_id: str, lookups: Sequence[Lookup]) -> DataFrame:
+    """Apply several lookups into large tables while shuffling ``rows`` only once.
+
+    Rows with neighbouring ids mostly ask for the same few keys. So only the distinct keys of each
+    block of ids are resolved, and the answers come back as one small map per block. As ``row_id``
+    is unique, a block has a fixed most number of rows however common a key is.
+    """
+    blocks = rows.withColumn("_block", F.shiftright(row_id, BLOCK_BITS))
+    named = {f"_answers_{number}": lookup for number, lookup in enumerate(lookups)}
+    maps = (_answers_by_block(blocks, lookup, name).hint("merge") for name, lookup in named.items())
+    # The maps are joined to each other first, so that they are never copied once for every row.
+    joined = blocks.join(reduce(lambda left, right: left.join(right, "_block"), maps).hint("merge"), "_block")
+    for name, lookup in named.items():
+        joined = joined.select("*", F.inline(F.try_element_at(name, F.struct(*lookup.keys))))
+    return joined.drop("_block", *named)
+
+
+def _answers_by_block(blocks: DataFrame, lookup: Lookup, name: str) -> DataFrame:
+    """For each block, a map ``name`` from the keys of its rows to the lists of columns they resolve to."""
+    asked = blocks.select("_block", *lookup.keys).distinct()
+    resolved = lookup.resolve(asked).repartition("_block")
+    found = F.struct(*(column for column in resolved.columns if column not in asked.columns))
+    entries = resolved.groupBy(*asked.columns).agg(F.collect_list(found).alias("_found"))
+    answers = F.map_from_entries(F.collect_list(F.struct(F.struct(*lookup.keys), "_found")))
+    return entries.groupBy("_block").agg(answers.alias(name))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null. The key columns come from ``left``."""
     aliases = {name: f"_right_{name}" for name in on}

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import PLAYER_ROLES
 from scorebook.functions.labels import first_missing
-from scorebook.operators.joins import look_up
+from scorebook.operators.joins import Lookup, fits_in_broadcast, look_up, look_up_by_block
 from scorebook.schemas.spec import TableSpec
-from scorebook.schemas.star import DELIVERY_FACT, PLAYER_DIM, TEAM_DIM
+from scorebook.schemas.star import DELIVERY_FACT, PLAYER_DIM, SIDES, TEAM_DIM
 from scorebook.sources.tables import REJECTED
 
 # What dashboards show for a delivery without extras or without a wicket.
@@ -23,8 +23,51 @@ def _as_fact(resolved: DataFrame, *extra_columns: str) -> DataFrame:
     return renamed.select(*DELIVERY_FACT.columns, *extra_columns).fillna(PLACEHOLDERS)
 
 
-def _players_by_year(dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    return dimensions[PLAYER_DIM].withColumn("season", F.col("season_name").try_cast("bigint"))
+def _resolve(deliveries: DataFrame, tables: Sequence[DataFrame], lookups: Callable[..., list[Lookup]]) -> DataFrame:
+    """Apply the ``lookups`` into ``tables`` without a shuffle of the deliveries if possible, else with one."""
+    if not fits_in_broadcast(*tables):
+        return look_up_by_block(deliveries, "delivery_id", lookups(*tables))
+    for lookup in lookups(*(F.broadcast(table) for table in tables)):
+        deliveries = lookup.resolve(deliveries)
+    return deliveries
+
+
+def _members(dimensions: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
+    players = dimensions[PLAYER_DIM].withColumn("season", F.col("season_name").try_cast("bigint"))
+    return [dimensions[TEAM_DIM], players.drop("season_name")]
+
+
+def _id_lookup(dimension: DataFrame, on: Mapping[str, str], take: Mapping[str, str], how: str = "inner") -> Lookup:
+    return Lookup(list(on), lambda rows: look_up(rows, dimension, on, take, how))
+
+
+def _by_name(teams: DataFrame, players: DataFrame) -> list[Lookup]:
+    return [
+        _id_lookup(teams, {"team_name": "team_name"}, {"team_id": "team_id"}),
+        *(
+            _id_lookup(players, {role: "player_name", "season": "season"}, {f"{role}_id": "player_id"})
+            for role in PLAYER_ROLES
+        ),
+    ]
+
+
+def _by_name_and_team(teams: DataFrame, players: DataFrame, matches: DataFrame) -> list[Lookup]:
+    def player(role: str, team: str) -> Lookup:
+        on = {role: "player_name", team: "team_name", "season": "season"}
+        return _id_lookup(players, on, {f"{role}_id": "player_id"}, "left")
+
+    def bowler(rows: DataFrame) -> DataFrame:
+        sides = {name: name for name in SIDES.values()}
+        other = F.expr("CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END")
+        rows = look_up(rows, matches, {"match_id": "match_number"}, sides, "left").withColumn("fielding_team", other)
+        return player("bowler", "fielding_team").resolve(rows.drop(*sides))
+
+    return [
+        _id_lookup(teams, {"team_name": "team_name"}, {"team_id": "team_id"}, "left"),
+        Lookup(["bowler", "team_name", "season", "match_id"], bowler),
+        player("batter", "team_name"),
+        player("non_striker", "team_name"),
+    ]
 
 
 def delivery_fact_rows(deliveries: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -33,28 +76,16 @@ def delivery_fact_rows(deliveries: DataFrame, dimensions: Mapping[TableSpec, Dat
     A delivery with an unknown team or player gives no row, and a name that two teams listed in one
     year gives a row for each. :func:`resolve_by_team` avoids the second effect.
     """
-    players = _players_by_year(dimensions)
-    resolved = look_up(deliveries, dimensions[TEAM_DIM], {"team_name": "team_name"}, {"team_id": "team_id"})
-    for role in PLAYER_ROLES:
-        resolved = look_up(resolved, players, {role: "player_name", "season": "season"}, {f"{role}_id": "player_id"})
-    return _as_fact(resolved)
+    return _as_fact(_resolve(deliveries, _members(dimensions), _by_name))
 
 
 def resolve_by_team(deliveries: DataFrame, matches: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The corrected fact: batters are found in the batting team and the bowler in the match's other team.
 
-    Every delivery gives exactly one row. One that misses its match or a member is marked
-    ``rejected`` and has a ``reason``.
+    Every delivery gives exactly one row. One whose match names no such other team, or that misses a
+    member, is marked ``rejected`` and has a ``reason``.
     """
-    players = _players_by_year(dimensions)
-    sides = {"match": "match_number", "first_team": "first_team", "second_team": "second_team"}
-    resolved = look_up(deliveries, matches, {"match_id": "match_number"}, sides, "left").withColumn(
-        "fielding_team", F.expr("CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END")
-    )
-    resolved = look_up(resolved, dimensions[TEAM_DIM], {"team_name": "team_name"}, {"team_id": "team_id"}, "left")
-    for role in PLAYER_ROLES:
-        team = "fielding_team" if role == "bowler" else "team_name"
-        on = {role: "player_name", team: "team_name", "season": "season"}
-        resolved = look_up(resolved, players, on, {f"{role}_id": "player_id"}, "left")
-    reason = first_missing(["match", "fielding_team", "team_id", *(f"{role}_id" for role in PLAYER_ROLES)])
+    tables = [*_members(dimensions), matches.select("match_number", *SIDES.values())]
+    reason = first_missing(["fielding_team", "team_id", *(f"{role}_id" for role in PLAYER_ROLES)])
+    resolved = _resolve(deliveries, tables, _by_name_and_team)
     return _as_fact(resolved.withColumns({"reason": reason, REJECTED: reason.isNotNull()}), "reason", REJECTED)

@@ -33,7 +33,7 @@ from scorebook.schemas.star import DELIVERY_FACT, MATCH_FACT, PLAYER_DIM, STAR,
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.inputs import Inputs
 from scorebook.sources.literals import literal_table
-from scorebook.sources.scratch import cut_lineage, scratch_path
+from scorebook.sources.scratch import interim_table, scratch_path
 from scorebook.sources.tables import Warehouse
 
 # The jobs that load in steps first backfill what was uploaded before this day and then catch up.
@@ -229,7 +229,7 @@ def player_dim_append(
 def match_fact(spark: SparkSession, data_dir: str, root: str | None = None, corrected: bool = False) -> DataFrame:
     """Store the match fact, and report the matches that it leaves out."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    matches, deliveries = cut_lineage(prepare_matches(inputs.headers(), inputs.venue_rules())), inputs.deliveries()
+    matches, deliveries = interim_table(prepare_matches(inputs.headers(), inputs.venue_rules())), inputs.deliveries()
     members = for_each_dimension(Dimension.build, dimensions.OF_MATCHES, matches)
     fact, _ = run_together(
         spark,
@@ -294,7 +294,7 @@ def star_incremental_refresh(
 
 
 def _export_star(inputs: Inputs, export: Export) -> None:
-    matches = cut_lineage(prepare_matches(inputs.headers(), inputs.venue_rules()))
+    matches = interim_table(prepare_matches(inputs.headers(), inputs.venue_rules()))
     export.publish(star_tables(StarSources(matches, inputs.players(), inputs.deliveries())))
 
 

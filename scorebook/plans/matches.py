@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_APPLICABLE
 from scorebook.operators.ranking import top_per_group
+from scorebook.operators.updates import update_from
 from scorebook.schemas.inputs import VENUE_RULES
 from scorebook.sources.literals import literal_table
 
@@ -16,6 +17,14 @@ PLAYOFF_STAGES = ("Qualifier_1", "Eliminator", "Qualifier_2", FINAL)
 SEMI_FINAL_STAGES = ("SemiFinal_1", "SemiFinal_2", FINAL)
 SEMI_FINAL_SEASONS = ("2007/08", "2009")
 
+# Each kind of venue rule, with the columns that it matches and the column that it replaces.
+RULE_KINDS = {
+    "venue_alias": (("venue",), "venue"),
+    "city_alias": (("city",), "city"),
+    "city_at_venue": (("venue", "city"), "city"),
+    "city_of_venue": (("venue",), "city"),
+}
+
 # Repairs for well-known grounds, for users without a rule table: kind, venue, city and new value.
 BUILT_IN_VENUE_RULES = (
     ("venue_alias", "M.Chinnaswamy Stadium", None, "M Chinnaswamy Stadium"),
@@ -53,12 +62,12 @@ def label_playoffs(matches: DataFrame) -> DataFrame:
     return matches.join(stages, "match_number", "left").fillna({"play_offs": NOT_APPLICABLE})
 
 
-def _apply_rules(rows: DataFrame, rules: DataFrame, kind: str, matching: list[str], target: str) -> DataFrame:
-    """Replace ``target`` where a rule of this kind matches. Of conflicting rules the oldest wins."""
+def apply_rules(rows: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
+    """Apply the venue rules of one kind. Of conflicting rules, the one with the lowest id wins."""
+    matching, target = RULE_KINDS[kind]
     of_kind = rules.where(F.col("rule_kind") == kind)
-    winners = of_kind.groupBy(*matching).agg(F.min_by("new_value", "rule_id").alias("_replacement"))
-    matched = rows.join(winners, matching, "left")
-    return matched.withColumn(target, F.coalesce("_replacement", target)).select(*rows.columns)
+    winners = of_kind.groupBy(*matching).agg(F.min_by("new_value", "rule_id").alias("new_value"))
+    return update_from(rows, winners, {name: name for name in matching}, target, "new_value")
 
 
 def clean_venues(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -68,11 +77,11 @@ def clean_venues(rows: DataFrame, rules: DataFrame) -> DataFrame:
     with any padding, while the two kinds of rule that set a city see trimmed, standard names.
     """
     rows = rows.withColumn("venue", F.substring_index("venue", ",", 1))
-    rows = _apply_rules(rows, rules, "venue_alias", ["venue"], "venue")
-    rows = _apply_rules(rows, rules, "city_alias", ["city"], "city")
+    rows = apply_rules(rows, rules, "venue_alias")
+    rows = apply_rules(rows, rules, "city_alias")
     rows = rows.withColumns({"venue": F.trim("venue"), "city": F.trim("city")})
-    rows = _apply_rules(rows, rules, "city_at_venue", ["venue", "city"], "city")
-    return _apply_rules(rows, rules, "city_of_venue", ["venue"], "city")
+    rows = apply_rules(rows, rules, "city_at_venue")
+    return apply_rules(rows, rules, "city_of_venue")
 
 
 def clean_matches(matches: DataFrame, venue_rules: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from scorebook.schemas.spec import struct_of
 _ROOT_KINDS = struct_of({"meta": ANY_OBJECT, "info": "variant", "innings": ANY_ARRAY})
 _JSON_WHITE_SPACE = " \t\n\r"
 
+# No JSON object can be cast to this type, so asking for it skips the work of building documents.
+_NO_CONTENT = "boolean"
+
 
 def _parse(files: DataFrame) -> DataFrame:
     """Add ``is_json`` and ``parsed``, an array whose first element is the file's value.
@@ -64,7 +67,7 @@ def count_documents(files: DataFrame) -> DataFrame:
     return _judge(files).withColumns(counts).drop("file_text", "parsed", "is_json", "reason")
 
 
-def split_documents(files: DataFrame, kind: str) -> DataFrame:
+def split_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
     """One row per document of each file, or per file that holds no JSON at all. Nothing is shuffled.
 
     In place of ``file_text`` the rows have ``file_row``, the place in the file from 1 or 0 for an
@@ -91,7 +94,7 @@ def split_documents(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def loadable_documents(files: DataFrame, kind: str) -> DataFrame:
+def loadable_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
     """The rows of :func:`split_documents` that have all three roots."""
     return split_documents(files, kind).where("reason IS NULL").drop("reason", "rejected_text")
 

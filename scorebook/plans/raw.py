@@ -36,7 +36,8 @@ def with_content_key(files: DataFrame) -> DataFrame:
     return files.withColumn("stg_file_hashkey", F.sha2("file_text", 256))
 
 
-def _raw_rows(files: DataFrame) -> DataFrame:
+def raw_rows(files: DataFrame) -> DataFrame:
+    """The roots and lineage of every document, and the ``rejected`` rows that belong in the quarantine."""
     documents = split_documents(with_content_key(files), struct_of(dict.fromkeys(ROOTS, "variant")))
     return _with_lineage(documents).selectExpr("*", "document.*", f"reason IS NOT NULL AS {REJECTED}")
 
@@ -49,19 +50,19 @@ def _with_lineage(documents: DataFrame) -> DataFrame:
 
 def rejected_documents(files: DataFrame) -> DataFrame:
     """What a load of ``files`` would quarantine, found without building the documents that are fine."""
-    return _with_lineage(split_documents(files, "boolean")).where("reason IS NOT NULL").drop("document")
+    return _with_lineage(split_documents(files)).where("reason IS NOT NULL").drop("document")
 
 
 def load_files(files: DataFrame, warehouse: Warehouse) -> int:
     """Replace the raw table and its quarantine with the content of ``files``; return the documents loaded."""
-    loaded = warehouse.table(RAW_MATCHES).replace(_raw_rows(files), warehouse.table(REJECTED_DOCUMENTS))
+    loaded = warehouse.table(RAW_MATCHES).replace(raw_rows(files), warehouse.table(REJECTED_DOCUMENTS))
     warehouse.table(LOAD_HISTORY).clear()
     return loaded
 
 
 def append_files(files: DataFrame, warehouse: Warehouse, batch: str) -> int:
     """Add the content of ``files`` to the raw table and its quarantine, once per ``batch`` name."""
-    return warehouse.table(RAW_MATCHES).append(_raw_rows(files), batch, warehouse.table(REJECTED_DOCUMENTS))
+    return warehouse.table(RAW_MATCHES).append(raw_rows(files), batch, warehouse.table(REJECTED_DOCUMENTS))
 
 
 def load_new_files(files: DataFrame, warehouse: Warehouse) -> LoadResult:

@@ -12,7 +12,7 @@ from scorebook.concurrency import run_together
 from scorebook.functions.cricket import PLAYER_ROLES
 from scorebook.operators.constraints import union_all
 from scorebook.operators.joins import look_up
-from scorebook.operators.reshape import conform, stack
+from scorebook.operators.reshape import conform
 from scorebook.plans import dimensions
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
 from scorebook.plans.dimensions import extend_dimension, for_each_dimension, members_added
@@ -43,7 +43,7 @@ def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse) ->
         warehouse: Holds the star and the match table that it was built from.
     """
     match_table = warehouse.table(CLEAN_MATCHES)
-    matches = cut_lineage(conform(sources.matches, CLEAN_MATCHES.columns))
+    matches = interim_table(conform(sources.matches, CLEAN_MATCHES.columns))
     changed = cut_lineage(matches.subtract(match_table.read()))
 
     before = warehouse.read_all(dimension.spec for dimension in dimensions.ALL)
@@ -54,7 +54,7 @@ def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse) ->
     causes = (
         changed.selectExpr("match_number AS match_id"),
         sources.deliveries.where(is_new).select("match_id"),
-        _matches_naming_newcomers(sources, warehouse),
+        _matches_naming_newcomers(sources._replace(deliveries=sources.deliveries.where(~is_new)), warehouse),
     )
     affected, _ = run_together(
         warehouse.spark, lambda: interim_table(union_all(causes).distinct()), lambda: _verify_ids(before, after)
@@ -85,20 +85,16 @@ def _matches_naming_newcomers(sources: StarSources, warehouse: Warehouse) -> Dat
         table = warehouse.table(spec)
         return members_added(table, range(known.get(spec.name, 0) + 1, table.version() + 1))
 
-    def mention(scope: Column, name: str) -> dict[str, Column]:
-        return {"scope": scope, "name": F.col(name)}
-
-    team, year = F.lit("team"), F.col("season").cast("string")
-    added = newcomers(TEAM_DIM).select(stack(mention(team, "team_name")))
-    added = added.unionByName(newcomers(PLAYER_DIM).select(stack(mention(F.col("season_name"), "player_name"))))
-    in_matches = sources.matches.select(
-        F.col("match_number").alias("match_id"), stack(mention(team, "toss_winner"), mention(team, "winner"))
-    )
-    in_deliveries = sources.deliveries.select(
-        "match_id", stack(mention(team, "team_name"), *(mention(year, role) for role in PLAYER_ROLES))
+    teams = newcomers(TEAM_DIM)
+    players = newcomers(PLAYER_DIM).withColumn("season", F.col("season_name").try_cast("bigint"))
+    team_uses = sources.matches.selectExpr("match_number AS match_id", "explode(array(toss_winner, winner)) AS team_name")
+    team_uses = team_uses.unionByName(sources.deliveries.select("match_id", "team_name"))
+    in_their_years = sources.deliveries.join(players.select("season").distinct(), "season", "left_semi")
+    player_uses = in_their_years.select("match_id", "season", F.explode(F.array(*PLAYER_ROLES)).alias("player_name"))
+    return union_all(
+        uses.distinct().join(members, uses.drop("match_id").columns, "left_semi").select("match_id")
+        for uses, members in ((team_uses, teams), (player_uses, players))
     )
-    mentions = in_matches.unionByName(in_deliveries).distinct()
-    return mentions.join(added, ["scope", "name"], "left_semi").select("match_id")
 
 
 def _merge_facts(

@@ -5,19 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.cricket import DELIVERY_KEY
+from scorebook.functions.cricket import DELIVERY_KEY, INNINGS_KEY
+from scorebook.operators.joins import fits_in_broadcast
 from scorebook.operators.ranking import first_per_group
 from scorebook.schemas.inputs import MATCH_DELIVERIES
 from scorebook.schemas.spec import TableSpec
-from scorebook.sources.scratch import interim_table
+from scorebook.sources.scratch import cut_lineage, interim_table
 from scorebook.sources.tables import Table
 
 DELIVERIES_BY_SEASON = TableSpec("clean", "deliveries_by_season", MATCH_DELIVERIES.columns, key="delivery_id")
 
+_OVERS_PER_WORD = 5
+_BITS_PER_OVER = 12
+
+
+def _suspect_matches(deliveries: DataFrame) -> DataFrame:
+    """The matches that may hold repeats, found while shuffling about one row in twenty.
+
+    Each ball of a few consecutive overs sets one bit of a word, and a word with fewer bits than rows
+    is suspect. Two different balls share a bit only in a freakishly long over, which does no harm.
+    """
+    bit = f"pmod(over_no, {_OVERS_PER_WORD}) * {_BITS_PER_OVER} + pmod(ball_no, {_BITS_PER_OVER})"
+    words = deliveries.groupBy(*INNINGS_KEY, "extra_no", "wicket_no", F.expr(f"over_no DIV {_OVERS_PER_WORD}"))
+    judged = words.agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({bit})))) < count(*)").alias("is_suspect"))
+    return cut_lineage(judged.where("is_suspect").select("match_id").distinct())
+
+
+def _set_apart(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no repeat, and the rest. With too many suspects, all rows are the rest."""
+    suspects = _suspect_matches(deliveries)
+    if not fits_in_broadcast(suspects):
+        return deliveries.where("false"), deliveries
+    suspects = F.broadcast(suspects)
+    return deliveries.join(suspects, "match_id", "left_anti"), deliveries.join(suspects, "match_id", "left_semi")
+
 
 def without_repeats(deliveries: DataFrame) -> DataFrame:
-    """Of the rows that describe the same ball, extra and wicket, the one with the lowest id."""
-    return first_per_group(deliveries, DELIVERY_KEY, ["delivery_id"])
+    """Of the rows that describe the same ball, extra and wicket, the one with the lowest id.
+
+    Repeats are rare, so only the rows of suspect matches are shuffled and compared.
+    """
+    sound, doubtful = _set_apart(deliveries)
+    return sound.unionByName(first_per_group(doubtful, DELIVERY_KEY, ["delivery_id"]))
 
 
 def remove_repeats(table: Table) -> list[int]:
@@ -26,7 +55,8 @@ def remove_repeats(table: Table) -> list[int]:
     The search reads only key columns, and the files of seasons without repeats are not touched.
     """
     key = ["season", *DELIVERY_KEY]
-    copies = table.read().groupBy(*key).agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("copies"))
+    _, doubtful = _set_apart(table.read())
+    copies = doubtful.groupBy(*key).agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("copies"))
     repeated = interim_table(copies.where("copies > 1"))
     seasons = sorted(season for (season,) in repeated.select("season").distinct().collect())
     if seasons:

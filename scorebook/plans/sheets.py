@@ -24,6 +24,8 @@ TYPED_SHEETS = TableSpec(
 # The venue dimension together with the sheet that each row was filled from. Both specs name one table.
 DESCRIBED_VENUES = VENUE_DIM.with_columns({**VENUE_DIM.columns, "sheet_id": "bigint"})
 
+_GROUND = ["venue_name", "city"]
+
 CONVERSIONS = {
     "capacity": to_count,
     "flood_light": to_flag,
@@ -64,9 +66,12 @@ def insert_sheets(sheets: DataFrame, warehouse: Warehouse) -> None:
     table.append(type_sheets(new), batch)
 
 
+def newest_sheets(sheets: DataFrame) -> DataFrame:
+    """The latest sheet of each ground. An undated one counts as oldest, and the highest id breaks ties."""
+    return first_per_group(sheets.dropna(subset=_GROUND), _GROUND, [F.desc_nulls_last("updated_ts"), F.desc("sheet_id")])
+
+
 def describe_venues(sheets: DataFrame, warehouse: Warehouse) -> None:
     """Update the stored venue dimension from the newest sheet of each ground. Ids and members stay."""
-    ground = ["venue_name", "city"]
-    newest = first_per_group(sheets.dropna(subset=ground), ground, [F.desc_nulls_last("updated_ts"), F.desc("sheet_id")])
     table = warehouse.table(DESCRIBED_VENUES)
-    table.replace(table.read().select("venue_id", *ground).join(type_sheets(newest), ground, "left"))
+    table.replace(table.read().select("venue_id", *_GROUND).join(type_sheets(newest_sheets(sheets)), _GROUND, "left"))

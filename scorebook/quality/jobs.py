@@ -12,7 +12,7 @@ from scorebook.plans.star import StarSources
 from scorebook.quality import anomalies, integrity, landed, venues
 from scorebook.schemas.documents import DOCUMENT_KEY
 from scorebook.sources.inputs import Inputs
-from scorebook.sources.scratch import cut_lineage
+from scorebook.sources.scratch import interim_table
 
 
 def document_meta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star_sources(inputs: Inputs) -> StarSources:
-    matches = cut_lineage(prepare_matches(inputs.headers(), inputs.venue_rules()))
+    matches = interim_table(prepare_matches(inputs.headers(), inputs.venue_rules()))
     return StarSources(matches, inputs.players(), inputs.deliveries())
 
 
