@@ -4,6 +4,6 @@ WITH written AS (
     FROM (${judged_documents})
     WHERE reason IS NULL
 )
-SELECT file_name, file_row, CASE WHEN day ~ '\d{4}-\d\d-\d\d' THEN try_cast(day AS DATE) END AS match_date,
+SELECT file_name, file_row, CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') THEN try_cast(day AS DATE) END AS match_date,
        teams[1] AS first_team, teams[2] AS second_team
 FROM written

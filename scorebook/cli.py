@@ -17,9 +17,9 @@ from scorebook.plans.summaries import warehouse_inventory
 from scorebook.schemas.inputs import MATCH_DELIVERIES, MATCH_HEADERS, MATCH_RAW, VENUE_RULES
 from scorebook.session import open_session
 from scorebook.sources.landing import read_landing, watch_landing
+from scorebook.sources.streams import watch_table
 from scorebook.sources.tables import Warehouse
 from scorebook.streaming import ingest, monitoring, results, scores
-from scorebook.streaming.runner import watch_table
 
 # Each stream over input tables, with the tables that it reads.
 STREAMS = {

@@ -63,14 +63,16 @@ class Network:
 
         This needs a network whose links all run both ways and in which every node links to itself.
         """
-        sent, inbox = self.send(values, value), ["target"]
-        if self._slices:
-            slices = self._slice_count("target")
-            everywhere, somewhere = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("source"), slices))
-            sent = sent.withColumn("_slice", F.explode(F.when(F.expr("source = target"), everywhere).otherwise(somewhere)))
-            inbox.append("_slice")
-        own = f"max(CASE WHEN source = target THEN {value} END) OVER (PARTITION BY {', '.join(inbox)}) AS own"
-        return sent.selectExpr("*", own)
+        sent = self.send(values, value)
+        own = f"max(CASE WHEN source = target THEN {value} END)"
+        if not self._slices:
+            return sent.selectExpr("*", f"{own} OVER (PARTITION BY target) AS own")
+        # A hub's messages are dealt into slices too, and its message to itself visits every one.
+        slices = self._slice_count("target")
+        everywhere, somewhere = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("source"), slices))
+        sliced = sent.withColumn("_slice", F.explode(F.when(F.expr("source = target"), everywhere).otherwise(somewhere)))
+        informed = sliced.selectExpr("*", f"{own} OVER (PARTITION BY target, _slice) AS own")
+        return informed.where("source <> target OR _slice = 0").drop("_slice")
 
 
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:

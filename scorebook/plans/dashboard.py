@@ -53,9 +53,9 @@ def team_seasons(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     )
 
     batted = read(star.DELIVERY_FACT).select("match_id", "team_id", "batter_id").distinct()
-    batted = look_up(batted, matches, {"match_id": "match_id"}, {"season_id": "season_id"})
+    playing = matches.selectExpr("match_id", "season_id", "explode(array(team_a_id, team_b_id)) AS team_id")
     batters = (
-        resolve(batted, "batter_id", star.PLAYER_DIM, "player_name")
+        resolve(batted.join(playing, ["match_id", "team_id"]), "batter_id", star.PLAYER_DIM, "player_name")
         .groupBy("season_id", "team_id")
         .agg(F.count_distinct("player_name").alias("batters"))
     )

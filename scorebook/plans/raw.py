@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.constraints import union_all
 from scorebook.operators.joins import look_up
 from scorebook.plans.parsing import split_documents
 from scorebook.schemas.documents import ROOTS
@@ -75,8 +76,9 @@ def load_new_files(files: DataFrame, warehouse: Warehouse) -> LoadResult:
     run_no = history.version() + 1
     batch = f"run-{run_no}"
 
-    from_full_load = raw.read([WHOLE]).select(*_FILE_KEY).distinct()
-    known = history.read().select(*_FILE_KEY).unionByName(from_full_load).withColumn("known", F.lit(True))
+    # A full load keeps no history, so its files are known by the rows they left.
+    records = (history.read(), raw.read([WHOLE]), warehouse.table(REJECTED_DOCUMENTS).read([WHOLE]))
+    known = union_all(rows.select(*_FILE_KEY) for rows in records).distinct().withColumn("known", F.lit(True))
     landed = with_content_key(files).withColumnRenamed("file_name", "stg_file_name").select(*_FILE_KEY)
     landed = interim_table(landed.join(known, _FILE_KEY, "left"))
     files_landed, files_known = landed.select(F.count("*"), F.count("known")).first()

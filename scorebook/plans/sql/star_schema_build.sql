@@ -1,5 +1,3 @@
-SELECT table_name, count(cells) AS row_count, count(DISTINCT id) AS distinct_ids, max(id) AS max_id
-FROM unnest(['date_dim', 'referee_dim', 'tv_umpire_dim', 'umpires_dim', 'team_dim', 'season_dim', 'player_dim',
-             'venue_dim', 'match_type_dim', 'play_off_dim', 'match_fact', 'delivery_fact']) AS star(table_name)
-LEFT JOIN (${star_rows}) USING (table_name)
+SELECT table_name, count(id) AS row_count, count(DISTINCT id) AS distinct_ids, max(id) AS max_id
+FROM (${star_rows})
 GROUP BY table_name

@@ -16,6 +16,8 @@ DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

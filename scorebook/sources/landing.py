@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.sources.files import Location
+from scorebook.sources.streams import file_stream
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
@@ -46,7 +47,5 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear below ``folder``, as a stream. Zero-byte files give no row here."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True), Location(spark, folder))
+    scan = file_stream(spark, files_per_batch).text(folder, wholetext=True)
+    return _as_files(scan, Location(spark, folder))

@@ -1,25 +1,16 @@
-"""What all streams have in common: their sources, triggers and saved progress."""
+"""What all streams have in common: triggers, saved progress and logs of their batches."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scorebook.schemas.spec import TableSpec
 from scorebook.sources.tables import Table, Warehouse
 
 
-def watch_table(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
     """Start a stream from the progress that the warehouse holds under ``name``."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
