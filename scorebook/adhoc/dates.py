@@ -45,7 +45,8 @@ def matches_by_day_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formats_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the matches of each type on each day of the week, from 1 for Monday."""
-    return _matches_by(spark, data_dir, match_type=F.col("match_type"), weekday=iso_weekday("match_date").cast("bigint"))
+    weekday = iso_weekday("match_date").cast("bigint")
+    return _matches_by(spark, data_dir, match_type=F.col("match_type"), weekday=weekday)
 
 
 def matches_by_day_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,5 +84,6 @@ def balls_by_dismissal(spark: SparkSession, data_dir: str) -> DataFrame:
 def fielding_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every mention of a fielder by innings, over, ball and wicket."""
     balls = each_ball(Inputs(spark, data_dir).documents(["wickets"]))
-    fielders = flatten(flatten(balls, "ball.wickets", "wicket", "wicket_no"), "wicket.fielders", "fielder", "fielder_no")
+    wickets = flatten(balls, "ball.wickets", "wicket", "wicket_no")
+    fielders = flatten(wickets, "wicket.fielders", "fielder", "fielder_no")
     return fielders.select(*VERSION_KEY, "innings_no", "over_pos", "ball_no", "wicket_no", "fielder_no", "fielder.name")

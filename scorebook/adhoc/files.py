@@ -53,14 +53,16 @@ def bundled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a load would take, and what it would skip for each reason."""
     documents = split_documents(Inputs(spark, data_dir).files())
-    return documents.groupBy(F.coalesce("reason", F.lit("loaded")).alias("outcome")).agg(F.count("*").alias("documents"))
+    outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
+    return documents.groupBy(outcome).agg(F.count("*").alias("documents"))
 
 
 def null_token_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each key of ``info``, the documents that write a placeholder text where they mean null."""
     documents = loadable_documents(Inputs(spark, data_dir).files(), "struct<info: map<string, string>>")
     members = documents.select(F.explode("document.info").alias("key_name", "token"))
-    return members.where(F.col("token").isin(*NULL_TOKENS)).groupBy("key_name", "token").agg(F.count("*").alias("documents"))
+    tokens = members.where(F.col("token").isin(*NULL_TOKENS))
+    return tokens.groupBy("key_name", "token").agg(F.count("*").alias("documents"))
 
 
 def values_at_path(spark: SparkSession, data_dir: str, path: str = "$.info.toss.decision") -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT 'match_details_clean' AS table_name, 'match_number' AS column_name, count(*) - count(DISTINCT match_number) AS violations
+SELECT 'match_details_clean' AS table_name, 'match_number' AS column_name,
+       count(*) - count(DISTINCT match_number) AS violations
 FROM match_headers
 UNION ALL SELECT 'player_clean_tbl', 'roster_id', count(*) - count(DISTINCT roster_id) FROM match_players
 UNION ALL SELECT 'delivery_clean_tbl', 'delivery_id', count(*) - count(DISTINCT delivery_id) FROM match_deliveries

@@ -37,7 +37,8 @@ def daily_activity(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Matches and runs on every day of each competition's season, rest days included, with a seven-day total."""
     season = ["event_name", "season"]
     matches = _with_runs(headers.dropna(subset=[*season, "match_date"]), deliveries)
-    played = matches.groupBy(*season, "match_date").agg(F.count("*").alias("matches"), sum_or_zero("runs").alias("runs"))
+    by_day = matches.groupBy(*season, "match_date")
+    played = by_day.agg(F.count("*").alias("matches"), sum_or_zero("runs").alias("runs"))
 
     # Each match day also stands for the rest days up to the next one.
     eve_of_next = F.date_sub(F.lead("match_date").over(Window.partitionBy(*season).orderBy("match_date")), 1)

@@ -1,6 +1,6 @@
 """Figures for single matches and innings.
 
-Windows here run over rows that are already reduced to the batters, teams, overs or distinct balls of
+Windows here run over rows that are already reduced to the batters, teams, overs or partnerships of
 one match, so their size is set by the game and not by how often a match was stored.
 """
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import INNINGS_KEY, OVER_KEY, is_ball, is_wicket, shows_extra
 from scorebook.functions.numbers import sum_or_zero
-from scorebook.plans.repair import without_repeats
+from scorebook.plans.repair import first_arrivals, without_repeats
+
+OVERS_PER_PART = 100
 
 
 def _place_in_match(score: str) -> Column:
@@ -56,31 +58,48 @@ def over_progress(deliveries: DataFrame) -> DataFrame:
     return running_scores(without_repeats(deliveries)).withColumn("runs_needed", needed).drop("target")
 
 
-def partnerships(deliveries: DataFrame) -> DataFrame:
-    """The unbroken stretches of an innings in which the same two players bat. Repeated rows count once."""
-    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over_no", "ball_no")
-    balls = without_repeats(deliveries.where(is_ball())).withColumns(
-        {"player_a": F.least("batter", "non_striker"), "player_b": F.greatest("batter", "non_striker")}
-    )
-    same_a, same_b = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("player_a", "player_b"))
+def _join_stretches(stretches: DataFrame, *within: str) -> DataFrame:
+    """Merge and number the consecutive stretches of an innings, or of a part of it, that have the same pair."""
+    pair = ("player_a", "player_b")
+    in_order = Window.partitionBy(*INNINGS_KEY, *within).orderBy("first_over", "step")
+    same_a, same_b = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in pair)
     return (
-        balls.withColumn("opens", ~(same_a & same_b))
-        .withColumn("partnership_no", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*INNINGS_KEY, "partnership_no", "player_a", "player_b")
+        stretches.withColumn("opens", ~(same_a & same_b))
+        .withColumn("step", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*INNINGS_KEY, *within, "step", *pair)
         .agg(
-            F.min("over_no").alias("first_over"),
-            F.max("over_no").alias("last_over"),
-            F.count("*").alias("balls"),
-            sum_or_zero("total").alias("runs"),
+            F.min("first_over").alias("first_over"),
+            F.max("last_over").alias("last_over"),
+            F.sum("balls").alias("balls"),
+            sum_or_zero("runs").alias("runs"),
         )
     )
 
 
+def partnerships(deliveries: DataFrame) -> DataFrame:
+    """The unbroken stretches of an innings in which the same two players bat. Repeated rows count once.
+
+    Balls are merged within parts of an innings first, so that no task has to sort a whole one.
+    """
+    balls = without_repeats(deliveries.where(is_ball())).selectExpr(
+        *INNINGS_KEY,
+        f"over_no DIV {OVERS_PER_PART} AS part",
+        "least(batter, non_striker) AS player_a",
+        "greatest(batter, non_striker) AS player_b",
+        "over_no AS first_over",
+        "over_no AS last_over",
+        "ball_no AS step",
+        "1 AS balls",
+        "total AS runs",
+    )
+    return _join_stretches(_join_stretches(balls, "part")).withColumnRenamed("step", "partnership_no")
+
+
 def innings_scoreboard(deliveries: DataFrame) -> DataFrame:
     """The state of every innings: its totals and its latest ball. Repeated rows count once."""
     latest = F.struct("over_no", "ball_no", F.bitwise_not("delivery_id"), "team_name", "batter")
     totals = (
-        without_repeats(deliveries)
+        first_arrivals(deliveries)
         .groupBy(*INNINGS_KEY)
         .agg(
             F.count_if(is_ball()).alias("balls"),

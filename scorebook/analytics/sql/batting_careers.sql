@@ -1,10 +1,13 @@
 WITH totals AS (
-    SELECT batter, count(*) AS innings, sum(runs)::BIGINT AS runs, sum(fours)::BIGINT AS fours, sum(sixes)::BIGINT AS sixes,
+    SELECT batter, count(*) AS innings, sum(runs)::BIGINT AS runs, sum(fours)::BIGINT AS fours,
+           sum(sixes)::BIGINT AS sixes,
            max(runs) AS highest, count(*) FILTER (runs >= 50) AS fifties,
            sum(balls)::BIGINT - (SELECT count(*) FROM match_deliveries
-                                 WHERE batter = scores.batter AND wicket_no = 1 AND extra_type = 'wides') AS balls_faced,
+                                 WHERE batter = scores.batter AND wicket_no = 1
+                                     AND extra_type = 'wides') AS balls_faced,
            (SELECT count(*) FROM match_deliveries
-            WHERE player_out = scores.batter AND extra_no = 1 AND player_out_kind IS DISTINCT FROM 'retired hurt') AS dismissals
+            WHERE player_out = scores.batter AND extra_no = 1
+                AND player_out_kind IS DISTINCT FROM 'retired hurt') AS dismissals
     FROM (${innings_scores}) AS scores
     GROUP BY batter
 )

@@ -1,6 +1,7 @@
 WITH matches AS (
     SELECT event_name, season, match_date AS full_dt, match_number,
-           (SELECT sum(total) FROM match_deliveries WHERE match_id = match_number AND extra_no = 1 AND wicket_no = 1) AS runs
+           (SELECT sum(total) FROM match_deliveries
+               WHERE match_id = match_number AND extra_no = 1 AND wicket_no = 1) AS runs
     FROM match_headers
     WHERE event_name IS NOT NULL AND season IS NOT NULL AND match_date IS NOT NULL
 ), days AS (
@@ -13,4 +14,5 @@ WITH matches AS (
     FROM days LEFT JOIN matches USING (event_name, season, full_dt)
     GROUP BY event_name, season, full_dt
 )
-SELECT *, (sum(runs) OVER (PARTITION BY event_name, season ORDER BY full_dt ROWS 6 PRECEDING))::BIGINT AS runs_7d FROM daily
+SELECT *, (sum(runs) OVER (PARTITION BY event_name, season ORDER BY full_dt ROWS 6 PRECEDING))::BIGINT AS runs_7d
+FROM daily

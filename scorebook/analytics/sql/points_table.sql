@@ -15,6 +15,7 @@ WITH batted AS (
     WHERE season_match_number IS NOT NULL AND event_name IS NOT NULL AND season IS NOT NULL
     GROUP BY event_name, season, team_name
 )
-SELECT * EXCLUDE (run_rate_for, run_rate_against), rank() OVER (PARTITION BY event_name, season ORDER BY points DESC) AS place,
+SELECT * EXCLUDE (run_rate_for, run_rate_against),
+       rank() OVER (PARTITION BY event_name, season ORDER BY points DESC) AS place,
        run_rate_for, run_rate_against
 FROM records

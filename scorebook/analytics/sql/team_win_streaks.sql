@@ -4,7 +4,8 @@ WITH ordered AS (
     FROM (${team_appearances})
     WHERE match_date IS NOT NULL
 ), runs AS (
-    SELECT *, position - max(if(is_win, 0, position)) OVER (PARTITION BY team_name ORDER BY position) AS run FROM ordered
+    SELECT *, position - max(if(is_win, 0, position)) OVER (PARTITION BY team_name ORDER BY position) AS run
+    FROM ordered
 ), teams AS (
     SELECT team_name, list(match_date ORDER BY position) AS days, max(run) AS longest_streak,
            first(position ORDER BY run DESC, position) AS ends_at, arg_max(run, position) AS current_streak

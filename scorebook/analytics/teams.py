@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import BALLS_PER_OVER, has_two_teams, is_ball, is_fault, is_wicket, shows_extra
@@ -10,6 +10,7 @@ from scorebook.functions.dates import week_of
 from scorebook.functions.numbers import ratio, sum_or_zero
 from scorebook.operators.history import with_history
 from scorebook.operators.joins import look_up
+from scorebook.operators.ranking import with_place
 from scorebook.operators.reshape import stack
 from scorebook.plans.matches import FINAL, playoff_matches
 
@@ -37,8 +38,7 @@ def _standings(league: DataFrame, table: list[str]) -> DataFrame:
         F.count_if(F.col("winner") == F.col("opponent")).alias("lost"),
     )
     points = F.expr(f"won * {WIN_POINTS} + (played - won - lost) * {UNDECIDED_POINTS}")
-    place = F.rank().over(Window.partitionBy(*table).orderBy(F.desc("points")))
-    return records.withColumn("points", points).withColumn("place", place.cast("bigint"))
+    return with_place(records.withColumn("points", points), table, "points")
 
 
 def _run_rates(league: DataFrame, deliveries: DataFrame, table: list[str]) -> DataFrame:
@@ -134,7 +134,9 @@ def scoring_by_phase(deliveries: DataFrame) -> DataFrame:
         "balls": F.count_if(is_ball()),
         "runs": sum_or_zero("runs", is_ball()),
         "wickets": F.count_if(is_wicket()),
-        **{name: sum_or_zero("extra_runs", shows_extra() & (extra == name)) for name in (*NAMED_EXTRAS, "other_extras")},
+        **{
+            name: sum_or_zero("extra_runs", shows_extra() & (extra == name)) for name in (*NAMED_EXTRAS, "other_extras")
+        },
     }
     levels = ["team_name", "season", "phase"]
     # Rolling up the finest totals, and not the deliveries, avoids copying every delivery four times.

@@ -31,7 +31,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Make the tables of a built warehouse available to Spark SQL under their names; return those names."""
-    declared = {spec for module in (layers, star, audit) for spec in vars(module).values() if isinstance(spec, TableSpec)}
+    names = vars(layers) | vars(star) | vars(audit)
+    declared = {spec for spec in names.values() if isinstance(spec, TableSpec)}
     stored = [spec for spec in declared if warehouse.table(spec).version()]
     for spec in stored:
         warehouse.read(spec).createOrReplaceTempView(spec.name)

@@ -67,7 +67,8 @@ def chase_chances(headers: DataFrame, deliveries: DataFrame, train_until: str =
     """The chasing side's chance at the start of each over; one half unless training saw wins and losses."""
     examples = cut_lineage(_chase_situations(headers, deliveries, train_until))
     label = F.col("chase_won").cast("double").alias("label")
-    training = cut_lineage(examples.where("is_training").groupBy("over_no", "runs_needed", "wickets_down", label).count())
+    situations = examples.where("is_training").groupBy("over_no", "runs_needed", "wickets_down", label)
+    training = cut_lineage(situations.count())
     chance = F.lit(0.5)
     if training.select(F.min("label") < F.max("label")).first()[0]:
         chance = 1 / (1 + F.exp(-_fit(LogisticRegression(), training, _chase_features())))
@@ -93,7 +94,8 @@ def score_forecasts(headers: DataFrame, deliveries: DataFrame, train_until: str
     training = examples.where("is_training")
     forecast = runs * 2.0
     if not training.isEmpty():
-        situations = training.groupBy(runs, wickets).agg(F.avg("final_score").alias("label"), F.count("*").alias("count"))
-        forecast = _fit(LinearRegression(solver="normal"), situations, [runs, wickets, wickets * wickets, runs * wickets])
+        outcomes = F.avg("final_score").alias("label"), F.count("*").alias("count")
+        features = [runs, wickets, wickets * wickets, runs * wickets]
+        forecast = _fit(LinearRegression(solver="normal"), training.groupBy(runs, wickets).agg(*outcomes), features)
     later = examples.where("NOT is_training")
     return later.select("match_id", runs, wickets, "final_score", forecast.alias("predicted_score"))

@@ -34,7 +34,7 @@ def name_key(spelling: str) -> Column:
 
 def _match_sides(players: DataFrame, deliveries: DataFrame) -> DataFrame:
     listed = players.selectExpr("match_number AS match_id", "team")
-    teams = listed.union(deliveries.select("match_id", "team_name")).groupBy("match_id")
+    teams = listed.union(deliveries.select("match_id", "team_name")).distinct().groupBy("match_id")
     return teams.agg(F.min("team").alias("side_a"), F.max("team").alias("side_b")).where("side_a < side_b")
 
 
@@ -54,43 +54,57 @@ def _sightings(players: DataFrame, deliveries: DataFrame, sides: DataFrame) -> D
     return spans.withColumn("name", name_key("player_name"))
 
 
-def _candidates(years: DataFrame, sides: DataFrame) -> DataFrame:
-    """The pairs of tenures worth comparing, in both directions: at teams that met, or next in time."""
-    tenures = years.groupBy("name", "team").agg(F.min(F.struct("season", "first_match")).alias("debut"))
-    rivals = sides.selectExpr("side_a AS team", "side_b AS other").distinct()
-    at_rivals = look_up(tenures.join(rivals, "team"), tenures, {"name": "name", "other": "team"}, {}, "left_semi")
-    in_turn = tenures.withColumn("other", F.lag("team").over(Window.partitionBy("name").orderBy("debut", "team")))
-    pairs = at_rivals.withColumn("have_met", F.lit(True)).unionByName(in_turn.withColumn("have_met", F.lit(False)))
-    both_ways = pairs.dropna().selectExpr("name", "stack(2, team, other, other, team) AS (team, other)", "have_met")
-    return both_ways.groupBy("name", "team", "other").agg(F.bool_or("have_met").alias("have_met"))
+def _rivals(sides: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Each two teams that have met, the one with fewer names first.
 
+    Only the first team's names are looked for in the other. The many players of a side that tours
+    everywhere would otherwise be multiplied by its many opponents.
+    """
+    squads = tenures.groupBy("team").agg(F.struct(F.count("*"), "team").alias("squad"))
+    pairs = sides.select("side_a", "side_b").distinct()
+    for side in ("a", "b"):
+        pairs = look_up(pairs, squads, {f"side_{side}": "team"}, {side: "squad"})
+    return pairs.selectExpr("least(a, b).team AS team", "greatest(a, b).team AS other")
 
-def _moves(sightings: DataFrame, sides: DataFrame) -> DataFrame:
-    """For each tenure without a namesake, the ``other`` team that the same player most likely played for."""
+
+def _tenures(sightings: DataFrame) -> DataFrame:
+    """Each name at each team, with one span of matches for each of its years, oldest first."""
     years = sightings.groupBy("name", "team", "season").agg(
-        F.min("first_match").alias("first_match"), F.max("last_match").alias("last_match")
+        F.struct("season", F.min("first_match").alias("first"), F.max("last_match").alias("last")).alias("span")
     )
-    spans = years.withColumn("span", F.struct("season", "first_match", "last_match"))
-    compared = look_up(_candidates(years, sides), spans, {"name": "name", "team": "team"}, {"here": "span"})
-    compared = look_up(compared, spans, {"name": "name", "other": "team"}, {"there": "span"})
-    overlap = "here.season = there.season AND here.first_match <= there.last_match AND there.first_match <= here.last_match"
-    evidence = compared.groupBy("name", "team", "other", "have_met").agg(
-        F.expr(f"bool_or({overlap})").alias("clash"),
-        F.expr("min(abs(here.season - there.season))").alias("years_apart"),
-        F.expr("min(there) < min(here)").alias("other_came_first"),
-    )
-    judged = evidence.withColumns(
-        {f"{side}_has_namesake": F.bool_or("clash").over(Window.partitionBy("name", side)) for side in ("team", "other")}
+    return years.groupBy("name", "team").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def _candidates(tenures: DataFrame, sides: DataFrame) -> DataFrame:
+    """The pairs of tenures that are worth comparing: those at teams that have met, and neighbours in time."""
+    to_check = tenures.join(_rivals(sides, tenures), "team")
+    at_rivals = look_up(to_check, tenures, {"name": "name", "other": "team"}, {"other_spans": "spans"})
+    by_debut = Window.partitionBy("name").orderBy("spans", "team")
+    in_turn = tenures.withColumns({"other": F.lag("team").over(by_debut), "other_spans": F.lag("spans").over(by_debut)})
+    in_turn = in_turn.where("other IS NOT NULL").withColumn("have_met", F.lit(False))
+    return at_rivals.withColumn("have_met", F.lit(True)).unionByName(in_turn)
+
+
+def _moves(tenures: DataFrame, sides: DataFrame) -> DataFrame:
+    """For each tenure without a namesake, the ``other`` team that the same player most likely played for."""
+    overlap = "a.season = b.season AND a.first <= b.last AND b.first <= a.last"
+    evidence = _candidates(tenures, sides).selectExpr(
+        "name",
+        "have_met",
+        f"exists(spans, a -> exists(other_spans, b -> {overlap})) AS clash",
+        "array_min(flatten(transform(spans, a -> transform(other_spans, b -> abs(a.season - b.season))))) AS gap",
+        "stack(2, team, other, other_spans < spans, other, team, spans < other_spans) AS (team, other, other_first)",
     )
-    plausible = judged.where(
-        "NOT team_has_namesake AND (other_came_first OR other_has_namesake)"
-        f" AND years_apart <= if(have_met, {YEARS_BETWEEN_RIVALS}, {YEARS_BETWEEN_STRANGERS})"
+    clashes = {side: F.bool_or("clash").over(Window.partitionBy("name", side)) for side in ("team", "other")}
+    plausible = (
+        evidence.withColumns({"has_namesake": clashes["team"], "other_has_namesake": clashes["other"]})
+        .where("NOT has_namesake AND (other_first OR other_has_namesake)")
+        .where(f"gap <= if(have_met, {YEARS_BETWEEN_RIVALS}, {YEARS_BETWEEN_STRANGERS})")
     )
-    likeliest = [F.desc("have_met"), F.desc("other_came_first"), "years_apart", "other"]
-    return first_per_group(plausible, ["name", "team"], likeliest)
+    return first_per_group(plausible, ["name", "team"], [F.desc("have_met"), F.desc("other_first"), "gap", "other"])
 
 
-def _tenure(team: str) -> Column:
+def _tenure_key(team: str) -> Column:
     return F.to_json(F.array("name", team))
 
 
@@ -101,16 +115,17 @@ def resolve_players(players: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     sides = cut_lineage(_match_sides(players, deliveries))
     sightings = cut_lineage(_sightings(players, deliveries, sides))
-    links = _moves(sightings, sides).select(_tenure("team").alias("source"), _tenure("other").alias("target"))
+    moves = _moves(cut_lineage(_tenures(sightings)), sides)
+    links = moves.select(_tenure_key("team").alias("source"), _tenure_key("other").alias("target"))
 
-    placed = sightings.withColumn("node", _tenure("team")).join(connected_components(links), "node", "left")
+    placed = sightings.withColumn("node", _tenure_key("team")).join(connected_components(links), "node", "left")
     people = placed.withColumn("person", F.coalesce("component", "node"))
     # A person has a few rows for each year of their career, however common their name is.
     career = Window.partitionBy("person")
     people = people.withColumn("first_team", F.min(F.struct("season", "first_match", "team")).over(career)["team"])
     people = people.withColumn("uses", F.sum("matches").over(Window.partitionBy("person", "player_name")))
     return people.select(
-        F.md5(_tenure("first_team")).alias("player_id"),
+        F.md5(_tenure_key("first_team")).alias("player_id"),
         F.first("player_name").over(career.orderBy(F.desc("uses"), "player_name")).alias("usual_name"),
         "player_name",
         "team",

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import is_bowler_wicket
-from scorebook.operators.constraints import union_all
 from scorebook.operators.graphs import Network, connected_components, iterate
-from scorebook.operators.joins import look_up, with_group_totals
+from scorebook.operators.joins import join_null_safe, look_up, with_group_totals
 from scorebook.sources.literals import literal_table
 from scorebook.sources.scratch import cut_lineage
 
 RANK_ITERATIONS = 15
 DAMPING = 0.85
 
-# Players' nodes are their names behind a prefix, so that no name can be taken for the pool.
-_PLAYER = "+"
-_POOL = "pool"
-
-
-def _node(name: str) -> Column:
-    return F.concat(F.lit(_PLAYER), name)
+# Players are numbered from 0 while scores are passed around, which leaves this number to the pool.
+_POOL = -1
 
 
 def _flows(links: DataFrame, players: DataFrame, player_count: int, unbeaten_count: int) -> DataFrame:
@@ -32,61 +26,54 @@ def _flows(links: DataFrame, players: DataFrame, player_count: int, unbeaten_cou
     join and sum, with no grand total to wait for in between.
     """
     passed, fresh = DAMPING / player_count, (1 - DAMPING) / player_count
-    weighed = look_up(links, players, {"source": "node"}, {"dismissals": "dismissals"})
-    weighed = look_up(weighed, players, {"target": "node"}, {"onward": "dismissals"})
-    to_bowlers = weighed.selectExpr(
+    links = look_up(links, players, {"player_out": "player"}, {"source": "node", "dismissals": "dismissals"})
+    links = look_up(links, players, {"bowler": "player"}, {"target": "node", "onward": "dismissals"})
+    to_bowlers = links.selectExpr(
         "source",
-        f"explode(if(onward = 0, array(target, '{_POOL}'), array(target))) AS target",
+        f"explode(if(onward = 0, array(target, {_POOL}), array(target))) AS target",
         f"{DAMPING}D * times / dismissals AS weight",
         "0D AS bonus",
     )
     to_everyone = players.select(F.lit(_POOL), "node", F.lit(passed), F.lit(fresh))
-    to_itself = literal_table(
-        links.sparkSession, dict(to_bowlers.dtypes), [(_POOL, _POOL, passed * unbeaten_count, fresh * unbeaten_count)]
-    )
-    return to_bowlers.union(to_everyone).union(to_itself)
+    to_itself = [(_POOL, _POOL, passed * unbeaten_count, fresh * unbeaten_count)]
+    return to_bowlers.union(to_everyone).union(literal_table(links.sparkSession, dict(to_bowlers.dtypes), to_itself))
 
 
 def dismissal_rank(deliveries: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """PageRank over links from each dismissed player to the bowler, so that a prized wicket is worth more."""
     dismissed = deliveries.where(is_bowler_wicket() & (F.col("player_out") != F.col("bowler")))
-    pairs = dismissed.groupBy(_node("player_out").alias("source"), _node("bowler").alias("target"))
-    links = cut_lineage(pairs.agg(F.count("*").alias("times")))
-    ends = links.selectExpr("stack(2, target, times, 0L, source, 0L, times) AS (node, wickets, dismissals)")
-    players = cut_lineage(ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("wickets", "dismissals"))))
+    links = dismissed.groupBy("player_out", "bowler").agg(F.count("*").alias("times"))
+    ends = dismissed.selectExpr("stack(2, bowler, 1, 0, player_out, 0, 1) AS (player, wickets, dismissals)")
+    tallies = ends.groupBy("player").agg(*(F.sum(name).alias(name) for name in ("wickets", "dismissals")))
+    players = cut_lineage(tallies.withColumn("node", F.monotonically_increasing_id()))
     player_count, unbeaten_count = players.selectExpr("greatest(count(*), 1)", "count_if(dismissals = 0)").first()
 
     network = Network(_flows(links, players, player_count, unbeaten_count))
     pool = [(_POOL, unbeaten_count / player_count)]
-    start = literal_table(links.sparkSession, {"node": "string", "score": "double"}, pool)
+    start = literal_table(links.sparkSession, {"node": "bigint", "score": "double"}, pool)
     start = start.union(players.select("node", F.lit(1 / player_count)))
 
     def step(scores: DataFrame) -> DataFrame:
         received = network.send(scores, "score").groupBy(F.col("target").alias("node"))
         return received.agg(F.expr("sum(score * weight + bonus)").alias("score"))
 
-    ranked = players.join(iterate(start, step, iterations), "node")
-    return ranked.select(F.substr("node", F.lit(len(_PLAYER) + 1)).alias("player"), "wickets", "dismissals", "score")
+    return players.join(iterate(start, step, iterations), "node").drop("node")
 
 
 def player_pools(players: DataFrame) -> DataFrame:
     """Every listed name with the group that chains of teammates connect it to, named after its first member."""
     # Linking everyone to one member of a line-up connects the same names as linking every two of them.
     lineup = ["match_number", "team"]
-    listed = players.select(*lineup, "player_name")
-    anchored = with_group_totals(listed, lineup, ["player_name"], minimums={"anchor": F.col("player_name")})
-    components = connected_components(anchored.selectExpr("player_name AS source", "anchor AS target").distinct())
+    anchors = players.groupBy(*lineup).agg(F.min("player_name").alias("target"))
+    links = join_null_safe(players, anchors, lineup).selectExpr("player_name AS source", "target")
+    components = connected_components(links.distinct()).withColumnRenamed("node", "player_name")
 
-    names = components.selectExpr("component", "node AS player_name", "CAST(NULL AS string) AS team")
-    teams = look_up(
-        players.select("player_name", "team").distinct(), components, {"player_name": "node"}, {"component": "component"}
-    )
-    teams = teams.selectExpr("component", "CAST(NULL AS string) AS player_name", "team").distinct()
+    teams = players.select("player_name", "team").distinct().join(components, "player_name").drop("player_name")
     groups = with_group_totals(
-        cut_lineage(union_all([names, teams])),
+        cut_lineage(components.unionByName(teams.distinct(), allowMissingColumns=True)),
         keys=["component"],
         spread_by=["player_name", "team"],
-        sums={"group_size": F.isnotnull("player_name").cast("bigint"), "group_teams": F.isnotnull("team").cast("bigint")},
+        sums={"group_size": F.isnull("team").cast("bigint"), "group_teams": F.isnotnull("team").cast("bigint")},
         minimums={"group_name": F.col("player_name")},
     )
-    return groups.where("player_name IS NOT NULL").select("player_name", "group_name", "group_size", "group_teams")
+    return groups.where("team IS NULL").select("player_name", "group_name", "group_size", "group_teams")

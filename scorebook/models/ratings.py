@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from math import ceil
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from scorebook.analytics.teams import appearances
 from scorebook.functions.cricket import has_two_teams, is_a_side
 from scorebook.operators.constraints import union_all
 from scorebook.operators.graphs import Network, iterate
-from scorebook.operators.joins import look_up, with_group_totals
+from scorebook.operators.joins import with_group_totals
 from scorebook.operators.numbering import number_rows
+from scorebook.operators.ranking import first_per_group
 from scorebook.operators.reshape import stack
+from scorebook.operators.updates import update_from
+from scorebook.sources.literals import literal_table
 from scorebook.sources.scratch import cut_lineage, interim_table
 
 STRENGTH_ITERATIONS = 20
@@ -25,6 +30,8 @@ ELO_SCALE = 400
 MATCHES_PER_TASK = 1_000_000
 
 _SIDES = ("first", "second")
+_OUTCOMES = ("expected_first", "first_rating", "second_rating")
+_STANDING = {"event_name": "string", "team": "string", "position": "bigint", "rating": "double"}
 
 
 def team_strengths(headers: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
@@ -58,47 +65,43 @@ def team_strengths(headers: DataFrame, iterations: int = STRENGTH_ITERATIONS) ->
 
 def _play_through(matches: DataFrame) -> DataFrame:
     """Rate the matches of each competition in order, from the opening ratings that their rows carry."""
-    stake, scale = ELO_STAKE, ELO_SCALE
 
     # Nested, so that it is sent to executors by value and they need not have this package installed.
-    def play(games: pd.DataFrame) -> pd.DataFrame:
-        games = games.sort_values(["day", "match_number"])
+    def play(games: pa.Table) -> pa.Table:
+        games = games.sort_by([("match_date", "ascending"), ("match_number", "ascending")])
+        given = games.select(["first_team", "second_team", "first_opening", "second_opening", "result"])
         ratings, outcomes = {}, []
-        columns = (games[name] for name in ("first_team", "second_team", "first_rating", "second_rating", "result"))
-        for first, second, first_opening, second_opening, result in zip(*columns, strict=True):
+        for first, second, first_opening, second_opening, result in zip(*given.to_pydict().values(), strict=True):
             before_first, before_second = ratings.get(first, first_opening), ratings.get(second, second_opening)
-            expected = 1 / (1 + 10 ** ((before_second - before_first) / scale))
-            gain = stake * (result - expected)
+            expected = 1 / (1 + 10 ** ((before_second - before_first) / ELO_SCALE))
+            gain = ELO_STAKE * (result - expected)
             ratings[first], ratings[second] = before_first + gain, before_second - gain
             outcomes.append((expected, ratings[first], ratings[second]))
-        games[["expected_first", "first_rating", "second_rating"]] = outcomes
+        for name, values in zip(_OUTCOMES, zip(*outcomes, strict=True), strict=True):
+            games = games.append_column(name, pa.array(values))
         return games
 
-    prepared = matches.withColumn("expected_first", F.lit(0.0))
-    return prepared.groupBy("event_name").applyInPandas(play, prepared.schema)
+    rated = matches.withColumns(dict.fromkeys(_OUTCOMES, F.lit(None).cast("double")))
+    return matches.groupBy("event_name").applyInArrow(play, rated.schema)
 
 
 def _play_in_legs(matches: DataFrame, leg_length: int, legs: int) -> DataFrame:
     """Rate long competitions in consecutive legs, handing the ratings on through a table."""
-    numbered = number_rows(matches, ["event_name", "day", "match_number"], "position")
+    numbered = number_rows(matches, ["event_name", "match_date", "match_number"], "position")
     placed = with_group_totals(numbered, ["event_name"], ["position"], minimums={"opener": F.col("position")})
     schedule = interim_table(placed.withColumn("leg", F.expr(f"(position - opener) DIV {leg_length}")), "leg")
 
-    def ratings_in(played: DataFrame) -> DataFrame:
-        sides = ({"team": F.col(f"{side}_team"), "rating": F.col(f"{side}_rating")} for side in _SIDES)
-        return played.select("event_name", "position", stack(*sides))
-
-    standing, results = ratings_in(schedule).limit(0), []
+    standing, results = literal_table(matches.sparkSession, _STANDING), []
     for leg in range(legs):
-        games = schedule.where(F.col("leg") == leg).drop("first_rating", "second_rating")
+        games = schedule.where(F.col("leg") == leg)
         for side in _SIDES:
             on = {"event_name": "event_name", f"{side}_team": "team"}
-            games = look_up(games, standing, on, {f"{side}_rating": "rating"}, "left")
-        results.append(cut_lineage(_play_through(games.fillna(ELO_START, ["first_rating", "second_rating"]))))
-        by_team = standing.unionByName(ratings_in(results[-1])).groupBy("event_name", "team")
-        standing = cut_lineage(
-            by_team.agg(F.max("position").alias("position"), F.max_by("rating", "position").alias("rating"))
-        )
+            games = update_from(games, standing, on, f"{side}_opening", "rating")
+        played = cut_lineage(_play_through(games))
+        sides = ({"team": F.col(f"{side}_team"), "rating": F.col(f"{side}_rating")} for side in _SIDES)
+        known = standing.unionByName(played.select("event_name", "position", stack(*sides)))
+        standing = cut_lineage(first_per_group(known, ["event_name", "team"], [F.desc("position")]))
+        results.append(played)
     return union_all(results)
 
 
@@ -114,15 +117,15 @@ def elo_history(headers: DataFrame, matches_per_task: int = MATCHES_PER_TASK) ->
         .where(usable)
         .selectExpr(
             "event_name",
-            "unix_date(match_date) AS day",
+            "match_date",
             "match_number",
             "first_team",
             "second_team",
             "CASE winner WHEN first_team THEN 1D WHEN second_team THEN 0D ELSE 0.5D END AS result",
         )
-        .withColumns({f"{side}_rating": F.lit(ELO_START) for side in _SIDES})
+        .withColumns({f"{side}_opening": F.lit(ELO_START) for side in _SIDES})
     )
     longest = matches.groupBy("event_name").count().select(F.max("count")).first()[0] or 0
-    legs = -(-longest // matches_per_task)
+    legs = ceil(longest / matches_per_task)
     rated = _play_through(matches) if legs <= 1 else _play_in_legs(matches, matches_per_task, legs)
-    return rated.select("match_number", "event_name", "expected_first", "first_rating", "second_rating")
+    return rated.select("match_number", "event_name", *_OUTCOMES)

@@ -1,6 +1,7 @@
 -- The state of every decided twenty-over chase at the start of each over.
 WITH balls AS (${marked_deliveries}), targets AS (
-    SELECT match_id, coalesce(sum(total) FILTER (is_ball), 0) + 1 AS target FROM balls WHERE innings_no = 1 GROUP BY match_id
+    SELECT match_id, coalesce(sum(total) FILTER (is_ball), 0) + 1 AS target FROM balls WHERE innings_no = 1
+    GROUP BY match_id
 ), overs AS (
     SELECT DISTINCT match_id, over_no AS upcoming FROM balls WHERE innings_no = 2
 )

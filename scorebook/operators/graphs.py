@@ -1,4 +1,4 @@
-"""Graphs given as tables of links from a ``source`` to a ``target``, both of them text."""
+"""Graphs given as tables of links from a ``source`` to a ``target``."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ class Network:
         self._slices = {node: ceil(degree / links_per_task) for node, degree in hubs}
 
     def _slice_count(self, node: str) -> Column:
-        return F.coalesce(F.try_element_at(constant(self._slices, "map<string, bigint>"), node), F.lit(1))
+        slices = F.try_element_at(constant(self._slices, "map<string, bigint>"), F.col(node).cast("string"))
+        return F.coalesce(slices, F.lit(1))
 
     def senders(self) -> DataFrame:
         """Every ``node`` that is the source of a link."""
@@ -51,12 +52,14 @@ class Network:
 
     def send(self, values: DataFrame, value: str) -> DataFrame:
         """Every link together with the column ``value`` of the row of ``values`` whose ``node`` is its source."""
-        senders = values.selectExpr("node AS source", value)
-        if not self._slices:
-            return senders.join(self._links, "source")
-        copies = senders.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slice_count("source") - 1)))
-        links = self._links.withColumn("_slice", F.pmod(F.xxhash64("target"), self._slice_count("source")))
-        return copies.join(links, ["source", "_slice"]).drop("_slice")
+        senders, links, on = values.selectExpr("node AS source", value), self._links, ["source"]
+        if self._slices:
+            slices = self._slice_count("source")
+            senders = senders.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+            links = links.withColumn("_slice", F.pmod(F.xxhash64("target"), slices))
+            on.append("_slice")
+        # Hashing the nodes saves sorting the far more numerous links in every step.
+        return senders.hint("shuffle_hash").join(links, on).drop("_slice")
 
     def exchange(self, values: DataFrame, value: str) -> DataFrame:
         """As :meth:`send`, adding the target's value as ``own``.
@@ -70,7 +73,8 @@ class Network:
         # A hub's messages are dealt into slices too, and its message to itself visits every one.
         slices = self._slice_count("target")
         everywhere, somewhere = F.sequence(F.lit(0), slices - 1), F.array(F.pmod(F.xxhash64("source"), slices))
-        sliced = sent.withColumn("_slice", F.explode(F.when(F.expr("source = target"), everywhere).otherwise(somewhere)))
+        addresses = F.when(F.expr("source = target"), everywhere).otherwise(somewhere)
+        sliced = sent.withColumn("_slice", F.explode(addresses))
         informed = sliced.selectExpr("*", f"{own} OVER (PARTITION BY target, _slice) AS own")
         return informed.where("source <> target OR _slice = 0").drop("_slice")
 
@@ -102,7 +106,7 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every linked ``node`` a ``component``, which is one of the nodes it is connected to.
+    """Give every linked ``node``, a text, its ``component``, which is one of the nodes it is connected to.
 
     Each pass contracts the pieces that partitions can see on their own and goes on with the links
     between the pieces' roots. Roots are picked by a fresh hash in every pass, which shrinks even a

@@ -85,7 +85,11 @@ def _answers_by_block(blocks: DataFrame, lookup: Lookup, name: str) -> DataFrame
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, with null equal to null. The key columns come from ``left``."""
+    """Join on equally named columns, with null equal to null. The key columns come from ``left``.
+
+    Spark shuffles both sides anew for such a join, so it can split a skewed key even where one side
+    was just grouped by it.
+    """
     aliases = {name: f"_right_{name}" for name in on}
     condition = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -1,4 +1,4 @@
-"""The leading rows of each group.
+"""Ranks within groups.
 
 A rank that is filtered straight away lets Spark drop the losers in every task before the shuffle,
 so a group may be of any size.
@@ -24,3 +24,14 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     """Exactly one row of each group: the first in ``order``."""
     numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where("_place = 1").drop("_place")
+
+
+def with_place(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Add to every row its ``place``: 1 plus the rows of its group with a higher score. Nothing may be null.
+
+    Only a group's distinct scores are sorted, which suits large groups with few of them.
+    """
+    from_top = Window.partitionBy(*keys).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
+    place = F.sum("count").over(from_top) - F.col("count") + 1
+    places = rows.groupBy(*keys, score).count().select(*keys, score, place.alias("place"))
+    return rows.join(places, [*keys, score]).select(*rows.columns, "place")

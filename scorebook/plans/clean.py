@@ -87,20 +87,21 @@ def _index(documents: DataFrame, details: Sequence[Detail]) -> DataFrame:
 
 
 def number_documents(documents: DataFrame, details: Sequence[Detail] = ()) -> DataFrame:
-    """Add ``match_number``, from 1 in playing order, and the id offsets for ``details``.
+    """Add the match's attributes, ``match_number`` from 1 in playing order, and the id offsets for ``details``.
 
     Every row is a match, so repeated rows and older versions get numbers of their own.
     """
     index = _index(documents, details)
     most_copies = index.select(F.max("copies")).first()[0] or 0
+    copies = number_copies(with_match_attributes(documents), VERSION_KEY, most_copies)
     # Documents compress so well that their size on disk would invite a broadcast.
-    joined = number_copies(documents, VERSION_KEY, most_copies).join(index.hint("merge"), list(VERSION_KEY))
+    joined = copies.join(index.hint("merge"), list(VERSION_KEY))
     return joined.withColumn("match_number", F.expr("copies_before + copy + 1"))
 
 
 def match_details(numbered: DataFrame) -> DataFrame:
     """One flat row per numbered document, before playoff labels and venue cleaning."""
-    return with_match_attributes(numbered).select(*MATCH_HEADERS.columns)
+    return numbered.select(*MATCH_HEADERS.columns)
 
 
 def store_detail(numbered: DataFrame, detail: Detail, warehouse: Warehouse) -> int:

@@ -26,12 +26,13 @@ from scorebook.plans.refresh import refresh_star
 from scorebook.plans.star import StarSources, audit_star, star_tables, store_star
 from scorebook.schemas import audit
 from scorebook.schemas.documents import LINEAGE
-from scorebook.schemas.inputs import MATCH_HEADERS, VENUE_SHEETS
-from scorebook.schemas.layers import CLEAN_MATCHES, RAW_MATCHES, REJECTED_DOCUMENTS
+from scorebook.schemas.inputs import VENUE_SHEETS
+from scorebook.schemas.layers import CLEAN_MATCHES, RAW_MATCHES, REJECTED_DOCUMENTS, UNLABELLED_MATCHES
 from scorebook.schemas.spec import bigints
 from scorebook.schemas.star import DELIVERY_FACT, MATCH_FACT, PLAYER_DIM, STAR, TEAM_DIM, UNRESOLVED_DELIVERIES
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.inputs import Inputs
+from scorebook.sources.landing import read_landing
 from scorebook.sources.literals import literal_table
 from scorebook.sources.scratch import interim_table, scratch_path
 from scorebook.sources.tables import Warehouse
@@ -44,10 +45,13 @@ def _is_backfill(until: str, column: str = "stg_modified_ts") -> Column:
     return F.col(column) < F.lit(until).cast("timestamp_ntz")
 
 
-def raw_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load every landed file into the raw table, and list the stored documents with their lineage."""
+def raw_load(spark: SparkSession, data_dir: str, root: str | None = None, landing: str | None = None) -> DataFrame:
+    """Load every landed file into the raw table, and list the stored documents with their lineage.
+
+    The files are the rows of ``match_files``, or else the plain and gzip files in the folder ``landing``.
+    """
     warehouse = Warehouse(spark, root)
-    raw.load_files(Inputs(spark, data_dir).files(), warehouse)
+    raw.load_files(Inputs(spark, data_dir).files() if landing is None else read_landing(spark, landing), warehouse)
     return warehouse.read(RAW_MATCHES).select(
         *LINEAGE,
         length_of(F.col("info").try_cast(ANY_OBJECT)).alias("info_keys"),
@@ -79,7 +83,7 @@ def raw_load_incremental(
 def match_details_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one flat, numbered row of match attributes for every raw document."""
     documents = Inputs(spark, data_dir).documents()
-    table = Warehouse(spark, root).table(CLEAN_MATCHES.with_columns(MATCH_HEADERS.columns))
+    table = Warehouse(spark, root).table(UNLABELLED_MATCHES)
     stored, expected = run_together(
         spark, lambda: table.replace(clean.match_details(clean.number_documents(documents))), documents.count
     )
@@ -133,8 +137,8 @@ def playoff_labels(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def match_cleanup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the matches with TV umpires filled in and with standard venue and city names."""
-    inputs = Inputs(spark, data_dir)
-    stored = Warehouse(spark, root).store(CLEAN_MATCHES, lambda: clean_matches(inputs.headers(), inputs.venue_rules()))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    stored = warehouse.store(UNLABELLED_MATCHES, lambda: clean_matches(inputs.headers(), inputs.venue_rules()))
     return stored.select("match_number", "venue", "city", "tv_umpire")
 
 

@@ -87,8 +87,8 @@ def _matches_naming_newcomers(sources: StarSources, warehouse: Warehouse) -> Dat
 
     teams = newcomers(TEAM_DIM)
     players = newcomers(PLAYER_DIM).withColumn("season", F.col("season_name").try_cast("bigint"))
-    team_uses = sources.matches.selectExpr("match_number AS match_id", "explode(array(toss_winner, winner)) AS team_name")
-    team_uses = team_uses.unionByName(sources.deliveries.select("match_id", "team_name"))
+    winners = sources.matches.select("match_number", F.explode(F.array("toss_winner", "winner")))
+    team_uses = sources.deliveries.select("match_id", "team_name").union(winners)
     in_their_years = sources.deliveries.join(players.select("season").distinct(), "season", "left_semi")
     player_uses = in_their_years.select("match_id", "season", F.explode(F.array(*PLAYER_ROLES)).alias("player_name"))
     return union_all(

@@ -40,13 +40,20 @@ def _set_apart(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return deliveries.join(suspects, "match_id", "left_anti"), deliveries.join(suspects, "match_id", "left_semi")
 
 
-def without_repeats(deliveries: DataFrame) -> DataFrame:
-    """Of the rows that describe the same ball, extra and wicket, the one with the lowest id.
+def possible_repeats(deliveries: DataFrame) -> DataFrame:
+    """A usually small part of the deliveries that holds every row which repeats, or is repeated by, another."""
+    return _set_apart(deliveries)[1]
 
-    Repeats are rare, so only the rows of suspect matches are shuffled and compared.
-    """
+
+def first_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Of the rows that describe the same ball, extra and wicket, the one with the lowest id."""
+    return first_per_group(deliveries, DELIVERY_KEY, ["delivery_id"])
+
+
+def without_repeats(deliveries: DataFrame) -> DataFrame:
+    """As :func:`first_arrivals`, for whole tables: repeats are rare, so only suspect matches are shuffled."""
     sound, doubtful = _set_apart(deliveries)
-    return sound.unionByName(first_per_group(doubtful, DELIVERY_KEY, ["delivery_id"]))
+    return sound.unionByName(first_arrivals(doubtful))
 
 
 def remove_repeats(table: Table) -> list[int]:
@@ -55,7 +62,7 @@ def remove_repeats(table: Table) -> list[int]:
     The search reads only key columns, and the files of seasons without repeats are not touched.
     """
     key = ["season", *DELIVERY_KEY]
-    _, doubtful = _set_apart(table.read())
+    doubtful = possible_repeats(table.read())
     copies = doubtful.groupBy(*key).agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("copies"))
     repeated = interim_table(copies.where("copies > 1"))
     seasons = sorted(season for (season,) in repeated.select("season").distinct().collect())

@@ -14,25 +14,23 @@ from scorebook.functions.lists import sum_over
 from scorebook.operators.history import with_history
 from scorebook.operators.reshape import stack
 from scorebook.plans.documents import ball_records, balls_in, runs_in
-from scorebook.schemas.documents import DOCUMENT_KEY, LINEAGE, ROOTS, VERSION_KEY
+from scorebook.schemas.documents import DOCUMENT_KEY, LINEAGE, ROOTS, VERSION_COLUMNS, VERSION_KEY
 from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.sources.scratch import interim_table
 from scorebook.sources.tables import Warehouse
 
-_VERSION_COLUMNS = {name: LINEAGE[name] for name in VERSION_KEY}
-
 CURRENT_DOCUMENTS = TableSpec(
     "raw", "current_documents", {**LINEAGE, **ROOTS, **strings("inserted_by", "updated_by")}, required=VERSION_KEY
 )
 
 BALL_COLUMNS = {
-    **_VERSION_COLUMNS,
+    **VERSION_COLUMNS,
     **bigints("innings_no", "over_pos", "ball_no"),
     **strings("batter", "bowler"),
     **bigints("runs", "total", "wickets"),
 }
 CURRENT_BALLS = TableSpec("clean", "current_balls", BALL_COLUMNS, required=VERSION_KEY)
-APPLIED_VERSIONS = TableSpec("clean", "applied_versions", _VERSION_COLUMNS, required=VERSION_KEY)
+APPLIED_VERSIONS = TableSpec("clean", "applied_versions", VERSION_COLUMNS, required=VERSION_KEY)
 
 
 def _newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def insert_sheets(sheets: DataFrame, warehouse: Warehouse) -> None:
 
 def newest_sheets(sheets: DataFrame) -> DataFrame:
     """The latest sheet of each ground. An undated one counts as oldest, and the highest id breaks ties."""
-    return first_per_group(sheets.dropna(subset=_GROUND), _GROUND, [F.desc_nulls_last("updated_ts"), F.desc("sheet_id")])
+    newest_first = [F.desc_nulls_last("updated_ts"), F.desc("sheet_id")]
+    return first_per_group(sheets.dropna(subset=_GROUND), _GROUND, newest_first)
 
 
 def describe_venues(sheets: DataFrame, warehouse: Warehouse) -> None:

@@ -14,6 +14,7 @@ SELECT row_number() OVER (ORDER BY match_number, innings_no, over_pos, ball_no,
        match_number AS match_id, season_year AS season, team_name, innings_no, over_no, ball_no, extra_no, wicket_no,
        ball.bowler, ball.batter, ball.non_striker, ball.runs.batter AS runs, ball.runs.extras, ball.runs.total,
        extra.key AS extra_type, extra.value AS extra_runs, wicket.player_out, wicket.kind AS player_out_kind,
-       if(wicket.fielders IS NULL, NULL, coalesce(array_to_string([each.name FOR each IN wicket.fielders], ','), '')) AS player_out_fielders,
+       if(wicket.fielders IS NULL, NULL,
+           coalesce(array_to_string([each.name FOR each IN wicket.fielders], ','), '')) AS player_out_fielders,
        COLUMNS('^stg_')
 FROM picked

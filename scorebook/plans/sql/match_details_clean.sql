@@ -1,7 +1,9 @@
 WITH joined AS (
     SELECT *,
-           if(info.officials.match_referees IS NULL, NULL, coalesce(array_to_string(info.officials.match_referees, ','), '')) AS referees,
-           if(info.officials.tv_umpires IS NULL, NULL, coalesce(array_to_string(info.officials.tv_umpires, ','), '')) AS tv_umpires
+           if(info.officials.match_referees IS NULL, NULL,
+               coalesce(array_to_string(info.officials.match_referees, ','), '')) AS referees,
+           if(info.officials.tv_umpires IS NULL, NULL,
+               coalesce(array_to_string(info.officials.tv_umpires, ','), '')) AS tv_umpires
     FROM (${numbered_documents})
 )
 SELECT match_number, info.event.name AS event_name, info.match_type, info.event.match_number AS season_match_number,
@@ -17,6 +19,7 @@ SELECT match_number, info.event.name AS event_name, info.match_type, info.event.
           'Result Declared') AS matach_result,
        coalesce(info.outcome.winner, 'NA') AS winner,
        info.toss.winner AS toss_winner,
-       array_to_string([upper(word[:1]) || lower(word[2:]) FOR word IN string_split(info.toss.decision, ' ')], ' ') AS toss_decision,
+       array_to_string([upper(word[:1]) || lower(word[2:]) FOR word IN string_split(info.toss.decision, ' ')],
+           ' ') AS toss_decision,
        COLUMNS('^stg_')
 FROM joined

@@ -5,9 +5,12 @@ WITH trimmed AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(typed_capacity, '[0-9]+') THEN try_cast(typed_capacity AS BIGINT) END AS capacity,
         CASE typed_flood_light WHEN '1' THEN true WHEN '0' THEN false END AS flood_light,
-        CASE WHEN regexp_full_match(typed_established_dt, '\d{4}-\d\d-\d\d') THEN try_cast(typed_established_dt AS DATE) END AS established_dt,
-        CASE WHEN regexp_full_match(typed_lattitude, '-?\d+(\.\d+)?') THEN try_cast(typed_lattitude AS DECIMAL(10, 6)) END AS lattitude,
-        CASE WHEN regexp_full_match(typed_longitude, '-?\d+(\.\d+)?') THEN try_cast(typed_longitude AS DECIMAL(10, 6)) END AS longitude
+        CASE WHEN regexp_full_match(typed_established_dt, '\d{4}-\d\d-\d\d')
+            THEN try_cast(typed_established_dt AS DATE) END AS established_dt,
+        CASE WHEN regexp_full_match(typed_lattitude, '-?\d+(\.\d+)?')
+            THEN try_cast(typed_lattitude AS DECIMAL(10, 6)) END AS lattitude,
+        CASE WHEN regexp_full_match(typed_longitude, '-?\d+(\.\d+)?')
+            THEN try_cast(typed_longitude AS DECIMAL(10, 6)) END AS longitude
     )
     FROM trimmed
 )

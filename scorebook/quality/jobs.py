@@ -8,6 +8,7 @@ from scorebook.functions.cricket import DELIVERY_KEY, PLAYER_ROLES
 from scorebook.plans import dimensions
 from scorebook.plans.match_facts import dropped_matches
 from scorebook.plans.matches import clean_venues, prepare_matches
+from scorebook.plans.repair import possible_repeats
 from scorebook.plans.star import StarSources
 from scorebook.quality import anomalies, integrity, landed, venues
 from scorebook.schemas.documents import DOCUMENT_KEY
@@ -48,7 +49,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "match_raw": (inputs.documents(), DOCUMENT_KEY),
             "match_players": (inputs.players(), ("match_number", "team", "player_name")),
-            "match_deliveries": (inputs.deliveries(), DELIVERY_KEY),
+            "match_deliveries": (possible_repeats(inputs.deliveries()), DELIVERY_KEY),
             "venue_sheets": (inputs.venue_sheets(), ("sheet_id",)),
         }
     )

@@ -82,9 +82,8 @@ def key_profile(files: DataFrame) -> DataFrame:
         return {"parent": F.lit(parent), "types": types}
 
     document = F.col("document")
-    objects = stack(
-        members_of("root", document), *(members_of(root, document[root].try_cast(_MEMBERS)) for root in ("meta", "info"))
-    )
+    inner = (members_of(root, document[root].try_cast(_MEMBERS)) for root in ("meta", "info"))
+    objects = stack(members_of("root", document), *inner)
     return (
         loadable_documents(files, _MEMBERS)
         .select("modified_ts", objects)

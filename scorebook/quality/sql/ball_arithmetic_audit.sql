@@ -4,7 +4,8 @@ WITH judged AS (
            ball.runs.total <> ball.runs.batter + ball.runs.extras AS total_mismatch,
            ball.runs.extras <> coalesce(list_sum(map_values(ball.extras)), 0) AS extras_mismatch,
            list_bool_or([wicket.player_out IS NOT NULL AND wicket.player_out IS DISTINCT FROM ball.batter
-                         AND wicket.player_out IS DISTINCT FROM ball.non_striker FOR wicket IN ball.wickets]) AS stranger_out
+                         AND wicket.player_out IS DISTINCT FROM ball.non_striker
+                             FOR wicket IN ball.wickets]) AS stranger_out
     FROM (${document_balls})
 )
 SELECT DISTINCT * EXCLUDE (applies)

@@ -7,7 +7,8 @@ WITH measures(measure, digits) AS (
     UNION ALL SELECT 'delivery_fact', unnest(['extya_type', 'player_out', 'player_out_kind']), 255
 ), widths AS (
     SELECT column_name, length(abs(number)::VARCHAR) AS width
-    FROM (UNPIVOT (${match_fact}) ON COLUMNS(* EXCLUDE (toss_decision, match_result)) INTO NAME column_name VALUE number)
+    FROM (UNPIVOT (${match_fact}) ON COLUMNS(* EXCLUDE (toss_decision,
+        match_result)) INTO NAME column_name VALUE number)
     UNION ALL
     SELECT column_name, length(label)
     FROM (UNPIVOT (${delivery_fact}) ON extya_type, player_out, player_out_kind INTO NAME column_name VALUE label)

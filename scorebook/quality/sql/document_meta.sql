@@ -5,7 +5,8 @@ WITH written AS (
     WHERE reason IS NULL
 )
 SELECT file_name, file_row,
-       CASE WHEN regexp_full_match(version::VARCHAR, '-?\d+|".*"') AND (version ->> '$') NOT IN ('', 'null', e'I\n') THEN version ->> '$' END AS data_version,
+       CASE WHEN regexp_full_match(version::VARCHAR, '-?\d+|".*"') AND (version ->> '$') NOT IN ('', 'null', e'I\n')
+           THEN version ->> '$' END AS data_version,
        CASE WHEN regexp_full_match(created, '\d{4}-\d\d-\d\d') THEN try_cast(created AS DATE) END AS created,
        CASE WHEN regexp_full_match(revision, '-?\d+|"\d+"') THEN try_cast(trim(revision, '"') AS BIGINT) END AS revision
 FROM written

@@ -1,6 +1,7 @@
 WITH parts AS (
     SELECT match_number AS match_id, 'header' AS kind FROM match_headers
-    UNION ALL BY NAME SELECT match_number AS match_id, 'player' AS kind, [team, player_name] AS player FROM match_players
+    UNION ALL BY NAME SELECT match_number AS match_id, 'player' AS kind, [team, player_name] AS player
+    FROM match_players
     UNION ALL BY NAME SELECT match_id, 'delivery' AS kind FROM match_deliveries
 )
 SELECT match_id, bool_or(kind = 'header') AS has_header, count(player) AS player_rows,

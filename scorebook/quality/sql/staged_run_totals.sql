@@ -3,12 +3,15 @@ WITH each_innings AS (
     FROM (${judged_documents})
     WHERE reason IS NULL
 ), balls AS (
-    SELECT [season, (innings -> '$.team')] AS labels, unnest(innings -> '$.overs[*].deliveries[*]') AS ball FROM each_innings
+    SELECT [season, (innings -> '$.team')] AS labels, unnest(innings -> '$.overs[*].deliveries[*]') AS ball
+    FROM each_innings
 ), typed AS (
-    SELECT [CASE WHEN regexp_full_match(label::VARCHAR, '-?\d+|".*"') AND (label ->> '$') NOT IN ('', 'null', e'I\n') THEN label ->> '$' END
+    SELECT [CASE WHEN regexp_full_match(label::VARCHAR, '-?\d+|".*"') AND (label ->> '$') NOT IN ('', 'null', e'I\n')
+               THEN label ->> '$' END
             FOR label IN labels] AS texts,
            [CASE WHEN regexp_full_match(number::VARCHAR, '-?\d+|"\d+"') THEN try_cast(number ->> '$' AS BIGINT) END
-            FOR number IN list_prepend(json_extract(ball, '$.runs.batter'), json_extract(ball, '$.extras.*'))] AS numbers
+            FOR number IN list_prepend(json_extract(ball, '$.runs.batter'),
+                json_extract(ball, '$.extras.*'))] AS numbers
     FROM balls
 )
 SELECT texts[1] AS season, texts[2] AS team, count(*) AS balls, coalesce(sum(numbers[1]), 0)::BIGINT AS batter_runs,

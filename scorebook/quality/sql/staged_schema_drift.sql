@@ -9,7 +9,8 @@ WITH objects AS (
     WHERE json_type(object) = 'OBJECT'
 )
 SELECT parent, key_name,
-       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+           ELSE lower(kind) END AS json_type,
        count(*) AS documents, min(modified_ts) AS first_seen, max(modified_ts) AS last_seen
 FROM members
 GROUP BY ALL

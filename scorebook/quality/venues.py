@@ -34,9 +34,8 @@ def alias_candidates(headers: DataFrame, rules: DataFrame, edits: int = ALIAS_ED
     skeleton = F.regexp_replace(F.translate("venue", ascii_uppercase, ascii_lowercase), "[^a-z0-9]", "")
     cleaned = _cleaned_spellings(headers, rules).dropna(subset=["venue", "city"])
     counted = cleaned.groupBy("venue", "city").agg(F.sum("matches").alias("matches"))
-    venues = cut_lineage(
-        counted.select(F.col("city").alias("block"), skeleton.alias("text"), F.struct("venue", "matches").alias("ground"))
-    ).where("text <> ''")
+    grounds = counted.select("city", skeleton, F.struct("venue", "matches")).toDF("block", "text", "ground")
+    venues = cut_lineage(grounds.where("text <> ''"))
 
     skeletons = venues.groupBy("block", "text").count()
     equal = skeletons.where("count > 1").selectExpr("block", "text AS text_a", "text AS text_b", "0L AS distance")

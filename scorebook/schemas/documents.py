@@ -14,6 +14,7 @@ LINEAGE = {
 }
 DOCUMENT_KEY = ("stg_file_name", "stg_file_row_number")
 VERSION_KEY = (*DOCUMENT_KEY, "stg_modified_ts")
+VERSION_COLUMNS = {name: LINEAGE[name] for name in VERSION_KEY}
 
 META = {"data_version": "string", "created": "date", "revision": "bigint"}
 

@@ -20,6 +20,9 @@ CLEAN_MATCHES = TableSpec(
     required=("match_number",),
 )
 
+# The same table before playoff labels are added.
+UNLABELLED_MATCHES = CLEAN_MATCHES.with_columns(MATCH_HEADERS.columns)
+
 CLEAN_PLAYERS = TableSpec(
     "clean",
     "player_clean_tbl",

@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.functions.lists import length_of
 from scorebook.functions.numbers import sum_or_zero
 from scorebook.functions.variants import ANY_ARRAY
-from scorebook.operators.reshape import conform
 from scorebook.plans.documents import ball_records
 from scorebook.plans.raw import append_files
 from scorebook.plans.revisions import BALL_COLUMNS
-from scorebook.schemas.documents import VERSION_KEY
+from scorebook.schemas.documents import VERSION_COLUMNS, VERSION_KEY
 from scorebook.schemas.layers import RAW_MATCHES, REJECTED_DOCUMENTS
 from scorebook.schemas.spec import TableSpec
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import batch_name, start
+from scorebook.streaming.runner import batch_name, record_batch, start
 
-_STREAMED_BALLS = TableSpec("live", "streamed_balls", {**BALL_COLUMNS, "team_name": "string"})
+BALL_LOG = TableSpec("live", "ball_log", {**BALL_COLUMNS, "team_name": "string"})
+SEEN_VERSIONS = TableSpec("live", "seen_versions", VERSION_COLUMNS)
 
 
 def start_raw_load(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -42,22 +42,25 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def start_ball_log(documents: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append the balls of each version of a document once, however often it is delivered.
+    """Append the balls of each version of a document once, however often and however late it is delivered.
 
-    The stream's state is one key per version, and Spark's own file sink commits each batch.
+    Repeats are dropped batch by batch against a log of version keys. Unlike the stream's own
+    ``dropDuplicates``, that merges a flood of copies before the shuffle instead of in one task.
     """
-    first_arrivals = documents.select(*VERSION_KEY, "innings").dropDuplicates(list(VERSION_KEY))
-    balls = conform(ball_records(first_arrivals), _STREAMED_BALLS.columns)
-    writer = balls.writeStream.format("parquet").option("path", warehouse.table(_STREAMED_BALLS).location.path)
-    return start(writer, warehouse, _STREAMED_BALLS.name, interval)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        key = list(VERSION_KEY)
+        arrival = record_batch(warehouse.table(SEEN_VERSIONS), batch.select(*key).distinct(), batch_id, key)
+        unseen = batch.dropDuplicates(key).join(arrival.earlier, key, "left_anti")
+        warehouse.table(BALL_LOG).append(ball_records(unseen), batch_name(batch_id))
 
-def logged_balls(warehouse: Warehouse) -> DataFrame:
-    """The balls that :func:`start_ball_log` has stored."""
-    return warehouse.spark.read.schema(_STREAMED_BALLS.schema).parquet(warehouse.table(_STREAMED_BALLS).location.path)
+    writer = documents.select(*VERSION_KEY, "innings").writeStream.foreachBatch(append)
+    return start(writer, warehouse, BALL_LOG.name, interval)
 
 
 def logged_innings(warehouse: Warehouse) -> DataFrame:
     """The totals of every innings in the ball log."""
-    innings = logged_balls(warehouse).groupBy(*VERSION_KEY, "innings_no", F.col("team_name").alias("team"))
-    return innings.agg(F.count("*").alias("balls"), sum_or_zero("total").alias("runs"), F.sum("wickets").alias("wickets"))
+    innings = warehouse.read(BALL_LOG).groupBy(*VERSION_KEY, "innings_no", F.col("team_name").alias("team"))
+    return innings.agg(
+        F.count("*").alias("balls"), sum_or_zero("total").alias("runs"), F.sum("wickets").alias("wickets")
+    )

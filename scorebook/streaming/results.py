@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.operators.constraints import union_all
-from scorebook.schemas.documents import DOCUMENT_KEY, LINEAGE, VERSION_KEY
+from scorebook.schemas.documents import DOCUMENT_KEY, VERSION_COLUMNS, VERSION_KEY
 from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.sources.tables import Warehouse
 from scorebook.streaming.runner import record_batch, start
 
 RESULT_LOG = TableSpec(
-    "live",
-    "result_log",
-    {**{name: LINEAGE[name] for name in VERSION_KEY}, **strings("season", "winner"), "teams": "array<string>"},
+    "live", "result_log", {**VERSION_COLUMNS, **strings("season", "winner"), "teams": "array<string>"}
 )
 
 _COUNTS = {"played": "true", "won": "winner <=> team_name", "undecided": "winner IS NULL", "revised": "is_revised"}

@@ -56,7 +56,8 @@ def _match_scores(parts: DataFrame) -> DataFrame:
     scores = (
         sum_or_zero("score", F.col("team_name") == F.col(team)).alias(f"score_{side}") for side, team in SIDES.items()
     )
-    return headers.join(totals, "match_id").groupBy(*_HEADER).agg(F.sum("delivery_rows").alias("delivery_rows"), *scores)
+    matches = headers.join(totals, "match_id").groupBy(*_HEADER)
+    return matches.agg(F.sum("delivery_rows").alias("delivery_rows"), *scores)
 
 
 def start_match_scores(

@@ -13,7 +13,8 @@ from scorebook.schemas import inputs
 TEAMS = ["Anvils", "Bees", "anvils", "Éclairs", "NA", ""]
 NAMES = ["A One", "B Two", "C Three", "a one", "A One ", "D \"Dot\" [c]", "E,Five", "Ｆ", "😀", "", "None"]
 OFFICIALS = ["U One", "U Two", "U One,U Two", "u one", " ", "", "NA", "U Two,,NA"]
-VENUES = ["Park", "Park, North", " Park ", "P.ark", "Parks", "Old Park", " Old Park", "Oval\t", "Öval", "", ",", "[Oval]"]
+VENUES = ["Park", "Park, North", " Park ", "P.ark", "Parks", "Old Park", " Old Park"]
+VENUES += ["Oval\t", "Öval", "", ",", "[Oval]"]
 CITIES = ["Hull", "Hull ", "Old Hull", "York", 'Y"ork,\n', ""]
 SEASONS = ["2007/08", "2009", "2009/10", "2021", "999", "summer", ""]
 EVENTS = ["Cup", "League"]
@@ -21,7 +22,9 @@ EXTRAS = ["wides", "noballs", "byes", "legbyes", "penalty", "Wides"]
 KINDS = [*BOWLER_WICKETS, "run out", "retired hurt", "Caught", "x" * 300]
 DATES = ["2009-04-18", "2009-04-19T19:30:00", "2021-02-28", "2021-02-29", "2021-2-3", "2021-02-28x", "soon", ""]
 RULE_KINDS = ["venue_alias", "city_alias", "city_at_venue", "city_of_venue", "Venue_Alias"]
-TEXTS = ["plain", " padded ", "", "NA", "null", "\\N", '"', 'say "hi", then go', "a\\", "two\nlines", "cr\r\nlf", "#x", "ü😀"]
+TEXTS = ["plain", " padded ", "", "NA", "null", "\\N", '"', 'say "hi", then go']
+TEXTS += ["a\\", "two\nlines", "cr\r\nlf", "#x", "ü😀"]
+RESULTS = ["tie", "no result", "Tie ", "draw"]
 NUMBERS = ["0", " 8000 ", "007", "-5", "+5", "1.5", "12,500", "9" * 19, "٣", "5\n", "\t5", "", " "]
 DEGREES = ["51.5", "-0.0000005", " 3 ", "9999.9999994", "9999.9999995", "12345.6", ".5", "5.", "1e3", "+1", "N", ""]
 
@@ -37,11 +40,12 @@ class _Maker(Random):
         return None if self.random() < null else fields
 
     def moment(self):
-        return datetime(self.choice([2009, 2015, 2016, 2021]), 1, 1) + timedelta(days=self.choice([0, 0.5, 3, 200.00001]))
+        new_year = datetime(self.choice([2009, 2015, 2016, 2021]), 1, 1)
+        return new_year + timedelta(days=self.choice([0, 0.5, 3, 200.00001]))
 
     def lineage(self, name):
-        row = self.randint(1, 2)
-        return {"stg_file_name": name, "stg_file_row_number": row, "stg_file_hashkey": name, "stg_modified_ts": self.moment()}
+        place = {"stg_file_name": name, "stg_file_row_number": self.randint(1, 2)}
+        return place | {"stg_file_hashkey": name, "stg_modified_ts": self.moment()}
 
     def wicket(self):
         fielders = self.some(lambda: self.record(name=self.pick(NAMES)), 2)
@@ -72,13 +76,17 @@ class _Maker(Random):
             "teams": self.sample(TEAMS, 2) if self.random() < 0.7 else self.some(lambda: self.pick(TEAMS), 3),
             "event": self.record(name=self.pick(EVENTS), match_number=self.pick([9, 10, 1000], 0.5)),
             "officials": self.record(match_referees=officials(1), tv_umpires=officials(1), umpires=officials(2)),
-            "outcome": self.record(winner=self.pick(TEAMS, 0.4), result=self.pick(["tie", "no result", "Tie ", "draw"])),
+            "outcome": self.record(winner=self.pick(TEAMS, 0.4), result=self.pick(RESULTS)),
             "toss": self.record(winner=self.pick(TEAMS), decision=self.pick(["bat", "FIELD", "field  first-up", ""])),
             "players": self.pick([squads]),
         }
 
     def document(self):
-        meta = {"data_version": self.pick(["1.0"]), "created": self.pick([date(2020, 1, 1)]), "revision": self.pick([1, 2])}
+        meta = {
+            "data_version": self.pick(["1.0"]),
+            "created": self.pick([date(2020, 1, 1)]),
+            "revision": self.pick([1, 2]),
+        }
         innings = self.some(lambda: self.record(team=self.pick(TEAMS), overs=self.some(self.over, 4)), 3, null=0)
         return {"meta": meta, "info": self.info(), "innings": innings}
 
@@ -165,7 +173,8 @@ class _Maker(Random):
     def rule(self, rule_id):
         kind = self.choice(RULE_KINDS)
         new_value = self.choice(VENUES if kind == "venue_alias" else CITIES)
-        return {"rule_id": rule_id, "rule_kind": kind, "venue": self.pick(VENUES), "city": self.pick(CITIES), "new_value": new_value}
+        matching = {"venue": self.pick(VENUES), "city": self.pick(CITIES)}
+        return {"rule_id": rule_id, "rule_kind": kind, **matching, "new_value": new_value}
 
     def sheet(self, sheet_id):
         return {

@@ -21,7 +21,8 @@ def ball(batter, bowler, partner, runs, out=None, **extras):
 
 def match(**info):
     """Alpha make 13 for 1 from five balls, one of which has two kinds of extra; Beta make 7 from two."""
-    opening = [ball("A1", "B3", "A2", 4), ball("A1", "B3", "A2", 0, wides=1), ball("A1", "B3", "A2", 0, noballs=1, byes=2)]
+    players = ("A1", "B3", "A2")
+    opening = [ball(*players, 4), ball(*players, 0, wides=1), ball(*players, 0, noballs=1, byes=2)]
     second = [ball("A2", "B2", "A1", 5), ball("A1", "B2", "A2", 0, out="caught")]
     reply = [ball("B1", "A3", "B2", 6), ball("B1", "A3", "B2", 1)]
     usual = {

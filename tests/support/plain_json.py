@@ -72,7 +72,11 @@ def typed_documents(files):
 def clean_layer(connection, files):
     """Point the connection's documents and three flat tables at what the files give, and return it."""
     connection.from_arrow(arrow_table(MATCH_RAW, typed_documents(files))).create_view("match_raw")
-    flat = {"match_headers": "match_details_clean", "match_players": "player_roster_clean", "match_deliveries": "delivery_clean"}
+    flat = {
+        "match_headers": "match_details_clean",
+        "match_players": "player_roster_clean",
+        "match_deliveries": "delivery_clean",
+    }
     for view, name in flat.items():
         connection.from_arrow(connection.sql(definition(name)).to_arrow_table()).create_view(view)
     return connection

@@ -10,7 +10,7 @@ from scorebook.plans.build import build_warehouse
 from scorebook.plans.clean import CLEAN_TABLES
 from scorebook.plans.export import Export
 from scorebook.schemas import audit, layers, star
-from scorebook.schemas.inputs import MATCH_RAW
+from scorebook.schemas.inputs import MATCH_RAW, VENUE_RULES
 from scorebook.sources.tables import Warehouse
 from tests.support import plain_json
 from tests.support.faults import stopping_before_commit
@@ -39,7 +39,10 @@ def test_matches_scored_by_hand(spark, tmp_path, corrected):
 
     matches = warehouse.read(layers.CLEAN_MATCHES)
     assert bag(matches.select("match_number", "stg_file_name", "venue", "city", "tv_umpire", "toss_decision")) == bag(
-        [(1, "z.json.gz", "M Chinnaswamy Stadium", "Bengaluru", "NA", "Field"), (2, "a.json", "Green", None, "NA", "Field")]
+        [
+            (1, "z.json.gz", "M Chinnaswamy Stadium", "Bengaluru", "NA", "Field"),
+            (2, "a.json", "Green", None, "NA", "Field"),
+        ]
     )
     assert bag(export.read(star.TEAM_DIM)) == bag([(1, "Alpha"), (2, "Beta"), (3, "NA")])
     (fact,) = export.read(star.MATCH_FACT).collect()
@@ -85,16 +88,25 @@ def test_a_build_that_stops_in_every_layer_still_equals_the_definitions(spark, t
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     "job",
-    [jobs.delivery_clean, jobs.delivery_fact, jobs.delivery_fact_corrected, jobs.match_fact_corrected, jobs.season_repair_rewrite],
+    [
+        jobs.delivery_clean,
+        jobs.delivery_fact,
+        jobs.delivery_fact_corrected,
+        jobs.match_fact_corrected,
+        jobs.season_repair_rewrite,
+    ],
 )
 def test_the_ways_taken_for_large_tables_give_the_same_rows(spark, awkward_dir, job):
     assert_equals_sql(job(spark, awkward_dir), database(awkward_dir), definition(job.__name__))
 
 
-def test_hundreds_of_copies_of_a_document_all_get_their_own_ids(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job", [jobs.match_details_clean, jobs.player_roster_clean, jobs.delivery_clean, jobs.clean_layer_build]
+)
+def test_hundreds_of_copies_of_a_document_all_get_their_own_ids(spark, tmp_path, job):
     first, second = plain_json.typed_documents(file_records({"a": match(), "b": match(season="unknown")}))
-    write_tables(tmp_path, {MATCH_RAW: [second, *[first] * 600]})
-    assert_equals_sql(jobs.delivery_clean(spark, str(tmp_path)), database(tmp_path), definition("delivery_clean"))
+    data_dir = write_tables(tmp_path, {MATCH_RAW: [second, *[first] * 600], VENUE_RULES: []})
+    assert_equals_sql(job(spark, data_dir), database(data_dir), definition(job.__name__))
 
 
 @pytest.mark.parametrize("number", [1, 4, 14, 15])

@@ -53,5 +53,6 @@ def test_stream_fills_a_live_table(awkward, warehouse, tmp_path):
 
 
 def test_run_passes_options_and_writes_the_result(awkward_dir, tmp_path):
-    main(["run", "team_totals", "--data", awkward_dir, "--options", '{"match_id": 2}', "--output", str(tmp_path / "out")])
+    options = '{"match_id": 2}'
+    main(["run", "team_totals", "--data", awkward_dir, "--options", options, "--output", str(tmp_path / "out")])
     assert set(pq.read_table(tmp_path / "out")["match_id"].to_pylist()) == {2}

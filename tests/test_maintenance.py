@@ -28,7 +28,8 @@ def files_of(spark, **contents):
 def test_a_file_is_new_by_name_or_content(spark, warehouse):
     assert load_new_files(files_of(spark, a=match(), bad="?"), warehouse) == LoadResult(2, 2, 1, 1)
     stored = set(warehouse.read(layers.RAW_MATCHES).inputFiles())
-    assert load_new_files(files_of(spark, a=match(city="Hull"), copy=match(), bad="?"), warehouse) == LoadResult(3, 2, 0, 2)
+    landed = files_of(spark, a=match(city="Hull"), copy=match(), bad="?")
+    assert load_new_files(landed, warehouse) == LoadResult(3, 2, 0, 2)
     assert stored < set(warehouse.read(layers.RAW_MATCHES).inputFiles())
 
 
@@ -101,8 +102,9 @@ def _late_arrivals():
     names = ("event_name", "match_type", "city", "venue", "match_refree", "umpire1", "umpire2", "matach_result")
     header = dict.fromkeys(names, "x") | {"season": "2012", "season_match_number": 1, "match_date": date(2012, 5, 5)}
     header |= {"first_team": "Bees", "second_team": "Cats", "winner": "Bees", "toss_winner": "Bees"}
+    earlier_playoff = {"season_match_number": None, "first_team": "Ants", "match_date": date(2012, 5, 1)}
     headers = [
-        header | late | {"match_number": 1, "season_match_number": None, "first_team": "Ants", "match_date": date(2012, 5, 1)},
+        header | late | earlier_playoff | {"match_number": 1},
         header | old | {"match_number": 2, "season_match_number": None},
         header | old | {"match_number": 3, "toss_winner": "Ants"},
         *(header | old | {"match_number": number} for number in (4, 5, 6)),
@@ -132,8 +134,15 @@ def test_a_refresh_keeps_ids_and_lets_old_facts_follow(spark, warehouse, correct
         refresh_star(everything, is_late, warehouse)
     for _ in range(2):
         refresh_star(everything, is_late, warehouse)
-        assert bag(star_by_match(warehouse).select("match_id", "play_offs", "total_score_by_team_a", "delivery_rows")) == bag(
-            [(2, "Eliminator", 2, 1), (3, "NA", 2, 1), (4, "NA", 4, 2 if corrected else 3), (5, "NA", 4, 2), (6, "NA", 2, 1)]
+        facts = star_by_match(warehouse).select("match_id", "play_offs", "total_score_by_team_a", "delivery_rows")
+        assert bag(facts) == bag(
+            [
+                (2, "Eliminator", 2, 1),
+                (3, "NA", 2, 1),
+                (4, "NA", 4, 2 if corrected else 3),
+                (5, "NA", 4, 2),
+                (6, "NA", 2, 1),
+            ]
         )
     assert all(bag(rows) <= bag(warehouse.read(spec)) for spec, rows in first_members.items())
     assert bag(warehouse.read(star.TEAM_DIM)) == bag([(1, "Bees"), (2, "Cats"), (3, "NA"), (4, "Ants")])

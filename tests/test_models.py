@@ -33,7 +33,9 @@ def test_strengths_equal_a_plain_iteration(spark, awkward, awkward_dir):
             for team, own in strength.items()
         }
     found = {row.team_name: row[1:] for row in jobs.team_strength_ratings(spark, awkward_dir).collect()}
-    assert found == {team: (len(opponents[team]), wins[team], pytest.approx(strength[team], rel=1e-12)) for team in strength}
+    assert found == {
+        team: (len(opponents[team]), wins[team], pytest.approx(strength[team], rel=1e-12)) for team in strength
+    }
 
 
 @pytest.mark.parametrize("matches_per_task", [ratings.MATCHES_PER_TASK, 12])
@@ -47,7 +49,8 @@ def test_elo_equals_a_plain_replay_in_one_leg_or_several(awkward, matches_per_ta
             chance = 1 / (1 + 10 ** ((rating[second] - rating[first]) / 400))
             rating[first] += 20 * (result - chance)
             rating[second] -= 20 * (result - chance)
-            expected[row.match_number, row.event_name] = pytest.approx((chance, rating[first], rating[second]), rel=1e-12)
+            outcome = chance, rating[first], rating[second]
+            expected[row.match_number, row.event_name] = pytest.approx(outcome, rel=1e-12)
     history = ratings.elo_history(awkward.headers(), matches_per_task).collect()
     assert len(history) == len(expected) and {row[:2]: row[2:] for row in history} == expected
 
@@ -106,20 +109,22 @@ def test_first_innings_equal_their_sql(spark, awkward_dir):
 
 
 def training_mean(data_dir, examples, column):
-    return database(data_dir).sql(definition(examples)).filter("is_training").aggregate(f"avg({column}::INT)").fetchall()[0][0]
+    return database(data_dir).sql(definition(examples)).filter("is_training").df()[column].mean()
 
 
 def test_chase_chances_beat_the_base_rate_on_later_matches(spark, large_dir):
     scored = jobs.chase_win_probability(spark, large_dir).toPandas()
     base_rate = training_mean(large_dir, "chase_situations", "chase_won")
     assert scored.win_probability.between(0, 1).all()
-    assert ((scored.win_probability - scored.chase_won) ** 2).mean() <= 0.7 * ((base_rate - scored.chase_won) ** 2).mean()
+    error = ((scored.win_probability - scored.chase_won) ** 2).mean()
+    assert error <= 0.7 * ((base_rate - scored.chase_won) ** 2).mean()
 
 
 def test_score_forecasts_beat_the_mean_on_later_matches(spark, large_dir):
     scored = jobs.innings_score_forecast(spark, large_dir).toPandas()
     mean = training_mean(large_dir, "halfway_scores", "final_score")
-    assert np.linalg.norm(scored.predicted_score - scored.final_score) <= 0.75 * np.linalg.norm(mean - scored.final_score)
+    error = np.linalg.norm(scored.predicted_score - scored.final_score)
+    assert error <= 0.75 * np.linalg.norm(mean - scored.final_score)
 
 
 def test_forecasts_ignore_what_happens_after_their_moment(awkward):
@@ -184,13 +189,15 @@ PEOPLE = [
 
 def resolved(spark, listings, deliveries=()):
     records = [dict(zip(("player_name", "team", "season", "match_number"), each, strict=True)) for each in listings]
-    found = identity.resolve_players(frame(spark, MATCH_PLAYERS, records), frame(spark, MATCH_DELIVERIES, list(deliveries)))
+    balls = frame(spark, MATCH_DELIVERIES, list(deliveries))
+    found = identity.resolve_players(frame(spark, MATCH_PLAYERS, records), balls)
     return {(row.player_name, row.team, row.season): row.player_id for row in found.collect()}
 
 
 def test_spellings_and_moves_are_joined_and_namesakes_are_not(spark):
     listings = [listing for person in PEOPLE for listing in person]
-    ball = {"match_id": 1, "season": 2010, "team_name": "Ants", "batter": "a twin", "non_striker": "C Loan", "bowler": "A. Twin"}
+    ball = {"match_id": 1, "season": 2010, "team_name": "Ants"}
+    ball |= {"batter": "a twin", "non_striker": "C Loan", "bowler": "A. Twin"}
     ids = resolved(spark, listings, [ball])
     per_person = [{ids[listing[:3]] for listing in person} for person in PEOPLE]
     assert all(len(own) == 1 for own in per_person) and len(set().union(*per_person)) == len(PEOPLE)

@@ -1,7 +1,7 @@
 """The general operators against plain Python, spread over several partitions and with one very common key."""
 
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 from random import Random
 
 import pytest
@@ -47,7 +47,8 @@ def test_copies_are_told_apart_and_a_large_group_is_spread(spark, copies):
 
 def test_history_is_handed_on_across_periods_of_any_length(spark):
     random = Random(2)
-    rows = [(random.choice("aaabc"), moment, random.randint(-5, 50)) for moment in sorted(random.sample(range(900), 250))]
+    moments = sorted(random.sample(range(900), 250))
+    rows = [(random.choice("aaabc"), moment, random.randint(-5, 50)) for moment in moments]
     traced = with_history(
         tuples(spark, "key string, moment bigint, value bigint", rows),
         ["key"],
@@ -75,7 +76,8 @@ def test_group_totals_treat_null_as_a_key(spark):
 def test_blockwise_lookups_equal_plain_joins(spark):
     random = Random(4)
     ids = random.sample(range(-2000, 2000), 900)
-    rows = tuples(spark, "id bigint, a string, b string", [(id_, *random.choices([*"xxyz?", None], k=2)) for id_ in ids])
+    names = [*"xxyz?", None]
+    rows = tuples(spark, "id bigint, a string, b string", [(id_, *random.choices(names, k=2)) for id_ in ids])
     table = tuples(spark, "name string, code bigint", [("x", 1), ("y", 2), ("y", 3), ("z", None)])
     lookups = [
         Lookup(["a"], lambda keys: look_up(keys, table, {"a": "name"}, {"code_a": "code"})),
@@ -108,7 +110,8 @@ def test_no_close_pair_is_missed_with_or_without_crowded_pieces(spark, edits):
     crowded = {"".join(random.choices("abcdefgh", k=random.randint(3, 4))) + "stadium" for _ in range(260)}
     short = {"".join(random.choices("ab", k=random.randint(1, 8))) for _ in range(60)}
     stem = "".join(random.choices("abcdef", k=200))
-    long = {stem, stem[1:], "x" + stem[:-1], stem[:60] + "xx" + stem[60:], stem[:50] + stem[51:140] + stem[141:], stem[3:]}
+    long = {stem, stem[1:], stem[3:], "x" + stem[:-1]}
+    long |= {stem[:60] + "xx" + stem[60:], stem[:50] + stem[51:140] + stem[141:]}
     blocks = {"busy": crowded, "quiet": short | long | {min(crowded)}}
     texts = tuples(spark, "block string, text string", [(block, text) for block in blocks for text in blocks[block]])
     expected = [
@@ -122,7 +125,7 @@ def test_no_close_pair_is_missed_with_or_without_crowded_pieces(spark, edits):
 
 def test_components_join_a_long_chain_and_a_hub(spark):
     groups = [[f"chain{n}" for n in range(600)], ["hub", *(f"spoke{n}" for n in range(300))], [""], ["x", "y"]]
-    links = [*zip(groups[0], groups[0][1:], strict=False), *(("hub", spoke) for spoke in groups[1]), ("", ""), ("y", "x")]
+    links = [*pairwise(groups[0]), *(("hub", spoke) for spoke in groups[1]), ("", ""), ("y", "x")]
     components = connected_components(tuples(spark, "source string, target string", links))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, groups))
@@ -146,7 +149,11 @@ def test_key_report_counts_repeats_and_orphans(spark):
         child: tuples(spark, child.schema, [(1, 9), (2, 9), (None, 8), (1, 1)]),
     }
     assert bag(key_report(tables)) == bag(
-        [("primary_key", "parent", "id", 2), ("foreign_key", "child", "first", 0), ("foreign_key", "child", "second", 3)]
+        [
+            ("primary_key", "parent", "id", 2),
+            ("foreign_key", "child", "first", 0),
+            ("foreign_key", "child", "second", 3),
+        ]
     )
 
 

@@ -85,7 +85,8 @@ def test_storage_keeps_unknown_fields_and_tells_integers_from_fractions(spark, w
     documents = [match(overs=20, weather={"wind": [3, "NE"]}), match(overs=19.5)]
     load_files(files_of(spark, {"both": documents}), warehouse)
     stored = warehouse.read(RAW_MATCHES).orderBy("stg_file_row_number")
-    assert [json.loads(row[0]) for row in stored.selectExpr("to_json(info)").collect()] == [d["info"] for d in documents]
+    read_back = [json.loads(text) for (text,) in stored.selectExpr("to_json(info)").collect()]
+    assert read_back == [document["info"] for document in documents]
     assert [row.overs for row in type_documents(stored).select("info.overs").collect()] == [20, None]
 
 

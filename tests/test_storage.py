@@ -42,7 +42,9 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, warehouse):
     assert (bag(earlier), bag(table.read())) == (bag([(1, "a")]), bag([(2, "a")]))
 
 
-@pytest.mark.parametrize(("spoilt_id", "error"), [("NULL", MissingValuesError), ("raise_error('lost')", PySparkException)])
+@pytest.mark.parametrize(
+    ("spoilt_id", "error"), [("NULL", MissingValuesError), ("raise_error('lost')", PySparkException)]
+)
 def test_a_failed_write_leaves_no_trace(spark, warehouse, spoilt_id, error):
     table = warehouse.table(NOTES)
     table.replace(notes(spark, (1, "a")))
