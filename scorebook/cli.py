@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.catalog import all_jobs, register_views
 from scorebook.plans.build import build_warehouse
 from scorebook.plans.export import Export
+from scorebook.plans.matches import built_in_venue_rules
 from scorebook.plans.raw import load_new_files
 from scorebook.plans.summaries import warehouse_inventory
+from scorebook.plans.update import update_warehouse
 from scorebook.schemas.inputs import MATCH_DELIVERIES, MATCH_HEADERS, MATCH_RAW, VENUE_RULES
+from scorebook.schemas.star import STAR
 from scorebook.session import open_session
 from scorebook.sources.landing import read_landing, watch_landing
 from scorebook.sources.streams import watch_table
@@ -38,81 +41,95 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.write.parquet(output)
 
 
-def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    rules = None if args.rules is None else spark.read.schema(VENUE_RULES.schema).parquet(args.rules)
+def _venue_rules(spark: SparkSession, path: str | None) -> DataFrame:
+    return built_in_venue_rules(spark) if path is None else spark.read.schema(VENUE_RULES.schema).parquet(path)
+
+
+def _build(spark: SparkSession, args: Namespace) -> None:
+    rules = _venue_rules(spark, args.rules)
     build_warehouse(spark, args.landing, args.warehouse, args.export, rules, args.corrected, args.resume)
     export = Export(spark, args.export)
     warehouse_inventory(Warehouse(spark, args.warehouse), export).show(truncate=False)
     print(f"The CSV folders are in {export.folder().path}")
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _update(spark: SparkSession, args: Namespace) -> None:
+    files, rules = read_landing(spark, args.landing), _venue_rules(spark, args.rules)
+    print(json.dumps(update_warehouse(files, rules, Warehouse(spark, args.warehouse))._asdict()))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    export = Export(spark, args.export)
+    export.publish(Warehouse(spark, args.warehouse).read_all(STAR))
+    print(export.folder().path)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(load_new_files(read_landing(spark, args.landing), Warehouse(spark, args.warehouse))._asdict()))
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, args: Namespace) -> None:
     files = watch_landing(spark, args.landing, args.files_per_batch)
     ingest.start_raw_load(files, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     start, specs = STREAMS[args.name]
     sources = (watch_table(spark, spec, f"{args.data}/{spec.name}.parquet", args.files_per_batch) for spec in specs)
     start(*sources, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_jobs()[args.job](spark, args.data, **args.options), args.output)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     register_views(Warehouse(spark, args.warehouse))
     _deliver(spark.sql(args.statement), args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    def shared(flag: str, **settings: object) -> argparse.ArgumentParser:
-        holder = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    def shared(flag: str, **settings: object) -> ArgumentParser:
+        holder = ArgumentParser(add_help=False)
         holder.add_argument(flag, **settings)
         return holder
 
     landing = shared("--landing", required=True, help="folder of plain or gzip JSON files")
     warehouse = shared("--warehouse", required=True, help="folder of the warehouse")
+    export = shared("--export", required=True, help="folder for CSV exports")
+    rules = shared("--rules", help="Parquet table of venue rules, in place of the built-in ones")
     data = shared("--data", required=True, help="folder of input tables, each named <table>.parquet")
     output = shared("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     pacing = shared("--every", help="keep running with this trigger interval, such as '1 minute'")
     pacing.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
 
-    parser = argparse.ArgumentParser(prog="scorebook", description="A cricket warehouse on Apache Spark.")
+    parser = ArgumentParser(prog="scorebook", description="A cricket warehouse on Apache Spark.")
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
 
-    build = commands.add_parser("build", parents=[landing, warehouse], help="build all layers and export the star")
-    build.add_argument("--export", required=True, help="folder for the CSV export")
-    build.add_argument("--rules", help="Parquet table of venue rules, in place of the built-in ones")
+    def command(name: str, action: Callable, purpose: str, *options: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=options, help=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    build = command("build", _build, "build all layers and export the star", landing, warehouse, export, rules)
     build.add_argument("--corrected", action="store_true", help="count each ball once and find players by team")
     build.add_argument("--resume", action="store_true", help="finish the last build instead of starting anew")
-    build.set_defaults(action=_build)
-
-    load = commands.add_parser("load", parents=[landing, warehouse], help="append new files to the raw table")
-    load.set_defaults(action=_load)
 
-    watch = commands.add_parser("watch", parents=[landing, warehouse, pacing], help="stream files into the raw table")
-    watch.set_defaults(action=_watch)
+    command("update", _update, "carry new files through all layers, keeping every id", landing, warehouse, rules)
+    command("export", _export, "publish the stored star as CSV", warehouse, export)
+    command("load", _load, "append new files to the raw table", landing, warehouse)
+    command("watch", _watch, "stream files into the raw table", landing, warehouse, pacing)
 
-    stream = commands.add_parser("stream", parents=[data, warehouse, pacing], help="keep a live table current")
+    stream = command("stream", _stream, "keep a live table current", data, warehouse, pacing)
     stream.add_argument("name", choices=STREAMS)
-    stream.set_defaults(action=_stream)
 
-    run = commands.add_parser("run", parents=[data, output], help="run one job on a folder of input tables")
+    run = command("run", _run, "run one job on a folder of input tables", data, output)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--options", type=json.loads, default={}, help="the job's options as a JSON object")
-    run.set_defaults(action=_run)
 
-    sql = commands.add_parser("sql", parents=[warehouse, output], help="query the warehouse with Spark SQL")
-    sql.add_argument("statement")
-    sql.set_defaults(action=_sql)
+    command("sql", _sql, "query the warehouse with Spark SQL", warehouse, output).add_argument("statement")
     return parser
 
 

@@ -13,7 +13,7 @@ from scorebook.functions.cricket import has_two_teams, is_a_side
 from scorebook.operators.constraints import union_all
 from scorebook.operators.graphs import Network, iterate
 from scorebook.operators.joins import with_group_totals
-from scorebook.operators.numbering import number_rows
+from scorebook.operators.numbering import highest, number_rows
 from scorebook.operators.ranking import first_per_group
 from scorebook.operators.reshape import stack
 from scorebook.operators.updates import update_from
@@ -125,7 +125,6 @@ def elo_history(headers: DataFrame, matches_per_task: int = MATCHES_PER_TASK) ->
         )
         .withColumns({f"{side}_opening": F.lit(ELO_START) for side in _SIDES})
     )
-    longest = matches.groupBy("event_name").count().select(F.max("count")).first()[0] or 0
-    legs = ceil(longest / matches_per_task)
+    legs = ceil(highest(matches.groupBy("event_name").count(), "count") / matches_per_task)
     rated = _play_through(matches) if legs <= 1 else _play_in_legs(matches, matches_per_task, legs)
     return rated.select("match_number", "event_name", *_OUTCOMES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import is_ball, is_four, is_six
@@ -15,6 +15,13 @@ MINIMUM_BALLS = 60
 SEED = 7
 
 
+def _standardised(rows: DataFrame, columns: list[str]) -> list[Column]:
+    """Those of the columns that are not constant, scaled to mean 0 and variance 1."""
+    moments = rows.select(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns))
+    measured = zip(columns, moments.first(), strict=True)
+    return [(F.col(name) - mean) / deviation for name, (mean, deviation, varies) in measured if varies]
+
+
 def batting_styles(deliveries: DataFrame, styles: int = STYLES, minimum_balls: int = MINIMUM_BALLS) -> DataFrame:
     """Each established batter's shares of dot balls, fours and sixes, and their k-means ``cluster_id``.
 
@@ -25,8 +32,7 @@ def batting_styles(deliveries: DataFrame, styles: int = STYLES, minimum_balls: i
     batters = deliveries.where(is_ball()).groupBy("batter").agg(F.count("*").alias("balls"), *shares)
     batters = cut_lineage(batters.where(F.col("balls") >= minimum_balls))
 
-    spreads = batters.select(*(F.stddev_pop(name).alias(name) for name in outcomes)).first()
-    coordinates = [F.col(name) / spreads[name] for name in outcomes if spreads[name]]
+    coordinates = _standardised(batters, list(outcomes))
     if not coordinates:
         return batters.withColumn("cluster_id", F.lit(0).cast("bigint"))
     points = batters.withColumn("features", array_to_vector(F.array(*coordinates)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.schemas.spec import TableSpec, strings
@@ -50,15 +50,19 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def id_profile(rows: DataFrame, column: str) -> DataFrame:
-    """One row with ``row_count``, ``distinct_ids`` and ``max_id`` of a whole-number column.
+def _word_of(column: str) -> Column:
+    """Ids are checked 64 at a time, as the bits of one word. Neighbours are stored together, so few words move."""
+    return F.shiftright(column, 6).alias("word")
 
-    Neighbouring ids are stored together, so packing 64 of them into one word shrinks the shuffle as much.
-    """
-    words = rows.groupBy(F.shiftright(column, 6)).agg(
-        F.count("*").alias("rows"),
-        F.expr(f"bit_or(shiftleft(1L, CAST(`{column}` & 63 AS int)))").alias("ids"),
-        F.max(column).alias("highest"),
+
+def _bit_of(column: str) -> Column:
+    return F.expr(f"shiftleft(1L, CAST(`{column}` & 63 AS int))")
+
+
+def id_profile(rows: DataFrame, column: str) -> DataFrame:
+    """One row with ``row_count``, ``distinct_ids`` and ``max_id`` of a whole-number column."""
+    words = rows.groupBy(_word_of(column)).agg(
+        F.count("*").alias("rows"), F.bit_or(_bit_of(column)).alias("ids"), F.max(column).alias("highest")
     )
     return words.selectExpr(
         "coalesce(sum(rows), 0) AS row_count",
@@ -67,6 +71,20 @@ def id_profile(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _violations(mentions: DataFrame) -> DataFrame:
+    """Count violations per ``check_no`` among ids that each belong to the primary key check ``owner``."""
+    is_primary = F.col("check_no") == F.col("owner")
+    # Foreign keys stay apart, because the rows behind each missing id are to be counted.
+    words = mentions.groupBy("check_no", "owner", _word_of("id"), F.when(~is_primary, F.col("id"))).agg(
+        F.count("*").alias("rows"), F.bit_or(_bit_of("id")).alias("ids")
+    )
+    existing = F.bit_or(F.when(is_primary, F.col("ids")).otherwise(0)).over(Window.partitionBy("owner", "word"))
+    repeated = F.col("rows") - F.bit_count("ids")
+    orphaned = F.when(F.col("ids").bitwiseAND(existing) == 0, F.col("rows"))
+    judged = words.select("check_no", F.when(is_primary, repeated).otherwise(orphaned).alias("violations"))
+    return judged.groupBy("check_no").agg(F.sum("violations").alias("violations"))
+
+
 def key_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Count the violations of every primary and foreign key declared among ``tables``.
 
@@ -88,17 +106,10 @@ def key_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
         records = ", ".join(f"({check} AS check_no, {owner} AS owner, `{name}` AS id)" for check, owner, name in uses)
         mentions.append(rows.selectExpr(f"inline(array({records}))"))
 
-    counts = union_all(mentions).where("id IS NOT NULL").groupBy("owner", "id", "check_no").count()
-    found = counts.selectExpr(
-        "check_no",
-        """CASE WHEN check_no = owner THEN count - 1
-                WHEN bool_or(check_no = owner) OVER (PARTITION BY owner, id) THEN 0
-                ELSE count END AS violations""",
-    )
+    totals = _violations(union_all(mentions).where("id IS NOT NULL"))
     described = literal_table(
-        counts.sparkSession,
+        totals.sparkSession,
         {"check_no": "int", **strings("check_name", "table_name", "column_name")},
         ((number, *check) for number, check in enumerate(checks)),
     )
-    totals = found.groupBy("check_no").agg(F.sum("violations").alias("violations"))
     return described.join(totals, "check_no", "left").drop("check_no").fillna(0)

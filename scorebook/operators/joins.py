@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 GROUP_SLICES = 1024
 
 # A broadcast of this size is still far cheaper than shuffling a table a hundred times as large.
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 # Rows whose ids differ only in this many low bits form one block of a blockwise lookup.
 BLOCK_BITS = 8

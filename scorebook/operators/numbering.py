@@ -44,6 +44,11 @@ def _before_block(blocks: DataFrame, weights: Mapping[str, Column]) -> dict[str,
     return offsets
 
 
+def highest(rows: DataFrame, column: str) -> int:
+    """The highest value of a column of ids or counts, and 0 if there is none."""
+    return rows.select(F.max(column)).first()[0] or 0
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Put a column ``name`` first that counts from ``start`` in ``order``, which should have no ties."""
     blocks = _sorted_blocks(rows, order)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scorebook.concurrency import run_together
 from scorebook.functions.cricket import document_date
 from scorebook.operators.constraints import key_report
-from scorebook.operators.numbering import number_copies, with_totals_before
+from scorebook.operators.numbering import highest, number_copies, with_totals_before
 from scorebook.plans.documents import delivery_rows, player_rows, with_match_attributes
 from scorebook.plans.matches import prepare_matches
 from scorebook.schemas.audit import CLEAN_CHECKS
@@ -52,11 +52,18 @@ class Detail:
     flatten: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...]
 
+    @property
+    def match_column(self) -> str:
+        """The column that holds the number of a row's match."""
+        (column,) = self.spec.parents
+        return column
+
 
 PLAYERS = Detail(CLEAN_PLAYERS, REJECTED_PLAYERS, player_rows, ("team", "list_place"))
 DELIVERIES = Detail(
     CLEAN_DELIVERIES, REJECTED_DELIVERIES, delivery_rows, ("innings_no", "over_pos", "ball_no", "extra_no", "wicket_no")
 )
+DETAILS = (PLAYERS, DELIVERIES)
 
 
 def _sort_keys(documents: DataFrame) -> DataFrame:
@@ -86,17 +93,16 @@ def _index(documents: DataFrame, details: Sequence[Detail]) -> DataFrame:
     return with_totals_before(versions, _playing_order(), weights).drop("match_date", "season_match")
 
 
-def number_documents(documents: DataFrame, details: Sequence[Detail] = ()) -> DataFrame:
-    """Add the match's attributes, ``match_number`` from 1 in playing order, and the id offsets for ``details``.
+def number_documents(documents: DataFrame, details: Sequence[Detail] = (), after: int = 0) -> DataFrame:
+    """Add the match's attributes, its ``match_number`` in playing order and the id offsets for ``details``.
 
-    Every row is a match, so repeated rows and older versions get numbers of their own.
+    Numbers follow on ``after``. Every row is a match, so repeated rows and older versions get their own.
     """
     index = _index(documents, details)
-    most_copies = index.select(F.max("copies")).first()[0] or 0
-    copies = number_copies(with_match_attributes(documents), VERSION_KEY, most_copies)
+    copies = number_copies(with_match_attributes(documents), VERSION_KEY, highest(index, "copies"))
     # Documents compress so well that their size on disk would invite a broadcast.
     joined = copies.join(index.hint("merge"), list(VERSION_KEY))
-    return joined.withColumn("match_number", F.expr("copies_before + copy + 1"))
+    return joined.withColumn("match_number", F.col("copies_before") + F.col("copy") + after + 1)
 
 
 def match_details(numbered: DataFrame) -> DataFrame:
@@ -104,27 +110,32 @@ def match_details(numbered: DataFrame) -> DataFrame:
     return numbered.select(*MATCH_HEADERS.columns)
 
 
-def store_detail(numbered: DataFrame, detail: Detail, warehouse: Warehouse) -> int:
-    """Replace a detail table and its quarantine with the rows of numbered documents."""
-    (match_column,) = detail.spec.parents
-    name = detail.spec.name
-    rows = detail.flatten(numbered.withColumn("last_id", F.expr(f"{name}_before + copy * ({name} DIV copies)")))
+def _detail_rows(numbered: DataFrame, detail: Detail, after: int = 0) -> DataFrame:
+    """The rows of numbered documents. Complete ones get the ids that follow on ``after``; others are rejected."""
+    tally = detail.spec.name
+    last_id = F.expr(f"{after} + {tally}_before + copy * ({tally} DIV copies)")
+    rows = detail.flatten(numbered.withColumn("last_id", last_id)).withColumn(REJECTED, F.isnotnull("reason"))
     # The documents are already clustered by version and lot, so this window sorts but does not shuffle.
-    in_match = Window.partitionBy("match_number", REJECTED, "lot", *VERSION_KEY).orderBy(*detail.order)
-    rows = rows.withColumn(REJECTED, F.isnotnull("reason")).withColumns(
-        {
-            detail.spec.key: F.when(~F.col(REJECTED), F.col("last_id") + F.row_number().over(in_match)),
-            match_column: F.col("match_number"),
-        }
-    )
-    return warehouse.table(detail.spec).replace(rows, warehouse.table(detail.quarantine))
+    in_match = Window.partitionBy(REJECTED, "match_number", "lot", *VERSION_KEY).orderBy(*detail.order)
+    row_id = F.when(~F.col(REJECTED), F.col("last_id") + F.row_number().over(in_match))
+    return rows.withColumns({detail.spec.key: row_id, detail.match_column: F.col("match_number")})
+
+
+def store_detail(numbered: DataFrame, detail: Detail, warehouse: Warehouse) -> None:
+    """Replace a detail table and its quarantine with the rows of numbered documents."""
+    warehouse.table(detail.spec).replace(_detail_rows(numbered, detail), warehouse.table(detail.quarantine))
+
+
+def append_detail(numbered: DataFrame, detail: Detail, warehouse: Warehouse, segment: str) -> None:
+    """Add the rows of numbered documents to a detail table as ``segment``, with ids above all others."""
+    table = warehouse.table(detail.spec)
+    rows = _detail_rows(numbered, detail, after=highest(table.read_except(segment), detail.spec.key))
+    table.append(rows, segment, warehouse.table(detail.quarantine))
 
 
 def store_clean_tables(documents: DataFrame, venue_rules: DataFrame, warehouse: Warehouse) -> None:
     """Replace the three clean tables, or those of them that the current build has not finished."""
-    if all(warehouse.is_finished(spec) for spec in CLEAN_TABLES):
-        return
-    details = [detail for detail in (PLAYERS, DELIVERIES) if not warehouse.is_finished(detail.spec)]
+    details = [detail for detail in DETAILS if not warehouse.is_finished(detail.spec)]
     numbered = number_documents(documents, details)
     run_together(
         warehouse.spark,

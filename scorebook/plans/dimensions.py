@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorebook.concurrency import map_together
 from scorebook.functions.cricket import NOT_APPLICABLE
 from scorebook.functions.dates import is_weekend, iso_weekday
-from scorebook.operators.numbering import number_rows
+from scorebook.operators.numbering import highest, number_rows
 from scorebook.schemas import star
 from scorebook.schemas.spec import TableSpec
 from scorebook.sources.literals import literal_table
@@ -146,8 +146,8 @@ def extend_dimension(dimension: Dimension, source: DataFrame, warehouse: Warehou
         # The calendar must also cover the days between the stored ones and the new matches.
         source = source.select("match_date").unionByName(stored.selectExpr("full_dt AS match_date"))
     newcomers = dimension.members(source).join(stored, dimension.natural_key, "left_anti")
-    highest_id = stored.select(F.max(dimension.spec.key)).first()[0] or 0
-    table.append(dimension.number(newcomers, start=highest_id + 1), _segment(table.version() + 1))
+    numbered = dimension.number(newcomers, start=highest(stored, dimension.spec.key) + 1)
+    table.append(numbered, _segment(table.version() + 1))
     return table.read()
 
 

@@ -24,8 +24,9 @@ from scorebook.plans.match_facts import dropped_matches, match_fact_rows
 from scorebook.plans.matches import clean_matches, clean_venues, label_playoffs, prepare_matches
 from scorebook.plans.refresh import refresh_star
 from scorebook.plans.star import StarSources, audit_star, star_tables, store_star
+from scorebook.plans.update import update_warehouse
 from scorebook.schemas import audit
-from scorebook.schemas.documents import LINEAGE
+from scorebook.schemas.documents import DOCUMENT_KEY, LINEAGE
 from scorebook.schemas.inputs import VENUE_SHEETS
 from scorebook.schemas.layers import CLEAN_MATCHES, RAW_MATCHES, REJECTED_DOCUMENTS, UNLABELLED_MATCHES
 from scorebook.schemas.spec import bigints
@@ -297,6 +298,18 @@ def star_incremental_refresh(
     return summaries.star_by_match(warehouse)
 
 
+def warehouse_incremental_update(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: str = BACKFILL_UNTIL
+) -> DataFrame:
+    """Carry the earlier files and then only the later ones through all layers, and list the star's matches."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    files = inputs.files()
+    for landed in (files.where(_is_backfill(until, "modified_ts")), files):
+        update_warehouse(landed, inputs.venue_rules(), warehouse)
+    origins = warehouse.read(CLEAN_MATCHES).selectExpr("match_number AS match_id", *DOCUMENT_KEY)
+    return origins.join(summaries.star_by_match(warehouse), "match_id")
+
+
 def _export_star(inputs: Inputs, export: Export) -> None:
     matches = interim_table(prepare_matches(inputs.headers(), inputs.venue_rules()))
     export.publish(star_tables(StarSources(matches, inputs.players(), inputs.deliveries())))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_APPLICABLE
@@ -42,23 +44,23 @@ def built_in_venue_rules(spark: SparkSession) -> DataFrame:
     return literal_table(spark, VENUE_RULES.columns, rules)
 
 
-def playoff_matches(matches: DataFrame) -> DataFrame:
+def playoff_matches(matches: DataFrame, order: Sequence[Column | str] = ("match_number",)) -> DataFrame:
     """The knockout matches alone, with their stage as ``play_offs``.
 
     Feeds number only league matches, so a stage follows from the position of a match among the
-    unnumbered ones of its competition and season.
+    unnumbered ones of its competition and season, taken in ``order``.
     """
     unnumbered = matches.where("season_match_number IS NULL AND season IS NOT NULL")
-    leading = top_per_group(unnumbered, ["event_name", "season"], ["match_number"], len(PLAYOFF_STAGES))
+    leading = top_per_group(unnumbered, ["event_name", "season"], order, len(PLAYOFF_STAGES))
     had_semi_finals = F.col("season").isin(*SEMI_FINAL_SEASONS)
     stages = F.when(had_semi_finals, F.lit(list(SEMI_FINAL_STAGES))).otherwise(F.lit(list(PLAYOFF_STAGES)))
     staged = leading.withColumn("play_offs", F.try_element_at(stages, F.col("place").cast("int")))
     return staged.where("play_offs IS NOT NULL").drop("place")
 
 
-def label_playoffs(matches: DataFrame) -> DataFrame:
+def label_playoffs(matches: DataFrame, order: Sequence[Column | str] = ("match_number",)) -> DataFrame:
     """Add ``play_offs`` to every match: its knockout stage, or ``NA``."""
-    stages = playoff_matches(matches).select("match_number", "play_offs")
+    stages = playoff_matches(matches, order).select("match_number", "play_offs")
     return matches.join(stages, "match_number", "left").fillna({"play_offs": NOT_APPLICABLE})
 
 

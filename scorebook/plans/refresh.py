@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class ChangedIdError(RuntimeError):
     """A dimension member lost the id it had."""
 
 
-def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse) -> None:
+def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse, **notes: Any) -> None:
     """Make a stored star agree with ``sources``, recomputing only the matches that are affected.
 
     Matches count as changed if they differ from the warehouse's match table, which covers new ones,
@@ -41,6 +42,7 @@ def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse) ->
         is_new: Picks the player and delivery rows that have come since the star was last brought up
             to date. Picking too many costs time and does no harm.
         warehouse: Holds the star and the match table that it was built from.
+        notes: Values to save with the match table, and so only if the whole refresh succeeds.
     """
     match_table = warehouse.table(CLEAN_MATCHES)
     matches = interim_table(conform(sources.matches, CLEAN_MATCHES.columns))
@@ -60,7 +62,7 @@ def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse) ->
         warehouse.spark, lambda: interim_table(union_all(causes).distinct()), lambda: _verify_ids(before, after)
     )
     _merge_facts(sources, affected, after, warehouse)
-    match_table.replace(matches)
+    match_table.noting(**notes).replace(matches)
 
 
 def _verify_ids(before: Mapping[TableSpec, DataFrame], after: Mapping[TableSpec, DataFrame]) -> None:

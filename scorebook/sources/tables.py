@@ -8,7 +8,7 @@ where they are for readers that are still running; expiring them is left to the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -72,6 +72,10 @@ class Table:
         names = current if segments is None else segments
         return self._scan([path for name in names for path in current.get(name, ())])
 
+    def read_except(self, segment: str) -> DataFrame:
+        """The rows outside one segment: what a batch of that name finds before it, on any attempt."""
+        return self.read(name for name in self.segments() if name != segment)
+
     def replace(self, rows: DataFrame, quarantine: Table | None = None) -> int:
         """Make ``rows`` the whole table and return their number.
 
@@ -113,6 +117,14 @@ class Table:
             self._write(rows, draft)
         self._publish(self._without(current, touched) | {draft.name: [draft.name]})
 
+    def compact(self, order: Sequence[str], keep: str | None = None) -> None:
+        """Fold all segments but ``keep`` into one whose files are sorted, so that scans can skip most of them."""
+        current = self.segments()
+        rows = self.read(name for name in current if name != keep)
+        with draft_folder(self.location) as draft:
+            self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), draft)
+        self._publish({draft.name: [draft.name]} | {name: current[name] for name in current if name == keep})
+
     def clear(self) -> None:
         """Make the table empty."""
         if self.segments():
@@ -206,8 +218,8 @@ class Warehouse:
         """Whether this very build has already stored the table."""
         return self.build is not None and self.table(spec).notes().get("build") == self.build
 
-    def store(self, spec: TableSpec, make_rows: Callable[[], DataFrame], **notes: Any) -> DataFrame:
+    def store(self, spec: TableSpec, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table with the result of ``make_rows``, unless it is finished, and read it back."""
         if not self.is_finished(spec):
-            self.table(spec).noting(**notes).replace(make_rows())
+            self.table(spec).replace(make_rows())
         return self.read(spec)

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.sources.tables import Table, Warehouse
 
+# Every micro-batch adds a segment to the tables it writes. Beyond this many, they are folded together.
+MOST_SEGMENTS = 30
+
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
     """Start a stream from the progress that the warehouse holds under ``name``."""
@@ -44,7 +47,16 @@ def record_batch(log: Table, batch: DataFrame, batch_id: int, key: Sequence[str]
     """
     segment = batch_name(batch_id)
     log.append(batch, segment)
+    if len(log.segments()) > MOST_SEGMENTS:
+        log.compact(key, keep=segment)
     arrived = log.read([segment])
     keys = arrived.select(*key).distinct()
-    earlier = log.read(name for name in log.segments() if name != segment).join(keys, list(key), "left_semi")
+    earlier = log.read_except(segment).join(keys, list(key), "left_semi")
     return Arrival(keys, earlier, earlier.unionByName(arrived))
+
+
+def upsert(table: Table, rows: DataFrame, keys: DataFrame) -> None:
+    """Replace the rows of a live table that have one of ``keys``, and keep its files from piling up."""
+    table.merge(rows, keys)
+    if len(table.segments()) > MOST_SEGMENTS:
+        table.compact(keys.columns)

@@ -12,7 +12,7 @@ from scorebook.functions.numbers import sum_or_zero
 from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.schemas.star import SIDES
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import record_batch, start
+from scorebook.streaming.runner import record_batch, start, upsert
 
 DELIVERY_LOG = TableSpec(
     "live",
@@ -44,7 +44,7 @@ def start_scoreboard(deliveries: DataFrame, warehouse: Warehouse, interval: str
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrival = record_batch(warehouse.table(DELIVERY_LOG), batch, batch_id, INNINGS_KEY)
-        warehouse.table(SCOREBOARD).merge(innings_scoreboard(arrival.current), arrival.keys)
+        upsert(warehouse.table(SCOREBOARD), innings_scoreboard(arrival.current), arrival.keys)
 
     writer = deliveries.select(*DELIVERY_LOG.columns).writeStream.foreachBatch(update)
     return start(writer, warehouse, SCOREBOARD.name, interval)
@@ -73,7 +73,7 @@ def start_match_scores(
         parts = batch.groupBy(*_HEADER, "team_name")
         parts = parts.agg(F.count("team_name").alias("delivery_rows"), F.sum("score").alias("score"))
         arrival = record_batch(warehouse.table(MATCH_PARTS), parts, batch_id, ["match_id"])
-        warehouse.table(MATCH_SCORES).merge(_match_scores(arrival.current), arrival.keys)
+        upsert(warehouse.table(MATCH_SCORES), _match_scores(arrival.current), arrival.keys)
 
     scored = deliveries.select("match_id", "team_name", F.when(is_ball(), F.col("total")).alias("score"))
     announced = headers.withColumnRenamed("match_number", "match_id").select(*_HEADER)

@@ -9,8 +9,12 @@ from scorebook.plans import jobs
 from scorebook.plans.build import build_warehouse
 from scorebook.plans.clean import CLEAN_TABLES
 from scorebook.plans.export import Export
+from scorebook.plans.matches import built_in_venue_rules
+from scorebook.plans.summaries import star_by_match
+from scorebook.plans.update import update_warehouse
 from scorebook.schemas import audit, layers, star
 from scorebook.schemas.inputs import MATCH_RAW, VENUE_RULES
+from scorebook.sources.landing import read_landing
 from scorebook.sources.tables import Warehouse
 from tests.support import plain_json
 from tests.support.faults import stopping_before_commit
@@ -85,6 +89,31 @@ def test_a_build_that_stops_in_every_layer_still_equals_the_definitions(spark, t
         assert_equals_sql(export.read(spec), connection, definition(spec.name))
 
 
+def test_updating_in_steps_gives_the_star_of_a_full_build(spark, awkward, awkward_dir):
+    connection = plain_json.clean_layer(database(awkward_dir), awkward.files().toArrow().to_pylist())
+    updated = jobs.warehouse_incremental_update(spark, awkward_dir).drop("match_id")
+    assert_equals_sql(updated, connection, definition("star_by_document"))
+
+
+def test_an_update_follows_on_a_build_and_can_be_redone(spark, tmp_path, warehouse):
+    def playoff(day):
+        return match(event={"name": "Cup"}, dates=[day])
+
+    landing = land(tmp_path / "in", file_records({"second.json": playoff("2012-05-02")}))
+    build_warehouse(spark, landing, warehouse.root.path, str(tmp_path / "csv"))
+    land(tmp_path / "in", file_records({"first.json": playoff("2012-05-01")}))
+    arguments = read_landing(spark, landing), built_in_venue_rules(spark), warehouse
+    with stopping_before_commit(layers.CLEAN_MATCHES):
+        update_warehouse(*arguments)
+    for _ in range(2):
+        update_warehouse(*arguments)
+
+    facts = star_by_match(warehouse).select("match_id", "play_offs", "delivery_rows")
+    assert bag(facts) == bag([(1, "Eliminator", 8), (2, "Qualifier_1", 8)])
+    ids = warehouse.read(layers.CLEAN_DELIVERIES).select("delivery_id", "match_id")
+    assert bag(ids) == bag(enumerate([1] * 8 + [2] * 8, start=1))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     "job",

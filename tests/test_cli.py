@@ -1,6 +1,7 @@
 """Each command of the command line, on the session that the tests share."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +36,13 @@ def test_a_built_warehouse_answers_sql(places, warehouse, tmp_path, capsys):
     assert "|Alpha|9|" in ask(warehouse, statement, capsys)
 
 
+def test_an_updated_warehouse_can_be_exported(places, warehouse, tmp_path, capsys):
+    main(["update", *places])
+    main(["export", "--warehouse", warehouse.root.path, "--export", str(tmp_path / "csv")])
+    (teams,) = Path(capsys.readouterr().out.splitlines()[-1], "team_dim").glob("*.csv")
+    assert teams.read_text() == "TEAM_ID,TEAM_NAME\n1,Alpha\n2,Beta\n3,NA\n"
+
+
 def test_load_reports_what_it_took(places, capsys):
     for taken in (1, 0):
         main(["load", *places])

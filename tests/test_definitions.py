@@ -22,6 +22,7 @@ TESTED_WITHOUT_SQL = {
     "team_elo_history",
     "team_strength_ratings",
     "teammate_groups",
+    "warehouse_incremental_update",
 }
 JOBS = {name: job for name, job in all_jobs().items() if name not in TESTED_WITHOUT_SQL}
 

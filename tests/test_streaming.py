@@ -12,7 +12,7 @@ from scorebook.schemas.inputs import MATCH_DELIVERIES, MATCH_HEADERS, MATCH_RAW
 from scorebook.schemas.layers import RAW_MATCHES
 from scorebook.sources.landing import watch_landing
 from scorebook.sources.streams import watch_table
-from scorebook.streaming import ingest, monitoring, results, scores
+from scorebook.streaming import ingest, monitoring, results, runner, scores
 from tests.support import plain_json
 from tests.support.faults import stopping_before_commit
 from tests.support.frames import arrow_table, assert_equals_sql, bag, database, frame
@@ -73,7 +73,8 @@ def test_a_version_is_flattened_once_across_restarts(documents, warehouse):
     assert bag(innings) == bag([(1, "Alpha", 5, 13, 1), (2, "Beta", 2, 7, 0)] * 2)
 
 
-def test_the_scoreboard_counts_the_lowest_id_whenever_it_arrives(deliveries, warehouse, awkward, awkward_dir):
+def test_the_scoreboard_survives_repeats_stops_and_compaction(deliveries, warehouse, awkward, awkward_dir, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_SEGMENTS", 1)
     rows = awkward.deliveries().toArrow().to_pylist()
     deliveries.send(*rows[:600])
     scores.start_scoreboard(deliveries.stream, warehouse).awaitTermination()
@@ -83,6 +84,7 @@ def test_the_scoreboard_counts_the_lowest_id_whenever_it_arrives(deliveries, war
     deliveries.send(*rows[-5:])
     scores.start_scoreboard(deliveries.stream, warehouse).awaitTermination()
     assert_equals_sql(warehouse.read(scores.SCOREBOARD), database(awkward_dir), definition("innings_scoreboard"))
+    assert len(warehouse.table(scores.DELIVERY_LOG).segments()) == 2
 
 
 def test_headers_and_deliveries_wait_for_each_other(spark, tmp_path, deliveries, warehouse):
