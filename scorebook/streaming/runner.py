@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.sources.tables import Table, Warehouse
@@ -51,7 +52,9 @@ def record_batch(log: Table, batch: DataFrame, batch_id: int, key: Sequence[str]
         log.compact(key, keep=segment)
     arrived = log.read([segment])
     keys = arrived.select(*key).distinct()
-    earlier = log.read_except(segment).join(keys, list(key), "left_semi")
+    # The batch's range of keys reaches the scan, which then skips the log's files outside it.
+    in_range = F.col(key[0]).between(*arrived.select(F.min(key[0]), F.max(key[0])).first())
+    earlier = log.read_except(segment).where(in_range).join(keys, list(key), "left_semi")
     return Arrival(keys, earlier, earlier.unionByName(arrived))
 
 
