@@ -57,7 +57,6 @@ def frequent_batters(deliveries: DataFrame, share: float = FREQUENT_SHARE) -> Da
     The counts are exact. Each task sends on one number per batter, which is no more than a
     frequent-items sketch would weigh, and unlike sketches these need not all meet in one place.
     """
-    balls = deliveries.where(is_ball())
-    counts = balls.groupBy("batter").agg(F.count("*").alias("balls_estimate"))
-    shares = counts.withColumn("total_balls", balls.select(F.count("*")).scalar())
+    counts = deliveries.where(is_ball()).groupBy("batter").agg(F.count("*").alias("balls_estimate"))
+    shares = counts.withColumn("total_balls", counts.select(F.sum("balls_estimate")).scalar())
     return shares.where(F.col("balls_estimate") >= F.col("total_balls") * share)

@@ -7,7 +7,7 @@ from itertools import count
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,26 +83,33 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """Solve each partition's share of the links, giving every ``node`` in it the ``root`` of its piece."""
 
     # Nested, so that it is sent to executors by value and they need not have this package installed.
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shares = list(batches)
-        if not shares:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = list(batches)
+        if not share:
             return
-        share = pd.concat(shares)
-        ends, nodes = pd.factorize(np.concatenate([share["source"], share["target"]]))
-        by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
-        nodes = nodes[by_priority]
-        sources, targets = np.split(np.argsort(by_priority)[ends], 2)
-        roots = np.arange(len(nodes))
+        ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in share])
+        encoded = ends.field("node").dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        priorities = np.empty(len(encoded.dictionary), np.int64)
+        priorities[codes] = ends.field("priority").to_numpy()
+
+        # Nodes are renumbered by priority, so that the lowest number of a piece is its root.
+        by_priority = np.argsort(priorities)
+        sources, targets = np.split(np.argsort(by_priority)[codes], 2)
+        roots = np.arange(len(priorities))
         while (roots[sources] != roots[targets]).any():
             joined = roots[sources], roots[targets]
             np.minimum.at(roots, np.maximum(*joined), np.minimum(*joined))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
-        yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
+        nodes = encoded.dictionary.take(by_priority)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
-    both_ways = links.selectExpr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
+    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     # Rebalancing keeps a node's links together but splits a partition that a hub has made too large.
-    return both_ways.hint("rebalance", "source").mapInPandas(solve, "node string, root string")
+    shares = both_ways.hint("rebalance", "source")
+    ranked = (f"({end} AS node, xxhash64({seed}, {end}) AS priority) AS {end}" for end in ("source", "target"))
+    return shares.selectExpr(*ranked).mapInArrow(solve, "node string, root string")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -124,8 +124,8 @@ def test_no_close_pair_is_missed_with_or_without_crowded_pieces(spark, edits):
 
 
 def test_components_join_a_long_chain_and_a_hub(spark):
-    groups = [[f"chain{n}" for n in range(600)], ["hub", *(f"spoke{n}" for n in range(300))], [""], ["x", "y"]]
-    links = [*pairwise(groups[0]), *(("hub", spoke) for spoke in groups[1]), ("", ""), ("y", "x")]
+    groups = [[f"chain{n}" for n in range(600)], ["hub", *(f"spoke{n}" for n in range(300))], [""], ["x", "y"], ["x\0z"]]
+    links = [*pairwise(groups[0]), *(("hub", spoke) for spoke in groups[1]), ("", ""), ("y", "x"), ("x\0z", "x\0z")]
     components = connected_components(tuples(spark, "source string, target string", links))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, groups))
