@@ -1 +1,3 @@
-SELECT file_name, file_row, content_key AS stg_file_hashkey, modified_ts FROM (${judged_documents}) WHERE reason IS NULL
+SELECT file_name, file_row, content_key AS stg_file_hashkey, modified_ts
+FROM (${checked_documents})
+WHERE reason IS NULL

@@ -2,7 +2,7 @@ WITH written AS (
     SELECT file_name, file_row, left(document ->> '$.info.dates[0]', 10) AS day,
            [CASE WHEN team NOT IN ('', 'null', e'I\n') THEN team END
                FOR team IN json_extract_string(document, '$.info.teams[*]')] AS teams
-    FROM (${judged_documents})
+    FROM (${checked_documents})
     WHERE reason IS NULL
 )
 SELECT file_name, file_row,

@@ -1 +1 @@
-SELECT coalesce(reason, 'loaded') AS outcome, count(*) AS documents FROM (${judged_documents}) GROUP BY outcome
+SELECT coalesce(reason, 'loaded') AS outcome, count(*) AS documents FROM (${checked_documents}) GROUP BY outcome

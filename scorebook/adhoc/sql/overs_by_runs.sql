@@ -1,3 +1,7 @@
 SELECT *, rank() OVER (PARTITION BY match_id, innings_no ORDER BY runs DESC) AS place
-FROM (SELECT match_id, innings_no, over_no, coalesce(sum(total), 0)::BIGINT AS runs FROM (${marked_deliveries})
-    WHERE is_ball GROUP BY ALL)
+FROM (
+    SELECT match_id, innings_no, over_no, coalesce(sum(total), 0)::BIGINT AS runs
+    FROM (${marked_deliveries})
+    WHERE is_ball
+    GROUP BY ALL
+)

@@ -1,6 +1 @@
-SELECT country, sum(capacity)::BIGINT AS seats
-FROM (${venue_sheet_typed_insert})
-SEMI JOIN (SELECT DISTINCT ON (venue_name, city) sheet_id FROM venue_sheets
-    ORDER BY updated_ts DESC NULLS LAST, sheet_id DESC) USING (sheet_id)
-WHERE venue_name IS NOT NULL AND city IS NOT NULL
-GROUP BY country
+SELECT country, sum(capacity)::BIGINT AS seats FROM (${newest_sheets}) GROUP BY country

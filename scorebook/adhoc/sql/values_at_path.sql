@@ -1,2 +1,2 @@
-SELECT document ->> '$.info.toss.decision' AS value, count(*) AS documents FROM (${judged_documents})
+SELECT document ->> '$.info.toss.decision' AS value, count(*) AS documents FROM (${checked_documents})
 WHERE reason IS NULL GROUP BY ALL

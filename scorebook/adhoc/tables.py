@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_APPLICABLE, is_a_side
 from scorebook.functions.text import to_count
-from scorebook.operators.constraints import key_report, union_all
-from scorebook.operators.reshape import conform_by_position
+from scorebook.operators.constraints import key_report
+from scorebook.operators.reshape import conform_by_position, union_all
 from scorebook.operators.updates import update_from, update_where
 from scorebook.plans.clean import CLEAN_TABLES
-from scorebook.plans.matches import apply_rules, playoff_matches
+from scorebook.plans.matches import apply_rules, playoff_matches, winning_rules
 from scorebook.plans.sheets import newest_sheets
 from scorebook.schemas.inputs import MATCH_HEADERS
 from scorebook.schemas.spec import TableSpec, strings
@@ -119,7 +119,8 @@ def fill_missing_officials(spark: SparkSession, data_dir: str) -> DataFrame:
 def cities_from_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the city of the matches whose venue, as written, has a rule that says where it is."""
     inputs = Inputs(spark, data_dir)
-    return apply_rules(inputs.headers().select("match_number", "venue", "city"), inputs.venue_rules(), "city_of_venue")
+    matches = inputs.headers().select("match_number", "venue", "city")
+    return apply_rules(matches, winning_rules(inputs.venue_rules()), "city_of_venue")
 
 
 def match_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.cricket import (
-    INNINGS_KEY,
-    is_ball,
-    is_bowler_wicket,
-    is_four,
-    is_six,
-    is_wicket,
-    shows_extra,
-)
+from scorebook.functions.cricket import INNINGS_KEY, is_ball, is_bowler_wicket, is_four, is_six, is_wicket, shows_extra
 from scorebook.functions.dates import week_of
 from scorebook.functions.lists import sum_over
 from scorebook.functions.numbers import ratio, sum_or_zero

@@ -18,6 +18,11 @@ def is_weekend(day: Column | str) -> Column:
     return iso_weekday(day) >= SATURDAY
 
 
-def week_of(moment: Column | str) -> Column:
-    """The Monday that starts the week of a day or time."""
-    return F.trunc(F.to_date(moment), "week")
+def week_of(day: Column | str) -> Column:
+    """The Monday that starts the week of a day."""
+    return F.trunc(day, "week")
+
+
+def hour_of(moment: Column | str) -> Column:
+    """The day and hour of a time, as one value that sorts like the time."""
+    return F.struct(F.to_date(moment), F.hour(moment))

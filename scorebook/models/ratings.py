@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.teams import appearances
 from scorebook.functions.cricket import has_two_teams, is_a_side
-from scorebook.operators.constraints import union_all
 from scorebook.operators.graphs import Network, iterate
 from scorebook.operators.joins import with_group_totals
 from scorebook.operators.numbering import highest, number_rows
 from scorebook.operators.ranking import first_per_group
-from scorebook.operators.reshape import stack
+from scorebook.operators.reshape import stack, union_all
 from scorebook.operators.updates import update_from
 from scorebook.sources.literals import literal_table
 from scorebook.sources.scratch import cut_lineage, interim_table

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.schemas.spec import TableSpec, strings
+from scorebook.functions.numbers import sum_or_zero
+from scorebook.operators.reshape import union_all
+from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.sources.literals import literal_table
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several tables with the same columns."""
-    return reduce(DataFrame.unionByName, tables)
-
-
 def _per_column(rows: DataFrame, table_name: str, measures: Mapping[str, str]) -> DataFrame:
     """Aggregate all columns in one pass, then give each column a row of its measures."""
     records = ", ".join(f"struct('{column}' AS column_name, {fields})" for column, fields in measures.items())
@@ -59,15 +56,23 @@ def _bit_of(column: str) -> Column:
     return F.expr(f"shiftleft(1L, CAST(`{column}` & 63 AS int))")
 
 
-def id_profile(rows: DataFrame, column: str) -> DataFrame:
-    """One row with ``row_count``, ``distinct_ids`` and ``max_id`` of a whole-number column."""
-    words = rows.groupBy(_word_of(column)).agg(
-        F.count("*").alias("rows"), F.bit_or(_bit_of(column)).alias("ids"), F.max(column).alias("highest")
+def id_profiles(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Each ``table_name`` with its ``row_count``, its number of ``distinct_ids`` and its ``max_id``."""
+    spark = next(iter(tables.values())).sparkSession
+    # A weightless row for each table keeps the empty ones in the result.
+    anchors = literal_table(
+        spark, {"table_name": "string", **bigints("id", "rows")}, ((spec.name, None, 0) for spec in tables)
     )
-    return words.selectExpr(
-        "coalesce(sum(rows), 0) AS row_count",
-        "coalesce(sum(bit_count(ids)), 0) AS distinct_ids",
-        "max(highest) AS max_id",
+    ids = (rows.select(F.lit(spec.name), spec.id_column, F.lit(1)) for spec, rows in tables.items())
+    words = reduce(DataFrame.union, ids, anchors).groupBy("table_name", _word_of("id"))
+    return (
+        words.agg(F.sum("rows").alias("rows"), F.bit_or(_bit_of("id")).alias("ids"), F.max("id").alias("id"))
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_or_zero(F.bit_count("ids")).alias("distinct_ids"),
+            F.max("id").alias("max_id"),
+        )
     )
 
 
@@ -81,8 +86,8 @@ def _violations(mentions: DataFrame) -> DataFrame:
     existing = F.bit_or(F.when(is_primary, F.col("ids")).otherwise(0)).over(Window.partitionBy("owner", "word"))
     repeated = F.col("rows") - F.bit_count("ids")
     orphaned = F.when(F.col("ids").bitwiseAND(existing) == 0, F.col("rows"))
-    judged = words.select("check_no", F.when(is_primary, repeated).otherwise(orphaned).alias("violations"))
-    return judged.groupBy("check_no").agg(F.sum("violations").alias("violations"))
+    checked = words.select("check_no", F.when(is_primary, repeated).otherwise(orphaned).alias("violations"))
+    return checked.groupBy("check_no").agg(F.sum("violations").alias("violations"))
 
 
 def key_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

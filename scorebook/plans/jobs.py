@@ -13,7 +13,8 @@ from scorebook.concurrency import run_together
 from scorebook.functions.lists import length_of
 from scorebook.functions.numbers import sum_or_zero
 from scorebook.functions.variants import ANY_ARRAY, ANY_OBJECT
-from scorebook.operators.constraints import union_all
+from scorebook.operators.constraints import id_profiles
+from scorebook.operators.reshape import union_all
 from scorebook.plans import clean, dimensions, raw, repair, revisions, sheets, summaries
 from scorebook.plans.dashboard import team_seasons
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
@@ -284,7 +285,7 @@ def star_schema_build(spark: SparkSession, data_dir: str, root: str | None = Non
     sources = _stored_sources(Inputs(spark, data_dir), warehouse, F.lit(True))
     store_star(sources, warehouse)
     audit_star(sources, warehouse)
-    return summaries.id_profiles(warehouse.read_all(STAR))
+    return id_profiles(warehouse.read_all(STAR))
 
 
 def star_incremental_refresh(

@@ -64,12 +64,27 @@ def label_playoffs(matches: DataFrame, order: Sequence[Column | str] = ("match_n
     return matches.join(stages, "match_number", "left").fillna({"play_offs": NOT_APPLICABLE})
 
 
-def apply_rules(rows: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
-    """Apply the venue rules of one kind. Of conflicting rules, the one with the lowest id wins."""
-    matching, target = RULE_KINDS[kind]
-    of_kind = rules.where(F.col("rule_kind") == kind)
-    winners = of_kind.groupBy(*matching).agg(F.min_by("new_value", "rule_id").alias("new_value"))
-    return update_from(rows, winners, {name: name for name in matching}, target, "new_value")
+def _rule_key(kind: str) -> Column:
+    """What a row and a rule of this kind must have in common, or null if any part of that is null."""
+    matching, _ = RULE_KINDS[kind]
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in matching)
+    return F.when(F.expr(complete), F.array(F.lit(kind), *matching))
+
+
+def winning_rules(rules: DataFrame) -> DataFrame:
+    """The ``new_value`` for each ``rule_key``. Of conflicting rules, the one with the lowest id wins.
+
+    All kinds share one key column, so that Spark prepares this table once for all cleaning steps.
+    """
+    key = F.coalesce(*(F.when(F.col("rule_kind") == kind, _rule_key(kind)) for kind in RULE_KINDS))
+    return rules.groupBy(key.alias("rule_key")).agg(F.min_by("new_value", "rule_id").alias("new_value"))
+
+
+def apply_rules(rows: DataFrame, winners: DataFrame, kind: str) -> DataFrame:
+    """Apply those of the :func:`winning_rules` that are of one kind."""
+    _, target = RULE_KINDS[kind]
+    keyed = rows.withColumn("rule_key", _rule_key(kind))
+    return update_from(keyed, winners, {"rule_key": "rule_key"}, target, "new_value").drop("rule_key")
 
 
 def clean_venues(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -78,12 +93,13 @@ def clean_venues(rows: DataFrame, rules: DataFrame) -> DataFrame:
     The order is part of the rules: aliases see a venue without whatever follows its first comma but
     with any padding, while the two kinds of rule that set a city see trimmed, standard names.
     """
+    winners = winning_rules(rules)
     rows = rows.withColumn("venue", F.substring_index("venue", ",", 1))
-    rows = apply_rules(rows, rules, "venue_alias")
-    rows = apply_rules(rows, rules, "city_alias")
+    rows = apply_rules(rows, winners, "venue_alias")
+    rows = apply_rules(rows, winners, "city_alias")
     rows = rows.withColumns({"venue": F.trim("venue"), "city": F.trim("city")})
-    rows = apply_rules(rows, rules, "city_at_venue")
-    return apply_rules(rows, rules, "city_of_venue")
+    rows = apply_rules(rows, winners, "city_at_venue")
+    return apply_rules(rows, winners, "city_of_venue")
 
 
 def clean_matches(matches: DataFrame, venue_rules: DataFrame) -> DataFrame:

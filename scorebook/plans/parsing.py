@@ -50,7 +50,7 @@ def _rejection(roots: Column) -> Column:
     )
 
 
-def _judge(files: DataFrame) -> DataFrame:
+def _with_reasons(files: DataFrame) -> DataFrame:
     """Parse files and add ``reason``, an array that holds null for each document that can be loaded."""
     is_blank = F.btrim("file_text", F.lit(_JSON_WHITE_SPACE)) == ""
     unreadable = F.array(F.when(is_blank, "empty_file").otherwise("invalid_json"))
@@ -64,7 +64,7 @@ def count_documents(files: DataFrame) -> DataFrame:
         "documents": F.when(F.col("is_json"), length_of("reason")).otherwise(0),
         "loaded": length_of(F.filter("reason", F.isnull)),
     }
-    return _judge(files).withColumns(counts).drop("file_text", "parsed", "is_json", "reason")
+    return _with_reasons(files).withColumns(counts).drop("file_text", "parsed", "is_json", "reason")
 
 
 def split_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
@@ -84,8 +84,8 @@ def split_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
 
     carried = [name for name in files.columns if name != "file_text"]
     parts = F.arrays_zip("reason", texts.alias("text"), documents.alias("document"))
-    judged = _judge(files).select(*carried, is_json, parts.alias("parts"))
-    return flatten(judged, "parts", "part", "place").select(
+    checked = _with_reasons(files).select(*carried, is_json, parts.alias("parts"))
+    return flatten(checked, "parts", "part", "place").select(
         *carried,
         F.when(is_json, F.col("place")).otherwise(0).alias("file_row"),
         "part.document",

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.constraints import union_all
 from scorebook.operators.joins import look_up
+from scorebook.operators.reshape import union_all
 from scorebook.plans.parsing import split_documents
 from scorebook.schemas.documents import ROOTS
 from scorebook.schemas.layers import LOAD_HISTORY, RAW_MATCHES, REJECTED_DOCUMENTS

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from scorebook.concurrency import run_together
 from scorebook.functions.cricket import PLAYER_ROLES
-from scorebook.operators.constraints import union_all
 from scorebook.operators.joins import look_up
-from scorebook.operators.reshape import conform
+from scorebook.operators.reshape import conform, union_all
 from scorebook.plans import dimensions
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
 from scorebook.plans.dimensions import extend_dimension, for_each_dimension, members_added

@@ -27,8 +27,8 @@ def _suspect_matches(deliveries: DataFrame) -> DataFrame:
     """
     bit = f"pmod(over_no, {_OVERS_PER_WORD}) * {_BITS_PER_OVER} + pmod(ball_no, {_BITS_PER_OVER})"
     words = deliveries.groupBy(*INNINGS_KEY, "extra_no", "wicket_no", F.expr(f"over_no DIV {_OVERS_PER_WORD}"))
-    judged = words.agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({bit})))) < count(*)").alias("is_suspect"))
-    return cut_lineage(judged.where("is_suspect").select("match_id").distinct())
+    checked = words.agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({bit})))) < count(*)").alias("is_suspect"))
+    return cut_lineage(checked.where("is_suspect").select("match_id").distinct())
 
 
 def _set_apart(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.dates import week_of
+from scorebook.functions.dates import hour_of
 from scorebook.functions.lists import sum_over
 from scorebook.operators.history import with_history
 from scorebook.operators.reshape import stack
@@ -94,7 +94,7 @@ def field_changes(documents: DataFrame) -> DataFrame:
         versions,
         DOCUMENT_KEY,
         ["stg_modified_ts"],
-        week_of("stg_modified_ts"),
+        hour_of("stg_modified_ts"),
         recent={"earlier": (F.struct("stg_modified_ts", *fields), 1)},
     )
     pairs = traced.withColumn("old", F.explode("earlier"))

@@ -1,4 +1,2 @@
 -- The rows of match_raw with the day of the match.
-SELECT *, CASE WHEN regexp_matches(info.dates[1], '^\d{4}-\d\d-\d\d')
-           THEN try_cast(info.dates[1][:10] AS DATE) END AS match_date
-FROM match_raw
+SELECT *, try_cast(regexp_extract(info.dates[1], '^\d{4}-\d\d-\d\d') AS DATE) AS match_date FROM match_raw

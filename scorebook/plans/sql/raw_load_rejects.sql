@@ -1 +1 @@
-SELECT file_name, file_row, reason, modified_ts FROM (${judged_documents}) WHERE reason IS NOT NULL
+SELECT file_name, file_row, reason, modified_ts FROM (${checked_documents}) WHERE reason IS NOT NULL

@@ -1,7 +1,2 @@
-WITH newest AS (
-    SELECT DISTINCT ON (venue_name, city) sheet_id FROM venue_sheets ORDER BY updated_ts DESC NULLS LAST, sheet_id DESC
-), sheets AS (
-    SELECT * FROM (${venue_sheet_typed_insert}) SEMI JOIN newest USING (sheet_id)
-)
 SELECT venue_id, venue_name, city, sheets.* EXCLUDE (sheet_id, venue_name, city, bad_values), sheet_id
-FROM (${venue_dim}) LEFT JOIN sheets USING (venue_name, city)
+FROM (${venue_dim}) LEFT JOIN (${newest_sheets}) AS sheets USING (venue_name, city)

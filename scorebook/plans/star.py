@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import run_together
-from scorebook.operators.constraints import id_profile, key_report, union_all, width_report
-from scorebook.operators.reshape import conform, stack
+from scorebook.operators.constraints import id_profiles, key_report, width_report
+from scorebook.operators.reshape import conform, stack, union_all
 from scorebook.plans import dimensions
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
 from scorebook.plans.dimensions import Dimension, for_each_dimension, incomplete_venues, store_dimension
@@ -68,10 +68,10 @@ def store_star(sources: StarSources, warehouse: Warehouse, corrected: bool = Fal
 
 def _lookup_effects(source: DataFrame, fact: DataFrame, spec: TableSpec) -> DataFrame:
     """How many source rows the lookups lost, and how many surplus rows they made."""
-    counts = id_profile(fact, spec.id_column).withColumn("source_rows", source.select(F.count("*")).scalar())
+    counts = id_profiles({spec: fact}).withColumn("source_rows", source.select(F.count("*")).scalar())
     effects = {"rows_lost": "source_rows - distinct_ids", "rows_multiplied": "row_count - distinct_ids"}
     records = ({"check_name": F.lit(name), "violations": F.expr(effect)} for name, effect in effects.items())
-    return counts.select(stack(*records), F.lit(spec.name).alias("table_name"))
+    return counts.select(stack(*records), "table_name")
 
 
 def _findings(sources: StarSources, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

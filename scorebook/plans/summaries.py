@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.numbers import sum_or_zero
-from scorebook.operators.constraints import id_profile, union_all
 from scorebook.operators.joins import look_up
+from scorebook.operators.reshape import union_all
 from scorebook.plans.clean import CLEAN_TABLES
 from scorebook.plans.export import Export
 from scorebook.schemas import layers, star
-from scorebook.schemas.spec import TableSpec
+from scorebook.schemas.spec import TableSpec, strings
+from scorebook.sources.literals import literal_table
 from scorebook.sources.tables import Warehouse
 
 
@@ -49,28 +47,25 @@ def clean_layer_by_match(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def id_profiles(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each table with its number of rows, its number of distinct ids and its highest id."""
-    return union_all(
-        id_profile(rows, spec.id_column).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec, rows in tables.items()
-    )
-
-
 def warehouse_inventory(warehouse: Warehouse, export: Export) -> DataFrame:
     """Each table of the three layers with its stored rows, its exported rows and the runs it holds."""
     runs = {layers.CLEAN_DELIVERIES: F.col("runs"), star.DELIVERY_FACT: F.col("runs"), star.MATCH_FACT: _both_scores()}
+    tables = warehouse.read_all([layers.RAW_MATCHES, *CLEAN_TABLES, *star.STAR])
     stored = union_all(
-        rows.select(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(spec.layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            (sum_or_zero(runs[spec]) if spec in runs else F.lit(None)).alias("run_total"),
-        )
-        for spec, rows in warehouse.read_all([layers.RAW_MATCHES, *CLEAN_TABLES, *star.STAR]).items()
+        rows.select(F.lit(spec.name).alias("table_name"), F.lit(runs.get(spec)).alias("runs"))
+        for spec, rows in tables.items()
+    )
+    totals = stored.groupBy("table_name").agg(F.count("*").alias("row_count"), F.sum("runs").alias("runs"))
+    declared = literal_table(
+        warehouse.spark,
+        {**strings("table_name", "layer"), "holds_runs": "boolean"},
+        ((spec.name, spec.layer, spec in runs) for spec in tables),
+    )
+    exported = export.receipts().selectExpr("table_name", "row_count AS exported_rows")
+    listed = declared.join(totals, "table_name", "left").fillna(0).join(exported, "table_name", "left")
+    return listed.selectExpr(
+        "table_name", "layer", "row_count", "exported_rows", "if(holds_runs, runs, NULL) AS run_total"
     )
-    listed = look_up(stored, export.receipts(), {"table_name": "table_name"}, {"exported_rows": "row_count"}, "left")
-    return listed.select("table_name", "layer", "row_count", "exported_rows", "run_total")
 
 
 def _deliveries_by_match(warehouse: Warehouse) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_APPLICABLE, PLAYER_ROLES, is_ball
-from scorebook.operators.constraints import null_report, repeated_keys, union_all, width_report
-from scorebook.operators.reshape import stack
+from scorebook.operators.constraints import null_report, repeated_keys, width_report
+from scorebook.operators.reshape import stack, union_all
 from scorebook.plans import dimensions
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
 from scorebook.plans.dimensions import Dimension, for_each_dimension

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT stg_file_name, stg_file_row_number, stg_modified_ts, innings_no, over_pos, ball_no,
            ball.runs.batter + ball.runs.extras + ball.runs.total IS NULL AS missing_runs,
            ball.runs.total <> ball.runs.batter + ball.runs.extras AS total_mismatch,
@@ -9,5 +9,5 @@ WITH judged AS (
     FROM (${document_balls})
 )
 SELECT DISTINCT * EXCLUDE (applies)
-FROM (UNPIVOT judged ON missing_runs, total_mismatch, extras_mismatch, stranger_out INTO NAME problem VALUE applies)
+FROM (UNPIVOT checked ON missing_runs, total_mismatch, extras_mismatch, stranger_out INTO NAME problem VALUE applies)
 WHERE applies

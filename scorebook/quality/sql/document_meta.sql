@@ -1,7 +1,7 @@
 WITH written AS (
     SELECT file_name, file_row, document -> '$.meta.data_version' AS version, document ->> '$.meta.created' AS created,
            (document -> '$.meta.revision')::VARCHAR AS revision
-    FROM (${judged_documents})
+    FROM (${checked_documents})
     WHERE reason IS NULL
 )
 SELECT file_name, file_row,

@@ -1,4 +1,4 @@
-WITH teams AS (${team_dim}), judged AS (
+WITH teams AS (${team_dim}), checked AS (
     SELECT match_number, stg_file_name,
            match_number NOT IN (SELECT match_id FROM match_deliveries) AS no_deliveries,
            COLUMNS(['season', 'match_date', 'match_type', 'match_refree', 'umpire1', 'umpire2', 'first_team',
@@ -8,5 +8,5 @@ WITH teams AS (${team_dim}), judged AS (
     FROM (${prepared_matches})
 )
 SELECT match_number, reason, stg_file_name
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (match_number, stg_file_name)) INTO NAME reason VALUE applies)
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (match_number, stg_file_name)) INTO NAME reason VALUE applies)
 WHERE applies

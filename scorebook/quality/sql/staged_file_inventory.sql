@@ -1,5 +1,5 @@
 WITH counted AS (
-    SELECT file_name, max(file_row) AS found, count(*) FILTER (reason IS NULL) AS fine FROM (${judged_documents})
+    SELECT file_name, max(file_row) AS found, count(*) FILTER (reason IS NULL) AS fine FROM (${checked_documents})
     GROUP BY file_name
 )
 SELECT file_name, modified_ts, strlen(file_text) AS size_bytes, coalesce(found, 0) AS documents,

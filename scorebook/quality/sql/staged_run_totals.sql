@@ -1,6 +1,6 @@
 WITH each_innings AS (
     SELECT document -> '$.info.season' AS season, unnest(document -> '$.innings[*]') AS innings
-    FROM (${judged_documents})
+    FROM (${checked_documents})
     WHERE reason IS NULL
 ), balls AS (
     SELECT [season, (innings -> '$.team')] AS labels, unnest(innings -> '$.overs[*].deliveries[*]') AS ball

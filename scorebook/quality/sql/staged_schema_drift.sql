@@ -1,7 +1,7 @@
 WITH objects AS (
     SELECT modified_ts, unnest(['root', 'meta', 'info']) AS parent,
            unnest([document, (document -> '$.meta'), (document -> '$.info')]) AS object
-    FROM (${judged_documents})
+    FROM (${checked_documents})
     WHERE reason IS NULL
 ), members AS (
     SELECT modified_ts, parent, unnest(json_keys(object)) AS key_name, unnest(json_type(object, '$.*')) AS kind

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs one more shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Match files are small; at the default of 4 MB a task would get only about thirty of them.
+    # The tables compress so well that a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # A task can then write to a table and its quarantine without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",

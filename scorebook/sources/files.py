@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -86,7 +87,7 @@ class Location:
 @contextmanager
 def draft_folder(parent: Location) -> Iterator[Location]:
     """Name a new folder for one write, and remove that folder again if the write fails."""
-    folder = parent / f"{DRAFT_PREFIX}{uuid4().hex}"
+    folder = parent / f"{DRAFT_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
     try:
         yield folder
     except Exception:

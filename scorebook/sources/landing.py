@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from scorebook.sources.files import Location
 from scorebook.sources.streams import file_stream
 
+# By default Spark gives a task only about thirty small files, and each task then writes a tiny file of its own.
+FILES_PER_TASK = 1000
+
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
@@ -26,13 +29,12 @@ def _as_files(scan: DataFrame, root: Location) -> DataFrame:
     )
 
 
-def _zero_byte_files(root: Location) -> DataFrame:
+def _zero_byte_files(listing: DataFrame, uris: list[str], root: Location) -> DataFrame:
     """Files that Spark lists but never scans. Their time is unknown."""
-    scan = root.spark.read.load(root.path, format="binaryFile", recursiveFileLookup=True)
-    listed = root.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    scanned = scan.select(_relative_name("_metadata.file_path", root))
+    listed = root.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    scanned = listing.select(_relative_name("_metadata.file_path", root))
     unscanned = listed.select(_relative_name("uri", root)).join(scanned, "file_name", "left_anti")
-    return unscanned.withColumn("file_text", F.lit(""))
+    return unscanned.withColumn("file_text", F.lit("")).hint("rebalance")
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +43,11 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     Names that start with ``_`` or ``.`` are skipped, which lets uploads finish under such a name.
     """
     root = Location(spark, folder)
-    scan = spark.read.text(root.path, wholetext=True, recursiveFileLookup=True)
-    return _as_files(scan, root).unionByName(_zero_byte_files(root), allowMissingColumns=True)
+    listing = spark.read.load(root.path, format="binaryFile", recursiveFileLookup=True)
+    uris = listing.inputFiles()
+    tasks = max(len(uris) // FILES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+    files = _as_files(spark.read.text(root.path, wholetext=True, recursiveFileLookup=True), root).coalesce(tasks)
+    return files.unionByName(_zero_byte_files(listing, uris, root), allowMissingColumns=True)
 
 
 def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

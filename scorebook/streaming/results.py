@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.operators.constraints import union_all
+from scorebook.operators.reshape import union_all
 from scorebook.schemas.documents import DOCUMENT_KEY, VERSION_COLUMNS, VERSION_KEY
 from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.sources.tables import Warehouse

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.operators import joins
-from scorebook.operators.constraints import id_profile, key_report
+from scorebook.operators.constraints import id_profiles, key_report
 from scorebook.operators.graphs import Network, connected_components
 from scorebook.operators.history import with_history
 from scorebook.operators.joins import Lookup, fits_in_broadcast, look_up, look_up_by_block, with_group_totals
@@ -124,7 +124,8 @@ def test_no_close_pair_is_missed_with_or_without_crowded_pieces(spark, edits):
 
 
 def test_components_join_a_long_chain_and_a_hub(spark):
-    groups = [[f"chain{n}" for n in range(600)], ["hub", *(f"spoke{n}" for n in range(300))], [""], ["x", "y"], ["x\0z"]]
+    groups = [[f"chain{n}" for n in range(600)], ["hub", *(f"spoke{n}" for n in range(300))]]
+    groups += [[""], ["x", "y"], ["x\0z"]]
     links = [*pairwise(groups[0]), *(("hub", spoke) for spoke in groups[1]), ("", ""), ("y", "x"), ("x\0z", "x\0z")]
     components = connected_components(tuples(spark, "source string, target string", links))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
@@ -157,7 +158,9 @@ def test_key_report_counts_repeats_and_orphans(spark):
     )
 
 
-def test_id_profile_is_exact(spark):
+def test_id_profiles_are_exact(spark):
     ids = [*Random(6).choices(range(-200, 200), k=700), 2**63 - 1, -(2**63)]
     rows = tuples(spark, "id bigint", zip([*ids, None], strict=True))
-    assert bag(id_profile(rows, "id")) == bag([(len(ids) + 1, len(set(ids)), max(ids))])
+    full, empty = (TableSpec("test", name, bigints("id")) for name in ("full", "empty"))
+    profiles = id_profiles({full: rows, empty: rows.where("false")})
+    assert bag(profiles) == bag([("full", len(ids) + 1, len(set(ids)), max(ids)), ("empty", 0, 0, None)])

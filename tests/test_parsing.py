@@ -1,4 +1,4 @@
-"""Reading, judging and typing landed files. The broken texts here are made up for the tests."""
+"""Reading, checking and typing landed files. The broken texts here are made up for the tests."""
 
 import json
 from datetime import date
@@ -25,8 +25,9 @@ def test_a_file_must_be_json_from_start_to_end(spark):
     texts = [GOOD + tail for tail in (" x", "]", GOOD, ",1", ",1]")]
     texts += ["[" + GOOD, f"[{GOOD},]", "\ufeff" + GOOD, "NaN", "'a'", "\f", '"open', "1,2"]
     texts += ['{"meta": {}, "meta": {}, "info": {}, "innings": []}', f'[{GOOD}, {{"deep": {{"a": 1, "\\u0061": 2}}}}]']
-    judged = split_documents(files_of(spark, {text: text for text in texts}))
-    assert bag(judged.select("file_row", "reason", "rejected_text")) == bag((0, "invalid_json", text) for text in texts)
+    outcomes = split_documents(files_of(spark, {text: text for text in texts}))
+    expected = [(0, "invalid_json", text) for text in texts]
+    assert bag(outcomes.select("file_row", "reason", "rejected_text")) == bag(expected)
 
 
 def test_a_bad_element_is_quarantined_alone(spark, warehouse):
