@@ -8,7 +8,7 @@ team, over all years, is a *tenure* and is taken to be one person. Two tenures o
   teams that have played each other, since most moves stay within a competition.
 
 A tenure with a namesake is never attached to another, and every other tenure is attached to at most
-one. So no chain of moves can join two people who were seen playing at the same time.
+one. So no chain of moves can join two tenures that were found to be namesakes.
 """
 
 from __future__ import annotations

@@ -35,6 +35,9 @@ from scorebook.sources.tables import REJECTED, Warehouse
 
 CLEAN_TABLES = (CLEAN_MATCHES, CLEAN_PLAYERS, CLEAN_DELIVERIES)
 
+# Rows that agree in these columns are copies. A file can be sent again with new content and its old time.
+_IDENTITY = (*VERSION_KEY, "stg_file_hashkey")
+
 
 @dataclass(frozen=True)
 class Detail:
@@ -68,13 +71,13 @@ DETAILS = (PLAYERS, DELIVERIES)
 
 def _sort_keys(documents: DataFrame) -> DataFrame:
     return documents.select(
-        *VERSION_KEY, document_date().alias("match_date"), F.col("info.event.match_number").alias("season_match")
+        *_IDENTITY, document_date().alias("match_date"), F.col("info.event.match_number").alias("season_match")
     )
 
 
 def _playing_order() -> list[Column | str]:
     """Lineage breaks the ties, so the same documents get the same numbers in any input order."""
-    return [F.asc_nulls_last("match_date"), F.asc_nulls_last("season_match"), *VERSION_KEY]
+    return [F.asc_nulls_last("match_date"), F.asc_nulls_last("season_match"), *_IDENTITY]
 
 
 def _index(documents: DataFrame, details: Sequence[Detail]) -> DataFrame:
@@ -82,9 +85,9 @@ def _index(documents: DataFrame, details: Sequence[Detail]) -> DataFrame:
     tallies = _sort_keys(documents).withColumn("tally", F.lit("copies"))
     for detail in details:
         complete = detail.flatten(documents).where("reason IS NULL").withColumn("tally", F.lit(detail.spec.name))
-        tallies = tallies.unionByName(complete.select(*VERSION_KEY, "tally"), allowMissingColumns=True)
+        tallies = tallies.unionByName(complete.select(*_IDENTITY, "tally"), allowMissingColumns=True)
     names = ["copies", *(detail.spec.name for detail in details)]
-    versions = tallies.groupBy(*VERSION_KEY).agg(
+    versions = tallies.groupBy(*_IDENTITY).agg(
         F.max("match_date").alias("match_date"),
         F.max("season_match").alias("season_match"),
         *(F.count_if(F.col("tally") == name).alias(name) for name in names),
@@ -99,9 +102,9 @@ def number_documents(documents: DataFrame, details: Sequence[Detail] = (), after
     Numbers follow on ``after``. Every row is a match, so repeated rows and older versions get their own.
     """
     index = _index(documents, details)
-    copies = number_copies(with_match_attributes(documents), VERSION_KEY, highest(index, "copies"))
+    copies = number_copies(with_match_attributes(documents), _IDENTITY, highest(index, "copies"))
     # Documents compress so well that their size on disk would invite a broadcast.
-    joined = copies.join(index.hint("merge"), list(VERSION_KEY))
+    joined = copies.join(index.hint("merge"), list(_IDENTITY))
     return joined.withColumn("match_number", F.col("copies_before") + F.col("copy") + after + 1)
 
 
@@ -116,7 +119,7 @@ def _detail_rows(numbered: DataFrame, detail: Detail, after: int = 0) -> DataFra
     last_id = F.expr(f"{after} + {tally}_before + copy * ({tally} DIV copies)")
     rows = detail.flatten(numbered.withColumn("last_id", last_id)).withColumn(REJECTED, F.isnotnull("reason"))
     # The documents are already clustered by version and lot, so this window sorts but does not shuffle.
-    in_match = Window.partitionBy(REJECTED, "match_number", "lot", *VERSION_KEY).orderBy(*detail.order)
+    in_match = Window.partitionBy(REJECTED, "match_number", "lot", *_IDENTITY).orderBy(*detail.order)
     row_id = F.when(~F.col(REJECTED), F.col("last_id") + F.row_number().over(in_match))
     return rows.withColumns({detail.spec.key: row_id, detail.match_column: F.col("match_number")})
 
@@ -155,9 +158,9 @@ def nth_document(documents: DataFrame, match_number: int) -> DataFrame:
     Its name is found from the sort keys alone and then pushed into the scan, so the innings of other
     documents are not read.
     """
-    key = [F.col(name).cast("string") for name in VERSION_KEY]
+    key = [F.col(name).cast("string") for name in _IDENTITY]
     found = _sort_keys(documents).orderBy(*_playing_order()).offset(match_number - 1).select(*key).first()
     wanted = F.lit(found is not None)
-    for name, value in zip(VERSION_KEY, found or (), strict=False):
+    for name, value in zip(_IDENTITY, found or (), strict=False):
         wanted &= F.col(name) == value
     return documents.where(wanted).limit(1).withColumn("match_number", F.lit(match_number).cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,32 @@ from scorebook.operators.reshape import flatten, flatten_map
 RESULT_WORDING = {"tie": "Tie", "no result": "No Result"}
 DECIDED = "Result Declared"
 
+# The flat columns that are copied unchanged, each with its path in a document or a flattened ball.
+_MATCH_FIELDS = {
+    **{name: f"info.{name}" for name in ("match_type", "season", "team_type", "overs", "city", "gender")},
+    "event_name": "info.event.name",
+    "season_match_number": "info.event.match_number",
+    "first_team": "get(info.teams, 0)",
+    "second_team": "get(info.teams, 1)",
+    "toss_winner": "info.toss.winner",
+}
+_BALL_FIELDS = {
+    **{role: f"ball.{role}" for role in PLAYER_ROLES},
+    "runs": "ball.runs.batter",
+    "extras": "ball.runs.extras",
+    "total": "ball.runs.total",
+}
+_EVENT_FIELDS = {
+    "extra_type": "extra.key",
+    "extra_runs": "extra.value",
+    "player_out": "wicket.player_out",
+    "player_out_kind": "wicket.kind",
+}
+
+
+def _copied(fields: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(path) for name, path in fields.items()}
+
 
 def balls_in(innings: Column) -> Column:
     """The number of balls in one element of ``innings``."""
@@ -28,29 +56,22 @@ def runs_in(innings: Column) -> Column:
 
 def with_match_attributes(documents: DataFrame) -> DataFrame:
     """Add the flat attributes of the match and classify its result."""
-    as_written = ("match_type", "season", "team_type", "overs", "city", "gender")
+    written = F.col("info.outcome.result")
     result = F.when(F.isnotnull("info.outcome.winner"), DECIDED)
-    for written, wording in RESULT_WORDING.items():
-        result = result.when(F.col("info.outcome.result") == written, wording)
-    return documents.withColumns(
-        {
-            **{name: F.col(f"info.{name}") for name in as_written},
-            "event_name": F.col("info.event.name"),
-            "season_match_number": F.col("info.event.match_number"),
-            "match_date": document_date(),
-            "venue": without_json_punctuation("info.venue"),
-            "match_refree": without_json_punctuation(F.array_join("info.officials.match_referees", ",")),
-            "tv_umpire": without_json_punctuation(F.array_join("info.officials.tv_umpires", ",")),
-            "umpire1": without_json_punctuation(F.get("info.officials.umpires", 0)),
-            "umpire2": without_json_punctuation(F.get("info.officials.umpires", 1)),
-            "first_team": F.get("info.teams", 0),
-            "second_team": F.get("info.teams", 1),
-            "matach_result": result.otherwise(F.col("info.outcome.result")),
-            "winner": F.coalesce("info.outcome.winner", F.lit(NOT_APPLICABLE)),
-            "toss_winner": F.col("info.toss.winner"),
-            "toss_decision": F.initcap("info.toss.decision"),
-        }
-    )
+    for feed_wording, wording in RESULT_WORDING.items():
+        result = result.when(written == feed_wording, wording)
+    derived = {
+        "match_date": document_date(),
+        "venue": without_json_punctuation("info.venue"),
+        "match_refree": without_json_punctuation(F.array_join("info.officials.match_referees", ",")),
+        "tv_umpire": without_json_punctuation(F.array_join("info.officials.tv_umpires", ",")),
+        "umpire1": without_json_punctuation(F.get("info.officials.umpires", 0)),
+        "umpire2": without_json_punctuation(F.get("info.officials.umpires", 1)),
+        "matach_result": result.otherwise(written),
+        "winner": F.coalesce("info.outcome.winner", F.lit(NOT_APPLICABLE)),
+        "toss_decision": F.initcap("info.toss.decision"),
+    }
+    return documents.withColumns(_copied(_MATCH_FIELDS) | derived)
 
 
 def each_innings(documents: DataFrame) -> DataFrame:
@@ -70,16 +91,8 @@ def each_ball(documents: DataFrame) -> DataFrame:
 
 
 def ball_records(documents: DataFrame) -> DataFrame:
-    """The rows of :func:`each_ball` with batter, bowler, runs off the bat, total and number of wickets."""
-    return each_ball(documents).withColumns(
-        {
-            "batter": F.col("ball.batter"),
-            "bowler": F.col("ball.bowler"),
-            "runs": F.col("ball.runs.batter"),
-            "total": F.col("ball.runs.total"),
-            "wickets": length_of("ball.wickets"),
-        }
-    )
+    """The rows of :func:`each_ball` with their players and runs as columns, and their number of ``wickets``."""
+    return each_ball(documents).withColumns({**_copied(_BALL_FIELDS), "wickets": length_of("ball.wickets")})
 
 
 def player_rows(documents: DataFrame) -> DataFrame:
@@ -97,17 +110,7 @@ def delivery_rows(documents: DataFrame) -> DataFrame:
     """One row per ball, extra type and wicket, with a ``reason`` if a required value is missing."""
     balls = each_ball(documents.withColumn("season", leading_year(F.col("info.season"))))
     extras = flatten_map(balls, "ball.extras", "extra", "extra_no", keep_empty=True)
-    rows = flatten(extras, "ball.wickets", "wicket", "wicket_no", keep_empty=True).withColumns(
-        {
-            **{role: F.col(f"ball.{role}") for role in PLAYER_ROLES},
-            "runs": F.col("ball.runs.batter"),
-            "extras": F.col("ball.runs.extras"),
-            "total": F.col("ball.runs.total"),
-            "extra_type": F.col("extra.key"),
-            "extra_runs": F.col("extra.value"),
-            "player_out": F.col("wicket.player_out"),
-            "player_out_kind": F.col("wicket.kind"),
-            "player_out_fielders": F.array_join("wicket.fielders.name", ","),
-        }
-    )
+    wickets = flatten(extras, "ball.wickets", "wicket", "wicket_no", keep_empty=True)
+    fielders = F.array_join("wicket.fielders.name", ",")
+    rows = wickets.withColumns({**_copied(_BALL_FIELDS | _EVENT_FIELDS), "player_out_fielders": fielders})
     return rows.withColumn("reason", first_missing(["season", "team_name", "over_no", *PLAYER_ROLES]))

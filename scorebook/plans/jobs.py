@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import run_together
+from scorebook.functions.cricket import PLAYER_ROLES
 from scorebook.functions.lists import length_of
 from scorebook.functions.numbers import sum_or_zero
 from scorebook.functions.variants import ANY_ARRAY, ANY_OBJECT
@@ -358,7 +359,7 @@ def delivery_revision_replace(
     spark: SparkSession, data_dir: str, root: str | None = None, until: str = BACKFILL_UNTIL
 ) -> DataFrame:
     """Backfill a ball table, then replace all balls of each document that was corrected later."""
-    documents = Inputs(spark, data_dir).documents(["batter", "bowler", "runs", "wickets"])
+    documents = Inputs(spark, data_dir).documents([*PLAYER_ROLES, "runs", "wickets"])
     warehouse = Warehouse(spark, root)
     for batch in (documents.where(_is_backfill(until)), documents.where(~_is_backfill(until))):
         revisions.replace_revised_balls(batch, warehouse)

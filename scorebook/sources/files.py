@@ -39,9 +39,9 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._system.makeQualified(self._handle).toUri().getPath()
+    def uri(self) -> str:
+        """The full, percent-encoded address, in the form in which Spark reports the files it reads."""
+        return self._system.makeQualified(self._handle).toUri().toString()
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""

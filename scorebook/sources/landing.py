@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 def _relative_name(uri: str, root: Location) -> Column:
     """The path of a file below ``root``. In a file URI a plus sign is not an encoded space."""
     encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(encoded), F.lit(len(root.absolute_path()) + 2)).alias("file_name")
+    prefix = unquote(urlsplit(root.uri()).path) + "/"
+    return F.substr(F.url_decode(encoded), F.lit(len(prefix) + 1)).alias("file_name")
 
 
 def _as_files(scan: DataFrame, root: Location) -> DataFrame:

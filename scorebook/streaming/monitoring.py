@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.functions.cricket import document_date
 from scorebook.schemas.spec import TableSpec, bigints
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import start
+from scorebook.streaming.runner import start, state_partitions
 
 # An upload that comes more than this many days after its match is a backfill.
 BACKFILL_DAYS = 30
 
+STATE_PARTITIONS = 8
+
 UPLOAD_WINDOWS = TableSpec(
     "live",
     "upload_windows",
@@ -49,4 +51,5 @@ def start_upload_windows(documents: DataFrame, warehouse: Warehouse, interval: s
         warehouse.table(UPLOAD_WINDOWS).replace(windows)
 
     writer = weekly_uploads(documents).writeStream.outputMode("complete").foreachBatch(store)
-    return start(writer, warehouse, UPLOAD_WINDOWS.name, interval)
+    with state_partitions(documents.sparkSession, STATE_PARTITIONS):
+        return start(writer, warehouse, UPLOAD_WINDOWS.name, interval)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,6 +22,22 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     return writer.option("checkpointLocation", (warehouse.root / "_progress" / name).path).trigger(**trigger).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a stream that starts in this block keep its state in ``count`` partitions.
+
+    A stream copies the session's settings as it starts, and then saves a file for every partition
+    after every batch. The thousands of partitions that suit a cluster would swamp a small state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def batch_name(batch_id: int) -> str:
     """The table segment of a micro-batch. A batch that is retried replaces its own earlier attempt."""
     return f"batch-{batch_id}"

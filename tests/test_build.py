@@ -138,6 +138,13 @@ def test_hundreds_of_copies_of_a_document_all_get_their_own_ids(spark, tmp_path,
     assert_equals_sql(job(spark, data_dir), database(data_dir), definition(job.__name__))
 
 
+def test_a_file_sent_again_with_its_old_time_is_no_copy(spark, tmp_path):
+    full, shortened = match(), match() | {"innings": match()["innings"][1:]}
+    versions = [plain_json.typed_documents(file_records({"a": document}))[0] for document in (full, shortened)]
+    stored = jobs.delivery_clean(spark, write_tables(tmp_path, {MATCH_RAW: versions}))
+    assert bag(stored.select("delivery_id")) == bag((number,) for number in range(1, 8 + 2 + 1))
+
+
 @pytest.mark.parametrize("number", [1, 4, 14, 15])
 def test_innings_of_the_nth_match(spark, sample_dir, number):
     numbered = database(sample_dir).sql(definition("numbered_documents")).filter(f"match_number = {number}")

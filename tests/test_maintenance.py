@@ -9,7 +9,7 @@ from scorebook.definitions import definition
 from scorebook.plans import dimensions, revisions, sheets
 from scorebook.plans.matches import built_in_venue_rules, prepare_matches
 from scorebook.plans.raw import LoadResult, load_files, load_new_files
-from scorebook.plans.refresh import refresh_star
+from scorebook.plans.refresh import ChangedIdError, refresh_star
 from scorebook.plans.repair import DELIVERIES_BY_SEASON, remove_repeats
 from scorebook.plans.star import StarSources, store_star
 from scorebook.plans.summaries import star_by_match
@@ -149,6 +149,15 @@ def test_a_refresh_keeps_ids_and_lets_old_facts_follow(spark, warehouse, correct
     assert bag(warehouse.read(star.DATE_DIM).select("date_id", "day")) == bag([(1, 5), (2, 1), (3, 2), (4, 3), (5, 4)])
 
 
+def test_a_refresh_stops_before_the_facts_if_an_id_has_moved(awkward, warehouse, monkeypatch):
+    matches = prepare_matches(awkward.headers(), awkward.venue_rules())
+    dimensions.store_dimension(dimensions.TEAMS, matches.where("false"), warehouse)
+    monkeypatch.setattr("scorebook.plans.refresh.extend_dimension", dimensions.store_dimension)
+    with pytest.raises(ChangedIdError, match="NA"):
+        refresh_star(StarSources(matches, awkward.players(), awkward.deliveries()), F.lit(True), warehouse)
+    assert warehouse.table(star.MATCH_FACT).version() == 0
+
+
 def test_refreshing_an_empty_warehouse_builds_the_star(awkward, awkward_dir, warehouse):
     matches = prepare_matches(awkward.headers(), awkward.venue_rules())
     refresh_star(StarSources(matches, awkward.players(), awkward.deliveries()), F.lit(True), warehouse)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scorebook.plans.export import Export
+from scorebook.plans.export import Export, RowCountError
 from scorebook.schemas.spec import TableSpec, strings
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.files import Journal, Location
@@ -146,3 +146,12 @@ def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
     assert scratch_path(_cluster_session({CHECKPOINT_SETTING: "hdfs:///work/"}), "x").startswith("hdfs:///work/x-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(_cluster_session({}), "x")
+
+
+def test_an_export_that_reads_back_short_is_not_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("scorebook.plans.export.read_csv", lambda *source: read_csv(*source).where("id > 1"))
+    export = Export(spark, str(tmp_path))
+    with pytest.raises(RowCountError):
+        export.publish({NOTES: notes(spark, (1, "a"), (2, "b"))})
+    with pytest.raises(FileNotFoundError):
+        export.folder()

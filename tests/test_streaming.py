@@ -126,6 +126,15 @@ def test_a_retried_batch_of_results_is_not_added_twice(spark, warehouse):
     assert bag(warehouse.read(results.SEASON_RECORDS)) == bag([(None, "Ants", 1, 0, 1, 0)])
 
 
+def test_the_window_state_has_its_own_number_of_partitions(spark, documents, warehouse, monkeypatch):
+    monkeypatch.setattr(monitoring, "STATE_PARTITIONS", 2)
+    documents.send(version("m", datetime(2020, 1, 1)))
+    stream = monitoring.start_upload_windows(documents.stream, warehouse)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_upload_that_is_years_late_still_reaches_its_seven_windows(documents, warehouse):
     on_time, at_midnight = datetime(2012, 5, 10, 23, 59), datetime(2012, 5, 11)
     for uploads in ([datetime(2020, 1, 1), at_midnight], [on_time]):
