@@ -39,6 +39,28 @@ def look_up(
     return rows.join(partners, list(on), how)
 
 
+def look_up_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Mapping[str, str],
+    take: Mapping[str, str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """As :func:`look_up`, for rows of which any share may have the same key. ``rows`` is read twice.
+
+    The rows of a key are dealt into slices by the columns ``spread_by``, which should differ between
+    them, and each slice asks the table once.
+    """
+    sliced = _with_slice(rows, spread_by)
+    answers = look_up(sliced.select(*on, "_slice").distinct(), table, on, take)
+    return join_null_safe(sliced, answers, [*on, "_slice"], how).drop("_slice")
+
+
+def _with_slice(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(GROUP_SLICES)))
+
+
 def fits_in_broadcast(*tables: DataFrame) -> bool:
     """Whether flat tables, measured row by row, are small enough together to be sent to every executor."""
     if tables[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -101,15 +123,17 @@ def with_group_totals(
     spread_by: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     minimums: Mapping[str, Column] | None = None,
+    maximums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add to every row the named sums and minimums over all rows with equal ``keys``, nulls being equal.
+    """Add to every row the named sums and extremes over all rows with equal ``keys``, nulls being equal.
 
     A window would sort a whole group in one task. Here a group is dealt into slices by the columns
     ``spread_by``, which should differ between its rows, and only one total per slice meets the others.
     """
     wanted = [(name, F.sum, value) for name, value in (sums or {}).items()]
     wanted += [(name, F.min, value) for name, value in (minimums or {}).items()]
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(GROUP_SLICES)))
+    wanted += [(name, F.max, value) for name, value in (maximums or {}).items()]
+    sliced = _with_slice(rows, spread_by)
     totals = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(combine(value).alias(name) for name, combine, value in wanted))

@@ -69,14 +69,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Write a small UTF-8 file that does not exist yet."""
+    def create(self, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
         stream = self._system.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        """Write a small UTF-8 file that does not exist yet."""
+        self.create(text.encode())
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is not taken."""
         self._system.mkdirs(target._handle.getParent())
