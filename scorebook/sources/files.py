@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -11,6 +12,7 @@ from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 DRAFT_PREFIX = "write-"
@@ -88,6 +90,11 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path under which Python tasks reach what Hadoop calls ``uri``."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 @contextmanager
 def draft_folder(parent: Location) -> Iterator[Location]:
     """Name a new folder for one write, and remove that folder again if the write fails."""
@@ -109,6 +116,7 @@ class Journal:
     def __init__(self, folder: Location) -> None:
         self._folder = folder
         self._length = 0
+        self._last_read = 0, "{}"
 
     def _record(self, number: int) -> Location:
         return self._folder / f"{number:010d}.json"
@@ -128,7 +136,9 @@ class Journal:
     def latest(self) -> dict[str, Any]:
         """The last record, or an empty one if none was added yet."""
         length = self.length()
-        return json.loads(self._record(length).read_text()) if length else {}
+        if length != self._last_read[0]:
+            self._last_read = length, self._record(length).read_text()
+        return json.loads(self._last_read[1])
 
     def add(self, record: dict[str, Any]) -> None:
         """Make ``record`` the latest."""

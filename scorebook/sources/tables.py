@@ -13,7 +13,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import join_null_safe
@@ -29,6 +29,8 @@ Segments = dict[str, list[str]]
 WHOLE = "whole"
 REJECTED = "rejected"
 
+_SEGMENT_FOLDER = "segment"
+
 _WRITE_OPTIONS = {
     # Shredding would store the whole numbers of a field as decimals once any document has a fraction there.
     "spark.sql.variant.inferShreddingSchema": "false",
@@ -66,6 +68,17 @@ class Table:
         """The current files and folders of each segment, relative to the table's folder."""
         return self._journal.latest().get("segments", {})
 
+    def columns(self) -> dict[str, str]:
+        """The declared columns and those that were added to the stored table."""
+        return {**self.spec.columns, **self._journal.latest().get("added", {})}
+
+    def add_column(self, name: str, kind: str) -> None:
+        """Give the stored table a column for good. It is null in all present rows, so no file is rewritten."""
+        record = self._journal.latest()
+        if self.columns().get(name, kind) != kind:
+            raise ValueError(f"{self.spec} already has a column {name} of another type")
+        self._journal.add(record | {"added": record.get("added", {}) | {name: kind}})
+
     def read(self, segments: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all segments or the named ones. Later writes do not affect the result."""
         current = self.segments()
@@ -76,6 +89,10 @@ class Table:
         """The rows outside one segment: what a batch of that name finds before it, on any attempt."""
         return self.read(name for name in self.segments() if name != segment)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns. Of files without any, only those columns are read."""
+        return join_null_safe(self._scan(sorted(self._files_holding(keys))), keys, keys.columns, "left_semi")
+
     def replace(self, rows: DataFrame, quarantine: Table | None = None) -> int:
         """Make ``rows`` the whole table and return their number.
 
@@ -92,14 +109,14 @@ class Table:
         """
         return self._store(rows, segment or uuid4().hex, quarantine, keep_others=True)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> int:
-        """Store one folder and segment per value of ``column``; values absent from ``rows`` keep theirs."""
-        folder_column = f"by_{column}"
-        labelled = conform(rows, self.spec.columns).withColumn(folder_column, F.col(column))
+    def replace_partitions(self, rows: DataFrame, segment: Column | str, emptied: Iterable[str] = ()) -> int:
+        """Store each row in the segment that ``segment`` names for it. Others stay unless they are ``emptied``."""
+        label = F.col(segment) if isinstance(segment, str) else segment
+        labelled = conform(rows, self.columns()).withColumn(_SEGMENT_FOLDER, label)
         with draft_folder(self.location) as draft:
-            count = self._write(labelled, draft, split_by=folder_column)
+            count = self._write(labelled, draft, split_by=_SEGMENT_FOLDER)
             written = {unquote(name.partition("=")[2]): [f"{draft.name}/{name}"] for name in draft.children()}
-        self._publish(self.segments() | written)
+        self._publish(self.segments() | dict.fromkeys(emptied, []) | written)
         return count
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
@@ -107,23 +124,30 @@ class Table:
 
         Only files that hold such a row are rewritten. ``keys`` is read twice, so it should be cheap.
         """
-        current = self.segments()
-        touched = self._files_holding(keys, [path for paths in current.values() for path in paths])
-        rows = conform(rows, self.spec.columns)
+        touched = self._files_holding(keys)
+        rows = conform(rows, self.columns())
         if touched:
             bystanders = join_null_safe(self._scan(sorted(touched)), keys, keys.columns, "left_anti")
             rows = rows.unionByName(bystanders)
         with draft_folder(self.location) as draft:
-            self._write(rows, draft)
-        self._publish(self._without(current, touched) | {draft.name: [draft.name]})
+            count = self._write(rows, draft)
+        self._publish(self._without(self.segments(), touched) | {draft.name: [draft.name] if count else []})
 
-    def compact(self, order: Sequence[str], keep: str | None = None) -> None:
-        """Fold all segments but ``keep`` into one whose files are sorted, so that scans can skip most of them."""
-        current = self.segments()
-        rows = self.read(name for name in current if name != keep)
+    def delete(self, keys: DataFrame) -> None:
+        """A :meth:`merge` that inserts nothing."""
+        self.merge(self.read([]), keys)
+
+    def fold(self, segments: Sequence[str], into: str, order: Sequence[str] = ()) -> None:
+        """Rewrite some segments as one. Given an ``order``, its files are sorted so that scans can skip most."""
+        rows = self.read(segments)
         with draft_folder(self.location) as draft:
-            self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), draft)
-        self._publish({draft.name: [draft.name]} | {name: current[name] for name in current if name == keep})
+            self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows, draft)
+        self._publish(self.segments() | dict.fromkeys(segments, []) | {into: [draft.name]})
+
+    def drop_segment(self, segment: str) -> None:
+        """Take a segment's rows out of the table, if it has any."""
+        if segment in self.segments():
+            self._publish(self.segments() | {segment: []})
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -131,15 +155,15 @@ class Table:
             self._publish({})
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        spark = self.location.spark
+        spark, spec = self.location.spark, self.spec.with_columns(self.columns())
         if not paths:
-            return literal_table(spark, self.spec.columns)
-        return spark.read.schema(self.spec.schema).parquet(*((self.location / path).path for path in paths))
+            return literal_table(spark, spec.columns)
+        return spark.read.schema(spec.schema).parquet(*((self.location / path).path for path in paths))
 
-    def _files_holding(self, keys: DataFrame, paths: list[str]) -> set[str]:
-        if not paths:
+    def _files_holding(self, keys: DataFrame) -> set[str]:
+        if not self.segments():
             return set()
-        stored = self._scan(paths).select(*keys.columns, "_metadata.file_path").distinct()
+        stored = self.read().select(*keys.columns, "_metadata.file_path").distinct()
         files = join_null_safe(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
         return {unquote(uri[uri.rindex(f"/{DRAFT_PREFIX}") + 1 :]) for (uri,) in files.collect()}
 
@@ -155,10 +179,10 @@ class Table:
     def _store(self, rows: DataFrame, segment: str, quarantine: Table | None, keep_others: bool) -> int:
         with draft_folder(self.location) as draft:
             if quarantine is None:
-                count = self._write(conform(rows, self.spec.columns), draft)
+                count = self._write(conform(rows, self.columns()), draft)
                 path = draft.name
             else:
-                columns = {**self.spec.columns, **quarantine.spec.columns, REJECTED: "boolean"}
+                columns = {**self.columns(), **quarantine.columns(), REJECTED: "boolean"}
                 count = self._write(conform(rows, columns), draft, split_by=REJECTED, own=f"NOT {REJECTED}")
                 quarantine._adopt(draft / f"{REJECTED}=true", draft.name, segment, keep_others)
                 path = f"{draft.name}/{REJECTED}=false"
@@ -187,7 +211,8 @@ class Table:
 
     def _publish(self, segments: Segments) -> None:
         filled = {name: paths for name, paths in segments.items() if paths}
-        self._journal.add({"notes": self._notes, "segments": filled})
+        added = self._journal.latest().get("added", {})
+        self._journal.add({"notes": self._notes, "added": added, "segments": filled})
 
 
 class Warehouse:
