@@ -11,8 +11,10 @@ from pyspark.sql.types import DataType
 from scorebook.functions.lists import length_of
 from scorebook.functions.variants import ANY_ARRAY, ANY_OBJECT, outline, typed
 from scorebook.operators.reshape import flatten
+from scorebook.plans.oversized import LONG_DIGITS, parse_by_document
 from scorebook.schemas.documents import ROOTS
 from scorebook.schemas.spec import struct_of
+from scorebook.shipping import ship_package
 
 _ROOT_KINDS = struct_of({"meta": ANY_OBJECT, "info": "variant", "innings": ANY_ARRAY})
 _JSON_WHITE_SPACE = " \t\n\r"
@@ -21,41 +23,52 @@ _JSON_WHITE_SPACE = " \t\n\r"
 _NO_CONTENT = "boolean"
 
 
-def _parse(files: DataFrame) -> DataFrame:
-    """Add ``is_json`` and ``parsed``, an array whose first element is the file's value.
+def _parse(files: DataFrame, keep_digits: bool) -> DataFrame:
+    """Add ``is_json`` and either ``parsed``, an array whose first element is the file's value, or its ``pieces``.
 
     Spark's parser stops after the first value and would accept anything behind it. So the text is
     parsed with its own hash appended, and is valid only if that hash comes out as the second element.
+    Only the files that fail this leave the JVM, to be told apart into the broken and the oversized.
     """
+    ship_package(files.sparkSession)
     seal = F.xxhash64("file_text")
     sealed = F.concat(F.lit("["), "file_text", F.lit(","), seal.cast("string"), F.lit("]"))
-    return files.withColumn("parsed", F.try_parse_json(sealed)).withColumn(
-        "is_json", F.try_variant_get("parsed", "$[1]", "bigint").eqNullSafe(seal)
+    is_whole = F.try_variant_get("parsed", "$[1]", "bigint").eqNullSafe(seal)
+    if keep_digits:
+        is_whole &= ~F.col("file_text").rlike(LONG_DIGITS)
+    return (
+        files.withColumn("parsed", F.try_parse_json(sealed))
+        .withColumn("refused_text", F.when(~is_whole, F.col("file_text")))
+        .withColumn("pieces", parse_by_document(F.col("refused_text"), keep_digits))
+        .withColumn("is_json", F.isnull("refused_text") | F.isnotnull("pieces"))
     )
 
 
 def _documents_as(kind: str) -> Column:
     """The elements of an outer array, or else the file's single value, each cast to ``kind``."""
     return F.coalesce(
-        F.try_variant_get("parsed", "$[0]", f"array<{kind}>"), F.array(F.try_variant_get("parsed", "$[0]", kind))
+        F.transform("pieces", lambda piece: F.try_variant_get(piece, "$", kind)),
+        F.try_variant_get("parsed", "$[0]", f"array<{kind}>"),
+        F.array(F.try_variant_get("parsed", "$[0]", kind)),
     )
 
 
-def _rejection(roots: Column) -> Column:
+def _rejection(roots: Column, place: Column) -> Column:
     return (
-        F.when(roots.isNull(), "not_object")
+        F.when(F.isnotnull("pieces") & F.isnull(F.get("pieces", place)), "too_large")
+        .when(roots.isNull(), "not_object")
         .when(roots["meta"].isNull(), "bad_meta")
         .when(roots["info"].isNull() | F.is_variant_null(roots["info"]), "bad_info")
         .when(roots["innings"].isNull(), "bad_innings")
     )
 
 
-def _with_reasons(files: DataFrame) -> DataFrame:
+def _with_reasons(files: DataFrame, keep_digits: bool = False) -> DataFrame:
     """Parse files and add ``reason``, an array that holds null for each document that can be loaded."""
-    is_blank = F.btrim("file_text", F.lit(_JSON_WHITE_SPACE)) == ""
+    is_blank = F.btrim("refused_text", F.lit(_JSON_WHITE_SPACE)) == ""
     unreadable = F.array(F.when(is_blank, "empty_file").otherwise("invalid_json"))
     reasons = F.when(F.col("is_json"), F.transform(_documents_as(_ROOT_KINDS), _rejection)).otherwise(unreadable)
-    return _parse(files).withColumn("reason", reasons)
+    return _parse(files, keep_digits).withColumn("reason", reasons)
 
 
 def count_documents(files: DataFrame) -> DataFrame:
@@ -64,19 +77,20 @@ def count_documents(files: DataFrame) -> DataFrame:
         "documents": F.when(F.col("is_json"), length_of("reason")).otherwise(0),
         "loaded": length_of(F.filter("reason", F.isnull)),
     }
-    return _with_reasons(files).withColumns(counts).drop("file_text", "parsed", "is_json", "reason")
+    return _with_reasons(files).withColumns(counts).select(*files.drop("file_text").columns, *counts)
 
 
-def split_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
+def split_documents(files: DataFrame, kind: str = _NO_CONTENT, keep_digits: bool = False) -> DataFrame:
     """One row per document of each file, or per file that holds no JSON at all. Nothing is shuffled.
 
     In place of ``file_text`` the rows have ``file_row``, the place in the file from 1 or 0 for an
     unreadable file; ``document``, cast to the SQL type ``kind``; and, for what cannot be loaded, a
-    ``reason`` and the ``rejected_text``. An empty outer array gives no row.
+    ``reason`` and the ``rejected_text``. An empty outer array gives no row. With ``keep_digits``, an
+    integer that is too long for any number type becomes a string of its digits instead of a double.
     """
     is_json = F.col("is_json")
     texts = (
-        F.when(~is_json, F.array("file_text"))
+        F.when(~is_json, F.array("refused_text"))
         .when(F.exists("reason", F.isnotnull), F.transform(_documents_as("variant"), lambda value: F.to_json(value)))
         .otherwise(F.array())
     )
@@ -84,7 +98,7 @@ def split_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
 
     carried = [name for name in files.columns if name != "file_text"]
     parts = F.arrays_zip("reason", texts.alias("text"), documents.alias("document"))
-    checked = _with_reasons(files).select(*carried, is_json, parts.alias("parts"))
+    checked = _with_reasons(files, keep_digits).select(*carried, is_json, parts.alias("parts"))
     return flatten(checked, "parts", "part", "place").select(
         *carried,
         F.when(is_json, F.col("place")).otherwise(0).alias("file_row"),
@@ -94,15 +108,15 @@ def split_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
     )
 
 
-def loadable_documents(files: DataFrame, kind: str = _NO_CONTENT) -> DataFrame:
+def loadable_documents(files: DataFrame, kind: str = _NO_CONTENT, keep_digits: bool = False) -> DataFrame:
     """The rows of :func:`split_documents` that have all three roots."""
-    return split_documents(files, kind).where("reason IS NULL").drop("reason", "rejected_text")
+    return split_documents(files, kind, keep_digits).where("reason IS NULL").drop("reason", "rejected_text")
 
 
 def scan_documents(files: DataFrame, roots: Mapping[str, str] = ROOTS) -> DataFrame:
     """Typed documents straight from files. Narrower ``roots`` save typing the fields left out."""
     kind = DataType.fromDDL(struct_of(roots))
-    documents = loadable_documents(files, outline(kind))
+    documents = loadable_documents(files, outline(kind), keep_digits=True)
     columns = {root.name: typed(f"document.{root.name}", root.dataType) for root in kind}
     return documents.withColumns(columns).drop("document")
 

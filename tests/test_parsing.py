@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from scorebook.adhoc.files import landed_roots
 from scorebook.plans.parsing import scan_documents, split_documents, type_documents
 from scorebook.plans.raw import load_files
@@ -30,6 +32,53 @@ def test_a_file_must_be_json_from_start_to_end(spark):
     assert bag(outcomes.select("file_row", "reason", "rejected_text")) == bag(expected)
 
 
+def with_field(value, key="extra"):
+    return f'{{"meta": {{"revision": 7}}, "info": {{"{key}": {value}}}, "innings": []}}'
+
+
+def test_valid_documents_beyond_the_limits_of_sparks_parser_load(spark, warehouse):
+    awkward = {
+        "key": with_field(1, key="k" * 60_000),
+        "deep": with_field("[" * 1100 + "]" * 1100),
+        "deeper": with_field('{"a]": [' * 30_000 + "1" + "]}" * 30_000),
+        "integer": with_field("9" * 1100),
+        "fraction": with_field("-0." + "3" * 1100 + "e5"),
+    }
+    files = files_of(spark, {name: f"[{text} , 5,{GOOD}]" for name, text in awkward.items()})
+    assert load_files(files, warehouse) == 10
+    stored = warehouse.read(RAW_MATCHES)
+    found = type_documents(stored).select("stg_file_name", "stg_file_row_number", "meta.revision")
+    assert bag(found) == bag((name, *row) for name in awkward for row in [(1, 7), (3, None)])
+    assert bag(warehouse.read(REJECTED_DOCUMENTS).select("reason", "rejected_text")) == bag([("not_object", "5")] * 5)
+    infos = dict(stored.where("stg_file_row_number = 1").selectExpr("stg_file_name", "to_json(info)").collect())
+    assert json.loads(infos["key"]) == {"k" * 60_000: 1} and infos["deep"].count("[") == 1100
+
+
+def test_broken_text_beyond_those_limits_is_still_invalid(spark):
+    cores = ["1 2", '{"a": 1, "a": 2}', "}", "[", "NaN", '"open']
+    texts = [with_field("[" * 1100 + core + "]" * 1100) for core in cores] + [with_field("0" + "1" * 1100)]
+    outcomes = split_documents(files_of(spark, {text: text for text in texts}))
+    assert bag(outcomes.select("reason")) == bag([("invalid_json",)] * len(texts))
+
+
+def test_a_huge_array_loads_and_only_a_huge_document_is_set_aside(spark):
+    document = F.concat(F.lit(GOOD[:-1] + ', "filler": "'), F.expr(f"repeat('x', {2**20} + int(id))"), F.lit('"}'))
+    many = F.concat(F.lit("["), F.repeat(F.concat(document, F.lit(",")), 139), document, F.lit("]"))
+    text = F.when(F.col("id") == 0, many).otherwise(F.concat(F.lit("["), many, F.lit(f", {GOOD}]")))
+    outcomes = split_documents(spark.range(2, numPartitions=2).select("id", text.alias("file_text")))
+    assert bag(outcomes.groupBy("id", "reason").count()) == bag([(0, None, 140), (1, "too_large", 1), (1, None, 1)])
+
+
+def test_both_parsers_agree_on_ordinary_files(awkward, monkeypatch):
+    def outcomes():
+        rows = split_documents(awkward.files(), "variant", keep_digits=True)
+        return bag(rows.withColumn("document", F.to_json("document")))
+
+    usual = outcomes()
+    monkeypatch.setattr("scorebook.plans.parsing.LONG_DIGITS", "")
+    assert outcomes() == usual
+
+
 def test_a_bad_element_is_quarantined_alone(spark, warehouse):
     bundle = f' [null, {GOOD}, {{"Meta": {{}}}}, {{"meta": {{}}, "info": null}}, {{"meta": {{}}, "info": ""}}]\n'
     assert load_files(files_of(spark, {"bundle": bundle, "none": "[]", "blank": "\r\n"}), warehouse) == 1
@@ -61,6 +110,10 @@ def test_each_value_is_typed_strictly(spark):
         '"NULL"': ("NULL", None, None),
         str(2**63 - 1): (str(2**63 - 1), None, 2**63 - 1),
         str(2**63): (str(2**63), None, None),
+        "9" * 38: ("9" * 38, None, None),
+        "-" + "12" * 20: ("-" + "12" * 20, None, None),
+        "1." + "5" * 40: (None, None, None),
+        "7" * 5000: ("7" * 5000, None, None),
         '"2024-02-29"': ("2024-02-29", date(2024, 2, 29), None),
         '"2023-02-29"': ("2023-02-29", None, None),
         '"2024-02-29 "': ("2024-02-29 ", None, None),
@@ -102,7 +155,7 @@ def test_roots_are_shown_as_they_were_written(spark, awkward, awkward_dir):
 def test_a_landing_folder_reads_like_a_table_of_files(spark, tmp_path):
     records = file_records({"a.json": match(), "in depth/b+%20é.json.gz": "[\r\n]\n", "k=v/c": "x", "k=v/e m.json": ""})
     files = read_landing(spark, land(tmp_path / "land ing%", records) + "/")
-    expected = [(each["file_name"], each["file_text"], UPLOADED if each["file_text"] else None) for each in records]
+    expected = [(each["file_name"], each["file_text"], UPLOADED) for each in records]
     assert bag(files) == bag(expected)
     assert bag(document_overview(files)) == bag([("a.json", 1, "2012", 9, 20, "Bangalore", None, None, "Alpha", 6, 7)])
 
