@@ -6,13 +6,16 @@ session's threshold, or :func:`fits_in_broadcast` measures it. Beyond that it is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.operators.reshape import stack, union_all
+from scorebook.sources.scratch import interim_table
+
 # The number of pieces that the rows of one group are dealt into.
 GROUP_SLICES = 1024
 
@@ -72,38 +75,71 @@ def fits_in_broadcast(*tables: DataFrame) -> bool:
     return (reduce(DataFrame.union, sizes).select(F.sum("bytes")).first()[0] or 0) <= BROADCAST_BYTES
 
 
-class Lookup(NamedTuple):
-    """A step that adds columns to rows, and may drop or repeat rows, by nothing but their ``keys``."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The flat table, marked for broadcast if it has been measured to fit."""
+    return F.broadcast(table) if fits_in_broadcast(table) else table
+
+
+class Role(NamedTuple):
+    """One use of a dimension: the columns of a row with those of ``table`` that they equal, and the table's id."""
+
+    table: DataFrame
+    on: Mapping[str, str]
+    id_column: str
+
+
+def look_up_roles(rows: DataFrame, row_id: str, roles: Mapping[str, Role]) -> DataFrame:
+    """Add for each named role the id of the row's only member there, or null.
+
+    Small dimensions are broadcast. Otherwise the keys of all roles are stacked into narrow rows that
+    ask each dimension once, with common keys split, and ``rows`` are shuffled once, by their unique id.
+    """
+    tables = {id(role.table): role for role in roles.values()}
+    if fits_in_broadcast(*(role.table for role in tables.values())):
+        for name, role in roles.items():
+            rows = look_up(rows, F.broadcast(role.table), role.on, {name: role.id_column}, "left")
+        return rows
 
-    keys: Sequence[str]
-    resolve: Callable[[DataFrame], DataFrame]
+    def key(role: Role, columns: Iterable[str]) -> Column:
+        number = list(tables).index(id(role.table))
+        return F.array(F.lit(str(number)), *(F.col(name).cast("string") for name in columns)).alias("key")
 
+    def members(role: Role) -> DataFrame:
+        complete = role.table.dropna(subset=list(role.on.values()))
+        return complete.select(key(role, role.on.values()), F.col(role.id_column).alias("id"))
 
-def look_up_by_block(rows: DataFrame, row_id: str, lookups: Sequence[Lookup]) -> DataFrame:
-    """Apply several lookups into large tables while shuffling ``rows`` only once.
+    uses = stack(*({"role": F.lit(name), "key": key(role, role.on)} for name, role in roles.items()))
+    known = union_all(map(members, tables.values()))
+    found = look_up_spread(rows.select(row_id, uses), known, {"key": "key"}, {"_id": "id"}, [row_id])
+    ids = (F.max(F.when(F.col("role") == name, F.col("_id"))).alias(name) for name in roles)
+    return rows.join(found.groupBy(row_id).agg(*ids), row_id, "left")
+
+
+def look_up_by_block(
+    rows: DataFrame, row_id: str, keys: Mapping[str, Column], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Resolve several keys of each row in large tables, reading ``rows`` twice and shuffling them once.
 
     Rows with neighbouring ids mostly ask for the same few keys. So only the distinct keys of each
     block of ids are resolved, and the answers come back as one small map per block. As ``row_id``
     is unique, a block has a fixed most number of rows however common a key is.
+
+    Args:
+        rows: The rows to extend.
+        row_id: Their unique id.
+        keys: New column names, each with a struct to resolve. All structs have the same fields.
+        resolve: Adds a column ``answer`` to rows of ``block``, ``key`` and its fields; may drop or repeat them.
+
+    Returns:
+        The rows with an array of the answers to each key, or null if there are none.
     """
-    blocks = rows.withColumn("_block", F.shiftright(row_id, BLOCK_BITS))
-    named = {f"_answers_{number}": lookup for number, lookup in enumerate(lookups)}
-    maps = (_answers_by_block(blocks, lookup, name).hint("merge") for name, lookup in named.items())
-    # The maps are joined to each other first, so that they are never copied once for every row.
-    joined = blocks.join(reduce(lambda left, right: left.join(right, "_block"), maps).hint("merge"), "_block")
-    for name, lookup in named.items():
-        joined = joined.select("*", F.inline(F.try_element_at(name, F.struct(*lookup.keys))))
-    return joined.drop("_block", *named)
-
-
-def _answers_by_block(blocks: DataFrame, lookup: Lookup, name: str) -> DataFrame:
-    """For each block, a map ``name`` from the keys of its rows to the lists of columns they resolve to."""
-    asked = blocks.select("_block", *lookup.keys).distinct()
-    resolved = lookup.resolve(asked).repartition("_block")
-    found = F.struct(*(column for column in resolved.columns if column not in asked.columns))
-    entries = resolved.groupBy(*asked.columns).agg(F.collect_list(found).alias("_found"))
-    answers = F.map_from_entries(F.collect_list(F.struct(F.struct(*lookup.keys), "_found")))
-    return entries.groupBy("_block").agg(answers.alias(name))
+    blocks = rows.withColumn("block", F.shiftright(row_id, BLOCK_BITS))
+    asked = interim_table(blocks.select("block", F.explode(F.array(*keys.values())).alias("key")).distinct())
+    resolved = resolve(asked.select("*", "key.*")).repartition("block")
+    entries = resolved.groupBy("block", "key").agg(F.collect_list("answer").alias("answers"))
+    maps = entries.groupBy("block").agg(F.expr("map_from_entries(collect_list((key, answers))) AS _answers"))
+    answers = {name: F.try_element_at("_answers", key) for name, key in keys.items()}
+    return blocks.join(maps.hint("merge"), "block", "left").withColumns(answers).drop("block", "_answers")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

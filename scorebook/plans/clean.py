@@ -1,6 +1,6 @@
 """The clean layer: flat match, player and delivery tables that share one match numbering.
 
-Ids must be gap-free across whole tables, yet the flattened rows are never sorted as a whole. Only
+Ids must be gap-free across whole tables, yet the flattened rows are never sorted. Only
 an *index* with one narrow row per document is: it says how many matches, players and deliveries
 come before each document. After joining it, a document numbers its own rows inside its own task.
 """
@@ -11,14 +11,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.concurrency import run_together
 from scorebook.functions.cricket import document_date
 from scorebook.operators.constraints import key_report
-from scorebook.operators.numbering import highest, number_copies, with_totals_before
-from scorebook.plans.documents import delivery_rows, player_rows, with_match_attributes
+from scorebook.operators.numbering import highest, number_copies, number_rows, with_totals_before
+from scorebook.plans.documents import (
+    complete_delivery_rows,
+    complete_player_rows,
+    delivery_rows,
+    player_rows,
+    with_match_attributes,
+)
 from scorebook.plans.matches import prepare_matches
 from scorebook.schemas.audit import CLEAN_CHECKS
 from scorebook.schemas.documents import VERSION_KEY
@@ -46,14 +52,14 @@ class Detail:
     Attributes:
         spec: Where complete rows are stored.
         quarantine: Where rows with a missing required value are stored.
-        flatten: Gives the rows of documents.
-        order: The columns that order the rows of one document.
+        flatten: Gives the rows of documents, the complete ones with their ``place`` in their document.
+        count: Gives the number of complete rows of a document.
     """
 
     spec: TableSpec
     quarantine: TableSpec
     flatten: Callable[[DataFrame], DataFrame]
-    order: tuple[str, ...]
+    count: Callable[[], Column]
 
     @property
     def match_column(self) -> str:
@@ -62,16 +68,14 @@ class Detail:
         return column
 
 
-PLAYERS = Detail(CLEAN_PLAYERS, REJECTED_PLAYERS, player_rows, ("team", "list_place"))
-DELIVERIES = Detail(
-    CLEAN_DELIVERIES, REJECTED_DELIVERIES, delivery_rows, ("innings_no", "over_pos", "ball_no", "extra_no", "wicket_no")
-)
+PLAYERS = Detail(CLEAN_PLAYERS, REJECTED_PLAYERS, player_rows, complete_player_rows)
+DELIVERIES = Detail(CLEAN_DELIVERIES, REJECTED_DELIVERIES, delivery_rows, complete_delivery_rows)
 DETAILS = (PLAYERS, DELIVERIES)
 
 
-def _sort_keys(documents: DataFrame) -> DataFrame:
+def _sort_keys(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select(
-        *_IDENTITY, document_date().alias("match_date"), F.col("info.event.match_number").alias("season_match")
+        *_IDENTITY, document_date().alias("match_date"), F.col("info.event.match_number").alias("season_match"), *others
     )
 
 
@@ -82,17 +86,14 @@ def _playing_order() -> list[Column | str]:
 
 def _index(documents: DataFrame, details: Sequence[Detail]) -> DataFrame:
     """Per version: its ``copies``, the complete rows they give in each detail table, and what precedes them."""
-    tallies = _sort_keys(documents).withColumn("tally", F.lit("copies"))
-    for detail in details:
-        complete = detail.flatten(documents).where("reason IS NULL").withColumn("tally", F.lit(detail.spec.name))
-        tallies = tallies.unionByName(complete.select(*_IDENTITY, "tally"), allowMissingColumns=True)
-    names = ["copies", *(detail.spec.name for detail in details)]
+    counts = {"copies": F.lit(1), **{detail.spec.name: detail.count() for detail in details}}
+    tallies = _sort_keys(documents, *(count.alias(name) for name, count in counts.items()))
     versions = tallies.groupBy(*_IDENTITY).agg(
         F.max("match_date").alias("match_date"),
         F.max("season_match").alias("season_match"),
-        *(F.count_if(F.col("tally") == name).alias(name) for name in names),
+        *(F.sum(name).alias(name) for name in counts),
     )
-    weights = {f"{name}_before": F.col(name) for name in names}
+    weights = {f"{name}_before": F.col(name) for name in counts}
     return with_totals_before(versions, _playing_order(), weights).drop("match_date", "season_match")
 
 
@@ -118,9 +119,7 @@ def _detail_rows(numbered: DataFrame, detail: Detail, after: int = 0) -> DataFra
     tally = detail.spec.name
     last_id = F.expr(f"{after} + {tally}_before + copy * ({tally} DIV copies)")
     rows = detail.flatten(numbered.withColumn("last_id", last_id)).withColumn(REJECTED, F.isnotnull("reason"))
-    # The documents are already clustered by version and lot, so this window sorts but does not shuffle.
-    in_match = Window.partitionBy(REJECTED, "match_number", "lot", *_IDENTITY).orderBy(*detail.order)
-    row_id = F.when(~F.col(REJECTED), F.col("last_id") + F.row_number().over(in_match))
+    row_id = F.when(~F.col(REJECTED), F.col("last_id") + F.col("place"))
     return rows.withColumns({detail.spec.key: row_id, detail.match_column: F.col("match_number")})
 
 
@@ -159,7 +158,8 @@ def nth_document(documents: DataFrame, match_number: int) -> DataFrame:
     documents are not read.
     """
     key = [F.col(name).cast("string") for name in _IDENTITY]
-    found = _sort_keys(documents).orderBy(*_playing_order()).offset(match_number - 1).select(*key).first()
+    numbered = number_rows(_sort_keys(documents), _playing_order(), "number")
+    found = numbered.where(F.col("number") == match_number).select(*key).first()
     wanted = F.lit(found is not None)
     for name, value in zip(_IDENTITY, found or (), strict=False):
         wanted &= F.col(name) == value

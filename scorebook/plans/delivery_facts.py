@@ -1,73 +1,62 @@
-"""The delivery fact: one row per delivery, with its team and three players as ids."""
+"""The delivery fact: one row per delivery, with its team and three players as ids.
+
+While the dimensions fit a broadcast, the deliveries are not shuffled at all. Beyond that they are
+read twice and shuffled once, and the player dimension is joined once for all three roles.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import PLAYER_ROLES
 from scorebook.functions.labels import first_missing
-from scorebook.operators.joins import Lookup, fits_in_broadcast, look_up, look_up_by_block
+from scorebook.operators.joins import fits_in_broadcast, look_up, look_up_by_block, look_up_spread
 from scorebook.schemas.spec import TableSpec
 from scorebook.schemas.star import DELIVERY_FACT, PLAYER_DIM, SIDES, TEAM_DIM
+from scorebook.sources.scratch import interim_table
 from scorebook.sources.tables import REJECTED
 
 # What dashboards show for a delivery without extras or without a wicket.
 PLACEHOLDERS = {"extra_runs": 0, "extya_type": "None", "player_out": "None", "player_out_kind": "None"}
 
+# What the lookup of the batting team compares, and what it takes.
+_TEAM = {"team_name": "team_name"}, {"team_id": "team_id"}
+
 
 def _as_fact(resolved: DataFrame, *extra_columns: str) -> DataFrame:
     renamed = resolved.withColumnsRenamed({"delivery_id": "deleviry_id", "over_no": "over", "extra_type": "extya_type"})
     return renamed.select(*DELIVERY_FACT.columns, *extra_columns).fillna(PLACEHOLDERS)
 
 
-def _resolve(deliveries: DataFrame, tables: Sequence[DataFrame], lookups: Callable[..., list[Lookup]]) -> DataFrame:
-    """Apply the ``lookups`` into ``tables`` without a shuffle of the deliveries if possible, else with one."""
-    if not fits_in_broadcast(*tables):
-        return look_up_by_block(deliveries, "delivery_id", lookups(*tables))
-    for lookup in lookups(*(F.broadcast(table) for table in tables)):
-        deliveries = lookup.resolve(deliveries)
-    return deliveries
-
-
-def _members(dimensions: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
-    players = dimensions[PLAYER_DIM].withColumn("season", F.col("season_name").try_cast("bigint"))
-    return [dimensions[TEAM_DIM], players.drop("season_name")]
-
-
-def _id_lookup(dimension: DataFrame, on: Mapping[str, str], take: Mapping[str, str], how: str = "inner") -> Lookup:
-    return Lookup(list(on), lambda rows: look_up(rows, dimension, on, take, how))
+def _players(dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    return dimensions[PLAYER_DIM].withColumn("season", F.col("season_name").try_cast("bigint")).drop("season_name")
 
 
-def _by_name(teams: DataFrame, players: DataFrame) -> list[Lookup]:
-    return [
-        _id_lookup(teams, {"team_name": "team_name"}, {"team_id": "team_id"}),
-        *(
-            _id_lookup(players, {role: "player_name", "season": "season"}, {f"{role}_id": "player_id"})
-            for role in PLAYER_ROLES
-        ),
-    ]
+def _resolve_by_block(
+    deliveries: DataFrame,
+    teams: DataFrame,
+    context: Sequence[str],
+    find_player: Callable[[DataFrame], DataFrame],
+    found: Sequence[str],
+) -> DataFrame:
+    """For each role a list ``<role>_found`` of the team's id and the ``found`` columns of each player it names."""
+    small_teams = fits_in_broadcast(teams)
 
+    def resolve(keys: DataFrame) -> DataFrame:
+        keys = find_player(keys)
+        if small_teams:
+            keys = look_up(keys, F.broadcast(teams), *_TEAM, "left")
+        else:
+            keys = look_up_spread(interim_table(keys), teams, *_TEAM, ["block"], "left")
+        return keys.withColumn("answer", F.struct("team_id", *found))
 
-def _by_name_and_team(teams: DataFrame, players: DataFrame, matches: DataFrame) -> list[Lookup]:
-    def player(role: str, team: str) -> Lookup:
-        on = {role: "player_name", team: "team_name", "season": "season"}
-        return _id_lookup(players, on, {f"{role}_id": "player_id"}, "left")
+    def key(role: str) -> Column:
+        return F.struct(F.col(role).alias("name"), F.lit(role == "bowler").alias("bowls"), "team_name", *context)
 
-    def bowler(rows: DataFrame) -> DataFrame:
-        sides = {name: name for name in SIDES.values()}
-        other = F.expr("CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END")
-        rows = look_up(rows, matches, {"match_id": "match_number"}, sides, "left").withColumn("fielding_team", other)
-        return player("bowler", "fielding_team").resolve(rows.drop(*sides))
-
-    return [
-        _id_lookup(teams, {"team_name": "team_name"}, {"team_id": "team_id"}, "left"),
-        Lookup(["bowler", "team_name", "season", "match_id"], bowler),
-        player("batter", "team_name"),
-        player("non_striker", "team_name"),
-    ]
+    return look_up_by_block(deliveries, "delivery_id", {f"{role}_found": key(role) for role in PLAYER_ROLES}, resolve)
 
 
 def delivery_fact_rows(deliveries: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -76,7 +65,30 @@ def delivery_fact_rows(deliveries: DataFrame, dimensions: Mapping[TableSpec, Dat
     A delivery with an unknown team or player gives no row, and a name that two teams listed in one
     year gives a row for each. :func:`resolve_by_team` avoids the second effect.
     """
-    return _as_fact(_resolve(deliveries, _members(dimensions), _by_name))
+    teams, players = dimensions[TEAM_DIM], _players(dimensions)
+
+    def on(name: str) -> dict[str, str]:
+        return {name: "player_name", "season": "season"}
+
+    def find_player(keys: DataFrame) -> DataFrame:
+        return look_up_spread(keys, players, on("name"), {"player_id": "player_id"}, ["block"])
+
+    if fits_in_broadcast(teams, players):
+        rows = look_up(deliveries, F.broadcast(teams), *_TEAM)
+        for role in PLAYER_ROLES:
+            rows = look_up(rows, F.broadcast(players), on(role), {f"{role}_id": "player_id"})
+    else:
+        rows = _resolve_by_block(deliveries, teams, ["season"], find_player, ["player_id"])
+        rows = rows.withColumn("team_id", F.get("batter_found.team_id", 0)).where("team_id IS NOT NULL")
+        for role in PLAYER_ROLES:
+            rows = rows.withColumn(f"{role}_id", F.explode(f"{role}_found.player_id"))
+    return _as_fact(rows)
+
+
+def _with_fielding_team(rows: DataFrame, sides: DataFrame) -> DataFrame:
+    both = {name: name for name in SIDES.values()}
+    other = F.expr("CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END")
+    return look_up(rows, sides, {"match_id": "match_number"}, both, "left").withColumn("fielding_team", other)
 
 
 def resolve_by_team(deliveries: DataFrame, matches: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -85,7 +97,23 @@ def resolve_by_team(deliveries: DataFrame, matches: DataFrame, dimensions: Mappi
     Every delivery gives exactly one row. One whose match names no such other team, or that misses a
     member, is marked ``rejected`` and has a ``reason``.
     """
-    tables = [*_members(dimensions), matches.select("match_number", *SIDES.values())]
+    teams, players, sides = dimensions[TEAM_DIM], _players(dimensions), matches.select("match_number", *SIDES.values())
+
+    def on(name: str, team: str) -> dict[str, str]:
+        return {name: "player_name", team: "team_name", "season": "season"}
+
+    def find_player(keys: DataFrame) -> DataFrame:
+        keys = _with_fielding_team(keys, sides).withColumn("own_team", F.expr("if(bowls, fielding_team, team_name)"))
+        return look_up_spread(keys, players, on("name", "own_team"), {"player_id": "player_id"}, ["block"], "left")
+
+    if fits_in_broadcast(teams, players, sides):
+        rows = look_up(_with_fielding_team(deliveries, F.broadcast(sides)), F.broadcast(teams), *_TEAM, "left")
+        for role in PLAYER_ROLES:
+            team = "fielding_team" if role == "bowler" else "team_name"
+            rows = look_up(rows, F.broadcast(players), on(role, team), {f"{role}_id": "player_id"}, "left")
+    else:
+        rows = _resolve_by_block(deliveries, teams, ["season", "match_id"], find_player, ["player_id", "fielding_team"])
+        ids = {f"{role}_id": F.get(f"{role}_found.player_id", 0) for role in PLAYER_ROLES}
+        rows = rows.withColumns(ids | {name: F.get(f"bowler_found.{name}", 0) for name in ("team_id", "fielding_team")})
     reason = first_missing(["fielding_team", "team_id", *(f"{role}_id" for role in PLAYER_ROLES)])
-    resolved = _resolve(deliveries, tables, _by_name_and_team)
-    return _as_fact(resolved.withColumns({"reason": reason, REJECTED: reason.isNotNull()}), "reason", REJECTED)
+    return _as_fact(rows.withColumns({"reason": reason, REJECTED: reason.isNotNull()}), "reason", REJECTED)

@@ -54,6 +54,11 @@ def runs_in(innings: Column) -> Column:
     return sum_over(innings["overs"], lambda over: sum_over(over["deliveries"]["runs"]["total"]))
 
 
+def joined_names(officials: Column | str) -> Column:
+    """A list of officials as the one text under which they are stored."""
+    return without_json_punctuation(F.array_join(officials, ","))
+
+
 def with_match_attributes(documents: DataFrame) -> DataFrame:
     """Add the flat attributes of the match and classify its result."""
     written = F.col("info.outcome.result")
@@ -63,8 +68,8 @@ def with_match_attributes(documents: DataFrame) -> DataFrame:
     derived = {
         "match_date": document_date(),
         "venue": without_json_punctuation("info.venue"),
-        "match_refree": without_json_punctuation(F.array_join("info.officials.match_referees", ",")),
-        "tv_umpire": without_json_punctuation(F.array_join("info.officials.tv_umpires", ",")),
+        "match_refree": joined_names("info.officials.match_referees"),
+        "tv_umpire": joined_names("info.officials.tv_umpires"),
         "umpire1": without_json_punctuation(F.get("info.officials.umpires", 0)),
         "umpire2": without_json_punctuation(F.get("info.officials.umpires", 1)),
         "matach_result": result.otherwise(written),
@@ -95,22 +100,80 @@ def ball_records(documents: DataFrame) -> DataFrame:
     return each_ball(documents).withColumns({**_copied(_BALL_FIELDS), "wickets": length_of("ball.wickets")})
 
 
+def _year() -> Column:
+    return leading_year(F.col("info.season"))
+
+
+def _if_present(required: Column, rows: Column | int) -> Column:
+    return F.when(required.isNotNull(), rows).otherwise(0)
+
+
+def _flatten_counting(
+    rows: DataFrame, items: Column | str, item: str, position: str, complete_rows: Callable[[Column], Column]
+) -> DataFrame:
+    """As :func:`flatten`, adding to ``place`` the complete rows that the elements before each one give."""
+    counted = flatten(rows.withColumn("counts", F.transform(items, complete_rows)), items, item, position)
+    earlier = sum_over(F.slice("counts", 1, F.col(position).cast("int") - 1))
+    return counted.withColumn("place", F.col("place") + earlier).drop("counts")
+
+
+def _named_players(squad: Column) -> Column:
+    return length_of(F.array_compact(squad["value"]))
+
+
+def complete_player_rows() -> Column:
+    """How many of a document's :func:`player_rows` have no ``reason``."""
+    return _if_present(_year(), sum_over(F.map_entries("info.players"), _named_players))
+
+
 def player_rows(documents: DataFrame) -> DataFrame:
-    """One row per listed player, with its ``list_place`` and a ``reason`` if a required value is missing."""
-    seasons = documents.withColumn("season", leading_year(F.col("info.season")))
-    teams = seasons.select("*", F.explode_outer("info.players").alias("team", "listed"))
-    return (
-        flatten(teams, "listed", "player_name", "list_place")
-        .withColumn("player_name", without_json_punctuation("player_name"))
-        .withColumn("reason", first_missing(["season", "player_name"]))
-    )
+    """One row per listed player, with a ``reason`` if a required value is missing.
+
+    The complete rows of a document have a ``place`` from 1, by team name and then in list order.
+    """
+    seasons = documents.withColumns({"season": _year(), "place": F.lit(1)})
+    squads = _flatten_counting(seasons, F.sort_array(F.map_entries("info.players")), "squad", "team_no", _named_players)
+    names = _flatten_counting(squads, "squad.value", "player_name", "list_place", lambda name: _if_present(name, 1))
+    rows = names.withColumns({"team": F.col("squad.key"), "player_name": without_json_punctuation("player_name")})
+    return rows.withColumn("reason", first_missing(["season", "player_name"]))
+
+
+def _rows_of_ball(ball: Column) -> Column:
+    rows = F.greatest(F.size(ball["extras"]), F.lit(1)) * F.greatest(F.size(ball["wickets"]), F.lit(1))
+    for role in PLAYER_ROLES:
+        rows = _if_present(ball[role], rows)
+    return rows
+
+
+def _rows_of_over(over: Column) -> Column:
+    return _if_present(over["over"], sum_over(over["deliveries"], _rows_of_ball))
+
+
+def _rows_of_innings(innings: Column) -> Column:
+    return _if_present(innings["team"], sum_over(innings["overs"], _rows_of_over))
+
+
+def complete_delivery_rows() -> Column:
+    """How many of a document's :func:`delivery_rows` have no ``reason``, found without flattening it."""
+    return _if_present(_year(), sum_over("innings", _rows_of_innings))
 
 
 def delivery_rows(documents: DataFrame) -> DataFrame:
-    """One row per ball, extra type and wicket, with a ``reason`` if a required value is missing."""
-    balls = each_ball(documents.withColumn("season", leading_year(F.col("info.season"))))
-    extras = flatten_map(balls, "ball.extras", "extra", "extra_no", keep_empty=True)
-    wickets = flatten(extras, "ball.wickets", "wicket", "wicket_no", keep_empty=True)
-    fielders = F.array_join("wicket.fielders.name", ",")
-    rows = wickets.withColumns({**_copied(_BALL_FIELDS | _EVENT_FIELDS), "player_out_fielders": fielders})
+    """One row per ball, extra type and wicket, with a ``reason`` if a required value is missing.
+
+    The complete rows of a document have a ``place`` from 1 in playing order, which needs no sort.
+    """
+    rows = documents.withColumns({"season": _year(), "place": F.lit(0)})
+    rows = _flatten_counting(rows, "innings", "one_innings", "innings_no", _rows_of_innings)
+    rows = rows.withColumn("team_name", F.col("one_innings.team"))
+    rows = _flatten_counting(rows, "one_innings.overs", "one_over", "over_pos", _rows_of_over)
+    rows = rows.withColumn("over_no", F.col("one_over.over"))
+    rows = _flatten_counting(rows, "one_over.deliveries", "ball", "ball_no", _rows_of_ball)
+    rows = flatten_map(rows, "ball.extras", "extra", "extra_no", keep_empty=True)
+    rows = flatten(rows, "ball.wickets", "wicket", "wicket_no", keep_empty=True)
+    derived = {
+        "player_out_fielders": F.array_join("wicket.fielders.name", ","),
+        "place": F.expr("place + (extra_no - 1) * greatest(size(ball.wickets), 1) + wicket_no"),
+    }
+    rows = rows.withColumns(_copied(_BALL_FIELDS | _EVENT_FIELDS) | derived)
     return rows.withColumn("reason", first_missing(["season", "team_name", "over_no", *PLAYER_ROLES]))

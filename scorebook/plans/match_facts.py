@@ -23,7 +23,7 @@ from scorebook.functions.cricket import (
 )
 from scorebook.functions.labels import labels_that_apply
 from scorebook.functions.numbers import sum_or_zero
-from scorebook.operators.joins import look_up
+from scorebook.operators.joins import Role, look_up, look_up_roles
 from scorebook.operators.reshape import conform
 from scorebook.plans.repair import without_repeats
 from scorebook.schemas import star
@@ -110,14 +110,21 @@ def _side_measures(side: str, team_column: str) -> list[Column]:
     ]
 
 
+def with_member_ids(matches: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Add the fact's ids that point into the given dimensions. A match that lacks one of them drops out."""
+    roles = {
+        name: Role(dimensions[spec], MEMBER_LOOKUPS[name], spec.key)
+        for name, spec in star.MATCH_FACT.parents.items()
+        if spec in dimensions
+    }
+    return look_up_roles(matches, "match_number", roles).dropna(subset=list(roles))
+
+
 def match_fact_rows(
     matches: DataFrame, deliveries: DataFrame, dimensions: Mapping[TableSpec, DataFrame], corrected: bool = False
 ) -> DataFrame:
     """One row per prepared match that has deliveries, a result and a member in every dimension."""
-    resolved = matches.where("matach_result IS NOT NULL")
-    for id_column, on in MEMBER_LOOKUPS.items():
-        dimension = star.MATCH_FACT.parents[id_column]
-        resolved = look_up(resolved, dimensions[dimension], on, {id_column: dimension.key})
+    resolved = with_member_ids(matches.where("matach_result IS NOT NULL"), dimensions)
     headers = resolved.selectExpr(
         "match_number AS match_id",
         "season_match_number AS season_match",
@@ -136,9 +143,9 @@ def match_fact_rows(
 def dropped_matches(matches: DataFrame, deliveries: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per cleaned match that the fact leaves out and per ``reason`` why."""
     played = deliveries.select("match_id").distinct()
-    checked = look_up(matches, played, {"match_number": "match_id"}, {"played": "match_id"}, "left")
     reasons = {"no_deliveries": F.isnull("played"), **{name: F.isnull(name) for name in NEEDED_COLUMNS}}
-    for name in ("toss_winner", "winner"):
-        checked = look_up(checked, teams, {name: "team_name"}, {f"known_{name}": "team_name"}, "left")
-        reasons[name] = F.isnull(f"known_{name}")
+    roles = {f"known_{name}": Role(teams, {name: "team_name"}, "team_id") for name in ("toss_winner", "winner")}
+    checked = look_up_roles(matches, "match_number", roles)
+    checked = look_up(checked, played, {"match_number": "match_id"}, {"played": "match_id"}, "left")
+    reasons |= {name.removeprefix("known_"): F.isnull(name) for name in roles}
     return checked.select("match_number", F.explode(labels_that_apply(reasons)).alias("reason"), "stg_file_name")

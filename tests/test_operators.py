@@ -11,7 +11,15 @@ from scorebook.operators import joins
 from scorebook.operators.constraints import id_profiles, key_report
 from scorebook.operators.graphs import Network, connected_components
 from scorebook.operators.history import with_history
-from scorebook.operators.joins import Lookup, fits_in_broadcast, look_up, look_up_by_block, with_group_totals
+from scorebook.operators.joins import (
+    Role,
+    fits_in_broadcast,
+    look_up,
+    look_up_by_block,
+    look_up_roles,
+    look_up_spread,
+    with_group_totals,
+)
 from scorebook.operators.numbering import COPIES_PER_LOT, number_copies, number_rows, with_totals_before
 from scorebook.operators.similarity import close_texts
 from scorebook.schemas.spec import TableSpec, bigints
@@ -73,18 +81,41 @@ def test_group_totals_treat_null_as_a_key(spark):
     assert bag(totals) == bag((key, id_, sizes[key], firsts[key]) for key, id_ in rows)
 
 
-def test_blockwise_lookups_equal_plain_joins(spark):
+@pytest.fixture
+def named_rows(spark):
     random = Random(4)
-    ids = random.sample(range(-2000, 2000), 900)
-    names = [*"xxyz?", None]
-    rows = tuples(spark, "id bigint, a string, b string", [(id_, *random.choices(names, k=2)) for id_ in ids])
-    table = tuples(spark, "name string, code bigint", [("x", 1), ("y", 2), ("y", 3), ("z", None)])
-    lookups = [
-        Lookup(["a"], lambda keys: look_up(keys, table, {"a": "name"}, {"code_a": "code"})),
-        Lookup(["b"], lambda keys: look_up(keys, table, {"b": "name"}, {"code_b": "code"}, "left")),
-    ]
-    joined = lookups[1].resolve(lookups[0].resolve(rows))
-    assert bag(look_up_by_block(rows, "id", lookups)) == bag(joined.select("id", "a", "b", "code_a", "code_b"))
+    rows = [(id_, *random.choices([*"xxyz?", None], k=2)) for id_ in random.sample(range(-2000, 2000), 900)]
+    return tuples(spark, "id bigint, a string, b string", rows)
+
+
+@pytest.fixture
+def codes(spark):
+    return tuples(spark, "name string, code bigint", [("x", 1), ("y", 2), ("y", 3), ("z", None), (None, 4)])
+
+
+def test_blockwise_lookups_equal_plain_joins(named_rows, codes):
+    keys = {f"found_{role}": F.struct(F.col(role).alias("name")) for role in "ab"}
+    answers = codes.select("name", F.struct("code").alias("answer"))
+    found = look_up_by_block(named_rows, "id", keys, lambda asked: asked.join(answers, "name"))
+    found = found.withColumn("code_a", F.explode("found_a.code")).withColumn("code_b", F.explode_outer("found_b.code"))
+    joined = look_up(named_rows, codes, {"a": "name"}, {"code_a": "code"})
+    joined = look_up(joined, codes, {"b": "name"}, {"code_b": "code"}, "left")
+    assert bag(found.select(joined.columns)) == bag(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_lookup_equals_a_plain_join(named_rows, codes, how):
+    joined = look_up(named_rows, codes, {"a": "name"}, {"code": "code"}, how)
+    spread = look_up_spread(named_rows, codes, {"a": "name"}, {"code": "code"}, ["id"], how)
+    assert bag(spread.select(joined.columns)) == bag(joined)
+
+
+def test_stacked_roles_equal_one_join_for_each(named_rows, codes):
+    members, joined = codes.where("NOT code <=> 3"), named_rows
+    for role in "ab":
+        joined = look_up(joined, members, {role: "name"}, {f"code_{role}": "code"}, "left")
+    roles = {f"code_{role}": Role(members, {role: "name"}, "code") for role in "ab"}
+    assert bag(look_up_roles(named_rows, "id", roles).select(joined.columns)) == bag(joined)
 
 
 def test_only_a_measured_small_table_may_be_broadcast(spark, monkeypatch):

@@ -9,10 +9,15 @@ from scorebook.adhoc.matches import host_cities
 from scorebook.analytics import jobs as analytics
 from scorebook.catalog import all_jobs
 from scorebook.definitions import definition
+from scorebook.operators import joins
 from scorebook.plans import dimensions
+from scorebook.plans.clean import DELIVERIES, number_documents
 from scorebook.plans.delivery_facts import delivery_fact_rows
+from scorebook.plans.documents import delivery_rows
 from scorebook.plans.jobs import revision_changes
-from scorebook.plans.matches import playoff_matches
+from scorebook.plans.match_facts import with_member_ids
+from scorebook.plans.matches import playoff_matches, prepare_matches
+from scorebook.sources.scratch import interim_table
 from tests.support.frames import database, final_plan
 
 
@@ -24,21 +29,41 @@ def test_dashboard_queries_need_no_python_no_broadcast_and_no_global_window(spar
     assert not re.search(r"Window.*\n.*Sort.*\n.*SinglePartition", plan)
 
 
-def shuffles_of_deliveries(awkward):
+def delivery_plan(awkward):
     members = dimensions.for_each_dimension(
         dimensions.Dimension.build, dimensions.OF_DELIVERIES, awkward.headers(), awkward.players()
     )
-    # The deliveries are the leftmost input of every join, so the lines above the first scan are all on their path.
-    return final_plan(delivery_fact_rows(awkward.deliveries(), members)).partition("FileScan")[0].count("Exchange")
+    return final_plan(delivery_fact_rows(awkward.deliveries(), members))
 
 
 def test_deliveries_stay_in_place_when_the_dimensions_are_small(awkward):
-    assert shuffles_of_deliveries(awkward) == 0
+    plan = delivery_plan(awkward)
+    assert (plan.count("FileScan"), plan.count("hashpartitioning")) == (1, 0)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_deliveries_are_shuffled_once_when_the_dimensions_are_large(awkward):
-    assert shuffles_of_deliveries(awkward) == 1
+def test_deliveries_are_read_twice_and_shuffled_once_when_the_dimensions_are_large(awkward, monkeypatch):
+    plans = []
+    monkeypatch.setattr(joins, "interim_table", lambda rows: plans.append(final_plan(rows)) or interim_table(rows))
+    plans.append(delivery_plan(awkward))
+    assert len(re.findall(r"FileScan parquet \[delivery_id", "".join(plans))) == 2
+    assert plans[-1].partition("FileScan")[0].count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_large_dimensions_of_a_match_are_each_read_once(awkward):
+    matches = interim_table(prepare_matches(awkward.headers(), awkward.venue_rules()))
+    members = dimensions.for_each_dimension(
+        lambda dimension, source: interim_table(dimension.build(source)), dimensions.OF_MATCHES, matches
+    )
+    plan = final_plan(with_member_ids(matches, members))
+    assert (plan.count("FileScan"), plan.count("Join")) == (len(members) + 3, 3)
+
+
+def test_deliveries_are_flattened_once_and_never_sorted(awkward):
+    numbered = number_documents(awkward.documents(), [DELIVERIES])
+    plan = final_plan(delivery_rows(numbered).select("place", "match_number"))
+    assert plan.count("Generate") == 5 and "Sort" not in plan.rpartition("Generate")[0]
 
 
 def test_a_single_scorecard_filters_and_prunes_in_the_scan(spark, sample_dir):
