@@ -1,4 +1,4 @@
-"""Questions about landed files and the JSON in them."""
+"""Questions about landed files: the rows of ``match_files`` or, where a job takes one, a real ``landing`` folder."""
 
 from __future__ import annotations
 
@@ -9,34 +9,43 @@ from scorebook.functions.variants import NULL_TOKENS
 from scorebook.plans.documents import with_match_attributes
 from scorebook.plans.parsing import count_documents, loadable_documents, scan_documents, split_documents
 from scorebook.plans.raw import with_content_key
+from scorebook.quality.landed import document_roots
 from scorebook.schemas.documents import ROOTS
-from scorebook.schemas.spec import struct_of
 from scorebook.sources.inputs import Inputs
+from scorebook.sources.landing import landing_folder, read_landing
 
 
-def landed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landing folders with their files, bytes and latest upload."""
-    folder = F.regexp_replace("file_name", "/?[^/]*$", "").alias("folder")
-    by_folder = Inputs(spark, data_dir).files().groupBy(folder)
-    return by_folder.agg(
-        F.count("*").alias("files"),
-        F.sum(F.octet_length("file_text")).alias("size_bytes"),
-        F.max("modified_ts").alias("last_upload"),
+def _files(spark: SparkSession, data_dir: str, landing: str | None, file_name: str | None) -> DataFrame:
+    if landing is not None:
+        return read_landing(spark, landing, file_name)
+    files = Inputs(spark, data_dir).files()
+    return files if file_name is None else files.where(F.col("file_name") == file_name)
+
+
+def landed_folders(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """List the landing folders with their files, bytes and latest upload. A real ``landing`` is not read for it."""
+    if landing is None:
+        listing = Inputs(spark, data_dir).files().withColumn("size_bytes", F.octet_length("file_text"))
+    else:
+        listing = landing_folder(spark, landing).listing
+    return listing.groupBy(F.regexp_replace("file_name", "/?[^/]*$", "").alias("folder")).agg(
+        F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"), F.max("modified_ts").alias("last_upload")
     )
 
 
-def landed_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read who played whom, and when, straight from the landed files."""
-    documents = scan_documents(Inputs(spark, data_dir).files(), {"info": ROOTS["info"]})
+def landed_fixtures(
+    spark: SparkSession, data_dir: str, file_name: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Read who played whom, and when, straight from the landed files or from one of them."""
+    documents = scan_documents(_files(spark, data_dir, landing, file_name), {"info": ROOTS["info"]})
     return with_match_attributes(documents).select("file_name", "file_row", "match_date", "first_team", "second_team")
 
 
-def landed_roots(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    """Show the three roots of the documents in every landed file, or in one, as JSON text."""
-    files = Inputs(spark, data_dir).files()
-    files = files if file_name is None else files.where(F.col("file_name") == file_name)
-    documents = loadable_documents(files, struct_of(dict.fromkeys(ROOTS, "variant")))
-    return documents.select("file_name", "file_row", *(F.to_json(f"document.{root}").alias(root) for root in ROOTS))
+def landed_roots(
+    spark: SparkSession, data_dir: str, file_name: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Show the three roots of the documents in every landed file, or in one, as JSON text with their lineage."""
+    return document_roots(_files(spark, data_dir, landing, file_name))
 
 
 def document_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

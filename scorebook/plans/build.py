@@ -17,13 +17,13 @@ from scorebook.schemas.layers import RAW_MATCHES
 from scorebook.schemas.star import STAR
 from scorebook.sources.files import Journal, Location
 from scorebook.sources.landing import read_landing
-from scorebook.sources.scratch import cut_lineage
+from scorebook.sources.scratch import interim_table
 from scorebook.sources.tables import Warehouse
 
 
 def build_warehouse(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     warehouse: str,
     export: str,
     venue_rules: DataFrame | None = None,
@@ -34,7 +34,7 @@ def build_warehouse(
 
     Args:
         spark: The session to run on.
-        landing: A folder of plain or gzip JSON files.
+        landing: A folder of plain or gzip JSON files, or rows of file_name, file_text and modified_ts.
         warehouse: Where the tables, quarantines and audit reports go.
         export: Where the CSV folders go.
         venue_rules: Repairs of venue and city names; the built-in ones if there are none.
@@ -55,7 +55,7 @@ def begin_build(spark: SparkSession, warehouse: str, resume: bool = False) -> st
 
 
 def run_build(
-    landing: str, venue_rules: DataFrame, warehouse: Warehouse, export: Export, corrected: bool = False
+    landing: str | DataFrame, venue_rules: DataFrame, warehouse: Warehouse, export: Export, corrected: bool = False
 ) -> None:
     """Do whatever the warehouse's current build has not finished.
 
@@ -63,10 +63,10 @@ def run_build(
     the same however often the build is interrupted.
     """
     if not warehouse.is_finished(RAW_MATCHES):
-        load_files(read_landing(warehouse.spark, landing), warehouse)
+        load_files(read_landing(warehouse.spark, landing) if isinstance(landing, str) else landing, warehouse)
     if not all(warehouse.is_finished(spec) for spec in CLEAN_TABLES):
-        # Typing is the costliest step per ball, and the clean layer reads the documents twice.
-        documents = cut_lineage(type_documents(warehouse.read(RAW_MATCHES)))
+        # Typing is the costliest step per ball, and each clean table then reads only the columns it needs.
+        documents = interim_table(type_documents(warehouse.read(RAW_MATCHES)))
         store_clean_tables(documents, venue_rules, warehouse)
 
     sources = StarSources(*warehouse.read_all(CLEAN_TABLES).values())

@@ -11,16 +11,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import look_up
-from scorebook.operators.reshape import union_all
+from scorebook.operators.ranking import first_per_group
+from scorebook.operators.reshape import conform, union_all
 from scorebook.plans.parsing import split_documents
 from scorebook.schemas.documents import ROOTS
 from scorebook.schemas.layers import LOAD_HISTORY, RAW_MATCHES, REJECTED_DOCUMENTS
 from scorebook.schemas.spec import struct_of
+from scorebook.sources.landing import Landing, landing_table
 from scorebook.sources.scratch import interim_table
-from scorebook.sources.tables import REJECTED, WHOLE, Warehouse
+from scorebook.sources.tables import REJECTED, Warehouse
 
-_FILE_KEY = ["stg_file_name", "stg_file_hashkey"]
+FILE_KEY = ["stg_file_name", "stg_file_hashkey"]
+
+_RUN = "run-"
 
 
 class LoadResult(NamedTuple):
@@ -39,7 +42,7 @@ def with_content_key(files: DataFrame) -> DataFrame:
 
 def raw_rows(files: DataFrame) -> DataFrame:
     """The roots and lineage of every document, and the ``rejected`` rows that belong in the quarantine."""
-    documents = split_documents(with_content_key(files), struct_of(dict.fromkeys(ROOTS, "variant")))
+    documents = split_documents(with_content_key(files), struct_of(dict.fromkeys(ROOTS, "variant")), keep_digits=True)
     return _with_lineage(documents).selectExpr("*", "document.*", f"reason IS NOT NULL AS {REJECTED}")
 
 
@@ -51,7 +54,7 @@ def _with_lineage(documents: DataFrame) -> DataFrame:
 
 def rejected_documents(files: DataFrame) -> DataFrame:
     """What a load of ``files`` would quarantine, found without building the documents that are fine."""
-    return _with_lineage(split_documents(files)).where("reason IS NOT NULL").drop("document")
+    return _with_lineage(split_documents(with_content_key(files))).where("reason IS NOT NULL").drop("document")
 
 
 def load_files(files: DataFrame, warehouse: Warehouse) -> int:
@@ -66,30 +69,59 @@ def append_files(files: DataFrame, warehouse: Warehouse, batch: str) -> int:
     return warehouse.table(RAW_MATCHES).append(raw_rows(files), batch, warehouse.table(REJECTED_DOCUMENTS))
 
 
-def load_new_files(files: DataFrame, warehouse: Warehouse) -> LoadResult:
+def _sightings(warehouse: Warehouse) -> DataFrame:
+    """The load history. Full loads and streams keep none, so their files are known by the rows they left."""
+    tables = map(warehouse.table, (RAW_MATCHES, REJECTED_DOCUMENTS))
+    left = (table.read(name for name in table.segments() if not name.startswith(_RUN)) for table in tables)
+    return union_all(conform(rows, LOAD_HISTORY.columns) for rows in (warehouse.read(LOAD_HISTORY), *left))
+
+
+def current_files(warehouse: Warehouse) -> DataFrame:
+    """For every file name that was ever loaded, the history's row on how the file was last seen."""
+    latest_first = [F.desc("run_no"), F.desc("stg_modified_ts"), "stg_file_hashkey"]
+    return first_per_group(_sightings(warehouse), ["stg_file_name"], latest_first)
+
+
+def _restamped(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The listed files that are new or differ in time or size from when they were last seen."""
+    seen = current_files(warehouse).selectExpr("stg_file_name", "stg_modified_ts", "size_bytes AS seen_bytes")
+    same = "file_name = stg_file_name AND modified_ts = stg_modified_ts AND coalesce(size_bytes = seen_bytes, true)"
+    return interim_table(listing.join(seen, F.expr(same), "left_anti"))
+
+
+def load_new_files(files: DataFrame | Landing, warehouse: Warehouse, trust_times: bool = False) -> LoadResult:
     """Append the files that no earlier load took, known by name and content.
 
+    With ``trust_times``, a file whose time and size have not changed is not read at all, so a run costs
+    little more than its new files. Without it, the content of every file is checked.
+
     A run is numbered by the history and saves the history last. One that stops before that is
     therefore repeated under the same number, and its new rows replace the ones it left behind.
     """
+    landing = files if isinstance(files, Landing) else landing_table(files)
     raw, history = warehouse.table(RAW_MATCHES), warehouse.table(LOAD_HISTORY)
-    run_no = history.version() + 1
-    batch = f"run-{run_no}"
-
-    # A full load keeps no history, so its files are known by the rows they left.
-    records = (history.read(), raw.read([WHOLE]), warehouse.table(REJECTED_DOCUMENTS).read([WHOLE]))
-    known = union_all(rows.select(*_FILE_KEY) for rows in records).distinct().withColumn("known", F.lit(True))
-    landed = with_content_key(files).withColumnRenamed("file_name", "stg_file_name").select(*_FILE_KEY)
-    landed = interim_table(landed.join(known, _FILE_KEY, "left"))
-    files_landed, files_known = landed.select(F.count("*"), F.count("known")).first()
-    if files_known == files_landed:
+    run_no, files_landed = history.version() + 1, landing.listing.count()
+    batch = f"{_RUN}{run_no}"
+    doubtful = _restamped(landing.listing, warehouse) if trust_times else landing.listing
+    if doubtful.isEmpty():
+        return LoadResult(files_landed)
+
+    keys = with_content_key(landing.read(doubtful)).select("file_name", "stg_file_hashkey")
+    checked = _with_lineage(doubtful.join(keys, "file_name"))
+    if not trust_times:
+        checked = checked.join(current_files(warehouse), FILE_KEY, "left_anti")
+    known = _sightings(warehouse).select(*FILE_KEY).distinct().withColumn("known", F.lit(True))
+    checked = interim_table(checked.join(known, FILE_KEY, "left"))
+    files_checked, files_taken = checked.selectExpr("count(*)", "count_if(known IS NULL)").first()
+    if not files_checked:
         return LoadResult(files_landed)
 
-    taken = landed.where("known IS NULL")
-    new_files = look_up(files, taken, {"file_name": "stg_file_name"}, {}, "left_semi") if files_known else files
-    rows_added = append_files(new_files, warehouse, batch)
+    taken = checked.where("known IS NULL")
+    listed = taken.selectExpr("stg_file_name AS file_name", "size_bytes", "stg_modified_ts AS modified_ts")
+    rows_added = append_files(landing.read(listed), warehouse, batch)
 
-    documents = raw.read([batch]).groupBy("stg_file_name").agg(F.count("*").alias("documents"))
-    entries = taken.join(documents, "stg_file_name", "left").fillna({"documents": 0})
-    files_taken = history.append(entries.withColumn("run_no", F.lit(run_no)), batch)
+    # Known content under a new time is recorded too, without a number of documents, so that it is not read again.
+    documents = raw.read([batch]).groupBy("stg_file_name").count()
+    counted = {"documents": F.expr("if(known, NULL, coalesce(count, 0))"), "run_no": F.lit(run_no)}
+    history.append(checked.join(documents, "stg_file_name", "left").withColumns(counted), batch)
     return LoadResult(files_landed, files_taken, history.read([batch]).where("documents = 0").count(), rows_added)

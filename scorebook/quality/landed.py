@@ -14,6 +14,7 @@ from scorebook.plans.documents import balls_in, each_ball
 from scorebook.plans.parsing import count_documents, loadable_documents, scan_documents
 from scorebook.plans.raw import with_content_key
 from scorebook.schemas.documents import ROOTS, innings_type
+from scorebook.schemas.spec import struct_of
 from scorebook.sources.scratch import cut_lineage
 
 _MEMBERS = "map<string, variant>"
@@ -24,6 +25,14 @@ def format_versions(files: DataFrame) -> DataFrame:
     return scan_documents(files, {"meta": ROOTS["meta"]}).select("file_name", "file_row", "meta.*")
 
 
+def document_roots(files: DataFrame) -> DataFrame:
+    """The three roots of every loadable document as JSON text, with the lineage that a load would give it."""
+    kind = struct_of(dict.fromkeys(ROOTS, "variant"))
+    documents = loadable_documents(with_content_key(files), kind, keep_digits=True)
+    roots = (F.to_json(f"document.{root}").alias(root) for root in ROOTS)
+    return documents.select("file_name", "file_row", *roots, "stg_file_hashkey", "modified_ts")
+
+
 def file_inventory(files: DataFrame) -> DataFrame:
     """Every file with its size, how many of its documents load, and the first file that has the same text."""
     measured = with_content_key(files).withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))

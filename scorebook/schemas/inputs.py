@@ -7,6 +7,8 @@ MATCH_FILES = TableSpec(
     "input", "match_files", {**strings("file_name", "file_text"), "modified_ts": "timestamp_ntz"}
 )
 
+MATCH_RESENDS = TableSpec("input", "match_resends", MATCH_FILES.columns)
+
 MATCH_RAW = TableSpec("input", "match_raw", {**LINEAGE, **ROOTS})
 
 MATCH_HEADERS = TableSpec(

@@ -9,7 +9,13 @@ RAW_MATCHES = TableSpec(
 )
 
 LOAD_HISTORY = TableSpec(
-    "raw", "load_history", {**strings("stg_file_name", "stg_file_hashkey"), **bigints("run_no", "documents")}
+    "raw",
+    "load_history",
+    {
+        **strings("stg_file_name", "stg_file_hashkey"),
+        **bigints("run_no", "documents", "size_bytes"),
+        "stg_modified_ts": LINEAGE["stg_modified_ts"],
+    },
 )
 
 CLEAN_MATCHES = TableSpec(

@@ -32,6 +32,10 @@ class Inputs:
         cores = self._spark.sparkContext.defaultParallelism
         return files.repartition(cores, "file_name") if 2 * files.rdd.getNumPartitions() <= cores else files
 
+    def resends(self) -> DataFrame:
+        """Files that were uploaded again. Each takes the place of the landed file of its name."""
+        return self._read(inputs.MATCH_RESENDS)
+
     def documents(self, ball_fields: Iterable[str] = BALL) -> DataFrame:
         """Loaded versions of match documents.
 

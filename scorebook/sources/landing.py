@@ -1,59 +1,161 @@
-"""A landing folder of plain or gzip JSON files, seen as rows of file_name, file_text and modified_ts."""
+"""A landing area of plain or gzip JSON files, seen as rows of file_name, file_text and modified_ts.
+
+Spark's own readers list a folder in the calling process, which cannot hold the names of billions of
+small files. Here tasks walk the folder into a table, and other tasks read the files that this names.
+"""
 
 from __future__ import annotations
 
+import gzip
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial
+from math import ceil
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.sources.files import Location
+from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.reshape import union_all
+from scorebook.schemas.inputs import MATCH_FILES
+from scorebook.schemas.spec import struct_of
+from scorebook.shipping import ship_package
+from scorebook.sources.files import Location, arrow_path
+from scorebook.sources.literals import literal_table
+from scorebook.sources.scratch import interim_table
 from scorebook.sources.streams import file_stream
 
-# By default Spark gives a task only about thirty small files, and each task then writes a tiny file of its own.
-FILES_PER_TASK = 1000
+LISTING = {"file_name": "string", "size_bytes": "bigint", "modified_ts": "timestamp_ntz"}
 
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+# A task lists this many folders beyond those it was given, and leaves the rest to the next wave of tasks.
+FOLDERS_PER_TASK = 500
 
+FILES_PER_TASK = 2000
+BYTES_PER_TASK = 64 * 2**20
 
-def _relative_name(uri: str, root: Location) -> Column:
-    """The path of a file below ``root``. In a file URI a plus sign is not an encoded space."""
-    encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    prefix = unquote(urlsplit(root.uri()).path) + "/"
-    return F.substr(F.url_decode(encoded), F.lit(len(prefix) + 1)).alias("file_name")
+_ENTRIES = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_ts": pa.timestamp("us")})
+_FILES = pa.schema({"file_name": pa.string(), "file_text": pa.string(), "modified_ts": pa.timestamp("us")})
 
+_CHARACTERS_PER_BATCH = 8 * 2**20
+_GZIP_MAGIC = b"\x1f\x8b"
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
-def _as_files(scan: DataFrame, root: Location) -> DataFrame:
-    return scan.select(
-        _relative_name("_metadata.file_path", root),
-        F.col("value").alias("file_text"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_ts"),
-    )
 
+class Landing(NamedTuple):
+    """Files that can be listed without being read.
 
-def _zero_byte_files(listing: DataFrame, uris: list[str], root: Location) -> DataFrame:
-    """Files that Spark lists but never scans. Their time is unknown."""
-    listed = root.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    scanned = listing.select(_relative_name("_metadata.file_path", root))
-    unscanned = listed.select(_relative_name("uri", root)).join(scanned, "file_name", "left_anti")
-    return unscanned.withColumn("file_text", F.lit("")).hint("rebalance")
+    Attributes:
+        listing: A row of ``LISTING`` for each file. A size that only the text would tell is null.
+        read: Gives the files, with their text, for some rows of the listing.
+    """
+
+    listing: DataFrame
+    read: Callable[[DataFrame], DataFrame]
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, named by its relative path, with its time in the session's zone.
+def landing_folder(spark: SparkSession, folder: str) -> Landing:
+    """Every file below ``folder``, named by its relative path, with its time in UTC to the millisecond.
 
     Names that start with ``_`` or ``.`` are skipped, which lets uploads finish under such a name.
     """
-    root = Location(spark, folder)
-    listing = spark.read.load(root.path, format="binaryFile", recursiveFileLookup=True)
-    uris = listing.inputFiles()
-    tasks = max(len(uris) // FILES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
-    files = _as_files(spark.read.text(root.path, wholetext=True, recursiveFileLookup=True), root).coalesce(tasks)
-    return files.unionByName(_zero_byte_files(listing, uris, root), allowMissingColumns=True)
+    ship_package(spark)
+    uri = Location(spark, folder).uri()
+    waves, folders, waiting = [], literal_table(spark, {"file_name": "string"}, [("",)]), 1
+    while waiting:
+        entries = interim_table(folders.mapInArrow(partial(_walk, uri, FOLDERS_PER_TASK), struct_of(LISTING)))
+        waves.append(entries.where("size_bytes IS NOT NULL"))
+        folders = entries.where("size_bytes IS NULL").select("file_name")
+        waiting = folders.count()
+        folders = folders.repartition(waiting // FOLDERS_PER_TASK + spark.sparkContext.defaultParallelism, "file_name")
+    return Landing(union_all(waves), partial(_read_listed, uri))
+
+
+def landing_table(files: DataFrame) -> Landing:
+    """Files that are already the rows of a table."""
+
+    def read(wanted: DataFrame) -> DataFrame:
+        return files.join(broadcast_if_small(wanted.select("file_name")), "file_name", "left_semi")
+
+    return Landing(files.selectExpr("file_name", "bigint(NULL) AS size_bytes", "modified_ts"), read)
+
+
+def read_landing(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """All files of :func:`landing_folder` with their text, or only the named one, for which nothing is listed."""
+    if file_name is None:
+        landing = landing_folder(spark, folder)
+        return landing.read(landing.listing)
+    ship_package(spark)
+    uri = Location(spark, folder).uri()
+    system, root = arrow_path(uri)
+    entry = system.get_file_info(f"{root}/{file_name}")
+    if not entry.is_file:
+        raise FileNotFoundError(f"{folder} holds no file {file_name}")
+    listing = pa.table([[file_name], [entry.size], [_microseconds(entry)]], schema=_ENTRIES)
+    return _read_listed(uri, spark.createDataFrame(listing, struct_of(LISTING)))
+
+
+def _microseconds(entry: FileInfo) -> int:
+    return entry.mtime_ns // 10**6 * 1000
+
+
+def _walk(uri: str, extra_folders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files in and below the given folders. Folders that are left for other tasks come without a size."""
+    system, root = arrow_path(uri)
+    folders = [name for batch in batches for name in batch["file_name"].to_pylist()]
+    quota, done = len(folders) + extra_folders, 0
+    while done < min(quota, len(folders)):
+        prefix, done = folders[done], done + 1
+        entries = system.get_file_info(FileSelector(f"{root}/{prefix}"))
+        entries = [entry for entry in entries if not entry.base_name.startswith(("_", "."))]
+        folders += (f"{prefix}{entry.base_name}/" for entry in entries if entry.type == FileType.Directory)
+        files = [entry for entry in entries if entry.is_file]
+        names, sizes = [prefix + file.base_name for file in files], [file.size for file in files]
+        yield pa.record_batch([names, sizes, list(map(_microseconds, files))], schema=_ENTRIES)
+    yield pa.RecordBatch.from_pylist([{"file_name": name} for name in folders[done:]], _ENTRIES)
+
+
+def _text(content: bytes) -> str:
+    """Gzip is known by its content. Damaged bytes give text that is no JSON, so they never stop a load."""
+    if content.startswith(_GZIP_MAGIC):
+        with suppress(OSError, EOFError, zlib.error):
+            content = gzip.decompress(content)
+    return content.decode(errors="replace")
+
+
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = arrow_path(uri)
+    files, size = [], 0
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with system.open_input_stream(f"{root}/{entry['file_name']}", compression=None) as stream:
+            files.append(entry | {"file_text": _text(stream.readall())})
+        size += len(files[-1]["file_text"])
+        if size >= _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files, _FILES)
+            files, size = [], 0
+    yield pa.RecordBatch.from_pylist(files, _FILES)
+
+
+def _read_listed(uri: str, listing: DataFrame) -> DataFrame:
+    count, size = listing.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, max(cores, ceil(count / FILES_PER_TASK), ceil(size / BYTES_PER_TASK))), 1)
+    dealt = listing.select("file_name", "modified_ts").repartition(tasks, "file_name")
+    return dealt.mapInArrow(partial(_read, uri), MATCH_FILES.schema)
 
 
 def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear below ``folder``, as a stream. Zero-byte files give no row here."""
+    """The files that appear below ``folder``, as a stream. Gzip must be named ``.gz``; empty files give no row."""
     scan = file_stream(spark, files_per_batch).text(folder, wholetext=True)
-    return _as_files(scan, Location(spark, folder))
+    # In a file URI a plus sign is not an encoded space.
+    encoded = F.replace(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    prefix = unquote(urlsplit(Location(spark, folder).uri()).path) + "/"
+    return scan.select(
+        F.substr(F.url_decode(encoded), F.lit(len(prefix) + 1)).alias("file_name"),
+        F.col("value").alias("file_text"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time)").alias("modified_ts"),
+    )

@@ -120,6 +120,12 @@ class _Maker(Random):
             for number, text in enumerate(texts)
         ]
 
+    def resends(self, files):
+        texts = [self.choice(files)["file_text"] for _ in range(15)]
+        names = ["late.json", *(file["file_name"] for file in self.sample(files, len(texts) - 1))]
+        sent = datetime(2030, 1, 1)
+        return [{"file_name": name, "file_text": text, "modified_ts": sent} for name, text in zip(names, texts)]
+
     def header(self, number):
         first, second = self.pick(TEAMS, 0.03), self.pick(TEAMS[:3], 0.03)
         return {
@@ -198,7 +204,7 @@ def awkward_tables(seed=1):
     """The records of every input table."""
     maker = _Maker(seed)
     sheets = [maker.sheet(number) for number in maker.ids(120)]
-    return {
+    tables = {
         inputs.MATCH_FILES: maker.files(),
         inputs.MATCH_RAW: maker.documents(),
         inputs.MATCH_HEADERS: [maker.header(number) for number in maker.ids(110)],
@@ -207,3 +213,4 @@ def awkward_tables(seed=1):
         inputs.VENUE_RULES: [maker.rule(number) for number in maker.ids(16)],
         inputs.VENUE_SHEETS: sheets + sheets[:5],
     }
+    return tables | {inputs.MATCH_RESENDS: maker.resends(tables[inputs.MATCH_FILES])}
