@@ -146,11 +146,26 @@ def extend_dimension(dimension: Dimension, source: DataFrame, warehouse: Warehou
         # The calendar must also cover the days between the stored ones and the new matches.
         source = source.select("match_date").unionByName(stored.selectExpr("full_dt AS match_date"))
     newcomers = dimension.members(source).join(stored, dimension.natural_key, "left_anti")
-    numbered = dimension.number(newcomers, start=highest(stored, dimension.spec.key) + 1)
-    table.append(numbered, _segment(table.version() + 1))
+    last_id = _last_id(table)
+    table.noting(last_id=last_id).append(dimension.number(newcomers, start=last_id + 1), _segment(table.version() + 1))
     return table.read()
 
 
+def _last_id(table: Table) -> int:
+    return max(highest(table.read(), table.spec.key), table.notes().get("last_id", 0))
+
+
+def remembering_ids(table: Table) -> Table:
+    """A dimension table for a write that removes members. Their ids will not be given out again."""
+    return table.noting(last_id=_last_id(table))
+
+
+def retire_members(table: Table, members: DataFrame) -> None:
+    """Take some members out of a dimension."""
+    if not members.isEmpty():
+        remembering_ids(table).delete(members.select(table.spec.key))
+
+
 def members_added(table: Table, loads: Iterable[int]) -> DataFrame:
     """The members that the given extensions appended. The n-th write to a table is load n."""
     return table.read(_segment(load) for load in loads)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.concurrency import run_together
+from scorebook.concurrency import map_together, run_together
 from scorebook.functions.cricket import PLAYER_ROLES
 from scorebook.operators.joins import look_up
 from scorebook.operators.reshape import conform, union_all
 from scorebook.plans import dimensions
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
-from scorebook.plans.dimensions import extend_dimension, for_each_dimension, members_added
+from scorebook.plans.dimensions import Dimension, extend_dimension, for_each_dimension, members_added, retire_members
 from scorebook.plans.match_facts import match_fact_rows
 from scorebook.plans.star import StarSources, fact_table
 from scorebook.schemas.layers import CLEAN_MATCHES
@@ -29,11 +29,11 @@ class ChangedIdError(RuntimeError):
     """A dimension member lost the id it had."""
 
 
-def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse, **notes: Any) -> None:
+def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse, prune: bool = False, **notes: Any) -> None:
     """Make a stored star agree with ``sources``, recomputing only the matches that are affected.
 
     Matches count as changed if they differ from the warehouse's match table, which covers new ones,
-    playoffs that a late arrival relabels and venues that a new rule repairs. That table is replaced
+    playoffs that a late arrival relabels and venues that a new rule repairs. That table is changed
     last, so a refresh that stops midway can simply be run again.
 
     Args:
@@ -41,27 +41,45 @@ def refresh_star(sources: StarSources, is_new: Column, warehouse: Warehouse, **n
         is_new: Picks the player and delivery rows that have come since the star was last brought up
             to date. Picking too many costs time and does no harm.
         warehouse: Holds the star and the match table that it was built from.
+        prune: Rows may have left ``sources``, so also take out the members that nothing names any more.
         notes: Values to save with the match table, and so only if the whole refresh succeeds.
     """
     match_table = warehouse.table(CLEAN_MATCHES)
-    matches = interim_table(conform(sources.matches, CLEAN_MATCHES.columns))
-    changed = cut_lineage(matches.subtract(match_table.read()))
+    stored = match_table.read()
+    differences = interim_table(_differences(stored, conform(sources.matches, match_table.columns())))
+    changed_keys, changed = differences.select("match_number"), differences.where("now IS NOT NULL").select("now.*")
+    sources = sources._replace(matches=stored.join(changed_keys, "match_number", "left_anti").unionByName(changed))
 
     before = warehouse.read_all(dimension.spec for dimension in dimensions.ALL)
     extend = partial(extend_dimension, warehouse=warehouse)
     after = for_each_dimension(extend, dimensions.ALL, changed, sources.players.where(is_new))
 
-    sources = sources._replace(matches=matches)
-    causes = (
-        changed.selectExpr("match_number AS match_id"),
-        sources.deliveries.where(is_new).select("match_id"),
-        _matches_naming_newcomers(sources._replace(deliveries=sources.deliveries.where(~is_new)), warehouse),
-    )
-    affected, _ = run_together(
-        warehouse.spark, lambda: interim_table(union_all(causes).distinct()), lambda: _verify_ids(before, after)
-    )
-    _merge_facts(sources, affected, after, warehouse)
-    match_table.noting(**notes).replace(matches)
+    def unnamed(dimension: Dimension, source: DataFrame) -> DataFrame:
+        return cut_lineage(after[dimension.spec].join(dimension.members(source), dimension.natural_key, "left_anti"))
+
+    leavers = for_each_dimension(unnamed, dimensions.ALL if prune else (), sources.matches, sources.players)
+    staying = after | {spec: after[spec].join(gone, spec.key, "left_anti") for spec, gone in leavers.items()}
+
+    def find_affected() -> DataFrame:
+        causes = (
+            changed_keys.toDF("match_id"),
+            sources.deliveries.where(is_new).select("match_id"),
+            *_matches_naming_movers(sources._replace(deliveries=sources.deliveries.where(~is_new)), leavers, warehouse),
+        )
+        return interim_table(union_all(causes).distinct())
+
+    affected, _ = run_together(warehouse.spark, find_affected, lambda: _verify_ids(before, after))
+    _merge_facts(sources, affected, staying, warehouse)
+    map_together(warehouse.spark, lambda spec: retire_members(warehouse.table(spec), leavers[spec]), leavers)
+    match_table.noting(**notes).merge(changed, changed_keys)
+
+
+def _differences(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each ``match_number`` that is new, changed or gone, with the row that it has ``now``, if any."""
+    now = matches.select("match_number", F.struct("*").alias("now"))
+    then = stored.select("match_number", F.md5(F.to_json(F.struct("*"))).alias("fingerprint"))
+    both = now.join(then, "match_number", "full")
+    return both.where("NOT fingerprint <=> md5(to_json(now))").drop("fingerprint")
 
 
 def _verify_ids(before: Mapping[TableSpec, DataFrame], after: Mapping[TableSpec, DataFrame]) -> None:
@@ -75,27 +93,33 @@ def _verify_ids(before: Mapping[TableSpec, DataFrame], after: Mapping[TableSpec,
         raise ChangedIdError(f"the stored member {lost} is gone")
 
 
-def _matches_naming_newcomers(sources: StarSources, warehouse: Warehouse) -> DataFrame:
-    """Matches that name a team or player which joined its dimension after the facts were last written.
+def _matches_naming_movers(
+    sources: StarSources, leavers: Mapping[TableSpec, DataFrame], warehouse: Warehouse
+) -> Iterator[DataFrame]:
+    """Matches that name a team or player which has joined its dimension since the facts were written, or leaves it.
 
-    Such a member admits rows that were dropped for lack of it, or multiplies those of a namesake.
+    Such a member decides whether rows are dropped for lack of it, or multiplied for a namesake. If there
+    is none, no old delivery is read, and for players only the deliveries of their years are.
     """
     known = warehouse.table(MATCH_FACT).notes()
 
-    def newcomers(spec: TableSpec) -> DataFrame:
+    def movers(spec: TableSpec) -> DataFrame:
         table = warehouse.table(spec)
-        return members_added(table, range(known.get(spec.name, 0) + 1, table.version() + 1))
-
-    teams = newcomers(TEAM_DIM)
-    players = newcomers(PLAYER_DIM).withColumn("season", F.col("season_name").try_cast("bigint"))
-    winners = sources.matches.select("match_number", F.explode(F.array("toss_winner", "winner")))
-    team_uses = sources.deliveries.select("match_id", "team_name").union(winners)
-    in_their_years = sources.deliveries.join(players.select("season").distinct(), "season", "left_semi")
-    player_uses = in_their_years.select("match_id", "season", F.explode(F.array(*PLAYER_ROLES)).alias("player_name"))
-    return union_all(
-        uses.distinct().join(members, uses.drop("match_id").columns, "left_semi").select("match_id")
-        for uses, members in ((team_uses, teams), (player_uses, players))
-    )
+        joined = members_added(table, range(known.get(spec.name, 0) + 1, table.version() + 1))
+        return joined.unionByName(leavers[spec]) if spec in leavers else joined
+
+    teams = movers(TEAM_DIM)
+    if not teams.isEmpty():
+        winners = sources.matches.select("match_number", F.explode(F.array("toss_winner", "winner")))
+        uses = sources.deliveries.select("match_id", "team_name").union(winners)
+        yield uses.distinct().join(teams, "team_name", "left_semi").select("match_id")
+
+    players = movers(PLAYER_DIM).withColumn("season", F.col("season_name").try_cast("bigint"))
+    years = [year for (year,) in players.select("season").distinct().collect()]
+    if years:
+        named = F.explode(F.array(*PLAYER_ROLES)).alias("player_name")
+        uses = sources.deliveries.where(F.col("season").isin(years)).select("match_id", "season", named)
+        yield uses.distinct().join(players, ["season", "player_name"], "left_semi").select("match_id")
 
 
 def _merge_facts(

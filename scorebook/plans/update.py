@@ -1,53 +1,111 @@
-"""The scheduled counterpart of a full build: carry only newly landed files through all layers.
+"""The scheduled counterpart of a full build: carry only new and corrected files through all layers.
 
-Stored matches, players and deliveries keep their ids and new ones are numbered after them. Apart
-from those ids, the star ends up as a full build from the same files would leave it.
+A file that is sent again replaces all that it gave before, and its matches keep their numbers. New
+matches, players and deliveries are numbered after the stored ones. Apart from those ids, the star ends
+up as a full build from the same files would leave it. A file that leaves the landing area counts as
+archived, and its matches stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.concurrency import map_together
+from scorebook.concurrency import map_together, run_together
+from scorebook.operators.joins import join_null_safe
 from scorebook.operators.numbering import highest
-from scorebook.plans.clean import DETAILS, Detail, append_detail, match_details, number_documents
+from scorebook.operators.updates import update_from
+from scorebook.plans.clean import (
+    CLEAN_TABLES,
+    DETAILS,
+    Detail,
+    append_detail,
+    audit_clean_tables,
+    match_details,
+    number_documents,
+)
 from scorebook.plans.matches import clean_matches, label_playoffs
 from scorebook.plans.parsing import type_documents
-from scorebook.plans.raw import LoadResult, load_new_files
+from scorebook.plans.raw import FILE_KEY, LoadResult, current_files, load_new_files
 from scorebook.plans.refresh import refresh_star
-from scorebook.plans.star import StarSources
+from scorebook.plans.star import StarSources, audit_star
 from scorebook.schemas.documents import VERSION_KEY
-from scorebook.schemas.layers import CLEAN_MATCHES, RAW_MATCHES
-from scorebook.sources.scratch import cut_lineage
-from scorebook.sources.tables import WHOLE, Warehouse
+from scorebook.schemas.layers import CLEAN_MATCHES, LOAD_HISTORY, RAW_MATCHES
+from scorebook.sources.landing import Landing
+from scorebook.sources.scratch import interim_table
+from scorebook.sources.tables import Warehouse
+
+_FIXTURE = ("stg_file_name", "match_date", "first_team", "second_team")
 
 
-def update_warehouse(files: DataFrame, venue_rules: DataFrame, warehouse: Warehouse) -> LoadResult:
-    """Load the new ones among ``files`` and extend the clean tables and the star by them.
+def update_warehouse(
+    files: DataFrame | Landing, venue_rules: DataFrame, warehouse: Warehouse, trust_times: bool = False
+) -> LoadResult:
+    """Load the new and changed ones among ``files``, and bring the clean tables, the star and the audits up to date.
 
-    The match table is written last and notes which raw segments it covers. An update that stops
-    earlier is redone from the same point, and its rows replace those of the failed attempt.
+    The match table is written last and notes which loads it covers. An update that stops earlier is
+    redone from the same point, and its rows replace those of the failed attempt.
     """
-    result = load_new_files(files, warehouse)
-    raw, match_table = warehouse.table(RAW_MATCHES), warehouse.table(CLEAN_MATCHES)
-    loaded = list(raw.segments())
-    covered = match_table.notes().get("raw_segments", [WHOLE] if match_table.version() else [])
-    pending = [segment for segment in loaded if segment not in covered]
-    if not pending:
-        return result
-
-    stored = match_table.read().drop("play_offs")
-    last_match = highest(stored, "match_number")
-    numbered = number_documents(cut_lineage(type_documents(raw.read(pending))), DETAILS, after=last_match)
-
-    def extend(detail: Detail) -> DataFrame:
-        append_detail(numbered, detail, warehouse, segment=f"after-match-{last_match}")
-        return warehouse.read(detail.spec).withColumn("is_new", F.col(detail.match_column) > last_match)
-
-    players, deliveries = map_together(warehouse.spark, extend, DETAILS)
-    matches = stored.unionByName(clean_matches(match_details(numbered), venue_rules))
+    result = load_new_files(files, warehouse, trust_times)
+    match_table = warehouse.table(CLEAN_MATCHES)
+    loads = [warehouse.table(spec).version() for spec in (RAW_MATCHES, LOAD_HISTORY)]
+    if match_table.notes().get("loads", [0, 0]) != loads:
+        _apply_loads(venue_rules, warehouse, loads)
+
+    # Under this name, the audits are skipped if they already describe the tables as they now are.
+    audited = Warehouse(warehouse.spark, warehouse.root.path, f"audit-{match_table.version()}")
+    sources = StarSources(*warehouse.read_all(CLEAN_TABLES).values())
+    run_together(warehouse.spark, lambda: audit_clean_tables(audited), lambda: audit_star(sources, audited))
+    return result
+
+
+def _pair_up(new: DataFrame, old: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Pair the n-th new match with the n-th old one among those that agree in the columns ``alike``."""
+    turn = F.row_number().over(Window.partitionBy(*alike).orderBy("stg_file_row_number")).alias("turn")
+    kept = old.select(*alike, turn, F.col("match_number").alias("kept_number"))
+    pairs = join_null_safe(new.select(*alike, turn, "match_number"), kept, [*alike, "turn"])
+    return pairs.select("match_number", "kept_number")
+
+
+def _inherited_numbers(new: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The ``kept_number`` of new matches: that of the same fixture in their file, or else of one that the file lost."""
+    same = interim_table(_pair_up(new, superseded, _FIXTURE))
+    unclaimed = superseded.join(same.selectExpr("kept_number AS match_number"), "match_number", "left_anti")
+    altered = _pair_up(new.join(same, "match_number", "left_anti"), unclaimed, ["stg_file_name"])
+    return interim_table(same.union(altered))
+
+
+def _apply_loads(venue_rules: DataFrame, warehouse: Warehouse, loads: list[int]) -> None:
+    match_table = warehouse.table(CLEAN_MATCHES)
+    stored, segment = match_table.read(), f"update-{match_table.version()}"
+    current = interim_table(current_files(warehouse).select(*FILE_KEY))
+    superseded = interim_table(stored.join(current, FILE_KEY, "left_anti"))
+    replacing = not superseded.isEmpty()
+
+    arrived = warehouse.table(RAW_MATCHES).read_matching(interim_table(current.join(stored, FILE_KEY, "left_anti")))
+    last_match = max(highest(stored, "match_number"), match_table.notes().get("last_match", 0))
+    numbered = number_documents(interim_table(type_documents(arrived)), DETAILS, after=last_match)
+    if replacing:
+        inherited = _inherited_numbers(match_details(numbered), superseded)
+        numbered = update_from(numbered, inherited, {"match_number": "match_number"}, "match_number", "kept_number")
+        stored = stored.join(superseded, "match_number", "left_anti")
+
+    def renew(detail: Detail) -> DataFrame:
+        table = warehouse.table(detail.spec)
+        for each in (table, warehouse.table(detail.quarantine)):
+            each.drop_segment(segment)
+            if replacing:
+                each.delete(superseded.select(F.col("match_number").alias(detail.match_column)))
+        append_detail(numbered, detail, warehouse, segment)
+        earlier = table.read_except(segment).withColumn("is_new", F.lit(False))
+        return earlier.union(table.read([segment]).withColumn("is_new", F.lit(True)))
+
+    players, deliveries = map_together(warehouse.spark, renew, DETAILS)
+    new = clean_matches(match_details(numbered), venue_rules)
+    matches = stored.drop("play_offs").unionByName(new, allowMissingColumns=True)
     # A late upload gets a high number, so here the numbers no longer tell the order of the playoffs.
     labelled = label_playoffs(matches, order=[F.asc_nulls_last("match_date"), *VERSION_KEY, "match_number"])
-    refresh_star(StarSources(labelled, players, deliveries), F.col("is_new"), warehouse, raw_segments=loaded)
-    return result
+    sources = StarSources(labelled, players, deliveries)
+    refresh_star(sources, F.col("is_new"), warehouse, prune=replacing, loads=loads, last_match=last_match)

@@ -76,10 +76,10 @@ def test_a_build_that_stops_in_every_layer_still_equals_the_definitions(spark, t
         assert Warehouse(spark, places[1]).read(spec).isEmpty()
     build_warehouse(spark, *places, awkward.venue_rules(), resume=True)
     warehouse, export = Warehouse(spark, places[1]), Export(spark, places[2])
-    exported = export.folder().path
+    exported = bag(export.receipts())
     build_warehouse(spark, *places, awkward.venue_rules(), resume=True)
 
-    assert export.folder().path == exported
+    assert bag(export.receipts()) == exported
     assert {warehouse.table(spec).version() for spec in (layers.RAW_MATCHES, *CLEAN_TABLES, *star.STAR)} == {1}
     connection = plain_json.clean_layer(database(awkward_dir), files)
     assert_equals_sql(warehouse.read(layers.CLEAN_PLAYERS), connection, "FROM match_players")
@@ -90,7 +90,8 @@ def test_a_build_that_stops_in_every_layer_still_equals_the_definitions(spark, t
 
 
 def test_updating_in_steps_gives_the_star_of_a_full_build(spark, awkward, awkward_dir):
-    connection = plain_json.clean_layer(database(awkward_dir), awkward.files().toArrow().to_pylist())
+    sent = awkward.files().toArrow().to_pylist() + awkward.resends().toArrow().to_pylist()
+    connection = plain_json.clean_layer(database(awkward_dir), {file["file_name"]: file for file in sent}.values())
     updated = jobs.warehouse_incremental_update(spark, awkward_dir).drop("match_id")
     assert_equals_sql(updated, connection, definition("star_by_document"))
 
@@ -114,6 +115,47 @@ def test_an_update_follows_on_a_build_and_can_be_redone(spark, tmp_path, warehou
     assert bag(ids) == bag(enumerate([1] * 8 + [2] * 8, start=1))
 
 
+def star_without_ids(warehouse):
+    """Every star table and audit, with each id replaced by what it stands for."""
+    rows = {spec: warehouse.read(spec).collect() for spec in (*star.STAR, audit.STAR_CHECKS, audit.CLEAN_CHECKS)}
+    meanings = {spec: {row[0]: row[1:] for row in rows[spec]} for spec in star.STAR}
+    documents = warehouse.read(layers.CLEAN_MATCHES).select("match_number", "stg_file_name", "stg_file_row_number")
+    meanings[star.MATCH_FACT] = {row[0]: row[1:] for row in documents.collect()}
+
+    def plain(spec, row):
+        parents = {"match_id": star.MATCH_FACT, **spec.parents}
+        cells = (cell for cell in row.asDict().items() if cell[0] in parents or not cell[0].endswith("_id"))
+        return [meanings[parents[name]][value] if name in parents else value for name, value in cells]
+
+    return {spec: bag(plain(spec, row) for row in table) for spec, table in rows.items()}
+
+
+def test_corrected_files_replace_what_they_gave_before(spark, tmp_path, warehouse):
+    def on(day, **info):
+        return match(dates=[f"2012-04-{day}"], **info)
+
+    misnamed = on(20, teams=["Alpha", "Betta"], players={"Betta": ["B1"]}, venue="Nowhere", city=None)
+    first = {"bundle": [on(10), on(11), on(12)], "short": on(13), "misnamed": misnamed}
+    first |= {"spoilt": on(15), "same": on(16)}
+    again = {"bundle": [on(12), on(10)], "short": on(13) | {"innings": on(13)["innings"][1:]}, "misnamed": on(14)}
+    again |= {"spoilt": "{", "new": on(17)}
+
+    def update(contents):
+        landing = land(tmp_path / "in", file_records(contents))
+        update_warehouse(read_landing(spark, landing), built_in_venue_rules(spark), warehouse)
+
+    update(first)
+    for spec in (star.MATCH_FACT, layers.CLEAN_MATCHES):
+        with stopping_before_commit(spec):
+            update(again)
+    update(again)
+
+    build_warehouse(spark, str(tmp_path / "in"), str(tmp_path / "rebuilt"), str(tmp_path / "csv"))
+    assert star_without_ids(warehouse) == star_without_ids(Warehouse(spark, str(tmp_path / "rebuilt")))
+    numbers = warehouse.read(layers.CLEAN_MATCHES).selectExpr("day(match_date)", "match_number").collect()
+    assert {10: 1, 12: 3, 13: 4, 16: 6, 14: 7}.items() < dict(numbers).items() and dict(numbers)[17] > 7
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     "job",
