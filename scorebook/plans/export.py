@@ -1,13 +1,15 @@
-"""Publishing the star schema as CSV folders."""
+"""Publishing the star schema as CSV folders, each at an address that never changes."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.concurrency import map_together
+from scorebook.operators.reshape import conform
 from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.files import Journal, Location, draft_folder
@@ -20,7 +22,7 @@ class RowCountError(RuntimeError):
 
 
 class Receipt(NamedTuple):
-    """What was found in the files of one exported table when they were read back."""
+    """What was found in the files of one exported table when they were read back, and who wrote them."""
 
     table_name: str
     header: str
@@ -28,60 +30,102 @@ class Receipt(NamedTuple):
     null_cells: int
     text_chars: int
     files: list[str]
+    fingerprint: str
+    publication: str
 
 
 _RECEIPT_COLUMNS = {
     **strings("table_name", "header"),
     **bigints("row_count", "null_cells", "text_chars"),
     "files": "array<string>",
+    **strings("fingerprint", "publication"),
 }
 
 
-def _read_back(spec: TableSpec, folder: Location) -> Receipt:
+def _fingerprint(spec: TableSpec) -> Column:
+    """A sum of row hashes, which depends on how often each row occurs and not on their order."""
+    row = F.xxhash64(*spec.columns, *(F.isnull(name) for name in spec.columns))
+    return F.concat_ws(" ", F.count("*"), F.sum(row.cast("decimal(28, 0)"))).alias("fingerprint")
+
+
+def _export_table(spec: TableSpec, rows: DataFrame, draft: Location) -> Receipt:
+    folder, seen = draft / spec.name, Observation()
+    written = write_csv(rows.observe(seen, _fingerprint(spec)), spec, folder.path)
     nulls = " + ".join(f"count_if(`{name}` IS NULL)" for name in spec.columns)
     lengths = [f"coalesce(sum(length(`{name}`)), 0)" for name, kind in spec.columns.items() if kind == "string"]
-    totals = read_csv(folder.spark, spec, folder.path).selectExpr("count(*)", nulls, " + ".join(lengths) or "0")
+    totals = read_csv(folder.spark, spec, folder.path).selectExpr("count(*)", nulls, " + ".join(lengths) or "0").first()
+    if totals[0] != written:
+        raise RowCountError(f"{spec} has {written} rows, but its CSV files hold {totals[0]}")
     files = folder.children()
-    return Receipt(spec.name, (folder / files[0]).first_line(), *totals.first(), files)
+    return Receipt(spec.name, (folder / files[0]).first_line(), *totals, files, seen.get["fingerprint"], draft.name)
 
 
-def _export_table(spec: TableSpec, rows: DataFrame, folder: Location) -> Receipt:
-    written = write_csv(rows, spec, folder.path)
-    receipt = _read_back(spec, folder)
-    if receipt.row_count != written:
-        raise RowCountError(f"{spec} has {written} rows, but its CSV files hold {receipt.row_count}")
-    return receipt
+def _move_files(receipt: Receipt, source: Location, target: Location) -> None:
+    folder = source / receipt.table_name
+    for name in set(receipt.files).intersection(folder.children() if folder.exists() else ()):
+        (folder / name).move_to(target / receipt.table_name / name)
 
 
 class Export:
-    """A place where dashboards find the latest complete set of CSV folders.
+    """A place where dashboards find the CSV files of each table directly in ``<root>/<table name>/``.
 
-    Each export is written beside the earlier one and replaces it only after all its tables have been
-    read back, so a dashboard never combines facts of one export with dimensions of another.
+    Changed tables are first written below ``_publications`` and read back. Only when all are sound do their
+    files change places with the published ones, which are kept there. So a failed export leaves the earlier
+    one as it was, and no file is ever deleted or touched unless a publication wrote it. A reader can see a
+    mixture only while files change places; if that is interrupted, the next publication completes it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self._root = Location(spark, root or scratch_path(spark, "export"))
+        self._publications = self._root / "_publications"
         self._journal = Journal(self._root / "_journal")
 
-    def publish(self, tables: Mapping[TableSpec, DataFrame], build: str | None = None) -> None:
-        """Write one folder per table, verify the files and make them the current export."""
-        with draft_folder(self._root) as draft:
-            receipts = map_together(
-                self._root.spark, lambda spec: _export_table(spec, tables[spec], draft / spec.name), tables
-            )
-        self._journal.add({"folder": draft.name, "build": build, "tables": [each._asdict() for each in receipts]})
+    def publish(self, tables: Mapping[TableSpec, DataFrame], build: str | None = None) -> list[str]:
+        """Replace the files of the tables whose rows have changed, and return the names of those tables."""
+        self._complete()
+        current = {receipt.table_name: receipt for receipt in self._receipts()}
+
+        def export(spec: TableSpec) -> Receipt | None:
+            rows = conform(tables[spec], spec.columns)
+            return None if self._is_published(spec, rows, current.get(spec.name)) else _export_table(spec, rows, draft)
+
+        with draft_folder(self._publications) as draft:
+            new = {each.table_name: each for each in map_together(self._root.spark, export, tables) if each}
+        outgoing = [current[name] for name in new if name in current]
+        change = {"build": build, "tables": list((current | new).values())}
+        self._journal.add({"change": change, "outgoing": outgoing, "incoming": list(new.values())})
+        self._complete()
+        return list(new)
+
+    def _is_published(self, spec: TableSpec, rows: DataFrame, receipt: Receipt | None) -> bool:
+        folder = self._root / spec.name
+        if receipt is None or not folder.exists() or not set(receipt.files) <= set(folder.children()):
+            return False
+        return rows.select(_fingerprint(spec)).first()[0] == receipt.fingerprint
+
+    def _complete(self) -> None:
+        """Make the moves that the journal announces, skipping those that an earlier attempt has made."""
+        record = self._journal.latest()
+        if "change" not in record:
+            return
+        for receipt in map(Receipt._make, record["outgoing"]):
+            _move_files(receipt, self._root, self._publications / receipt.publication)
+        for receipt in map(Receipt._make, record["incoming"]):
+            _move_files(receipt, self._publications / receipt.publication, self._root)
+        self._journal.add(record["change"])
+
+    def _receipts(self) -> list[Receipt]:
+        return [Receipt(*fields) for fields in self._journal.latest().get("tables", ())]
 
     def build(self) -> str | None:
         """The build that made the current export."""
         return self._journal.latest().get("build")
 
     def folder(self) -> Location:
-        """The current export, which holds one subfolder named after each table."""
-        record = self._journal.latest()
-        if not record:
-            raise FileNotFoundError(f"nothing has been exported to {self._root.path}")
-        return self._root / record["folder"]
+        """The folder that holds one subfolder named after each table."""
+        if not self._receipts():
+            raise FileNotFoundError(f"{self._root.path} holds no complete export")
+        return self._root
 
     def read(self, spec: TableSpec) -> DataFrame:
         """One table of the current export, from its CSV files."""
@@ -89,5 +133,4 @@ class Export:
 
     def receipts(self) -> DataFrame:
         """One row per table of the current export, with the fields of :class:`Receipt`."""
-        receipts = (Receipt(**fields) for fields in self._journal.latest().get("tables", ()))
-        return literal_table(self._root.spark, _RECEIPT_COLUMNS, receipts)
+        return literal_table(self._root.spark, _RECEIPT_COLUMNS, self._receipts())

@@ -43,4 +43,4 @@ def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
     Text that is exactly the null marker reads as null; the format cannot tell the two apart.
     """
     reader = spark.read.schema(spec.schema).options(**DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(folder, mode="FAILFAST")
+    return reader.csv(folder, mode="FAILFAST", pathGlobFilter="*.csv")

@@ -129,6 +129,33 @@ def test_an_export_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_
     assert Path(export.folder().path, "notes", file).read_bytes() == b'ID,NOTE\n2,"a,b"\n3,\\N\n4,""\n'
 
 
+def test_republishing_touches_only_changed_tables_and_completes_an_interrupted_swap(spark, tmp_path, monkeypatch):
+    export, first, second = Export(spark, str(tmp_path)), notes(spark, (1, "a")), notes(spark, (1, "a"), (1, "a"))
+    assert export.publish({NOTES: first, BAD_NOTES: first}) == ["notes", "bad_notes"]
+    (tmp_path / "notes" / "readme.txt").write_text("not written by an export")
+    unchanged = set((tmp_path / "bad_notes").iterdir())
+
+    def stop_before_csv_arrives(source, target, move=Location.move_to):
+        if Path(target.path).parent == tmp_path / "notes":
+            raise OSError("stopped")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", stop_before_csv_arrives)
+        export.publish({NOTES: second, BAD_NOTES: first})
+    for rows, rewritten in ((second, []), (first, ["notes"])):
+        assert export.publish({NOTES: rows, BAD_NOTES: first}) == rewritten
+        assert bag(read_csv(spark, NOTES, str(tmp_path / "notes"))) == bag(rows)
+    assert set((tmp_path / "bad_notes").iterdir()) == unchanged and (tmp_path / "notes" / "readme.txt").exists()
+
+
+def test_an_added_column_outlasts_later_writes(spark, warehouse):
+    warehouse.table(NOTES).add_column("author", "string")
+    warehouse.table(NOTES).append(notes(spark, (1, "a")).withColumn("author", F.lit("me")))
+    warehouse.table(NOTES).delete(tuples(spark, "id bigint", [(2,)]))
+    assert bag(warehouse.read(NOTES)) == bag([(1, "a", "me")])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.glob("rdd-*"))
