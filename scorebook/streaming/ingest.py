@@ -16,7 +16,7 @@ from scorebook.schemas.documents import VERSION_COLUMNS, VERSION_KEY
 from scorebook.schemas.layers import RAW_MATCHES, REJECTED_DOCUMENTS
 from scorebook.schemas.spec import TableSpec
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import batch_name, record_batch, start
+from scorebook.streaming.runner import batch_name, fold_batches, folder_range, record_batch, start
 
 BALL_LOG = TableSpec("live", "ball_log", {**BALL_COLUMNS, "team_name": "string"})
 SEEN_VERSIONS = TableSpec("live", "seen_versions", VERSION_COLUMNS)
@@ -27,6 +27,8 @@ def start_raw_load(files: DataFrame, warehouse: Warehouse, interval: str | None
 
     def load(batch: DataFrame, batch_id: int) -> None:
         append_files(batch, warehouse, batch_name(batch_id))
+        for spec in (RAW_MATCHES, REJECTED_DOCUMENTS):
+            fold_batches(warehouse.table(spec), batch_id)
 
     return start(files.writeStream.foreachBatch(load), warehouse, RAW_MATCHES.name, interval)
 
@@ -49,10 +51,12 @@ def start_ball_log(documents: DataFrame, warehouse: Warehouse, interval: str | N
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        key = list(VERSION_KEY)
-        arrival = record_batch(warehouse.table(SEEN_VERSIONS), batch.select(*key).distinct(), batch_id, key)
+        key, log = list(VERSION_KEY), warehouse.table(BALL_LOG)
+        versions = batch.select(*key).distinct()
+        arrival = record_batch(warehouse.table(SEEN_VERSIONS), versions, batch_id, key, folder_range())
         unseen = batch.dropDuplicates(key).join(arrival.earlier, key, "left_anti")
-        warehouse.table(BALL_LOG).append(ball_records(unseen), batch_name(batch_id))
+        log.append(ball_records(unseen), batch_name(batch_id))
+        fold_batches(log, batch_id)
 
     writer = documents.select(*VERSION_KEY, "innings").writeStream.foreachBatch(append)
     return start(writer, warehouse, BALL_LOG.name, interval)

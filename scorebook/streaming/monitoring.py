@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.functions.cricket import document_date
 from scorebook.schemas.spec import TableSpec, bigints
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import start, state_partitions
+from scorebook.streaming.runner import start, with_state_partitions
 
 # An upload that comes more than this many days after its match is a backfill.
 BACKFILL_DAYS = 30
@@ -50,6 +50,6 @@ def start_upload_windows(documents: DataFrame, warehouse: Warehouse, interval: s
     def store(windows: DataFrame, _batch_id: int) -> None:
         warehouse.table(UPLOAD_WINDOWS).replace(windows)
 
-    writer = weekly_uploads(documents).writeStream.outputMode("complete").foreachBatch(store)
-    with state_partitions(documents.sparkSession, STATE_PARTITIONS):
+    with with_state_partitions(documents, STATE_PARTITIONS) as uploads:
+        writer = weekly_uploads(uploads).writeStream.outputMode("complete").foreachBatch(store)
         return start(writer, warehouse, UPLOAD_WINDOWS.name, interval)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.operators.reshape import union_all
 from scorebook.schemas.documents import DOCUMENT_KEY, VERSION_COLUMNS, VERSION_KEY
 from scorebook.schemas.spec import TableSpec, bigints, strings
+from scorebook.sources.scratch import cut_lineage
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import record_batch, start
+from scorebook.streaming.runner import MOST_RANGES, folder_range, record_batch, start
 
 RESULT_LOG = TableSpec(
     "live", "result_log", {**VERSION_COLUMNS, **strings("season", "winner"), "teams": "array<string>"}
@@ -32,18 +33,25 @@ def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     return sides.where("team_name IS NOT NULL").selectExpr("season", "team_name", *counts)
 
 
+def _totals(*records: DataFrame) -> DataFrame:
+    return union_all(records).groupBy("season", "team_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
 def apply_results(versions: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Take back what the batch's documents contributed so far, and add what they contribute now.
 
-    The records are saved together with the batch's id, so a retried batch is not added twice.
+    Only the seasons of those documents are rewritten. The records are saved together with the batch's
+    id, so a retried batch is not added twice.
     """
     records = warehouse.table(SEASON_RECORDS)
     if records.notes().get("batch_id", -1) >= batch_id:
         return
-    arrival = record_batch(warehouse.table(RESULT_LOG), versions, batch_id, DOCUMENT_KEY)
-    changes = union_all([records.read(), _contributions(arrival.earlier, -1), _contributions(arrival.current, 1)])
-    totals = changes.groupBy("season", "team_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    records.noting(batch_id=batch_id).replace(totals.where("played > 0"))
+    arrival = record_batch(warehouse.table(RESULT_LOG), versions, batch_id, DOCUMENT_KEY, folder_range())
+    changes = cut_lineage(_totals(_contributions(arrival.earlier, -1), _contributions(arrival.current, 1)))
+    season_range = F.pmod(F.xxhash64("season"), F.lit(MOST_RANGES))
+    touched = [str(number) for (number,) in changes.select(season_range).distinct().collect()]
+    totals = _totals(records.read(touched), changes).where("played > 0")
+    records.noting(batch_id=batch_id).replace_partitions(totals, season_range, emptied=touched)
 
 
 def start_season_records(documents: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

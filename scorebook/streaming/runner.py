@@ -1,19 +1,41 @@
-"""What all streams have in common: triggers, saved progress and logs of their batches."""
+"""What all streams have in common: triggers, saved progress and logs of their batches.
+
+State is divided into *ranges* of keys, and a micro-batch reads and writes only the ranges that it
+touches. Every batch adds a segment to them. Segments that cover equally many batches are folded into
+one as soon as there are ``FOLDED_AT_ONCE``, so both their number and the times that a row is rewritten
+grow only with the logarithm of the number of batches.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scorebook.operators.reshape import conform
 from scorebook.sources.tables import Table, Warehouse
 
-# Every micro-batch adds a segment to the tables it writes. Beyond this many, they are folded together.
-MOST_SEGMENTS = 30
+FOLDED_AT_ONCE = 16
+
+# Ranges are reused in turn beyond this many, which bounds what a table's journal has to list.
+MOST_RANGES = 4096
+MATCHES_PER_RANGE = 1024
+
+
+def match_range() -> Column:
+    """The range of a ``match_id``. Matches that are being played at the same time have neighbouring ids."""
+    return F.pmod(F.floor(F.col("match_id") / MATCHES_PER_RANGE), F.lit(MOST_RANGES))
+
+
+def folder_range() -> Column:
+    """The range of a ``stg_file_name``. A feed uploads into a few folders at a time."""
+    return F.pmod(F.xxhash64(F.regexp_replace("stg_file_name", r"[^/]*\z", "")), F.lit(MOST_RANGES))
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
@@ -23,60 +45,81 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Let a stream that starts in this block keep its state in ``count`` partitions.
+def with_state_partitions(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The rows in a session of their own, from which a stream keeps its state in ``count`` partitions.
 
-    A stream copies the session's settings as it starts, and then saves a file for every partition
-    after every batch. The thousands of partitions that suit a cluster would swamp a small state.
+    A stream saves a file for every partition after every batch. The thousands of partitions that
+    suit a cluster would swamp a small state.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
+    spark, view = rows.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(count)}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def batch_name(batch_id: int) -> str:
     """The table segment of a micro-batch. A batch that is retried replaces its own earlier attempt."""
-    return f"batch-{batch_id}"
+    return f"level-0/batch-{batch_id}"
+
+
+def fold_batches(table: Table, batch_id: int, order: Sequence[str] = ()) -> None:
+    """Fold the segments of batches before ``batch_id``, which may itself still be retried, wherever enough wait."""
+    while True:
+        peers = defaultdict(list)
+        for name in table.segments():
+            if "/batch-" in name and not name.endswith(batch_name(batch_id)):
+                peers[name.rpartition("/")[0]].append(name)
+        full = next((names for names in peers.values() if len(names) >= FOLDED_AT_ONCE), None)
+        if full is None:
+            return
+        key_range, _, rest = full[-1].rpartition("level-")
+        level, _, last_batch = rest.partition("/")
+        table.fold(full, f"{key_range}level-{int(level) + 1}/{last_batch}", order)
 
 
 class Arrival(NamedTuple):
     """A micro-batch in the light of everything before it.
 
     Attributes:
+        ranges: The ranges of keys that the batch touches.
         keys: The distinct keys that the batch touches.
         earlier: The rows of earlier batches with those keys.
         current: The same together with the rows of the batch.
     """
 
+    ranges: list[str]
     keys: DataFrame
     earlier: DataFrame
     current: DataFrame
 
 
-def record_batch(log: Table, batch: DataFrame, batch_id: int, key: Sequence[str]) -> Arrival:
+def record_batch(log: Table, batch: DataFrame, batch_id: int, key: Sequence[str], key_range: Column) -> Arrival:
     """Append a micro-batch to a log table and gather what the log knows about the keys it touches.
 
     Without a watermark, state can never be dropped. In a Parquet log it costs a few bytes a row and
-    no executor memory, and only the rows of touched keys are ever shuffled.
+    no executor memory, and only the rows of touched keys are ever shuffled. ``key_range`` is a whole
+    number that follows from the key, and should be the same for keys that tend to arrive together.
     """
-    segment = batch_name(batch_id)
-    log.append(batch, segment)
-    if len(log.segments()) > MOST_SEGMENTS:
-        log.compact(key, keep=segment)
-    arrived = log.read([segment])
+    suffix = f"/{batch_name(batch_id)}"
+    clustered = batch.withColumn("key_range", key_range).hint("rebalance", "key_range")
+    log.replace_partitions(clustered, F.concat(key_range.cast("string"), F.lit(suffix)))
+    fold_batches(log, batch_id, key)
+    own = {name.partition("/")[0]: name for name in log.segments() if name.endswith(suffix)}
+    before = [name for name in log.segments() if name.partition("/")[0] in own and not name.endswith(suffix)]
+    arrived = log.read(own.values())
     keys = arrived.select(*key).distinct()
-    # The batch's range of keys reaches the scan, which then skips the log's files outside it.
-    in_range = F.col(key[0]).between(*arrived.select(F.min(key[0]), F.max(key[0])).first())
-    earlier = log.read_except(segment).where(in_range).join(keys, list(key), "left_semi")
-    return Arrival(keys, earlier, earlier.unionByName(arrived))
+    earlier = log.read(before).join(keys, list(key), "left_semi")
+    return Arrival(list(own), keys, earlier, earlier.unionByName(arrived))
 
 
-def upsert(table: Table, rows: DataFrame, keys: DataFrame) -> None:
-    """Replace the rows of a live table that have one of ``keys``, and keep its files from piling up."""
-    table.merge(rows, keys)
-    if len(table.segments()) > MOST_SEGMENTS:
-        table.compact(keys.columns)
+def upsert(table: Table, rows: DataFrame, arrival: Arrival, key_range: Column) -> None:
+    """Replace the rows of a live table that have one of the arrival's keys, rewriting only their ranges."""
+    bystanders = table.read(arrival.ranges).join(arrival.keys, arrival.keys.columns, "left_anti")
+    renewed = conform(rows, table.columns()).unionByName(bystanders).withColumn("key_range", key_range)
+    table.replace_partitions(renewed.hint("rebalance", "key_range"), key_range, emptied=arrival.ranges)

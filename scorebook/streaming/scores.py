@@ -12,7 +12,7 @@ from scorebook.functions.numbers import sum_or_zero
 from scorebook.schemas.spec import TableSpec, bigints, strings
 from scorebook.schemas.star import SIDES
 from scorebook.sources.tables import Warehouse
-from scorebook.streaming.runner import record_batch, start, upsert
+from scorebook.streaming.runner import match_range, record_batch, start, upsert
 
 DELIVERY_LOG = TableSpec(
     "live",
@@ -43,8 +43,8 @@ def start_scoreboard(deliveries: DataFrame, warehouse: Warehouse, interval: str
     """Keep one scoreboard row per innings, recomputing after each batch the innings that it touches."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrival = record_batch(warehouse.table(DELIVERY_LOG), batch, batch_id, INNINGS_KEY)
-        upsert(warehouse.table(SCOREBOARD), innings_scoreboard(arrival.current), arrival.keys)
+        arrival = record_batch(warehouse.table(DELIVERY_LOG), batch, batch_id, INNINGS_KEY, match_range())
+        upsert(warehouse.table(SCOREBOARD), innings_scoreboard(arrival.current), arrival, match_range())
 
     writer = deliveries.select(*DELIVERY_LOG.columns).writeStream.foreachBatch(update)
     return start(writer, warehouse, SCOREBOARD.name, interval)
@@ -72,8 +72,8 @@ def start_match_scores(
     def update(batch: DataFrame, batch_id: int) -> None:
         parts = batch.groupBy(*_HEADER, "team_name")
         parts = parts.agg(F.count("team_name").alias("delivery_rows"), F.sum("score").alias("score"))
-        arrival = record_batch(warehouse.table(MATCH_PARTS), parts, batch_id, ["match_id"])
-        upsert(warehouse.table(MATCH_SCORES), _match_scores(arrival.current), arrival.keys)
+        arrival = record_batch(warehouse.table(MATCH_PARTS), parts, batch_id, ["match_id"], match_range())
+        upsert(warehouse.table(MATCH_SCORES), _match_scores(arrival.current), arrival, match_range())
 
     scored = deliveries.select("match_id", "team_name", F.when(is_ball(), F.col("total")).alias("score"))
     announced = headers.withColumnRenamed("match_number", "match_id").select(*_HEADER)

@@ -74,7 +74,7 @@ def test_a_version_is_flattened_once_across_restarts(documents, warehouse):
 
 
 def test_the_scoreboard_survives_repeats_stops_and_compaction(deliveries, warehouse, awkward, awkward_dir, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_SEGMENTS", 1)
+    monkeypatch.setattr(runner, "FOLDED_AT_ONCE", 2)
     rows = awkward.deliveries().toArrow().to_pylist()
     deliveries.send(*rows[:600])
     scores.start_scoreboard(deliveries.stream, warehouse).awaitTermination()
@@ -84,7 +84,39 @@ def test_the_scoreboard_survives_repeats_stops_and_compaction(deliveries, wareho
     deliveries.send(*rows[-5:])
     scores.start_scoreboard(deliveries.stream, warehouse).awaitTermination()
     assert_equals_sql(warehouse.read(scores.SCOREBOARD), database(awkward_dir), definition("innings_scoreboard"))
-    assert len(warehouse.table(scores.DELIVERY_LOG).segments()) == 2
+    assert len([name for name in warehouse.table(scores.DELIVERY_LOG).segments() if name.startswith("0/")]) == 2
+
+
+def test_a_batch_costs_only_the_ranges_that_it_touches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "FOLDED_AT_ONCE", 4)
+    log, board = warehouse.table(scores.DELIVERY_LOG), warehouse.table(scores.SCOREBOARD)
+    old_match, live_match = 1, 1 + runner.MATCHES_PER_RANGE
+
+    def old_files():
+        return {file for table in (log, board) for file in table.read().inputFiles() if "segment=0" in file}
+
+    for batch_id in range(65):
+        is_late, before = batch_id % 30 == 0, old_files()
+        batch = frame(spark, scores.DELIVERY_LOG, [{"match_id": old_match if is_late else live_match}])
+        arrival = runner.record_batch(log, batch, batch_id, ["match_id"], runner.match_range())
+        counts = arrival.current.groupBy("match_id").count().toDF("match_id", "balls")
+        runner.upsert(board, counts, arrival, runner.match_range())
+        assert is_late or (before == old_files() and before.isdisjoint(counts.inputFiles()))
+        assert old_files() and len(log.segments()) <= 13
+    assert bag(board.read().select("match_id", "balls")) == bag([(old_match, 3), (live_match, 62)])
+
+
+def test_appended_batches_are_folded_without_losing_a_row(spark, tmp_path, documents, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "FOLDED_AT_ONCE", 2)
+    names = [f"{number}.json" for number in range(5)]
+    for name in names:
+        documents.send(version(name, datetime(2012, 1, 1)))
+    files = watch_landing(spark, land(tmp_path / "in", file_records(dict.fromkeys(names, match()))), files_per_batch=1)
+    for stream in (ingest.start_raw_load(files, warehouse), ingest.start_ball_log(documents.stream, warehouse)):
+        stream.awaitTermination()
+    for spec, rows_of_each in ((RAW_MATCHES, 1), (ingest.BALL_LOG, 7)):
+        assert len(warehouse.table(spec).segments()) == 2
+        assert bag(warehouse.read(spec).select("stg_file_name")) == bag((name,) for name in names * rows_of_each)
 
 
 def test_headers_and_deliveries_wait_for_each_other(spark, tmp_path, deliveries, warehouse):
