@@ -1,7 +1,7 @@
 """Telling real players apart when all that is known of them is a name.
 
 Spellings that differ only in case, spacing, full stops or Unicode form are one name. A name at one
-team, over all years, is a *tenure* and is taken to be one person. Two tenures of a name are:
+team, without a long break, is a *tenure* and is taken to be one person. Two tenures of a name are:
 
 * namesakes, if both teams fielded the name in the same stretch of matches of one year;
 * one player who moved, if they follow each other closely enough. More time may pass between two
@@ -9,6 +9,8 @@ team, over all years, is a *tenure* and is taken to be one person. Two tenures o
 
 A tenure with a namesake is never attached to another, and every other tenure is attached to at most
 one. So no chain of moves can join two tenures that were found to be namesakes.
+
+Ids are stored, and an id that a name has had for a team and year never changes, whatever arrives later.
 """
 
 from __future__ import annotations
@@ -19,12 +21,21 @@ from pyspark.sql import functions as F
 from scorebook.operators.graphs import connected_components
 from scorebook.operators.joins import look_up
 from scorebook.operators.ranking import first_per_group
+from scorebook.schemas.spec import TableSpec, strings
 from scorebook.sources.scratch import cut_lineage
+from scorebook.sources.tables import Warehouse
 
 # The most years between two tenures of one player, if the teams have met and if they have not.
 YEARS_BETWEEN_RIVALS = 5
 YEARS_BETWEEN_STRANGERS = 2
 
+# A name that returns to a team after more years than this is somebody else's.
+YEARS_AWAY = 8
+
+PLAYER_IDS = TableSpec("clean", "player_ids", {**strings("name", "team"), "season": "bigint", "player_id": "string"})
+
+_STINT = ["name", "team", "season"]
+
 
 def name_key(spelling: str) -> Column:
     """The form of a name in which its spellings agree. Accents are kept, as they can tell two names apart."""
@@ -64,71 +75,78 @@ def _rivals(sides: DataFrame, tenures: DataFrame) -> DataFrame:
     pairs = sides.select("side_a", "side_b").distinct()
     for side in ("a", "b"):
         pairs = look_up(pairs, squads, {f"side_{side}": "team"}, {side: "squad"})
-    return pairs.selectExpr("least(a, b).team AS team", "greatest(a, b).team AS other")
+    return pairs.selectExpr("least(a, b).team AS team", "greatest(a, b).team AS rival")
 
 
 def _tenures(sightings: DataFrame) -> DataFrame:
-    """Each name at each team, with one span of matches for each of its years, oldest first."""
-    years = sightings.groupBy("name", "team", "season").agg(
+    """Each ``tenure`` of a name at a team, with one span of matches for each of its years, oldest first."""
+    years = sightings.groupBy(*_STINT).agg(
         F.struct("season", F.min("first_match").alias("first"), F.max("last_match").alias("last")).alias("span")
     )
-    return years.groupBy("name", "team").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    in_time = Window.partitionBy("name", "team").orderBy("season")
+    years = years.withColumn("goes_on", F.col("season") - F.lag("season").over(in_time) <= YEARS_AWAY)
+    years = years.withColumn("since", F.max(F.expr("if(goes_on, NULL, season)")).over(in_time))
+    tenures = years.groupBy("name", "team", "since").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return tenures.selectExpr("name", "team", "spans", "to_json(array(name, team, string(since))) AS tenure")
 
 
 def _candidates(tenures: DataFrame, sides: DataFrame) -> DataFrame:
     """The pairs of tenures that are worth comparing: those at teams that have met, and neighbours in time."""
-    to_check = tenures.join(_rivals(sides, tenures), "team")
-    at_rivals = look_up(to_check, tenures, {"name": "name", "other": "team"}, {"other_spans": "spans"})
+    to_check, theirs = tenures.join(_rivals(sides, tenures), "team"), {"other": "tenure", "other_spans": "spans"}
+    at_rivals = look_up(to_check, tenures, {"name": "name", "rival": "team"}, theirs).drop("rival")
     by_debut = Window.partitionBy("name").orderBy("spans", "team")
-    in_turn = tenures.withColumns({"other": F.lag("team").over(by_debut), "other_spans": F.lag("spans").over(by_debut)})
+    in_turn = tenures.withColumns({name: F.lag(own).over(by_debut) for name, own in theirs.items()})
     in_turn = in_turn.where("other IS NOT NULL").withColumn("have_met", F.lit(False))
     return at_rivals.withColumn("have_met", F.lit(True)).unionByName(in_turn)
 
 
 def _moves(tenures: DataFrame, sides: DataFrame) -> DataFrame:
-    """For each tenure without a namesake, the ``other`` team that the same player most likely played for."""
+    """For each ``tenure`` without a namesake, the ``other`` one that most likely belongs to the same player."""
     overlap = "a.season = b.season AND a.first <= b.last AND b.first <= a.last"
+    both_ways = "stack(2, tenure, other, other_spans < spans, other, tenure, spans < other_spans)"
     evidence = _candidates(tenures, sides).selectExpr(
-        "name",
         "have_met",
         f"exists(spans, a -> exists(other_spans, b -> {overlap})) AS clash",
         "array_min(flatten(transform(spans, a -> transform(other_spans, b -> abs(a.season - b.season))))) AS gap",
-        "stack(2, team, other, other_spans < spans, other, team, spans < other_spans) AS (team, other, other_first)",
+        f"{both_ways} AS (tenure, other, other_first)",
     )
-    clashes = {side: F.bool_or("clash").over(Window.partitionBy("name", side)) for side in ("team", "other")}
+    clashes = {side: F.bool_or("clash").over(Window.partitionBy(side)) for side in ("tenure", "other")}
     plausible = (
-        evidence.withColumns({"has_namesake": clashes["team"], "other_has_namesake": clashes["other"]})
+        evidence.withColumns({"has_namesake": clashes["tenure"], "other_has_namesake": clashes["other"]})
         .where("NOT has_namesake AND (other_first OR other_has_namesake)")
         .where(f"gap <= if(have_met, {YEARS_BETWEEN_RIVALS}, {YEARS_BETWEEN_STRANGERS})")
     )
-    return first_per_group(plausible, ["name", "team"], [F.desc("have_met"), F.desc("other_first"), "gap", "other"])
+    return first_per_group(plausible, ["tenure"], [F.desc("have_met"), F.desc("other_first"), "gap", "other"])
 
 
-def _tenure_key(team: str) -> Column:
-    return F.to_json(F.array("name", team))
+def _new_ids(tenures: DataFrame, sides: DataFrame, known: DataFrame) -> DataFrame:
+    """An id for each name, team and year that has none: the earliest of its tenure or its person, or else a new one.
 
-
-def resolve_players(players: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per spelling, team and year, with the ``player_id`` and usual spelling of the person behind it.
-
-    The id is a hash of the name and the player's first team, so it lasts as later seasons arrive.
+    If late rows show that one id was given to two people, only the first of them passes it on.
     """
+    people = connected_components(_moves(tenures, sides).selectExpr("tenure AS source", "other AS target"))
+    placed = look_up(tenures, people, {"tenure": "node"}, {"person": "component"}, "left")
+    stints = placed.withColumn("season", F.explode("spans.season")).join(known, _STINT, "left")
+    # A person, and so an id, has a few rows for each year of a career, however common the name is.
+    stints, career = stints.withColumn("person", F.coalesce("person", "tenure")), Window.partitionBy("person")
+    holders = Window.partitionBy(F.coalesce("player_id", "person"))
+    first_holder = F.min(F.struct("season", "tenure", "person")).over(holders)
+    stints = stints.withColumn("own_id", F.when(first_holder["person"] == F.col("person"), F.col("player_id")))
+    earliest = F.min(F.when(F.isnotnull("own_id"), F.struct("season", "own_id")))
+    inherited = F.coalesce(earliest.over(Window.partitionBy("person", "tenure")), earliest.over(career))["own_id"]
+    first_unnamed = F.min(F.when(F.isnull("player_id"), F.struct("season", "team", "name"))).over(career)
+    named = stints.withColumn("new_id", F.coalesce(inherited, F.md5(F.to_json(first_unnamed))))
+    return named.where("player_id IS NULL").selectExpr(*_STINT, "new_id AS player_id")
+
+
+def resolve_players(players: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """One row per spelling, team and year, with the ``player_id`` and usual spelling of the person behind it."""
     sides = cut_lineage(_match_sides(players, deliveries))
     sightings = cut_lineage(_sightings(players, deliveries, sides))
-    moves = _moves(cut_lineage(_tenures(sightings)), sides)
-    links = moves.select(_tenure_key("team").alias("source"), _tenure_key("other").alias("target"))
-
-    placed = sightings.withColumn("node", _tenure_key("team")).join(connected_components(links), "node", "left")
-    people = placed.withColumn("person", F.coalesce("component", "node"))
-    # A person has a few rows for each year of their career, however common their name is.
-    career = Window.partitionBy("person")
-    people = people.withColumn("first_team", F.min(F.struct("season", "first_match", "team")).over(career)["team"])
-    people = people.withColumn("uses", F.sum("matches").over(Window.partitionBy("person", "player_name")))
-    return people.select(
-        F.md5(_tenure_key("first_team")).alias("player_id"),
-        F.first("player_name").over(career.orderBy(F.desc("uses"), "player_name")).alias("usual_name"),
-        "player_name",
-        "team",
-        "season",
-        "matches",
-    )
+    ids = warehouse.table(PLAYER_IDS)
+    ids.append(_new_ids(cut_lineage(_tenures(sightings)), sides, ids.read()))
+
+    people = sightings.join(ids.read(), _STINT)
+    people = people.withColumn("uses", F.sum("matches").over(Window.partitionBy("player_id", "player_name")))
+    usual = F.first("player_name").over(Window.partitionBy("player_id").orderBy(F.desc("uses"), "player_name"))
+    return people.select("player_id", usual.alias("usual_name"), "player_name", "team", "season", "matches")

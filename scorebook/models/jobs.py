@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.models import forecasts, identity, networks, ratings, styles
+from scorebook.models import forecasts, identity, networks, ratings, styles, succession
 from scorebook.sources.inputs import Inputs
+from scorebook.sources.tables import Warehouse
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,12 @@ def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.batting_styles(Inputs(spark, data_dir).deliveries())
 
 
-def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each real player one lasting id across spellings, teams and years, keeping namesakes apart."""
+def player_identity_resolution(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give each real player one id across spellings, teams and years, which lasts in the warehouse at ``root``."""
     inputs = Inputs(spark, data_dir)
-    return identity.resolve_players(inputs.players(), inputs.deliveries())
+    return identity.resolve_players(inputs.players(), inputs.deliveries(), Warehouse(spark, root))
+
+
+def team_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognise renamed teams by their squads, and map every team name to its current one."""
+    return succession.team_lineages(Inputs(spark, data_dir).players())

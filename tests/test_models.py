@@ -12,6 +12,7 @@ from scorebook.functions.cricket import BOWLER_WICKETS
 from scorebook.models import forecasts, identity, jobs, networks, ratings, styles
 from scorebook.schemas.inputs import MATCH_DELIVERIES, MATCH_PLAYERS
 from scorebook.sources.inputs import Inputs
+from scorebook.sources.tables import Warehouse
 from tests.support.frames import assert_equals_sql, bag, database, frame
 
 
@@ -184,26 +185,40 @@ PEOPLE = [
     [("D Elder", "Dogs", 2024, 90)],
     [("E Far", "Ants", 2011, 11), ("E Far", "Dogs", 2012, 25)],
     [("F Host", "Bees", 2013, 31)],
+    [("G Heir", "Ants", 2006, -9), ("G Heir", "Ants", 2010, 1)],
+    [("G Heir", "Ants", 2024, 91)],
 ]
 
 
-def resolved(spark, listings, deliveries=()):
+def resolved(warehouse, listings, deliveries=()):
+    spark = warehouse.spark
     records = [dict(zip(("player_name", "team", "season", "match_number"), each, strict=True)) for each in listings]
     balls = frame(spark, MATCH_DELIVERIES, list(deliveries))
-    found = identity.resolve_players(frame(spark, MATCH_PLAYERS, records), balls)
+    found = identity.resolve_players(frame(spark, MATCH_PLAYERS, records), balls, warehouse)
     return {(row.player_name, row.team, row.season): row.player_id for row in found.collect()}
 
 
-def test_spellings_and_moves_are_joined_and_namesakes_are_not(spark):
+def test_spellings_and_moves_are_joined_and_namesakes_are_not(spark, warehouse):
     listings = [listing for person in PEOPLE for listing in person]
     ball = {"match_id": 1, "season": 2010, "team_name": "Ants"}
     ball |= {"batter": "a twin", "non_striker": "C Loan", "bowler": "A. Twin"}
-    ids = resolved(spark, listings, [ball])
+    ids = resolved(warehouse, listings, [ball])
     per_person = [{ids[listing[:3]] for listing in person} for person in PEOPLE]
     assert all(len(own) == 1 for own in per_person) and len(set().union(*per_person)) == len(PEOPLE)
     assert ids["a twin", "Ants", 2010] == ids["A Twin", "Ants", 2010]
     assert ids["A. Twin", "Bees", 2010] == ids["A Twin", "Bees", 2010]
-    assert resolved(spark, [listing for listing in listings if listing[2] <= 2010]).items() <= ids.items()
+    assert resolved(Warehouse(spark), [listing for listing in listings if listing[2] <= 2010]).items() <= ids.items()
+
+
+def test_ids_outlast_back_dated_uploads(warehouse):
+    listings = [listing for person in PEOPLE for listing in person]
+    first = resolved(warehouse, [listing for listing in listings if listing[2] > 2010])
+    second = resolved(warehouse, listings)
+    assert first.items() <= second.items()
+    assert len(set(second.values())) == len(PEOPLE)
+    # Only the back-dated rows show that the twins are two. What was given out before cannot be taken back.
+    assert second["A Twin", "Ants", 2010] != second["A Twin", "Bees", 2010]
+    assert [len({second[listing[:3]] for listing in person}) for person in PEOPLE] == [1, 1, 1, 2, 1, 1, 1, 1, 1, 1, 1]
 
 
 @pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if job.__module__ == jobs.__name__])
