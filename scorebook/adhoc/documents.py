@@ -9,7 +9,7 @@ from scorebook.functions.cricket import document_date
 from scorebook.functions.lists import length_of
 from scorebook.functions.text import leading_year, without_json_punctuation
 from scorebook.operators.reshape import flatten, flatten_map
-from scorebook.plans.documents import each_ball
+from scorebook.plans.documents import each_ball, joined_names
 from scorebook.schemas.documents import VERSION_KEY
 from scorebook.sources.inputs import Inputs
 
@@ -35,7 +35,7 @@ def squad_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winning_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every player the documents that list them under the team that won."""
-    squad = F.try_element_at("info.players", "info.outcome.winner")
+    squad = F.array_distinct(F.array_compact(F.try_element_at("info.players", "info.outcome.winner")))
     winners = Inputs(spark, data_dir).documents().select(F.explode(squad).alias("player_name"))
     return winners.groupBy("player_name").agg(F.count("*").alias("wins"))
 
@@ -57,7 +57,7 @@ def shared_refereeing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents with several referees, joined as they are in the referee dimension."""
     referees = F.array_compact("info.officials.match_referees")
     shared = Inputs(spark, data_dir).documents().where(F.size(referees) > 1)
-    return shared.select(*VERSION_KEY, F.array_join(referees, ",").alias("referees"))
+    return shared.select(*VERSION_KEY, joined_names(referees).alias("referees"))
 
 
 def toss_wordings(spark: SparkSession, data_dir: str) -> DataFrame:

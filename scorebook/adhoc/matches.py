@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_APPLICABLE, is_a_side
-from scorebook.operators.joins import look_up
 from scorebook.operators.numbering import number_rows
 from scorebook.operators.ranking import top_per_group
 from scorebook.plans import dimensions
 from scorebook.plans.dimensions import Dimension, for_each_dimension
-from scorebook.plans.match_facts import MEMBER_LOOKUPS
+from scorebook.plans.match_facts import with_member_ids
 from scorebook.schemas.star import MATCH_FACT, SIDES
 from scorebook.sources.inputs import Inputs
 from scorebook.sources.literals import literal_table
@@ -73,10 +72,8 @@ def competition_ids(spark: SparkSession, data_dir: str, start: int = 1) -> DataF
 
 def _with_ids(headers: DataFrame, *wanted: Dimension) -> DataFrame:
     members = for_each_dimension(Dimension.build, wanted, headers)
-    ids = {name: spec for name, spec in MATCH_FACT.parents.items() if spec in members}
-    for name, spec in ids.items():
-        headers = look_up(headers, members[spec], MEMBER_LOOKUPS[name], {name: spec.key})
-    return headers.select("match_number", *ids)
+    ids = [name for name, spec in MATCH_FACT.parents.items() if spec in members]
+    return with_member_ids(headers, members).select("match_number", *ids)
 
 
 def match_context_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +112,7 @@ def host_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the venues that hold a comma into the ground and the remark that follows it."""
     venues = Inputs(spark, data_dir).headers().where(F.col("venue").contains(",")).select("venue").distinct()
-    return venues.selectExpr("venue", "split_part(venue, ',', 1) AS ground", "split_part(venue, ',', 2) AS remark")
+    return venues.selectExpr("venue", "split_part(venue, ',', 1) AS ground", "split(venue, ',', 2)[1] AS remark")
 
 
 def padded_venues(spark: SparkSession, data_dir: str) -> DataFrame:

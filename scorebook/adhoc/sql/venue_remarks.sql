@@ -1,3 +1,3 @@
-SELECT DISTINCT venue, string_split(venue, ',')[1] AS ground, string_split(venue, ',')[2] AS remark
+SELECT DISTINCT venue, string_split(venue, ',')[1] AS ground, venue[strpos(venue, ',') + 1:] AS remark
 FROM match_headers
 WHERE venue LIKE '%,%'

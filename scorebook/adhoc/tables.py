@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_APPLICABLE, is_a_side
 from scorebook.functions.text import to_count
-from scorebook.operators.constraints import key_report
+from scorebook.operators.constraints import broken_keys, key_report
 from scorebook.operators.reshape import conform_by_position, union_all
 from scorebook.operators.updates import update_from, update_where
 from scorebook.plans.clean import CLEAN_TABLES
 from scorebook.plans.matches import apply_rules, playoff_matches, winning_rules
 from scorebook.plans.sheets import newest_sheets
-from scorebook.schemas.inputs import MATCH_HEADERS
+from scorebook.schemas.inputs import MATCH_DELIVERIES, MATCH_HEADERS, MATCH_PLAYERS, VENUE_RULES, VENUE_SHEETS
 from scorebook.schemas.spec import TableSpec, strings
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.inputs import Inputs
@@ -42,19 +42,24 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _flat_key_report(inputs: Inputs, check_name: str) -> DataFrame:
-    report = key_report(dict(zip(CLEAN_TABLES, (inputs.headers(), inputs.players(), inputs.deliveries()), strict=True)))
-    return report.where(F.col("check_name") == check_name).drop("check_name")
-
-
 def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of each flat table that repeat an id."""
-    return _flat_key_report(Inputs(spark, data_dir), "primary_key")
+    """List the ids of the input tables that are null or that several rows hold."""
+    inputs = Inputs(spark, data_dir)
+    tables = {
+        MATCH_HEADERS: inputs.headers(),
+        MATCH_PLAYERS: inputs.players(),
+        MATCH_DELIVERIES: inputs.deliveries(),
+        VENUE_RULES: inputs.venue_rules(),
+        VENUE_SHEETS: inputs.venue_sheets(),
+    }
+    return union_all(broken_keys(rows, spec) for spec, rows in tables.items())
 
 
 def rows_without_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the player and delivery rows whose match has no header."""
-    return _flat_key_report(Inputs(spark, data_dir), "foreign_key")
+    inputs = Inputs(spark, data_dir)
+    report = key_report(dict(zip(CLEAN_TABLES, (inputs.headers(), inputs.players(), inputs.deliveries()), strict=True)))
+    return report.where("check_name = 'foreign_key'").drop("check_name")
 
 
 def seats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +77,8 @@ def results_with_margin(spark: SparkSession, data_dir: str, root: str | None = N
     """Store the match results and give them an empty column for the margin, without rewriting a file."""
     warehouse = Warehouse(spark, root)
     warehouse.table(RESULTS).replace(Inputs(spark, data_dir).headers())
-    return warehouse.read(RESULTS.with_columns({**RESULTS.columns, "margin": "string"}))
+    warehouse.table(RESULTS).add_column("margin", "string")
+    return warehouse.read(RESULTS)
 
 
 def insert_results(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

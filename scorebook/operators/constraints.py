@@ -47,6 +47,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def broken_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each ``key_value`` of a table's id column that is null or repeated, with its ``row_count``."""
+    counts = rows.groupBy(F.col(spec.id_column).alias("key_value")).agg(F.count("*").alias("row_count"))
+    broken = counts.where("row_count > 1 OR key_value IS NULL")
+    return broken.select(F.lit(spec.name).alias("table_name"), F.lit(spec.id_column).alias("column_name"), "*")
+
+
 def _word_of(column: str) -> Column:
     """Ids are checked 64 at a time, as the bits of one word. Neighbours are stored together, so few words move."""
     return F.shiftright(column, 6).alias("word")
@@ -84,7 +91,7 @@ def _violations(mentions: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.bit_or(_bit_of("id")).alias("ids")
     )
     existing = F.bit_or(F.when(is_primary, F.col("ids")).otherwise(0)).over(Window.partitionBy("owner", "word"))
-    repeated = F.col("rows") - F.bit_count("ids")
+    repeated = F.col("rows") - F.coalesce(F.bit_count("ids"), F.lit(0))
     orphaned = F.when(F.col("ids").bitwiseAND(existing) == 0, F.col("rows"))
     checked = words.select("check_no", F.when(is_primary, repeated).otherwise(orphaned).alias("violations"))
     return checked.groupBy("check_no").agg(F.sum("violations").alias("violations"))
@@ -93,9 +100,9 @@ def _violations(mentions: DataFrame) -> DataFrame:
 def key_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Count the violations of every primary and foreign key declared among ``tables``.
 
-    A primary key is violated by each row beyond the first with one value, and a foreign key by each
-    row whose non-null value the parent lacks. All keys are checked together, so every table is
-    scanned once and only distinct values are shuffled.
+    A primary key is violated by each null and each row beyond the first with one value, and a foreign
+    key by each row whose non-null value the parent lacks. All keys are checked together, so every table
+    is scanned once and only distinct values are shuffled.
 
     Returns:
         One row per key: check_name, table_name, column_name and violations.
@@ -111,7 +118,7 @@ def key_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
         records = ", ".join(f"({check} AS check_no, {owner} AS owner, `{name}` AS id)" for check, owner, name in uses)
         mentions.append(rows.selectExpr(f"inline(array({records}))"))
 
-    totals = _violations(union_all(mentions).where("id IS NOT NULL"))
+    totals = _violations(union_all(mentions).where("id IS NOT NULL OR check_no = owner"))
     described = literal_table(
         totals.sparkSession,
         {"check_no": "int", **strings("check_name", "table_name", "column_name")},
