@@ -16,10 +16,13 @@ from scorebook.plans.matches import built_in_venue_rules
 from scorebook.plans.raw import load_new_files
 from scorebook.plans.summaries import warehouse_inventory
 from scorebook.plans.update import update_warehouse
+from scorebook.plans.venue_merge import merge_venues
+from scorebook.quality.landed import document_roots
+from scorebook.quality.listings import changes_since_last_listing
 from scorebook.schemas.inputs import MATCH_DELIVERIES, MATCH_HEADERS, MATCH_RAW, VENUE_RULES
 from scorebook.schemas.star import STAR
 from scorebook.session import open_session
-from scorebook.sources.landing import read_landing, watch_landing
+from scorebook.sources.landing import landing_folder, read_landing, watch_landing
 from scorebook.sources.streams import watch_table
 from scorebook.sources.tables import Warehouse
 from scorebook.streaming import ingest, monitoring, results, scores
@@ -54,8 +57,20 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
-    files, rules = read_landing(spark, args.landing), _venue_rules(spark, args.rules)
-    print(json.dumps(update_warehouse(files, rules, Warehouse(spark, args.warehouse))._asdict()))
+    files, rules = landing_folder(spark, args.landing), _venue_rules(spark, args.rules)
+    print(json.dumps(update_warehouse(files, rules, Warehouse(spark, args.warehouse), not args.recheck)._asdict()))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    _deliver(changes_since_last_listing(args.landing, Warehouse(spark, args.warehouse)), args.output)
+
+
+def _peek(spark: SparkSession, args: Namespace) -> None:
+    _deliver(document_roots(read_landing(spark, args.landing, args.file)), args.output)
+
+
+def _merge_venues(spark: SparkSession, args: Namespace) -> None:
+    merge_venues(_venue_rules(spark, args.rules), Warehouse(spark, args.warehouse))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +80,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    print(json.dumps(load_new_files(read_landing(spark, args.landing), Warehouse(spark, args.warehouse))._asdict()))
+    result = load_new_files(landing_folder(spark, args.landing), Warehouse(spark, args.warehouse), not args.recheck)
+    print(json.dumps(result._asdict()))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -100,6 +116,7 @@ def _parser() -> ArgumentParser:
     rules = shared("--rules", help="Parquet table of venue rules, in place of the built-in ones")
     data = shared("--data", required=True, help="folder of input tables, each named <table>.parquet")
     output = shared("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    recheck = shared("--recheck", action="store_true", help="also read files whose time and size are unchanged")
     pacing = shared("--every", help="keep running with this trigger interval, such as '1 minute'")
     pacing.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
 
@@ -117,9 +134,12 @@ def _parser() -> ArgumentParser:
     build.add_argument("--corrected", action="store_true", help="count each ball once and find players by team")
     build.add_argument("--resume", action="store_true", help="finish the last build instead of starting anew")
 
-    command("update", _update, "carry new files through all layers, keeping every id", landing, warehouse, rules)
-    command("export", _export, "publish the stored star as CSV", warehouse, export)
-    command("load", _load, "append new files to the raw table", landing, warehouse)
+    command("update", _update, "carry new and corrected files through all layers", landing, warehouse, rules, recheck)
+    command("merge-venues", _merge_venues, "apply new venue rules to the stored star", warehouse, rules)
+    command("export", _export, "publish the changed tables of the stored star as CSV", warehouse, export)
+    command("changes", _changes, "compare the landing folder with its last listing", landing, warehouse, output)
+    command("peek", _peek, "show the documents of one landed file", landing, output).add_argument("file")
+    command("load", _load, "append new files to the raw table", landing, warehouse, recheck)
     command("watch", _watch, "stream files into the raw table", landing, warehouse, pacing)
 
     stream = command("stream", _stream, "keep a live table current", data, warehouse, pacing)

@@ -6,6 +6,8 @@ one in the session's shared working space if none is named.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +17,25 @@ from scorebook.functions.lists import length_of
 from scorebook.functions.numbers import sum_or_zero
 from scorebook.functions.variants import ANY_ARRAY, ANY_OBJECT
 from scorebook.operators.constraints import id_profiles
-from scorebook.operators.reshape import union_all
-from scorebook.plans import clean, dimensions, raw, repair, revisions, sheets, summaries
+from scorebook.operators.reshape import conform, union_all
+from scorebook.operators.updates import update_where
+from scorebook.plans import amendments, clean, dimensions, raw, repair, revisions, sheets, summaries
 from scorebook.plans.dashboard import team_seasons
 from scorebook.plans.delivery_facts import delivery_fact_rows, resolve_by_team
 from scorebook.plans.dimensions import Dimension, for_each_dimension, store_dimension
 from scorebook.plans.documents import balls_in, each_innings
 from scorebook.plans.export import Export, RowCountError
 from scorebook.plans.match_facts import dropped_matches, match_fact_rows
-from scorebook.plans.matches import clean_matches, clean_venues, label_playoffs, prepare_matches
+from scorebook.plans.matches import REPAIRS, clean_matches, clean_venues, label_playoffs, prepare_matches
 from scorebook.plans.refresh import refresh_star
 from scorebook.plans.star import StarSources, audit_star, star_tables, store_star
 from scorebook.plans.update import update_warehouse
+from scorebook.plans.venue_merge import merge_report, merge_venues
 from scorebook.schemas import audit
 from scorebook.schemas.documents import DOCUMENT_KEY, LINEAGE
 from scorebook.schemas.inputs import VENUE_SHEETS
 from scorebook.schemas.layers import CLEAN_MATCHES, RAW_MATCHES, REJECTED_DOCUMENTS, UNLABELLED_MATCHES
-from scorebook.schemas.spec import bigints
+from scorebook.schemas.spec import TableSpec, bigints
 from scorebook.schemas.star import DELIVERY_FACT, MATCH_FACT, PLAYER_DIM, STAR, TEAM_DIM, UNRESOLVED_DELIVERIES
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.inputs import Inputs
@@ -43,6 +47,8 @@ from scorebook.sources.tables import Warehouse
 # The jobs that load in steps first backfill what was uploaded before this day and then catch up.
 BACKFILL_UNTIL = "2016-01-01"
 
+_CLEANED = ("venue", "city", "tv_umpire")
+
 
 def _is_backfill(until: str, column: str = "stg_modified_ts") -> Column:
     return F.col(column) < F.lit(until).cast("timestamp_ntz")
@@ -77,7 +83,7 @@ def raw_load_incremental(
     """Backfill the raw table, catch up, and run once more to confirm that nothing is left; one row per run."""
     warehouse, files = Warehouse(spark, root), Inputs(spark, data_dir).files()
     runs = [
-        (run_no, *raw.load_new_files(landed, warehouse), warehouse.read(RAW_MATCHES).count())
+        (run_no, *raw.load_new_files(landed, warehouse, trust_times=True), warehouse.read(RAW_MATCHES).count())
         for run_no, landed in enumerate([files.where(_is_backfill(until, "modified_ts")), files, files], start=1)
     ]
     return literal_table(spark, bigints("run_no", *raw.LoadResult._fields, "table_rows"), runs)
@@ -132,17 +138,39 @@ def match_innings_lookup(spark: SparkSession, data_dir: str, match_number: int =
     )
 
 
+def _store_repaired(matches: DataFrame, others: Sequence[str], warehouse: Warehouse) -> DataFrame:
+    """Store matches without undoing what other updates have done to the columns ``others`` of the stored ones."""
+    table, rows = warehouse.table(CLEAN_MATCHES), conform(matches, CLEAN_MATCHES.columns)
+    if table.segments():
+        stored = table.read().select("match_number", F.struct(*others).alias("stored"))
+        joined = rows.join(stored, "match_number", "left")
+        rows = update_where(joined, F.isnotnull("stored"), {name: F.col("stored")[name] for name in others})
+    table.replace(rows)
+    return table.read()
+
+
 def playoff_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the matches with the knockout stage of each."""
-    stored = Warehouse(spark, root).store(CLEAN_MATCHES, lambda: label_playoffs(Inputs(spark, data_dir).headers()))
+    """Store the matches with the knockout stage of each, keeping any cleaning that they have had."""
+    stored = _store_repaired(label_playoffs(Inputs(spark, data_dir).headers()), _CLEANED, Warehouse(spark, root))
     return stored.select("match_number", "event_name", "season", "season_match_number", "play_offs")
 
 
 def match_cleanup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the matches with TV umpires filled in and with standard venue and city names."""
+    """Store the matches with TV umpires filled in and standard venue and city names, keeping any playoff labels."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    stored = _store_repaired(clean_matches(inputs.headers(), inputs.venue_rules()), ["play_offs"], warehouse)
+    return stored.select("match_number", *_CLEANED)
+
+
+def match_table_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the headers, add a column, and apply each repair as an update of its own; one row per changed value."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    stored = warehouse.store(UNLABELLED_MATCHES, lambda: clean_matches(inputs.headers(), inputs.venue_rules()))
-    return stored.select("match_number", "venue", "city", "tv_umpire")
+    warehouse.table(amendments.CHANGE_LOG).clear()
+    warehouse.table(UNLABELLED_MATCHES).replace(inputs.headers())
+    warehouse.table(UNLABELLED_MATCHES).add_column("play_offs", "string")
+    for step_no in range(1, len(REPAIRS) + 1):
+        amendments.apply_repair(step_no, inputs.venue_rules(), warehouse)
+    return amendments.change_history(warehouse)
 
 
 def team_dim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -212,6 +240,17 @@ def venue_dim_enrich(spark: SparkSession, data_dir: str, root: str | None = None
     return warehouse.read(sheets.DESCRIBED_VENUES)
 
 
+def venue_member_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store venues and match facts without venue rules, then apply the rules; one row per original ground."""
+    inputs, warehouse, venues = Inputs(spark, data_dir), Warehouse(spark, root), dimensions.VENUES.spec
+    matches = interim_table(prepare_matches(inputs.headers(), inputs.venue_rules().where("false")))
+    members = for_each_dimension(Dimension.build, dimensions.OF_MATCHES, matches)
+    old_venues = warehouse.store(venues, lambda: members[venues])
+    old_facts = warehouse.store(MATCH_FACT, lambda: match_fact_rows(matches, inputs.deliveries(), members))
+    merge_venues(inputs.venue_rules(), warehouse)
+    return merge_report(old_venues, old_facts, warehouse)
+
+
 def venue_sheet_typed_insert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert hand-typed venue sheets into a typed table, counting the values that cannot be read."""
     warehouse = Warehouse(spark, root)
@@ -303,31 +342,46 @@ def star_incremental_refresh(
 def warehouse_incremental_update(
     spark: SparkSession, data_dir: str, root: str | None = None, until: str = BACKFILL_UNTIL
 ) -> DataFrame:
-    """Carry the earlier files and then only the later ones through all layers, and list the star's matches."""
+    """Carry the earlier files through all layers, then only the later and re-sent ones; list the star's matches."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    files = inputs.files()
-    for landed in (files.where(_is_backfill(until, "modified_ts")), files):
+    files, resends = inputs.files(), inputs.resends()
+    latest = files.join(resends, "file_name", "left_anti").unionByName(resends)
+    for landed in (files.where(_is_backfill(until, "modified_ts")), latest):
         update_warehouse(landed, inputs.venue_rules(), warehouse)
     origins = warehouse.read(CLEAN_MATCHES).selectExpr("match_number AS match_id", *DOCUMENT_KEY)
     return origins.join(summaries.star_by_match(warehouse), "match_id")
 
 
-def _export_star(inputs: Inputs, export: Export) -> None:
-    matches = interim_table(prepare_matches(inputs.headers(), inputs.venue_rules()))
-    export.publish(star_tables(StarSources(matches, inputs.players(), inputs.deliveries())))
+def _star(inputs: Inputs, wanted: Column | str = "true") -> dict[TableSpec, DataFrame]:
+    matches = interim_table(prepare_matches(inputs.headers().where(wanted), inputs.venue_rules()))
+    return star_tables(StarSources(matches, inputs.players().where(wanted), inputs.deliveries().where(wanted)))
 
 
 def star_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the twelve star tables as CSV; one row per table with what its files were found to hold."""
     export = Export(spark, root)
-    _export_star(Inputs(spark, data_dir), export)
-    return export.receipts().drop("files")
+    export.publish(_star(Inputs(spark, data_dir)))
+    return export.receipts().drop("files", "fingerprint", "publication")
+
+
+def export_republish(
+    spark: SparkSession, data_dir: str, root: str | None = None, until: str = BACKFILL_UNTIL
+) -> DataFrame:
+    """Publish the early star, the full one and the early one again; one row per publication and CSV folder."""
+    inputs, export = Inputs(spark, data_dir), Export(spark, root)
+    early, full = run_together(spark, lambda: _star(inputs, _is_backfill(until)), lambda: _star(inputs))
+    reports = []
+    for publish_no, tables in enumerate((early, full, early), start=1):
+        rewritten = F.col("table_name").isin(export.publish(tables)).alias("rewritten")
+        found = id_profiles({spec: export.read(spec) for spec in tables})
+        reports.append(interim_table(found.select(F.expr(f"{publish_no}L AS publish_no"), "*", rewritten)))
+    return union_all(reports)
 
 
 def dashboard_from_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the star, then compute the team-by-season dashboard from the CSV files alone."""
     export = Export(spark, root)
-    _export_star(Inputs(spark, data_dir), export)
+    export.publish(_star(Inputs(spark, data_dir)))
     return team_seasons(export.read)
 
 

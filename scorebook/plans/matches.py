@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,19 +89,47 @@ def apply_rules(rows: DataFrame, winners: DataFrame, kind: str) -> DataFrame:
     return update_from(keyed, winners, {"rule_key": "rule_key"}, target, "new_value").drop("rule_key")
 
 
-def clean_venues(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Standardise the columns ``venue`` and ``city``.
+class Repair(NamedTuple):
+    """An update of some ``columns``, as a function of the rows and the :func:`winning_rules`."""
 
-    The order is part of the rules: aliases see a venue without whatever follows its first comma but
-    with any padding, while the two kinds of rule that set a city see trimmed, standard names.
-    """
+    columns: tuple[str, ...]
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _setting(**values: str) -> Repair:
+    return Repair(tuple(values), lambda rows, _: rows.withColumns({name: F.expr(sql) for name, sql in values.items()}))
+
+
+def _by_rules(kind: str) -> Repair:
+    _, target = RULE_KINDS[kind]
+    return Repair((target,), partial(apply_rules, kind=kind))
+
+
+# The order is part of the rules: aliases see a venue without whatever follows its first comma but
+# with any padding, while the two kinds of rule that set a city see trimmed, standard names.
+VENUE_REPAIRS = (
+    _setting(venue="substring_index(venue, ',', 1)"),
+    _by_rules("venue_alias"),
+    _by_rules("city_alias"),
+    _setting(venue="trim(venue)", city="trim(city)"),
+    _by_rules("city_at_venue"),
+    _by_rules("city_of_venue"),
+)
+
+# All that turns plain headers into prepared matches.
+REPAIRS = (
+    Repair(("play_offs",), lambda rows, _: label_playoffs(rows.drop("play_offs"))),
+    _setting(tv_umpire=f"coalesce(tv_umpire, '{NOT_APPLICABLE}')"),
+    *VENUE_REPAIRS,
+)
+
+
+def clean_venues(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Standardise the columns ``venue`` and ``city`` by all ``VENUE_REPAIRS``."""
     winners = winning_rules(rules)
-    rows = rows.withColumn("venue", F.substring_index("venue", ",", 1))
-    rows = apply_rules(rows, winners, "venue_alias")
-    rows = apply_rules(rows, winners, "city_alias")
-    rows = rows.withColumns({"venue": F.trim("venue"), "city": F.trim("city")})
-    rows = apply_rules(rows, winners, "city_at_venue")
-    return apply_rules(rows, winners, "city_of_venue")
+    for repair in VENUE_REPAIRS:
+        rows = repair.apply(rows, winners)
+    return rows
 
 
 def clean_matches(matches: DataFrame, venue_rules: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from scorebook.plans.match_facts import dropped_matches
 from scorebook.plans.matches import clean_venues, prepare_matches
 from scorebook.plans.repair import possible_repeats
 from scorebook.plans.star import StarSources
-from scorebook.quality import anomalies, integrity, landed, venues
+from scorebook.quality import anomalies, integrity, landed, results, venues
 from scorebook.schemas.documents import DOCUMENT_KEY
 from scorebook.sources.inputs import Inputs
 from scorebook.sources.scratch import interim_table
@@ -81,7 +81,7 @@ def dropped_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each match that the match fact lacks was left out."""
     inputs = Inputs(spark, data_dir)
     headers = inputs.headers()
-    teams = dimensions.TEAMS.members(headers)
+    teams = dimensions.TEAMS.without_ids(headers)
     return dropped_matches(clean_venues(headers, inputs.venue_rules()), inputs.deliveries(), teams)
 
 
@@ -97,6 +97,12 @@ def ball_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.faulty_balls(Inputs(spark, data_dir).documents(ball_fields))
 
 
+def match_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each match's declared result against the scores that its balls add up to."""
+    inputs = Inputs(spark, data_dir)
+    return results.result_audit(inputs.headers(), inputs.deliveries())
+
+
 def ambiguous_player_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names listed for several teams in one year, which multiply rows of the delivery fact."""
     inputs = Inputs(spark, data_dir)

@@ -64,3 +64,10 @@ def test_run_passes_options_and_writes_the_result(awkward_dir, tmp_path):
     options = '{"match_id": 2}'
     main(["run", "team_totals", "--data", awkward_dir, "--options", options, "--output", str(tmp_path / "out")])
     assert set(pq.read_table(tmp_path / "out")["match_id"].to_pylist()) == {2}
+
+
+def test_a_landing_folder_can_be_inspected(places, capsys):
+    main(["changes", *places])
+    assert "|a.json|new|" in capsys.readouterr().out.replace(" ", "")
+    main(["peek", *places[:2], "a.json"])
+    assert "data_version" in capsys.readouterr().out
