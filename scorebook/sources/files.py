@@ -106,6 +106,16 @@ def draft_folder(parent: Location) -> Iterator[Location]:
         raise
 
 
+@contextmanager
+def passing_folder(parent: Location) -> Iterator[Location]:
+    """Name a new folder for one write, and have that folder removed when the application ends."""
+    folder = parent / f"interim-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        folder._system.deleteOnExit(folder._handle)
+
+
 class Journal:
     """A folder of numbered JSON records, of which the last says what is current.
 

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.sources.files import Location, passing_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = Lock()
@@ -25,10 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return (spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
-    return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -37,13 +42,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def interim_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """As :func:`cut_lineage`, but through Parquet.
+def interim_table(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
+    """As :func:`cut_lineage`, but through Parquet, in a new folder that is removed when the application ends.
 
     That costs a little more and lets Spark read single columns and see the true size of the rows,
     which decides whether a join against them can be a broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "interim")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    with passing_folder(Location(spark, _scratch_root(spark))) as folder:
+        rows.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder.path)
