@@ -35,7 +35,9 @@ def _successors(squads: DataFrame) -> DataFrame:
     )
     years = F.explode(F.sequence("season", F.col("season") + LONGEST_PAUSE))
     seeking = closing.where("is_rare").withColumn("debut", years).where("debut > first_season")
-    pairs = seeking.join(opening.where("is_rare"), ["player_name", "debut"]).select("team", "successor").distinct()
+    proposed = seeking.join(opening.where("is_rare"), ["player_name", "debut"])
+    alike_in_size = proposed.where("2 * least(size, successor_size) > greatest(size, successor_size)")
+    pairs = alike_in_size.select("team", "successor").distinct()
     common = pairs.join(closing, "team").join(opening, ["successor", "player_name"])
     overlaps = common.groupBy("team", "successor", "size", "successor_size").agg(F.count("*").alias("shared_players"))
     qualified = overlaps.where("2 * shared_players > greatest(size, successor_size)").drop("size", "successor_size")

@@ -9,10 +9,11 @@ from scorebook.operators.joins import with_group_totals
 from scorebook.operators.updates import update_from
 from scorebook.plans.dimensions import remembering_ids
 from scorebook.plans.matches import clean_venues
+from scorebook.schemas.layers import CLEAN_MATCHES
 from scorebook.schemas.spec import TableSpec, bigints
 from scorebook.schemas.star import MATCH_FACT, VENUE_DIM
 from scorebook.sources.scratch import interim_table
-from scorebook.sources.tables import Warehouse
+from scorebook.sources.tables import Table, Warehouse
 
 RETIRED_VENUES = TableSpec("audit", "retired_venues", bigints("retired_id", "venue_id"), key="retired_id")
 
@@ -24,7 +25,8 @@ def merge_venues(rules: DataFrame, warehouse: Warehouse) -> None:
     never point to a missing member, and a merge that stops midway can be run again.
     """
     venues, facts, id_map = map(warehouse.table, (VENUE_DIM, MATCH_FACT, RETIRED_VENUES))
-    cleaned = clean_venues(venues.read().withColumnRenamed("venue_name", "venue"), rules)
+    stored = venues.read().withColumnRenamed("venue_name", "venue")
+    cleaned = clean_venues(stored.withColumn("written", F.struct("venue", "city")), rules)
     groups = with_group_totals(cleaned, ["venue", "city"], ["venue_id"], minimums={"survivor": F.col("venue_id")})
     members = interim_table(groups.withColumnRenamed("venue", "venue_name"))
     retired = members.where("venue_id <> survivor").select("venue_id", "survivor")
@@ -35,9 +37,21 @@ def merge_venues(rules: DataFrame, warehouse: Warehouse) -> None:
     id_map.replace(repointed(id_map.read()).union(retired).distinct())
     retired_ids = retired.select("venue_id")
     facts.noting(**facts.notes()).merge(repointed(facts.read_matching(retired_ids)), retired_ids)
+    _rename_in_matches(members, venues.version(), warehouse.table(CLEAN_MATCHES))
     remembering_ids(venues).replace(members.where("venue_id = survivor"))
 
 
+def _rename_in_matches(members: DataFrame, venues_version: int, matches: Table) -> None:
+    """Give a stored match table the new names too, once, so that later refreshes still find their members."""
+    renamed = members.select("written.*", F.struct("venue_name", "city").alias("new"))
+    renamed = renamed.where("venue <> new.venue_name OR city <> new.city")
+    if matches.segments() and matches.notes().get("venues_version") != venues_version:
+        old_names = renamed.drop("new")
+        rows = matches.read_matching(old_names).join(renamed, old_names.columns)
+        rows = rows.withColumns({"venue": F.col("new.venue_name"), "city": F.col("new.city")})
+        matches.noting(**matches.notes() | {"venues_version": venues_version}).merge(rows, old_names)
+
+
 def merge_report(old_venues: DataFrame, old_facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each ground from before a merge with the one that now stands for it, and its matches before and after."""
     old = old_venues.selectExpr(*(f"{name} AS old_{name}" for name in VENUE_DIM.required), "venue_id")

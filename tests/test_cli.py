@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from scorebook.cli import main
+from scorebook.schemas.inputs import VENUE_RULES
 from scorebook.streaming.scores import SCOREBOARD
+from tests.support.frames import write_tables
 from tests.support.matches import file_records, land, match
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -29,12 +31,18 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "batting_careers              Give every batter's career record." in capsys.readouterr().out
 
 
-def test_a_built_warehouse_answers_sql(places, warehouse, tmp_path, capsys):
+def test_a_built_warehouse_answers_sql_and_takes_new_venue_rules(places, warehouse, tmp_path, capsys):
     main(["build", *places, "--export", str(tmp_path / "csv")])
     assert str(tmp_path / "csv") in capsys.readouterr().out
     statement = "SELECT team_name, sum(runs) FROM delivery_fact JOIN team_dim USING (team_id) GROUP BY 1"
     assert "|Alpha|9|" in ask(warehouse, statement, capsys)
 
+    rule = {"rule_id": 1, "rule_kind": "city_alias", "city": "Bengaluru", "new_value": "Hull"}
+    rules = f"{write_tables(tmp_path, {VENUE_RULES: [rule]})}/venue_rules.parquet"
+    main(["merge-venues", "--warehouse", warehouse.root.path, "--rules", rules])
+    statement = "SELECT city FROM match_fact JOIN venue_dim USING (venue_id) JOIN match_details_clean USING (city)"
+    assert "|Hull|" in ask(warehouse, statement, capsys)
+
 
 def test_an_updated_warehouse_can_be_exported(places, warehouse, tmp_path, capsys):
     main(["update", *places])
