@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +125,7 @@ def pack_mixture(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             parts, queues, id_bytes = (batch[name].to_numpy() for name in ("part", "queue", "id_bytes"))
-            bounds = run_bounds(parts, queues, id_bytes)
-            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            for start, end in pairwise(run_bounds(parts, queues, id_bytes)):
                 alike = batch.slice(start, end - start)
                 yield _cut(rotation, window, alike, alike["place"].to_numpy() + shifts[parts[start], queues[start]])
 

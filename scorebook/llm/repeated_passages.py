@@ -8,7 +8,7 @@ Chunks are compared by digest. One is *repeated* if a document with a lower id h
 stretch of repeated chunks goes if it has at least ``least_words`` words. So the first copy of a passage
 stays, as do stock phrases and what a text repeats only of itself. About six words at either end of a
 passage share a chunk with the text around it and stay as well; the default allows for that and
-finds passages of 50 words.
+finds passages of 50 words. One word said over and over gives no cut, so such a run is a single chunk.
 
 Rows with equal ids do not count as earlier than each other, and null ids come last. Null and empty
 texts are left as they are. Texts of any length are chunked in full.

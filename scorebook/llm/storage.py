@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow.fs import FileSelector
 from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.tasks import bounded
-from scorebook.sources.files import Location
-from scorebook.sources.scratch import scratch_path
+from scorebook.sources.files import Location, arrow_path
+from scorebook.sources.scratch import interim_table, scratch_path
 
 # Every Python worker holds its own copy of a broadcast.
 SIDE_BROADCAST_BYTES = 16 * 2**20
@@ -20,33 +20,31 @@ SIDE_BROADCAST_BYTES = 16 * 2**20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder, by default in the shared one, and continue from that copy.
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as an interim table in the shared folder, and continue from that copy.
 
     Nothing depends on the shuffles behind the copy any longer, so Spark is asked to free their disk
-    at once and not at some later garbage collection.
+    at once and not at some later garbage collection. That setting changes no plan and no result.
     """
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "interim")
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES, "false")
+    settings.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        return interim_table(rows, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_FREE_SHUFFLES, before)
 
 
 def create_file(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a new file for writing from inside a task."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = arrow_path(folder_uri)
     system.create_dir(folder)
     return system.open_output_stream(f"{folder}/{name}", compression=None)
 
 
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a file for reading at any position from inside a task."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = arrow_path(folder_uri)
     return system.open_input_file(f"{folder}/{name}")
 
 
@@ -64,7 +62,7 @@ class SideTable:
             self._broadcast = spark.sparkContext.broadcast(rows.toArrow())
         else:
             path = scratch_path(spark, "side")
-            stored(rows, path)
+            rows.write.parquet(path)
             self._uri = Location(spark, path).uri()
 
     def blocks(self, most_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -72,8 +70,8 @@ class SideTable:
         return bounded(self._read() if self._uri else self._broadcast.value.to_batches(), most_bytes)
 
     def _read(self) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(self._uri)
-        for entry in system.get_file_info(fs.FileSelector(folder)):
+        system, folder = arrow_path(self._uri)
+        for entry in system.get_file_info(FileSelector(folder)):
             if entry.extension == "parquet":
                 with ParquetFile(entry.path, filesystem=system) as file:
                     yield from file.iter_batches(batch_size=1024)

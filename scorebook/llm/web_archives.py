@@ -17,11 +17,11 @@ from itertools import chain, groupby, islice
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.capture_index import CAPTURES, capture_order, printable_url, url_key
-from scorebook.llm.storage import create_file, open_file, stored
+from scorebook.llm.storage import create_file, open_file
 from scorebook.llm.tasks import BATCH_BYTES, Columns, map_partitions, shuffle_partitions
 from scorebook.operators.joins import with_group_totals
 from scorebook.sources.files import Location
@@ -146,7 +146,13 @@ def write_archives(
             yield _write_archive(uri, chain([first], rows), archive_bytes)
 
     records = grouped.withColumn("original", F.when(revisits, F.col("original")))
-    return stored(map_partitions(records, write, CAPTURES), (location / "runs").path)
+    map_partitions(records, write, CAPTURES).write.parquet((location / "runs").path)
+    return read_runs(pages.sparkSession, folder)
+
+
+def read_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The captures of a folder of archives, as one sorted run for each archive."""
+    return spark.read.schema(CAPTURES).parquet((Location(spark, folder) / "runs").path)
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:

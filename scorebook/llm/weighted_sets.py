@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -56,8 +57,7 @@ class WeightedSets(NamedTuple):
         columns = owners(run_bounds(elements[order]))
 
         common = np.zeros((count, count))
-        pages = run_bounds(columns // _COLUMNS_AT_ONCE)
-        for start, end in zip(pages[:-1], pages[1:], strict=True):
+        for start, end in pairwise(run_bounds(columns // _COLUMNS_AT_ONCE)):
             cells, places = order[start:end], columns[start:end] - columns[start]
             matrix = np.zeros((count, places[-1] + 1))
             matrix[texts[cells], places] = np.sqrt(self.weights[cells], dtype=np.float64)

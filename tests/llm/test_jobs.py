@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from scorebook.definitions import definition
 from scorebook.llm import jobs
+from scorebook.llm.__main__ import main
 from scorebook.llm.storage import stored
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support.frames import assert_equals_sql, bag, database, tuples
@@ -24,6 +25,11 @@ def test_archived_payloads_equal_their_sql(spark, sample_dir):
     assert_equals_sql(records.select(records.columns[:5]), database(sample_dir), definition("archived_payloads"))
 
 
+def test_command_line_writes_the_result(spark, sample_dir, tmp_path):
+    main(["repeated_passages", "--data", sample_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.table(spark, sample_dir, "documents").count()
+
+
 def test_token_checksums(spark, sample_dir, ids_of):
     start, expected = 0, []
     for row in jobs.table(spark, sample_dir, "documents").orderBy("doc_id").collect():
