@@ -68,19 +68,17 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], weights:
 def number_copies(rows: DataFrame, key: Sequence[str], most_copies: int) -> DataFrame:
     """Tell identical rows apart by a column ``copy`` that counts from 0 within each ``key``.
 
-    The result is clustered by the key and a column ``lot``. If ``most_copies``, the size of the
-    largest group, is more than one task should take, every group is first reduced to one row and
-    then unfolded again in lots that go to different tasks.
+    If ``most_copies``, the size of the largest group, is more than one task should take, every group
+    is first reduced to one row and then unfolded again in lots that go to different tasks.
     """
     if most_copies <= COPIES_PER_LOT:
-        copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) - 1
-        return rows.withColumns({"lot": F.lit(0), "copy": copy})
-    values = (F.first(name).alias(name) for name in rows.columns if name not in key)
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key)) - 1)
+    values = [name for name in rows.columns if name not in key]
+    groups = rows.groupBy(*key).agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in values))
+    # Spark loses track of a generator's inputs if it prunes a struct that stands before them, so they come first.
+    lots = groups.selectExpr("_copies", f"explode(sequence(0, _copies - 1, {COPIES_PER_LOT})) AS _lot", *key, *values)
     return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("_copies"), *values)
-        .withColumn("lot", F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_LOT}))"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "lot")
-        .withColumn("copy", F.expr(f"explode(sequence(lot, least(lot + {COPIES_PER_LOT}, _copies) - 1))"))
-        .drop("_copies")
+        lots.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "_lot")
+        .withColumn("copy", F.expr(f"explode(sequence(_lot, least(_lot + {COPIES_PER_LOT}, _copies) - 1))"))
+        .drop("_copies", "_lot")
     )

@@ -109,7 +109,7 @@ def _if_present(required: Column, rows: Column | int) -> Column:
 
 
 def _flatten_counting(
-    rows: DataFrame, items: Column | str, item: str, position: str, complete_rows: Callable[[Column], Column]
+    rows: DataFrame, items: str, item: str, position: str, complete_rows: Callable[[Column], Column]
 ) -> DataFrame:
     """As :func:`flatten`, adding to ``place`` the complete rows that the elements before each one give."""
     counted = flatten(rows.withColumn("counts", F.transform(items, complete_rows)), items, item, position)
@@ -131,8 +131,9 @@ def player_rows(documents: DataFrame) -> DataFrame:
 
     The complete rows of a document have a ``place`` from 1, by team name and then in list order.
     """
-    seasons = documents.withColumns({"season": _year(), "place": F.lit(1)})
-    squads = _flatten_counting(seasons, F.sort_array(F.map_entries("info.players")), "squad", "team_no", _named_players)
+    by_team = F.sort_array(F.map_entries("info.players"))
+    seasons = documents.withColumns({"season": _year(), "place": F.lit(1), "squads": by_team})
+    squads = _flatten_counting(seasons, "squads", "squad", "team_no", _named_players)
     names = _flatten_counting(squads, "squad.value", "player_name", "list_place", lambda name: _if_present(name, 1))
     rows = names.withColumns({"team": F.col("squad.key"), "player_name": without_json_punctuation("player_name")})
     return rows.withColumn("reason", first_missing(["season", "player_name"]))
