@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,13 @@ _ANSWERS = "block int, bucket int, size int, values binary"
 # Fewer numbers than this are not worth compressing.
 _SHORT_RUN = 32
 
-_GROUPS_PER_TASK = 4
+# A task works through its groups one by one, so beyond this many tasks each simply gets more of them.
+_GROUPS_PER_TASK, _MOST_TASKS = 4, 50_000
+
+SMALLEST_BLOCK, LARGEST_BLOCK = 4 * 2**20, 64 * 2**20
+
+# The text whose keys make a row that is worth sending.
+_TEXT_PER_ROW = 128
 
 
 def _pack(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
@@ -71,7 +77,7 @@ def _answers(postings: pa.RecordBatch, values: np.ndarray) -> Columns:
 
 
 def _clustered(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
-    return rows.repartition(max(shuffle_partitions(rows), groups // _GROUPS_PER_TASK), *keys)
+    return rows.repartition(max(shuffle_partitions(rows), min(groups // _GROUPS_PER_TASK, _MOST_TASKS)), *keys)
 
 
 @dataclass(frozen=True)
@@ -102,11 +108,13 @@ class KeySpace:
 class Blocks:
     """Documents dealt evenly into blocks of about ``block_bytes`` of text.
 
-    Larger blocks shuffle less and need more memory: some forty times their size in each task.
+    Every block sends a row to every bucket, so by default blocks grow with the square root of the corpus,
+    from about 140 GB on. A task needs some forty times the size of a block in memory.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int) -> None:
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None) -> None:
         size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 64L)").first()[0] or 0
+        block_bytes = block_bytes or min(max(isqrt(size * _TEXT_PER_ROW), SMALLEST_BLOCK), LARGEST_BLOCK)
         self.count = max(ceil(size / block_bytes), shuffle_partitions(docs))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._rows = _clustered(docs.withColumn("block", block), self.count, "block")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from scorebook.llm.arrays import owners, run_bounds
 from scorebook.llm.documents import texts_of
 from scorebook.llm.key_tables import Blocks, KeySpace, join_table, sum_by_key
-from scorebook.llm.tasks import BATCH_BYTES, Columns
+from scorebook.llm.tasks import Columns
 from scorebook.llm.words import Words
 
 ORDER = 3
@@ -103,7 +103,7 @@ def _score_block(
     return block["doc_id"], words.counts, add_up(steps), add_up(matched == 0), score, perplexity
 
 
-def count_ngrams(corpus: DataFrame, order: int = ORDER, block_bytes: int = BATCH_BYTES) -> NgramCounts:
+def count_ngrams(corpus: DataFrame, order: int = ORDER, block_bytes: int | None = None) -> NgramCounts:
     """Count every n-gram of every row of ``corpus`` into a table that is partitioned by hash."""
     blocks = Blocks(texts_of(corpus), block_bytes)
     space = KeySpace(blocks.count, KEY_BITS)
@@ -111,7 +111,7 @@ def count_ngrams(corpus: DataFrame, order: int = ORDER, block_bytes: int = BATCH
 
 
 def score_with_counts(
-    docs: DataFrame, counts: NgramCounts, backoff: float = BACKOFF, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, counts: NgramCounts, backoff: float = BACKOFF, block_bytes: int | None = None
 ) -> DataFrame:
     """Score documents by the counts of another corpus, such as one of trusted text."""
     blocks = Blocks(texts_of(docs), block_bytes)
@@ -121,7 +121,7 @@ def score_with_counts(
 
 
 def score_against_rest(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int | None = None
 ) -> DataFrame:
     """Score each row by the counts of all other rows. By its own counts, any text would look familiar."""
     blocks = Blocks(texts_of(docs), block_bytes)

@@ -29,7 +29,7 @@ from scorebook.llm.arrays import binary_column, bounds_of, distinct_pairs, flat_
 from scorebook.llm.documents import keeps_columns, texts_of
 from scorebook.llm.key_tables import Blocks, KeySpace, compare_with_totals
 from scorebook.llm.storage import stored
-from scorebook.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups
+from scorebook.llm.tasks import Columns, map_batches, map_groups
 from scorebook.llm.weighted_sets import WeightedSets
 from scorebook.llm.words import Words
 from scorebook.operators.graphs import connected_components
@@ -236,7 +236,7 @@ def _classify(docs: DataFrame, rule: Similarity, block_bytes: int) -> tuple[Data
 
 
 def near_duplicate_classes(
-    docs: DataFrame, rule: Similarity = Similarity(), block_bytes: int = BATCH_BYTES
+    docs: DataFrame, rule: Similarity = Similarity(), block_bytes: int | None = None
 ) -> DataFrame:
     """For each row: ``doc_id``, the ``class_id``, which is the lowest id of its class, and the ``class_size``.
 
@@ -249,7 +249,7 @@ def near_duplicate_classes(
 
 
 @keeps_columns
-def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), block_bytes: int = BATCH_BYTES) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), block_bytes: int | None = None) -> DataFrame:
     """Exactly one row of each class: that with the lowest id, null ids last, and only once if it is repeated."""
     _, classes = _classify(docs, rule, block_bytes)
     kept = classes.where("digest = first.digest").select(F.concat_ws(" ", "digest", "first.doc_id").alias("row"))

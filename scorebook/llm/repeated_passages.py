@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from scorebook.llm.arrays import GOLDEN, flat_bytes, hash_spans, owners, run_bounds, scramble, segment_sums
 from scorebook.llm.documents import SPANS, Spans, keeps_columns, texts_of
 from scorebook.llm.key_tables import Blocks, KeySpace, compare_with_totals
-from scorebook.llm.tasks import BATCH_BYTES, Columns
+from scorebook.llm.tasks import Columns
 
 LEAST_WORDS = 25
 
@@ -132,7 +132,7 @@ def _with_repeats(
 
 
 def find_repeated_passages(
-    docs: DataFrame, least_words: int = LEAST_WORDS, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, least_words: int = LEAST_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` that remains, ``n_removed_bytes`` and the ``removed_spans`` in bytes."""
 
@@ -145,7 +145,7 @@ def find_repeated_passages(
 
 @keeps_columns
 def remove_repeated_passages(
-    docs: DataFrame, least_words: int = LEAST_WORDS, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, least_words: int = LEAST_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """All rows, with repeated passages cut out of their texts. A whole copy is left with an empty text."""
     return _with_repeats(docs, least_words, block_bytes, lambda rows, spans: spans.cut_from(rows).columns, docs.schema)
