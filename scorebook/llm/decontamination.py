@@ -8,6 +8,7 @@ an occurrence of a window, and a document is *contaminated* if at least one in t
 Each row is judged on its own, whatever its id and however long its text. Null and empty texts have no
 words, in documents and items alike. Items with equal ids count as one, and an item with a null id
 hits words but is not listed.
+Other columns, of any name, are ignored by the report and kept by the filter. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ a document start from a shorter context at no cost.
 Both scorers return one row for each input row, null and repeated ids included: ``doc_id``, ``n_words``,
 ``n_backoffs``, ``n_unseen``, the sum ``log10_score`` and the ``perplexity``. A text without words
 scores 0 and has a null perplexity. Texts of any length are counted and scored in full.
+Other columns, of any name, are ignored. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ and a class is all that is connected by links. The steps are:
 
 A text shorter than a shingle is one shingle. Texts without words are classed only with identical
 texts, null being identical to empty. Texts of any length are compared in full.
+Other columns, of any name, are ignored by the report and kept by the filter. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ Tables of vectors have an integer ``vec_id`` and an array ``embedding``; other c
 A row takes no part if its id is null or its vector is null, empty, zero or holds a null or a value
 that is not finite. Vectors are compared only with those of the same length. Rows go to shards by id,
 so any number of equal vectors is spread evenly, and within a shard they share one node.
+An empty table gives an empty index, in which nothing is found.
 """
 
 from __future__ import annotations

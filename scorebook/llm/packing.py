@@ -92,7 +92,8 @@ def pack_mixture(
 
     Args:
         docs: The documents. A null or empty text is only the end id. Repeated rows are all packed, and
-            rows with null ids come last in their queue.
+            rows with null ids come last in their queue. A long text spans as many windows as it needs.
+            Other columns, of any name, are ignored, and no rows give no pieces.
         vocabulary: The tokenizer.
         weights: Positive target proportions of tokens by source. Null and unlisted sources share one queue,
             whose weight is under the key None, or else is its natural share. The proportions hold while

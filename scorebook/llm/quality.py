@@ -7,6 +7,7 @@ would soon be its own best dictionary. So all of a text counts equally, whatever
 
 Every row is scored on its own, whatever its id. A null or empty text saves nothing under either
 dictionary, and without any examples every text scores 0.5.
+Other columns, of any name, are ignored by the report and kept by the filter. No rows give no rows.
 """
 
 from __future__ import annotations

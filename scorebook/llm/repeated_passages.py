@@ -12,6 +12,7 @@ finds passages of 50 words. One word said over and over gives no cut, so such a
 
 Rows with equal ids do not count as earlier than each other, and null ids come last. Null and empty
 texts are left as they are. Texts of any length are chunked in full.
+Other columns, of any name, are ignored by the report and kept by the removal. No rows give no rows.
 """
 
 from __future__ import annotations

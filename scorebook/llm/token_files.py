@@ -84,7 +84,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     """Encode every whole text and write the ids to a new folder in ascending order of ``doc_id``.
 
     A null or empty text is only the end id. Repeated rows are all written, rows with equal ids in a
-    fixed order and those with null ids last. An empty table gives a manifest without files.
+    fixed order and those with null ids last. Other columns, of any name, are ignored, and an empty
+    table gives a manifest without files.
     """
     location = Location(docs.sparkSession, folder)
     if (location / "manifest").exists():

@@ -6,6 +6,7 @@ matched clauses of a text are its *evidence*, which a fitted curve turns into a
 
 Every row is scored on its own and in full, whatever its id and length, and no document is shuffled for
 it. A null or empty text has no evidence. Without examples, the cues and a default curve apply.
+Other columns, of any name, are ignored by the report and kept by the filter. No rows give no rows.
 """
 
 from __future__ import annotations
