@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,13 @@ from scorebook.llm.storage import stored
 _NEWTON_STEPS = 100
 
 
+def sample_by_hash(rows: DataFrame, column: str, most_rows: int) -> DataFrame:
+    """All rows if there are no more than ``most_rows``, and otherwise that many, chosen by a hash of ``column``."""
+    # Thinning first keeps every partition from sending its own best rows to one task. The surplus covers chance.
+    lot = F.pmod(F.xxhash64(column), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < most_rows + 5 * isqrt(most_rows)).orderBy(lot, column).limit(most_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most_examples: int) -> DataFrame:
     """Up to ``most_examples`` different rows of ``text`` and ``label``, chosen by a hash of their id.
 
@@ -23,9 +31,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most_exampl
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", f"try_cast(`{column}` AS int) AS label")
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    # Thinning first keeps every partition from sending its own best rows to one task.
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
-    chosen = known.where(lot < 2 * most_examples).orderBy(lot, "doc_id").limit(most_examples)
+    chosen = sample_by_hash(known, "doc_id", most_examples)
     joined = texts_of(docs).fillna("", "text").join(F.broadcast(chosen), "doc_id")
     examples = joined.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return stored(examples.groupBy("text").agg(F.max("label").alias("label")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import binary_column, bounds_of, flat_bytes, owners, ranges, segment_sums
 from scorebook.llm.documents import keeps_columns, texts_of
-from scorebook.llm.learning import Calibration, labelled_sample
+from scorebook.llm.learning import Calibration, labelled_sample, sample_by_hash
 from scorebook.llm.tasks import Columns, map_batches
 
 MOST_EXAMPLES = 20_000
@@ -75,7 +75,7 @@ class QualityModel:
 
 def _dictionary(examples: DataFrame, most_pieces: int) -> bytes:
     pieces = map_batches(examples, lambda batch: _pieces(batch["text"])[:1], "piece binary")
-    samples = pieces.orderBy(F.xxhash64("piece")).limit(most_pieces).toArrow()["piece"].to_pylist()
+    samples = sample_by_hash(pieces, "piece", most_pieces).toArrow()["piece"].to_pylist()
     # Pieces that fit into the dictionary leave nothing to choose.
     if sum(map(len, samples)) <= DICTIONARY_BYTES:
         return b"".join(samples)
