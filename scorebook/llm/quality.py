@@ -3,7 +3,8 @@
 One dictionary is built from good texts and one from bad. The bytes that the good one saves over the
 bad one, as a share of the text's size, are turned into a probability by a curve that is fitted on
 examples which neither dictionary has seen. Texts are compressed in pieces, because a long text
-would soon be its own best dictionary. So all of a text counts equally, whatever its length.
+would soon be its own best dictionary. So all of a text counts equally, whatever its length. A text
+that only repeats itself leaves neither dictionary much to save, so the curve also knows how far it shrinks.
 
 Every row is scored on its own, whatever its id. A null or empty text saves nothing under either
 dictionary, and without any examples every text scores 0.5.
@@ -13,6 +14,7 @@ Other columns, of any name, are ignored by the report and kept by the filter. No
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +50,15 @@ def _compressed_sizes(pieces: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.array([len(compress(piece)) for piece in pieces], np.int64)
 
 
-def _features(savings: np.ndarray) -> list[np.ndarray]:
-    """The saving in percent, flattened so that extreme texts do not decide where the curve rises."""
-    return [np.arcsinh(100 * savings)]
+class Sizes(NamedTuple):
+    """For each text, as shares of its size: what the good dictionary saves over the bad, and what the better leaves."""
+
+    saving: np.ndarray
+    ratio: np.ndarray
+
+    def features(self) -> list[np.ndarray]:
+        """Both on flattened scales, so that extreme texts do not decide where the curve rises."""
+        return [np.arcsinh(100 * self.saving), np.log(self.ratio)]
 
 
 @dataclass(frozen=True)
@@ -59,18 +67,21 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    calibration: Calibration = Calibration((0.0, 1.0))
+    calibration: Calibration = Calibration((0.0, 1.0, 0.0))
 
-    def savings(self, texts: pa.Array) -> np.ndarray:
-        """The size of each text under the bad dictionary less that under the good one, over its own size."""
+    def measure(self, texts: pa.Array) -> Sizes:
+        """Compress every text with both dictionaries."""
         pieces, bounds = _pieces(texts)
         listed = pieces.to_pylist()
-        saved = _compressed_sizes(listed, self.bad) - _compressed_sizes(listed, self.good)
-        return segment_sums(saved, bounds) / np.maximum(np.diff(flat_bytes(texts)[1]), 1)
+        unaided, *aided = (_compressed_sizes(listed, each) for each in (b"", self.good, self.bad))
+        # A dictionary can lure the compressor into worse matches than it would find alone, which is no evidence.
+        good, bad = (segment_sums(np.minimum(sizes, unaided), bounds) + 1 for sizes in aided)
+        plain = np.diff(flat_bytes(texts)[1]) + 1
+        return Sizes((bad - good) / plain, np.minimum(np.minimum(good, bad) / plain, 1))
 
-    def scores(self, savings: np.ndarray) -> np.ndarray:
-        """The chance that texts with these savings are good."""
-        return self.calibration.probabilities(_features(savings))
+    def scores(self, sizes: Sizes) -> np.ndarray:
+        """The chance that texts of these sizes are good."""
+        return self.calibration.probabilities(sizes.features())
 
 
 def _dictionary(examples: DataFrame, most_pieces: int) -> bytes:
@@ -99,21 +110,21 @@ def fit_quality(
     model = QualityModel(_dictionary(good, most_pieces), _dictionary(bad, most_pieces))
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        return model.savings(batch["text"]), batch["label"]
+        return *model.measure(batch["text"]).features(), batch["label"]
 
-    measured = map_batches(examples.where(for_curve), measure, "saving double, label int").toArrow()
-    savings, truth = (column.to_numpy() for column in measured.columns)
-    return replace(model, calibration=model.calibration.refitted(_features(savings), truth, stiffness=0.1))
+    measured = map_batches(examples.where(for_curve), measure, "saving double, ratio double, label int").toArrow()
+    *features, truth = (column.to_numpy() for column in measured.columns)
+    return replace(model, calibration=model.calibration.refitted(features, truth, stiffness=0.1))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For each row: ``doc_id``, the chance ``score`` that it is good, and the ``saving`` behind that."""
+    """For each row: ``doc_id``, the chance ``score`` that it is good, and the ``saving`` and ``ratio`` behind that."""
 
     def score(batch: pa.RecordBatch) -> Columns:
-        savings = model.savings(batch["text"])
-        return batch["doc_id"], model.scores(savings), savings
+        sizes = model.measure(batch["text"])
+        return batch["doc_id"], model.scores(sizes), *sizes
 
-    return map_batches(texts_of(docs), score, "doc_id bigint, score double, saving double")
+    return map_batches(texts_of(docs), score, "doc_id bigint, score double, saving double, ratio double")
 
 
 @keeps_columns
@@ -121,6 +132,6 @@ def drop_poor_documents(docs: DataFrame, model: QualityModel, threshold: float =
     """The rows that score at least ``threshold``."""
 
     def keep(batch: pa.RecordBatch) -> Columns:
-        return batch.filter(model.scores(model.savings(batch["text"])) >= threshold).columns
+        return batch.filter(model.scores(model.measure(batch["text"])) >= threshold).columns
 
     return map_batches(docs, keep, docs.schema)

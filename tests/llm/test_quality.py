@@ -34,6 +34,13 @@ def test_a_good_beginning_does_not_hide_junk(spark, model):
     assert row.score < 0.1
 
 
+def test_stuttering_is_learnt_although_neither_dictionary_helps_with_it(spark):
+    rows = [(seed, text(seed, True) if seed % 3 else f"{prose(seed, 1, 800)} " * 300) for seed in range(450)]
+    labels = tuples(spark, LABELS, [(seed, int(seed % 3 > 0)) for seed in range(300)])
+    scores = score_quality(documents(spark, rows[300:]), fit_quality(documents(spark, rows), labels)).collect()
+    assert all((row.score > 0.5) == (row.doc_id % 3 > 0) for row in scores)
+
+
 def test_odd_rows_get_a_score(spark, model):
     scores = score_quality(with_clashing_columns(documents(spark, odd_rows(0))), model).collect()
     assert len(scores) == len(odd_rows(0)) and all(0 <= row.score <= 1 for row in scores)
