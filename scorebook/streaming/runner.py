@@ -114,7 +114,9 @@ def record_batch(log: Table, batch: DataFrame, batch_id: int, key: Sequence[str]
     before = [name for name in log.segments() if name.partition("/")[0] in own and not name.endswith(suffix)]
     arrived = log.read(own.values())
     keys = arrived.select(*key).distinct()
-    earlier = log.read(before).join(keys, list(key), "left_semi")
+    # The batch's lowest and highest key reach the scan, which then skips the sorted files outside them.
+    is_between = F.col(key[0]).between(*arrived.select(F.min(key[0]), F.max(key[0])).first())
+    earlier = log.read(before).where(is_between).join(keys, list(key), "left_semi")
     return Arrival(list(own), keys, earlier, earlier.unionByName(arrived))
 
 
