@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,7 +23,10 @@ _MEMO_BYTES = 48 * 2**20
 
 _WORDS_PER_CALL = 512
 
-_PROBE = "It's  a\ttest,\n\n12 345 -- é \u0301x (end). "
+_PROBE = "It's  a\ttest,\n\n12 345 -- é \u0301x (end). Yes!! "
+
+# Marks after a letter are looked up apart, so that a word need not be met again with each of them.
+_CLOSING_MARKS = r"([A-Za-z])([!#$%&*,.:;?]+)$"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,14 @@ class Vocabulary:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+def _by_parts(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The list of ids for each text, put together from those of the different parts between its white space."""
+    split = pc.ascii_split_whitespace(texts)
+    parts = split.values.dictionary_encode()
+    ids = ids_of(parts.dictionary).take(parts.indices)
+    return list_column(ids.values, ids.offsets.to_numpy()[split.offsets.to_numpy()])
+
+
 class _Encoder:
     """A tokenizer that, if it ignores white space, is asked only about words that it has not met before."""
 
@@ -46,7 +58,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        self._by_word = self._encode_words(_PROBE.split()).flatten().to_pylist() == self._encode_text(_PROBE)
+        self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._encode_text(_PROBE)
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -73,15 +85,19 @@ class _Encoder:
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        def with_marks(words: pa.Array) -> pa.Array:
+            return _by_parts(pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2"), self._ids_of)
+
+        return _by_parts(texts, with_marks)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds."""
-        if not self._by_word:
+        if self._by_word:
+            ids = self._encode_by_word(texts)
+        else:
             ids = pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
 
 @lru_cache(maxsize=1)

@@ -14,7 +14,7 @@ from scorebook.llm.arrays import bounds_of
 from scorebook.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
-AWKWARD_PARTS = [" ", "\n", "\t\r", "\x0b", "\x1c", "\x85", "\xa0", "́", "Σ", "İ", "'s", "<|endoftext|>", "12", "a"]
+AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0́Σİa.,!*", "'s", "<|endoftext|>", "12", "So"]
 
 
 @settings(database=None, deadline=None)
