@@ -119,22 +119,35 @@ class Blocks:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._rows = _clustered(docs.withColumn("block", block), self.count, "block")
 
-    def postings(self, space: KeySpace, keyed: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """The distinct, ascending keys and their values that ``keyed`` gives for each block, clustered by bucket."""
+    def postings(
+        self, space: KeySpace, keyed: Callable[..., tuple[np.ndarray, np.ndarray]], answers: DataFrame | None = None
+    ) -> DataFrame:
+        """The distinct, ascending keys and their values that ``keyed`` gives for each block, clustered by bucket.
+
+        If there are ``answers`` to earlier postings, ``keyed`` gets the block's own as a second argument.
+        """
 
-        def post(block: pa.RecordBatch) -> Columns:
-            columns = space.rows(*keyed(block))
+        def post(block: pa.RecordBatch, *known: np.ndarray) -> Columns:
+            columns = space.rows(*keyed(block, *known))
             return pa.repeat(block["block"][0], len(columns[0])), *columns
 
-        return _clustered(map_groups(self._rows, ["block"], post, _POSTINGS), space.buckets, "bucket")
+        if answers is None:
+            posted = map_groups(self._rows, ["block"], post, _POSTINGS)
+        else:
+            posted = self._answered(answers, post, _POSTINGS)
+        return _clustered(posted, space.buckets, "bucket")
 
     def with_answers(
         self, answers: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str | StructType
     ) -> DataFrame:
         """Apply ``work`` to each block and the answers to its postings, which come in the order of its keys."""
+        return self._answered(answers, lambda block, found: work(block.drop_columns("block"), found), schema)
 
+    def _answered(
+        self, answers: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str | StructType
+    ) -> DataFrame:
         def finish(block: pa.RecordBatch, found: pa.RecordBatch) -> Columns:
-            return work(block.drop_columns("block"), _unpack(found.sort_by("bucket"), "values"))
+            return work(block, _unpack(found.sort_by("bucket"), "values"))
 
         clustered = _clustered(answers, self.count, "block")
         return map_joined_groups(self._rows, clustered, ["block"], finish, schema)
@@ -154,6 +167,11 @@ def compare_with_totals(postings: DataFrame, total: np.ufunc, compare: np.ufunc)
     return map_groups(postings, ["bucket"], answer, _ANSWERS)
 
 
+def in_turn(first: DataFrame, second: DataFrame, space: KeySpace) -> DataFrame:
+    """The answers to two sets of postings as one, in which a block finds all of the first before the second."""
+    return first.unionByName(second.withColumn("bucket", F.col("bucket") + space.buckets))
+
+
 def sum_by_key(postings: DataFrame, space: KeySpace, least: int = 1) -> DataFrame:
     """A table, in one row for each bucket, of the keys whose values add up to ``least`` or more, with those sums."""
 

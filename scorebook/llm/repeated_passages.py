@@ -1,135 +1,176 @@
 """Removing passages that an earlier document already holds, by content-defined chunking.
 
-A gear hash rolls over the bytes of each text. The text is cut before every word at which the hash
-is lower than at the two words on either side, which gives chunks of five words on average. A cut
-depends only on the text around it, so an insertion moves no cut beyond its own neighbourhood.
-
-Chunks are compared by digest. One is *repeated* if a document with a lower id has it too, and a
-stretch of repeated chunks goes if it has at least ``least_words`` words. So the first copy of a passage
-stays, as do stock phrases and what a text repeats only of itself. About six words at either end of a
-passage share a chunk with the text around it and stay as well; the default allows for that and
-finds passages of 50 words. One word said over and over gives no cut, so such a run is a single chunk.
+1. A gear hash rolls over the bytes of each text's words, without case and punctuation. The text is cut
+   after every word at which the hash is the lowest of some run of ``longest`` words. A cut depends only
+   on the words around it, so an insertion moves no cut beyond its own neighbourhood.
+2. Chunks are compared by digest over the whole corpus. One is *shared* if two rows have it. As no chunk
+   of a passage exceeds ``longest`` words, the middle of every repeated passage consists of shared chunks.
+3. Shared chunks in a row may still stem from different documents, all the more in a large corpus, and a passage
+   seldom ends at a cut. So the windows of ``least_words`` words around them are verified by digests of their own.
+
+A word goes, with the marks and spaces after it, exactly if it lies in ``least_words`` consecutive words that
+a document with a lower id has too. So the first copy of a passage stays, as do stock phrases and what a
+text repeats only of itself. In scripts without spaces, each character counts as a word.
 
 Rows with equal ids do not count as earlier than each other, and null ids come last. Null and empty
-texts are left as they are. Texts of any length are chunked in full.
+texts, and those without words, are left as they are. Texts of any length are chunked in full.
 Other columns, of any name, are ignored by the report and kept by the removal. No rows give no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from scorebook.llm.arrays import GOLDEN, flat_bytes, hash_spans, owners, run_bounds, scramble, segment_sums
+from scorebook.llm.arrays import GOLDEN, bounds_of, distinct_pairs, hash_spans, run_bounds, scramble
 from scorebook.llm.documents import SPANS, Spans, keeps_columns, texts_of
-from scorebook.llm.key_tables import Blocks, KeySpace, compare_with_totals
+from scorebook.llm.key_tables import Blocks, KeySpace, compare_with_totals, in_turn
 from scorebook.llm.tasks import Columns
+from scorebook.llm.words import Words
 
-LEAST_WORDS = 25
+LEAST_WORDS = 50
 
 # The hash has this many bits, and so forgets a byte after as many steps.
-_WINDOW = 16
+_HASH_BITS = 16
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 
-# The words on either side that a cut must beat.
-_HORIZON = 2
-
-# From this first byte on, UTF-8 holds scripts that are written without spaces. Each such character counts as a word.
-_IDEOGRAPHS = 0xE3
-
+# The most words that the hash remembers, since each has a letter and a separator.
+_REMEMBERED_WORDS = _HASH_BITS // 2
 
-class Chunks(NamedTuple):
-    """The chunks of a batch of texts: whose each is, where it lies there in bytes, its words and its digest."""
-
-    texts: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    words: np.ndarray
-    digests: np.ndarray
+_LAST_ID = 2**63 - 1
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The value of ``hash = 2 * hash + gear[byte]`` after each byte, by doubling the stretch that it covers."""
     hashes, reach = _GEAR[data], 1
-    while reach < _WINDOW:
+    while reach < _HASH_BITS:
         hashes[reach:] += hashes[:-reach] << reach
         reach *= 2
     return hashes
 
 
-def chunk(texts: pa.Array) -> Chunks:
-    """Cut each text into chunks that cover it from its first word on."""
-    # Spaces before every text keep the hash from remembering the previous one.
-    data, bounds = flat_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " " * _WINDOW))
-    blank = data <= ord(" ")
-    word_starts = np.flatnonzero(blank[:-1] & ~blank[1:] | (data[1:] >= _IDEOGRAPHS)) + 1
-    owner = owners(np.searchsorted(word_starts, bounds))
-    hashes = gear_hashes(data)[word_starts - 1]
+def _window_starts(words: Words, size: int) -> np.ndarray:
+    """For each word, whether its text has ``size`` words from it on."""
+    return words.places() + size <= np.repeat(words.counts, words.counts)
 
-    lowest = np.ones(len(hashes), bool)
-    for step in range(1, _HORIZON + 1):
-        apart = owner[step:] != owner[:-step]
-        lowest[step:] &= apart | (hashes[step:] < hashes[:-step])
-        lowest[:-step] &= apart | (hashes[:-step] <= hashes[step:])
-    lowest[run_bounds(owner)[:-1]] = True
 
-    cuts = np.flatnonzero(lowest)
-    starts, owner = word_starts[cuts], owner[cuts]
-    ends = np.minimum(np.append(starts, len(data))[1:], bounds[owner + 1])
-    origins = bounds[owner] + _WINDOW
-    words = np.diff(cuts, append=len(lowest))
-    return Chunks(owner, starts - origins, ends - origins, words, hash_spans(data, starts, ends))
+def _over_windows(values: np.ndarray, size: int, combine: Callable) -> np.ndarray:
+    """Combine every ``size`` consecutive values, by doubling. The two parts of the last step may overlap."""
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
 
 
-class _ChunkedBlock:
-    """A block's chunks, with the lowest id that has each digest within the block."""
-
-    def __init__(self, space: KeySpace, block: pa.RecordBatch) -> None:
-        self._rows = block.num_rows
-        self._chunks = chunk(block["text"])
-        self._ids = block["doc_id"].cast(pa.int64()).fill_null(2**63 - 1).to_numpy()[self._chunks.texts]
-        self.keys, self._key_numbers = np.unique(space.keys(self._chunks.digests), return_inverse=True)
-        self.first_ids = np.full(len(self.keys), 2**63 - 1)
-        np.minimum.at(self.first_ids, self._key_numbers, self._ids)
+@dataclass(frozen=True)
+class Chunker:
+    """Cuts texts so finely that any two with a common passage of ``least_words`` words have common chunks."""
+
+    least_words: int = LEAST_WORDS
 
-    def repeats(self, earlier_elsewhere: np.ndarray, least_words: int) -> Spans:
-        """The stretches to remove, given for each key whether another block has it under a lower id."""
-        chunks = self._chunks
-        repeated = (earlier_elsewhere[self._key_numbers] > 0) | (self.first_ids[self._key_numbers] < self._ids)
-        stretches = run_bounds(chunks.texts, repeated)
-        long = repeated[stretches[:-1]] & (segment_sums(chunks.words, stretches) >= least_words)
-        firsts, lasts = stretches[:-1][long], stretches[1:][long] - 1
-        bounds = np.searchsorted(chunks.texts[firsts], np.arange(self._rows + 1))
-        return Spans(chunks.starts[firsts], chunks.ends[lasts], bounds)
+    def __post_init__(self) -> None:
+        if self.least_words <= _REMEMBERED_WORDS:
+            raise ValueError(f"a passage must have more than {_REMEMBERED_WORDS} words")
 
+    @property
+    def longest(self) -> int:
+        """The most words of any chunk but a text's first. On average a chunk has about half as many."""
+        return max((self.least_words - _REMEMBERED_WORDS) // 5, 1)
 
-def _first_holders(space: KeySpace, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    chunked = _ChunkedBlock(space, block)
-    return chunked.keys, chunked.first_ids
+    @property
+    def middle(self) -> range:
+        """The places in a passage whose chunks are the same whatever stands around the passage."""
+        margin = 2 * (self.longest - 1)
+        return range(_REMEMBERED_WORDS + margin, self.least_words - margin)
+
+    def cut(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of the chunks among the words, and their digests. No chunk spans two texts."""
+        data, byte_bounds = words.separated()
+        hashes = gear_hashes(data)[byte_bounds[1:] - 1]
+        lowest = _over_windows(hashes, self.longest, np.minimum)
+        # Leaving out a text's first words keeps its cuts independent of the text before it.
+        runs = (_window_starts(words, self.longest) & (words.places() >= _REMEMBERED_WORDS - 1))[: len(lowest)]
+        cuts = np.zeros(len(hashes) + 1, bool)
+        cuts[words.bounds] = True
+        for step in range(self.longest):
+            cuts[step + 1 :][: len(lowest)] |= runs & (hashes[step:][: len(lowest)] == lowest)
+        bounds = np.flatnonzero(cuts)
+        return bounds, hash_spans(data, byte_bounds[bounds[:-1]], byte_bounds[bounds[1:]])
+
+
+class _ChunkedBlock:
+    """A block's chunks, with the number of its rows that hold each digest."""
+
+    def __init__(self, space: KeySpace, chunker: Chunker, block: pa.RecordBatch) -> None:
+        self.words = Words(block["text"], split_ideographs=True)
+        self._bounds, digests = chunker.cut(self.words)
+        self.keys, self._key_numbers = np.unique(space.keys(digests), return_inverse=True)
+        self.holders = np.bincount(distinct_pairs(self._key_numbers, self.words.texts()[self._bounds[:-1]])[0])
+
+    def shared_words(self, held_elsewhere: np.ndarray) -> np.ndarray:
+        """Whether each word lies in a shared chunk, given for each key whether another block has it."""
+        return np.repeat((self.holders + held_elsewhere > 1)[self._key_numbers], np.diff(self._bounds))
+
+
+class _Suspects:
+    """The windows of a block whose middle is all shared chunks, with the lowest id that has each within the block."""
+
+    def __init__(self, space: KeySpace, chunker: Chunker, block: pa.RecordBatch, answers: np.ndarray) -> None:
+        chunked = _ChunkedBlock(space, chunker, block)
+        held_elsewhere, self._earlier_elsewhere = np.split(answers, [len(chunked.keys)])
+        self._words, self._size, middle = chunked.words, chunker.least_words, chunker.middle
+        shared_before = bounds_of(chunked.shared_words(held_elsewhere))
+        starts = np.flatnonzero(_window_starts(self._words, self._size))
+        self._starts = starts[shared_before[starts + middle.stop] - shared_before[starts + middle.start] == len(middle)]
+        self._texts = self._words.texts()[self._starts]
+        self._ids = block["doc_id"].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()[self._texts]
+
+        digests = _over_windows(self._words.hashes(), self._size, lambda left, right: scramble(left * GOLDEN + right))
+        self.keys, self._key_numbers = np.unique(space.keys(digests[self._starts]), return_inverse=True)
+        self.first_ids = np.full(len(self.keys), _LAST_ID)
+        np.minimum.at(self.first_ids, self._key_numbers, self._ids)
+
+    def repeats(self) -> Spans:
+        """The stretches to remove, once the answers also say which windows another block has under a lower id."""
+        repeated = (self._earlier_elsewhere[self._key_numbers] > 0) | (self.first_ids[self._key_numbers] < self._ids)
+        starts, texts = self._starts[repeated], self._texts[repeated]
+        stretches = run_bounds(texts, np.cumsum(np.diff(starts, prepend=0) > self._size))
+        texts, firsts, ends = texts[stretches[:-1]], starts[stretches[:-1]], starts[stretches[1:] - 1] + self._size
+        bounds = np.searchsorted(texts, np.arange(len(self._words.bounds)))
+        return Spans(self._words.breaks(texts, firsts), self._words.breaks(texts, ends), bounds)
 
 
 def _with_repeats(
     docs: DataFrame,
-    least_words: int,
-    block_bytes: int,
+    chunker: Chunker,
+    block_bytes: int | None,
     work: Callable[[pa.RecordBatch, Spans], Columns],
     schema: str | StructType,
 ) -> DataFrame:
     blocks = Blocks(docs, block_bytes)
     space = KeySpace(blocks.count)
 
-    def finish(block: pa.RecordBatch, earlier_elsewhere: np.ndarray) -> Columns:
-        return work(block, _ChunkedBlock(space, block).repeats(earlier_elsewhere, least_words))
+    def count_holders(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        chunked = _ChunkedBlock(space, chunker, block)
+        return chunked.keys, chunked.holders
 
-    earlier = compare_with_totals(blocks.postings(space, partial(_first_holders, space)), np.minimum, np.less)
-    return blocks.with_answers(earlier, finish, schema)
+    def first_holders(block: pa.RecordBatch, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        suspects = _Suspects(space, chunker, block, answers)
+        return suspects.keys, suspects.first_ids
+
+    def finish(block: pa.RecordBatch, answers: np.ndarray) -> Columns:
+        return work(block, _Suspects(space, chunker, block, answers).repeats())
+
+    shared = compare_with_totals(blocks.postings(space, count_holders), np.add, np.greater)
+    earlier = compare_with_totals(blocks.postings(space, first_holders, shared), np.minimum, np.less)
+    return blocks.with_answers(in_turn(shared, earlier, space), finish, schema)
 
 
 def find_repeated_passages(
@@ -141,7 +182,7 @@ def find_repeated_passages(
         return block["doc_id"], spans.cut_from(block)["text"], spans.sizes(), spans.column()
 
     schema = f"doc_id bigint, text string, n_removed_bytes bigint, removed_spans {SPANS}"
-    return _with_repeats(texts_of(docs), least_words, block_bytes, report, schema)
+    return _with_repeats(texts_of(docs), Chunker(least_words), block_bytes, report, schema)
 
 
 @keeps_columns
@@ -149,4 +190,8 @@ def remove_repeated_passages(
     docs: DataFrame, least_words: int = LEAST_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """All rows, with repeated passages cut out of their texts. A whole copy is left with an empty text."""
-    return _with_repeats(docs, least_words, block_bytes, lambda rows, spans: spans.cut_from(rows).columns, docs.schema)
+
+    def remove(block: pa.RecordBatch, spans: Spans) -> Columns:
+        return spans.cut_from(block).columns
+
+    return _with_repeats(docs, Chunker(least_words), block_bytes, remove, docs.schema)

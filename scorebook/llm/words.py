@@ -14,9 +14,12 @@ from scorebook.llm.arrays import GOLDEN, binary_column, bounds_of, flat_bytes, h
 # Maps the bytes of words to their lower case, and all other bytes to zero.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
+# From this first byte on, UTF-8 holds the scripts that are written without spaces.
+_IDEOGRAPHS = 0xE3
+
 
 class Words:
-    """The words of a column of texts.
+    """The words of a column of texts. With ``split_ideographs``, each character of such a script begins a new word.
 
     Attributes:
         data: The bytes of all texts, each followed by a line feed.
@@ -26,11 +29,14 @@ class Words:
         counts: The number of words of each text.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, split_ideographs: bool = False) -> None:
         lines = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
         self.data, byte_bounds = flat_bytes(lines)
         self._folded = np.frombuffer(self.data.tobytes().translate(_FOLD), np.uint8)
         edges = np.flatnonzero(np.diff(self._folded != 0, prepend=False))
+        if split_ideographs:
+            inner = np.flatnonzero((self._folded[1:] >= _IDEOGRAPHS) & (self._folded[:-1] != 0)).repeat(2) + 1
+            edges = np.insert(edges, np.searchsorted(edges, inner), inner)
         self.text_starts = byte_bounds[:-1]
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, byte_bounds)
@@ -49,6 +55,27 @@ class Words:
         letters = self._folded[self._folded != 0]
         return binary_column(letters, bounds_of(self.ends - self.starts)).view(pa.string())
 
+    def separated(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words, each followed by a zero, and the bounds of each word among them."""
+        bounds = bounds_of(self.ends - self.starts + 1)
+        letters = np.ones(bounds[-1], bool)
+        letters[bounds[1:] - 1] = False
+        data = np.zeros(bounds[-1], np.uint8)
+        data[letters] = self._folded[self._folded != 0]
+        return data, bounds
+
+    def breaks(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The byte at which to part each text before the given word, which may also be the bound after its last.
+
+        That is after the last space since the word before, so that opening and closing marks stay with their words.
+        """
+        previous_ends, starts = np.append(0, self.ends)[words], np.append(self.starts, len(self.data))[words]
+        after_spaces = np.append(0, np.flatnonzero(self.data <= ord(" ")) + 1)
+        spaced = after_spaces[np.searchsorted(after_spaces, starts, "right") - 1]
+        inside = np.where(spaced > previous_ends, spaced, starts) - self.text_starts[texts]
+        lengths = np.diff(self.text_starts, append=len(self.data))[texts] - 1
+        return np.select([words == self.bounds[texts], words == self.bounds[texts + 1]], [0, lengths], inside)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return hash_spans(self._folded, self.starts, self.ends)

@@ -1,18 +1,35 @@
 """Content-defined chunking, and what is removed by it."""
 
-from itertools import groupby
+import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from scorebook.llm.repeated_passages import chunk, find_repeated_passages, gear_hashes, remove_repeated_passages
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose, with_clashing_columns
+from scorebook.llm.repeated_passages import Chunker, find_repeated_passages, gear_hashes, remove_repeated_passages
+from scorebook.llm.words import Words
+from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, with_clashing_columns, words_of
 from tests.support.frames import bag
 
 
-def chunks_of(text):
-    found, data = chunk(pa.array([text], pa.string())), (text or "").encode()
-    return [(data[start:end], start, words) for start, end, words in zip(found.starts, found.ends, found.words)]
+def chunks_of(text, chunker=Chunker()):
+    bounds, _ = chunker.cut(Words(pa.array([text], pa.string())))
+    words = words_of(text)
+    return [tuple(words[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+
+def words_left(rows, size):
+    """What remains of each row if every window of it is looked up among all windows of lower ids."""
+    first, remaining = {}, []
+    for doc_id, text in sorted(rows, key=lambda row: np.inf if row[0] is None else row[0]):
+        words, gone = words_of(text), set()
+        for start in range(len(words) - size + 1):
+            if first.setdefault(tuple(words[start : start + size]), doc_id) != doc_id:
+                gone.update(range(start, start + size))
+        remaining.append((doc_id, " ".join(word for place, word in enumerate(words) if place not in gone)))
+    return remaining
 
 
 def test_gear_hash_equals_its_recurrence():
@@ -26,51 +43,75 @@ def test_gear_hash_equals_its_recurrence():
 
 def test_chunks_cover_the_text_and_survive_an_insertion():
     before, after = prose(1, 500), prose(2, 500)
-    original = [content for content, _, _ in chunks_of(f"{before} {after}")]
-    shifted = [content for content, _, _ in chunks_of(f"new start {before} and a few more words {after}")]
-    assert b"".join(original).decode() == f"{before} {after}"
-    assert len({len(content) for content in original}) > 10
+    original = chunks_of(f"{before} {after}")
+    shifted = chunks_of(f"new start {before} and a few more words {after}")
+    assert " ".join(sum(original, ())) == f"{before} {after}"
+    assert len({len(" ".join(content)) for content in original}) > 10
     assert len(set(original) - set(shifted)) <= 6 < len(original) / 20
 
 
-def test_result_equals_a_sequential_pass_over_chunk_contents(spark):
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(9, 80), st.integers(1, 26), st.integers(0, 30), st.integers(0, 30), st.integers())
+def test_the_middle_of_a_passage_is_cut_alike_in_any_surroundings(size, letters, before, after, seed):
+    words = random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz"[:letters], k=before + size + after)
+    chunker = Chunker(size)
+
+    def middle(words, skipped):
+        chunk_of_word = [chunk for chunk in chunks_of(" ".join(words), chunker) for _ in chunk]
+        return [chunk_of_word[skipped + place] for place in chunker.middle]
+
+    assert middle(words, before) == middle(words[before : before + size], 0) != []
+
+
+@pytest.mark.parametrize(("size", "block_bytes"), [(50, None), (20, 20_000)])
+def test_result_equals_a_search_for_every_window(spark, size, block_bytes):
     shared = [prose(f"shared{number}", 20 * number) for number in range(6)]
     rows = [(seed, f"{prose(seed, seed)} {shared[seed % 6]}\n{prose(-seed - 1, 30 - seed)}") for seed in range(30)]
-    rows += [*odd_rows(100), (200, prose("long", 30_000)), (-5, shared[5])]
-    place = {doc_id: np.inf if doc_id is None else doc_id for doc_id, _ in rows}
-    first, expected = {}, []
-    for doc_id, text in sorted(rows, key=lambda row: place[row[0]]):
-        remaining, removed = bytearray((text or "").encode()), 0
-        for repeated, run in groupby(chunks_of(text), lambda each: first.setdefault(each[0], doc_id) != doc_id):
-            contents, starts, words = zip(*run)
-            if repeated and sum(words) >= 25:
-                size = len(b"".join(contents))
-                del remaining[starts[0] - removed : starts[0] - removed + size]
-                removed += size
-        expected.append((doc_id, remaining.decode() if removed else text, removed))
-    found = find_repeated_passages(with_clashing_columns(documents(spark, rows)))
-    assert bag(found.drop("removed_spans")) == bag(expected)
-    assert (200, "", len(prose("long", 30_000))) in expected
-
-
-def test_passages_of_fifty_words_go_and_stock_phrases_stay(spark):
-    passages, phrase = [prose(f"passage{number}", 51) for number in range(200)], prose("phrase", 15)
-    rows = [
-        (2 * number + copy, f"{phrase} {prose(f'a{number}.{copy}', 30)} {passage} {prose(f'b{number}.{copy}', 30)}")
-        for number, passage in enumerate(passages)
-        for copy in range(2)
-    ]
-    texts = dict(remove_repeated_passages(documents(spark, rows)).collect())
-    for doc_id, text in rows:
-        assert (passages[doc_id // 2] in texts[doc_id]) == (doc_id % 2 == 0)
-        assert texts[doc_id].split()[:45] == text.split()[:45] and texts[doc_id].split()[-30:] == text.split()[-30:]
+    rows += [(seed, edited(prose("family", 400), seed, 5)) for seed in range(40, 50)]
+    rows += [(60, "spam " * 70), (61, f"{prose(61, 9)} {'spam ' * 55}"), (62, "a b " * 40), (63, "b a " * 30)]
+    rows += [*odd_rows(100), (200, prose("long", 30_000)), (-5, shared[5]), (-5, shared[5]), (None, shared[4])]
+    found = find_repeated_passages(with_clashing_columns(documents(spark, rows)), size, block_bytes).collect()
+    assert bag((row.doc_id, " ".join(words_of(row.text))) for row in found) == bag(words_left(rows, size))
+    texts = dict(rows)
+    for row in found:
+        if not row.removed_spans:
+            assert (row.doc_id, row.text) in rows and row.n_removed_bytes == 0
+            continue
+        remaining = bytearray(texts[row.doc_id].encode())
+        assert row.n_removed_bytes == len(remaining) - len(row.text.encode())
+        for start, end in reversed(row.removed_spans):
+            del remaining[start:end]
+        assert remaining.decode() == row.text
+    assert (200, "") in [row[:2] for row in found]
+
+
+def test_passages_of_fifty_words_go_whole_and_shorter_ones_stay(spark):
+    rows, expected, phrase = [], [], prose("phrase", 15)
+    for doc_id in range(400):
+        size = 48 + doc_id // 2 % 4
+        before, after = f"{phrase} {prose(f'a{doc_id}', 30)}", prose(f"b{doc_id}", 30)
+        rows.append((doc_id, f"{before} {prose(f'passage{doc_id // 2}', size)} {after}"))
+        expected.append((doc_id, f"{before} {after}") if doc_id % 2 and size >= 50 else rows[-1])
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag(expected)
+
+
+def test_a_text_whose_phrases_all_occur_in_different_documents_stays(spark):
+    words = prose("patchwork", 300).split()
+    rows = [(start, " ".join(words[start : start + 45])) for start in range(0, 300, 5)] + [(999, " ".join(words))]
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag(rows)
+
+
+def test_case_and_punctuation_hide_no_copy_and_marks_stay_with_their_words(spark):
+    passage = prose(1, 60)
+    disguised = passage.upper().replace(" ", ",  ")
+    rows = [(1, passage), (2, f'Start: "{disguised}." (End)')]
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag([rows[0], (2, "Start: (End)")])
 
 
 def test_text_without_spaces(spark):
     passage = "".join(chr(0x4E00 + number * 37 % 5000) for number in range(200))
     rows = [(1, passage), (2, f"はじめ{passage}おわり")]
-    texts = dict(remove_repeated_passages(documents(spark, rows)).collect())
-    assert texts[1] == passage and len(texts[2]) < 40
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag([rows[0], (2, "はじめおわり")])
 
 
 def test_columns_are_kept_and_lengths_follow_the_text(spark):
@@ -81,5 +122,10 @@ def test_columns_are_kept_and_lengths_follow_the_text(spark):
     assert bag(result) == bag((*row, *["kept"] * len(CLASHING)) for row in [(1, text, None), (2, "", 0), (3, None, 5)])
 
 
+def test_passages_too_short_for_the_hash_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 8 words"):
+        find_repeated_passages(documents(spark, []), least_words=8)
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
