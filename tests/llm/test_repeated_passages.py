@@ -50,6 +50,16 @@ def test_chunks_cover_the_text_and_survive_an_insertion():
     assert len(set(original) - set(shifted)) <= 6 < len(original) / 20
 
 
+def test_chunks_do_not_depend_on_the_other_texts_of_a_batch():
+    def digests(texts):
+        return Chunker().cut(Words(pa.array(texts, pa.string()), split_ideographs=True))[1].tolist()
+
+    texts = [" ".join(random.Random(size).choices("abcdef漢字", k=size)) for size in range(60)]
+    texts += [text for _, text in odd_rows(0)]
+    for batch in (texts, texts[::-1]):
+        assert digests(batch) == [digest for text in batch for digest in digests([text])]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.integers(9, 80), st.integers(1, 26), st.integers(0, 30), st.integers(0, 30), st.integers())
 def test_the_middle_of_a_passage_is_cut_alike_in_any_surroundings(size, letters, before, after, seed):
