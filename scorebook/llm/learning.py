@@ -52,19 +52,25 @@ class Calibration:
         intercept, *slopes = self.coefficients
         return _logistic(intercept + sum(slope * values for slope, values in zip(slopes, features, strict=True)))
 
-    def refitted(self, features: Sequence[np.ndarray], labels: np.ndarray, stiffness: float) -> Calibration:
-        """The likeliest curve for the examples under a Gaussian prior around this one, or this one without any."""
+    def refitted(
+        self, features: Sequence[np.ndarray], labels: np.ndarray, stiffness: float, weights: np.ndarray | float = 1.0
+    ) -> Calibration:
+        """The likeliest curve for the examples under a Gaussian prior around this one, or this one without any.
+
+        ``weights`` say how much each example counts.
+        """
         design = np.column_stack([np.ones(len(labels)), *features])
         prior = current = np.array(self.coefficients, float)
 
         def loss(coefficients: np.ndarray) -> float:
             odds = design @ coefficients
-            return np.sum(np.logaddexp(0, odds) - labels * odds) + stiffness / 2 * np.sum((coefficients - prior) ** 2)
+            misfit = np.sum(weights * (np.logaddexp(0, odds) - labels * odds))
+            return misfit + stiffness / 2 * np.sum((coefficients - prior) ** 2)
 
         for _ in range(_NEWTON_STEPS):
             chances = _logistic(design @ current)
-            gradient = design.T @ (chances - labels) + stiffness * (current - prior)
-            curvature = (design.T * (chances * (1 - chances))) @ design + stiffness * np.eye(len(prior))
+            gradient = design.T @ (weights * (chances - labels)) + stiffness * (current - prior)
+            curvature = (design.T * (weights * chances * (1 - chances))) @ design + stiffness * np.eye(len(prior))
             step = np.linalg.solve(curvature, gradient)
             while loss(current - step) > loss(current):
                 step /= 2

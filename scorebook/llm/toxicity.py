@@ -3,6 +3,7 @@
 A lexicon gives each word its class and scales the weight of the arcs that read it. It starts from
 English cues and learns further insults, in any language, from labelled documents. The weights of all
 matched clauses of a text are its *evidence*, which a fitted curve turns into a probability.
+In learning, near copies with the same label together count as one example.
 
 Every row is scored on its own and in full, whatever its id and length, and no document is shuffled for
 it. A null or empty text has no evidence. Without examples, the cues and a default curve apply.
@@ -20,13 +21,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.abuse_grammar import CUES, REACH, Symbol, grammar
 from scorebook.llm.arrays import distinct_pairs, run_bounds
 from scorebook.llm.documents import keeps_columns, texts_of
 from scorebook.llm.learning import Calibration, labelled_sample
+from scorebook.llm.near_duplicates import Similarity, near_duplicate_classes
+from scorebook.llm.storage import stored
 from scorebook.llm.tasks import Columns, map_batches
 from scorebook.llm.words import Words
 
@@ -40,6 +43,10 @@ _LEAST_SURPRISE = 9.0
 # The share of the blame for its toxic examples that a word must bear on average.
 _LEAST_BLAME = 0.04
 
+# Texts that share half their shingles are no independent witnesses for a word. All shingles weigh about alike,
+# or else a family of short texts would fall apart as it grows and what it shares comes to weigh less than its edits.
+_FAMILY = Similarity(threshold=0.5, smoothing=1.0, bands=40, band_samples=3)
+
 # Marks beyond ASCII, which would otherwise count as parts of words, and what stands in for them.
 _PLAIN_MARKS = {"[“”„«»]": '"', "[…。！？]": ".", "[‘’–—¿¡\xa0]": " "}
 
@@ -133,17 +140,32 @@ def _vocabulary(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, *distinct_pairs(encoded.indices.to_numpy(), words.texts())
 
 
+def _weighted_by_family(examples: DataFrame) -> DataFrame:
+    """All examples, each with a ``weight``. Those of a family of near copies add up to 1 for each of its labels."""
+    named = examples.withColumn("doc_id", F.xxhash64("text"))
+    members = stored(near_duplicate_classes(named, _FAMILY).join(named.drop("text"), "doc_id"))
+    families = members.groupBy("class_id", "label").agg((1 / F.count("*")).alias("weight"))
+    weights = stored(members.join(F.broadcast(families), ["class_id", "label"]).select("doc_id", "weight"))
+    return named.join(F.broadcast(weights), "doc_id").drop("doc_id")
+
+
+def _total(values: Column | str) -> Column:
+    # Rounding hides the order in which the examples were added up.
+    return F.round(F.coalesce(F.sum(values), F.lit(0.0)), 9)
+
+
 def _suspects(examples: DataFrame, most_terms: int) -> pa.Table:
     """The words that toxic examples hold more often than chance explains, with their ``surprise`` and ``weight``."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         vocabulary, numbers, texts = _vocabulary(batch["text"])
-        return vocabulary, np.bincount(numbers), np.bincount(numbers, batch["label"].to_numpy()[texts])
+        weights, labels = batch["weight"].to_numpy()[texts], batch["label"].to_numpy()[texts]
+        return vocabulary, np.bincount(numbers, weights), np.bincount(numbers, weights * labels)
 
-    total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    total, toxic = examples.select(_total("weight"), _total(F.col("weight") * F.col("label"))).first()
     usual = (toxic + 1) / (total + 2)
-    counts = map_batches(examples, count, "word string, texts bigint, toxic bigint")
-    counts = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = map_batches(examples, count, "word string, texts double, toxic double")
+    counts = counts.groupBy("word").agg(_total("texts").alias("texts"), _total("toxic").alias("toxic"))
     share = F.col("toxic") / F.col("texts")
     divergence = share * F.ln(share / usual) + F.coalesce((1 - share) * F.ln((1 - share) / (1 - usual)), F.lit(0))
     excess = (F.col("toxic") - usual * F.col("texts")) / ((1 - usual) * (F.col("texts") + 1))
@@ -157,7 +179,7 @@ def _suspects(examples: DataFrame, most_terms: int) -> pa.Table:
 def _learn_insults(examples: DataFrame, most_terms: int) -> dict[str, float]:
     """The suspects that explain their toxic examples.
 
-    All rare words of a toxic text with many near copies look guilty. So each toxic example divides its
+    All rare words of a passage that several toxic texts quote look guilty. So each toxic example divides its
     blame among the suspects in it, and those that only ever appear in a crowd are let go.
     """
     suspects = _suspects(examples, most_terms)
@@ -167,10 +189,11 @@ def _learn_insults(examples: DataFrame, most_terms: int) -> dict[str, float]:
         vocabulary, numbers, texts = _vocabulary(batch["text"])
         found = pc.index_in(vocabulary, names).fill_null(-1).to_numpy()[numbers]
         found, texts = found[found >= 0], texts[found >= 0]
-        return found, surprise[found] / np.bincount(texts, surprise[found])[texts]
+        return found, surprise[found] / np.bincount(texts, surprise[found])[texts], batch["weight"].to_numpy()[texts]
 
-    blamed = map_batches(examples.where("label = 1"), blame, "suspect int, blame double")
-    guilty = blamed.groupBy("suspect").agg(F.avg("blame").alias("blame")).where(F.col("blame") >= _LEAST_BLAME)
+    blamed = map_batches(examples.where("label = 1"), blame, "suspect int, blame double, weight double")
+    average = _total(F.col("blame") * F.col("weight")) / _total("weight")
+    guilty = blamed.groupBy("suspect").agg(average.alias("blame")).where(F.col("blame") >= _LEAST_BLAME)
     return {row["word"]: row["weight"] for row in suspects.take(guilty.toArrow()["suspect"]).to_pylist()}
 
 
@@ -182,15 +205,15 @@ def fit_toxicity(
     most_terms: int = MOST_TERMS,
 ) -> ToxicityModel:
     """Learn at most ``most_terms`` insults, and the curve, from at most ``most_examples`` labelled documents."""
-    examples = labelled_sample(docs, labels, column, most_examples)
+    examples = _weighted_by_family(labelled_sample(docs, labels, column, most_examples))
     model = ToxicityModel(_learn_insults(examples, most_terms))
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        return *model.match(batch["text"]).features(), batch["label"]
+        return *model.match(batch["text"]).features(), batch["label"], batch["weight"]
 
-    measured = map_batches(examples, measure, "amount double, density double, label int").toArrow()
-    *features, truth = (values.to_numpy() for values in measured.columns)
-    return replace(model, calibration=model.calibration.refitted(features, truth, stiffness=1.0))
+    measured = map_batches(examples, measure, "amount double, density double, label int, weight double").toArrow()
+    *features, truth, weights = (values.to_numpy() for values in measured.columns)
+    return replace(model, calibration=model.calibration.refitted(features, truth, stiffness=1.0, weights=weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -72,6 +72,23 @@ def test_learns_new_insults_and_not_the_words_of_a_much_copied_text(spark):
     assert all((row.score >= 0.5) == (row.doc_id % 7 == 0) for row in held_out)
 
 
+@pytest.mark.parametrize(("length", "changes"), [(300, 1), (80, 2)], ids=["close", "loose"])
+def test_a_toxic_family_of_ordinary_words_counts_as_one_example(spark, length, changes):
+    # The insults are made up. The family holds one of them, and a third of the labelled rows.
+    insults = ["grobnik", "snarvel", "plütz"]
+    rows = [(n, prose(n, 80, 2000) + f" {insults[n % 3]}" * (n % 7 == 0)) for n in range(700)]
+    family = prose("family", length, 2000)
+    copies = [(1001 + 7 * copy, f"{edited(family, copy, changes)} grobnik") for copy in range(250)]
+    docs = documents(spark, rows + copies)
+    labels = [(doc_id, int(doc_id % 7 == 0)) for doc_id, _ in rows[:500] + copies]
+    model, with_one_copy = (fit_toxicity(docs, tuples(spark, LABELS, known)) for known in (labels, labels[:501]))
+    assert set(model.insults) == set(insults)
+    assert model.insults == pytest.approx(with_one_copy.insults)
+    assert model.calibration.coefficients == pytest.approx(with_one_copy.calibration.coefficients, abs=1e-3)
+    held_out = score_toxicity(docs.where("doc_id BETWEEN 500 AND 699"), model).collect()
+    assert all((row.score >= 0.5) == (row.doc_id % 7 == 0) for row in held_out)
+
+
 def test_odd_rows_are_scored_in_full_and_keep_their_columns(spark):
     clean = odd_rows(10)
     docs = with_clashing_columns(documents(spark, [*clean, (1, prose(1, 30_000) + ". You stupid idiot" * 3)]))
