@@ -4,6 +4,10 @@ Every source is a queue of its documents' tokens in order of ``doc_id``, and :mo
 draws on the queues in rotation. Documents are cut wherever a turn or a window ends, so only the last
 window has room left. Each text is shuffled and tokenized once, a large source is spread over many
 tasks, and only the number of tokens of each queue in each partition is collected.
+
+Without given weights every source has its own target and deficit, however many there are. Those beyond
+the ``OWN_QUEUES`` largest take turns in a second rotation, whose stream is one queue of the first.
+That costs two more shuffles of their tokens, and nothing is collected for each of them.
 """
 
 from __future__ import annotations
@@ -25,13 +29,18 @@ from scorebook.llm.mixture import Rotation
 from scorebook.llm.storage import stored
 from scorebook.llm.tasks import Columns, map_partitions
 from scorebook.llm.tokens import ID_TYPE, Vocabulary
+from scorebook.operators.joins import join_null_safe
 
 WINDOW = 2048
 
-# Without given weights, this many sources get a queue of their own. A window could hardly show more.
+# Without given weights, this many sources get a queue in the first rotation, which every task holds in memory.
 OWN_QUEUES = 255
 
 _QUEUED = "doc_id bigint, source string, part int, queue int, place bigint, n_tokens bigint, id_bytes int, ids binary"
+_STRETCHES = (
+    "doc_id bigint, source string, turn bigint, place bigint, start bigint, n_tokens bigint, doc_tokens bigint, "
+    "ids binary"
+)
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "ids binary"
@@ -51,7 +60,7 @@ def _enqueue(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _cut(rotation: Rotation, window: int, docs: pa.RecordBatch, firsts: np.ndarray) -> Columns:
-    """Cut documents, whose tokens lie in their queues from ``firsts`` on, at the ends of turns and of windows."""
+    """Cut stretches of documents, which lie in their queues from ``firsts`` on, at the ends of turns and windows."""
     queues, sizes = docs["queue"].to_numpy(), docs["n_tokens"].to_numpy()
     first_turns = rotation.turn_of(queues, firsts)
     turn_counts = rotation.turn_of(queues, firsts + sizes - 1) - first_turns + 1
@@ -76,13 +85,69 @@ def _cut(rotation: Rotation, window: int, docs: pa.RecordBatch, firsts: np.ndarr
     ids = flat_bytes(docs["ids"], f"<u{docs['id_bytes'][0].as_py()}")[0].astype(ID_TYPE)
     names = docs["doc_id"].take(doc), docs["source"].take(doc)
     seats = np.divmod(positions[turn] + skipped, window)
-    starts = begins[turn] + skipped - firsts[doc]
-    return *names, starts, lengths, sizes[doc], *seats, binary_column(ids, bounds_of(lengths))
+    starts = begins[turn] + skipped - firsts[doc] + docs["start"].to_numpy()[doc]
+    return *names, starts, lengths, docs["doc_tokens"].take(doc), *seats, binary_column(ids, bounds_of(lengths))
 
 
-def _commonest_sources(docs: DataFrame) -> list[str]:
-    counts = docs.where("source IS NOT NULL").groupBy("source").count()
-    return [source for source, _ in counts.orderBy(F.desc("count"), "source").take(OWN_QUEUES)]
+def _largest_sources(docs: DataFrame, count: int) -> list[str | None]:
+    """So many sources in falling order of their bytes, with one more for each end id. Null comes last."""
+    sizes = docs.groupBy("source").agg(F.expr("sum(coalesce(octet_length(text), 0) + 1L) AS size"))
+    return [source for source, _ in sizes.orderBy(F.isnull("source"), F.desc("size"), "source").take(count)]
+
+
+def _measure(queued: DataFrame, queues: int) -> tuple[list[int], dict[tuple[int, int], int]]:
+    """The tokens of each queue, and for each partition and queue what turns a ``place`` into one in the queue."""
+    sizes, in_part, shifts = [0] * queues, Counter(), {}
+    for part, number, tokens in sorted(queued.groupBy("part", "queue").agg(F.sum("n_tokens")).collect()):
+        shifts[part, number] = sizes[number] - in_part[part]
+        sizes[number] += tokens
+        in_part[part] += tokens
+    return sizes, shifts
+
+
+def _split_by_turn(turn_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Cut documents into what their source sends in each turn, when each credits it an equal part of its tokens."""
+    for batch in batches:
+        id_bytes = batch["id_bytes"].to_numpy()
+        for width in np.unique(id_bytes):
+            docs = batch.filter(id_bytes == width)
+            ids, bounds = flat_bytes(docs["ids"], f"<u{width}")
+            doc, starts = owners(bounds), ranges(0, np.diff(bounds))
+            places, deficits, totals = (docs[name].to_numpy()[doc] for name in ("place", "deficit", "source_tokens"))
+            places += starts
+            turns = np.ceil((places + 1 - deficits) * turn_count / totals).astype(np.int64) - 1
+            runs = run_bounds(doc, turns)
+            heads = runs[:-1]
+            doc_ids, sources, sizes = docs.select(["doc_id", "source", "n_tokens"]).take(doc[heads]).columns
+            stretches = binary_column(ids.astype(ID_TYPE), runs)
+            yield doc_ids, sources, turns[heads], places[heads], starts[heads], np.diff(runs), sizes, stretches
+
+
+def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Add to each stretch of a sorted partition its place among the partition's tokens."""
+    before = 0
+    for batch in batches:
+        bounds = before + bounds_of(batch["n_tokens"].to_numpy())
+        yield *batch.columns, bounds[:-1]
+        before = bounds[-1]
+
+
+def _rotate_shared(queued: DataFrame, shifts: Mapping[tuple[int, int], int], turn_count: int) -> DataFrame:
+    """Queue 0, whose sources lie one after another, as the stream of a deficit round-robin among them."""
+    shift = constant({str(part): by for (part, queue), by in shifts.items() if queue == 0}, "map<string, bigint>")
+    docs = queued.where("queue = 0").withColumn("place", F.col("place") + shift[F.col("part").cast("string")])
+    sources = docs.groupBy("source").agg(F.min("place").alias("source_place"), F.sum("n_tokens").alias("source_tokens"))
+    # Each source starts with another fraction of a token, or all small ones would wait and then send at once.
+    deficit = F.crc32(F.coalesce("source", F.lit(""))) / 2**32
+    docs = join_null_safe(docs, sources, ["source"])
+    docs = docs.withColumns({"place": F.col("place") - F.col("source_place"), "deficit": deficit})
+
+    order = "turn", "source", "place"
+    stretches = map_partitions(docs, partial(_split_by_turn, turn_count), _STRETCHES)
+    ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order).drop("turn", "place")
+    ordered = ordered.withColumn("part", F.spark_partition_id())
+    lined_up = stored(map_partitions(ordered, _line_up, f"{ordered.schema.toDDL()}, place bigint"))
+    return lined_up.withColumns({"queue": F.lit(0), "id_bytes": F.lit(np.dtype(ID_TYPE).itemsize)})
 
 
 def pack_mixture(
@@ -95,7 +160,7 @@ def pack_mixture(
             rows with null ids come last in their queue. A long text spans as many windows as it needs.
             Other columns, of any name, are ignored, and no rows give no pieces.
         vocabulary: The tokenizer.
-        weights: Positive target proportions of tokens by source. Null and unlisted sources share one queue,
+        weights: Positive target proportions of tokens by source. Null and unlisted sources then count as one,
             whose weight is under the key None, or else is its natural share. The proportions hold while
             all sources last. By default they are those of the corpus, and so hold to the last window.
         window: The tokens in a window.
@@ -107,16 +172,19 @@ def pack_mixture(
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be positive; filter out the sources that are not wanted")
     docs = texts_of(docs, "source").withColumn("source", F.col("source").cast("string"))
-    named = sorted(set(weights) - {None} if weights else _commonest_sources(docs))
+    largest = [] if weights else _largest_sources(docs, OWN_QUEUES + 2)
+    named = sorted(set(weights or largest[:OWN_QUEUES]) - {None})
+    is_shared = len(largest) - len(named) > 1
     queue = F.coalesce(F.array_position(constant(named, "array<string>"), F.col("source")), F.lit(0)).cast("int")
-    ordered = in_sorted_ranges(docs.withColumn("queue", queue), "queue")
+    ordered = in_sorted_ranges(docs.withColumn("queue", queue), "queue", *(["source"] if is_shared else []))
     queued = stored(map_partitions(ordered, partial(_enqueue, vocabulary), _QUEUED))
+    queued = queued.selectExpr("*", "0L AS start", "n_tokens AS doc_tokens")
 
-    sizes, in_part, shifts = [0] * (len(named) + 1), Counter(), {}
-    for part, number, tokens in sorted(queued.groupBy("part", "queue").agg(F.sum("n_tokens")).collect()):
-        shifts[part, number] = sizes[number] - in_part[part]
-        sizes[number] += tokens
-        in_part[part] += tokens
+    sizes, shifts = _measure(queued, len(named) + 1)
+    if is_shared:
+        shared = _rotate_shared(queued, shifts, -(-sum(sizes) // window))
+        shifts |= _measure(shared, 1)[1]
+        queued = queued.where("queue > 0").unionByName(shared)
     targets = sizes
     if named and weights:
         listed = [weights[source] for source in named]

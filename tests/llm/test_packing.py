@@ -1,6 +1,8 @@
 """Packing against a token-by-token deficit round-robin in one process."""
 
 from collections import Counter, deque
+from fractions import Fraction
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -33,6 +35,18 @@ def sequential_stream(rows, ids_of, names, weights, window):
     return stream
 
 
+def shared_stream(rows, ids_of, names, turns):
+    queues = [deque(sequential_stream([row for row in rows if row[2] == n], ids_of, [n], None, 100)) for n in names]
+    shares = [Fraction(len(queue), turns) for queue in queues]
+    deficits = [Fraction(crc32((name or "").encode()), 2**32) for name in names]
+    while any(queues):
+        for number, queue in enumerate(queues):
+            deficits[number] += shares[number]
+            while queue and deficits[number] >= 1:
+                yield queue.popleft()
+                deficits[number] -= 1
+
+
 def packed_stream(pieces, window):
     stream = []
     for piece in pieces.orderBy("sequence_id", "offset").collect():
@@ -60,10 +74,27 @@ def test_every_full_window_has_the_target_proportions(spark, vocabulary):
             assert tokens[window, source] == pytest.approx(256 * tokens[source] / tokens["all"], abs=3)
 
 
-def test_sources_beyond_the_own_queues_share_one(spark, vocabulary, ids_of, monkeypatch):
+def test_sources_beyond_the_own_queues_take_turns_in_one(spark, vocabulary, ids_of, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(packing, "OWN_QUEUES", 1)
-    pieces = pack_mixture(documents(spark, corpus(), SOURCED), vocabulary)
-    assert packed_stream(pieces, 2048) == sequential_stream(corpus(), ids_of, [None, "web"], None, 2048)
+    rows = [*corpus(), (400, prose(400, 90), None), (None, None, "code"), (500, prose(500, 9000), "tome")]
+    first = sequential_stream(rows, ids_of, [None, "tome"], None, 2048)
+    second = shared_stream(rows, ids_of, [None, "books", "code", "web"], -(-len(first) // 2048))
+    pieces = pack_mixture(documents(spark, rows, SOURCED), vocabulary)
+    assert packed_stream(pieces, 2048) == [token if token[0] == 500 else next(second) for token in first]
+    assert set(pieces.select("doc_id", "doc_tokens").collect()) == {(row[0], len(ids_of(row[1]))) for row in rows}
+
+
+def test_each_of_very_many_sources_keeps_to_its_share(spark, vocabulary, ids_of):
+    rows = [*((n, prose(n, 30), f"site{n % 400}") for n in range(800)), (900, prose(900, 9000), "tome")]
+    numbers = {source: number for number, source in enumerate({row[2] for row in rows})}
+    pieces = pack_mixture(documents(spark, rows, SOURCED), vocabulary).collect()
+    tokens = np.zeros((max(piece.sequence_id for piece in pieces) + 1, len(numbers)))
+    for piece in pieces:
+        tokens[piece.sequence_id, numbers[piece.source]] += piece.length
+    assert tokens.sum() == sum(len(ids_of(row[1])) for row in rows)
+    targets = np.outer(tokens.sum(axis=1), tokens.sum(axis=0)) / tokens.sum()
+    # A window may end within a turn, so a source can be off by its share of one turn and its deficit.
+    assert (np.abs((tokens - targets).cumsum(axis=0)) - targets[0]).max() <= 1
 
 
 def test_windows_are_assembled_and_padded(spark, vocabulary, ids_of):
