@@ -65,14 +65,16 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], weights:
     return blocks.withColumns(totals).drop("_block", "_place")
 
 
-def number_copies(rows: DataFrame, key: Sequence[str], most_copies: int) -> DataFrame:
+def number_copies(rows: DataFrame, key: Sequence[str], most_copies: int, tasks: int | None = None) -> DataFrame:
     """Tell identical rows apart by a column ``copy`` that counts from 0 within each ``key``.
 
     If ``most_copies``, the size of the largest group, is more than one task should take, every group
     is first reduced to one row and then unfolded again in lots that go to different tasks.
+    Otherwise whole groups are dealt to ``tasks`` tasks, or to as many as Spark chooses.
     """
     if most_copies <= COPIES_PER_LOT:
-        return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key)) - 1)
+        dealt = rows.repartition(tasks, *key) if tasks else rows
+        return dealt.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key)) - 1)
     values = [name for name in rows.columns if name not in key]
     groups = rows.groupBy(*key).agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in values))
     # Spark loses track of a generator's inputs if it prunes a struct that stands before them, so they come first.

@@ -18,10 +18,13 @@ from scorebook.concurrency import run_together
 from scorebook.functions.cricket import document_date
 from scorebook.operators.constraints import key_report
 from scorebook.operators.numbering import highest, number_copies, number_rows, with_totals_before
+from scorebook.operators.sizing import tasks_for
 from scorebook.plans.documents import (
     complete_delivery_rows,
     complete_player_rows,
     delivery_rows,
+    listed_balls,
+    listed_players,
     player_rows,
     with_match_attributes,
 )
@@ -54,12 +57,14 @@ class Detail:
         quarantine: Where rows with a missing required value are stored.
         flatten: Gives the rows of documents, the complete ones with their ``place`` in their document.
         count: Gives the number of complete rows of a document.
+        size: Gives the number of list elements that a document carries for this table, complete or not.
     """
 
     spec: TableSpec
     quarantine: TableSpec
     flatten: Callable[[DataFrame], DataFrame]
     count: Callable[[], Column]
+    size: Callable[[], Column]
 
     @property
     def match_column(self) -> str:
@@ -68,8 +73,8 @@ class Detail:
         return column
 
 
-PLAYERS = Detail(CLEAN_PLAYERS, REJECTED_PLAYERS, player_rows, complete_player_rows)
-DELIVERIES = Detail(CLEAN_DELIVERIES, REJECTED_DELIVERIES, delivery_rows, complete_delivery_rows)
+PLAYERS = Detail(CLEAN_PLAYERS, REJECTED_PLAYERS, player_rows, complete_player_rows, listed_players)
+DELIVERIES = Detail(CLEAN_DELIVERIES, REJECTED_DELIVERIES, delivery_rows, complete_delivery_rows, listed_balls)
 DETAILS = (PLAYERS, DELIVERIES)
 
 
@@ -85,13 +90,14 @@ def _playing_order() -> list[Column | str]:
 
 
 def _index(documents: DataFrame, details: Sequence[Detail]) -> DataFrame:
-    """Per version: its ``copies``, the complete rows they give in each detail table, and what precedes them."""
+    """Per version: its ``copies``, their ``size``, their complete rows in each detail table, and what precedes them."""
     counts = {"copies": F.lit(1), **{detail.spec.name: detail.count() for detail in details}}
-    tallies = _sort_keys(documents, *(count.alias(name) for name, count in counts.items()))
+    size = sum((detail.size() for detail in details), F.lit(1)).alias("size")
+    tallies = _sort_keys(documents, size, *(count.alias(name) for name, count in counts.items()))
     versions = tallies.groupBy(*_IDENTITY).agg(
         F.max("match_date").alias("match_date"),
         F.max("season_match").alias("season_match"),
-        *(F.sum(name).alias(name) for name in counts),
+        *(F.sum(name).alias(name) for name in ("size", *counts)),
     )
     weights = {f"{name}_before": F.col(name) for name in counts}
     return with_totals_before(versions, _playing_order(), weights).drop("match_date", "season_match")
@@ -103,9 +109,11 @@ def number_documents(documents: DataFrame, details: Sequence[Detail] = (), after
     Numbers follow on ``after``. Every row is a match, so repeated rows and older versions get their own.
     """
     index = _index(documents, details)
-    copies = number_copies(with_match_attributes(documents), _IDENTITY, highest(index, "copies"))
+    most_copies, size = index.selectExpr("coalesce(max(copies), 0)", "coalesce(sum(size), 0)").first()
+    tasks = tasks_for(documents.sparkSession, size)
+    copies = number_copies(with_match_attributes(documents), _IDENTITY, most_copies, tasks)
     # Documents compress so well that their size on disk would invite a broadcast.
-    joined = copies.join(index.hint("merge"), list(_IDENTITY))
+    joined = copies.join(index.drop("size").hint("merge"), list(_IDENTITY))
     return joined.withColumn("match_number", F.col("copies_before") + F.col("copy") + after + 1)
 
 

@@ -121,6 +121,11 @@ def _named_players(squad: Column) -> Column:
     return length_of(F.array_compact(squad["value"]))
 
 
+def listed_players() -> Column:
+    """How many entries the squads of a document have, named or not."""
+    return sum_over(F.map_values("info.players"), length_of)
+
+
 def complete_player_rows() -> Column:
     """How many of a document's :func:`player_rows` have no ``reason``."""
     return _if_present(_year(), sum_over(F.map_entries("info.players"), _named_players))
@@ -154,6 +159,11 @@ def _rows_of_innings(innings: Column) -> Column:
     return _if_present(innings["team"], sum_over(innings["overs"], _rows_of_over))
 
 
+def listed_balls() -> Column:
+    """How many balls a document has, complete or not."""
+    return sum_over("innings", balls_in)
+
+
 def complete_delivery_rows() -> Column:
     """How many of a document's :func:`delivery_rows` have no ``reason``, found without flattening it."""
     return _if_present(_year(), sum_over("innings", _rows_of_innings))
