@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The tables compress so well that a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # A task can then write to a table and its quarantine without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build runs many small, similar stages. These two settings let them share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.joins import join_null_safe
 from scorebook.operators.reshape import conform
 from scorebook.schemas.spec import TableSpec
+from scorebook.settings import default_setting
 from scorebook.sources.files import DRAFT_PREFIX, Journal, Location, draft_folder
 from scorebook.sources.literals import literal_table
 from scorebook.sources.scratch import scratch_path
@@ -31,6 +32,9 @@ REJECTED = "rejected"
 
 _SEGMENT_FOLDER = "segment"
 
+# A task writes to this many folders at once. It sorts its rows by folder only if they need more.
+OPEN_FILES = 32
+
 _WRITE_OPTIONS = {
     # Shredding would store the whole numbers of a field as decimals once any document has a fraction there.
     "spark.sql.variant.inferShreddingSchema": "false",
@@ -202,7 +206,8 @@ class Table:
         seen = Observation()
         nulls = (F.expr(f"count_if({own} AND `{name}` IS NULL) AS `{name}`") for name in self.spec.required)
         observed = rows.observe(seen, F.expr(f"count_if({own}) AS _rows"), *nulls)
-        observed.write.options(**_WRITE_OPTIONS).parquet(draft.path, partitionBy=split_by)
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+            observed.write.options(**_WRITE_OPTIONS).parquet(draft.path, partitionBy=split_by)
         counts = seen.get
         missing = {name: counts[name] for name in self.spec.required if counts[name]}
         if missing:

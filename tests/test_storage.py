@@ -15,7 +15,7 @@ from scorebook.schemas.spec import TableSpec, strings
 from scorebook.sources.csv_folders import read_csv, write_csv
 from scorebook.sources.files import Journal, Location
 from scorebook.sources.scratch import CHECKPOINT_SETTING, cut_lineage, scratch_path, shared_folder
-from scorebook.sources.tables import MissingValuesError
+from scorebook.sources.tables import OPEN_FILES, MissingValuesError
 from tests.support.faults import stopping_before_commit
 from tests.support.frames import bag, tuples
 
@@ -182,3 +182,26 @@ def test_an_export_that_reads_back_short_is_not_published(spark, tmp_path, monke
         export.publish({NOTES: notes(spark, (1, "a"), (2, "b"))})
     with pytest.raises(FileNotFoundError):
         export.folder()
+
+
+def test_a_table_and_its_quarantine_are_written_side_by_side_on_any_session(spark, warehouse, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    session = spark.newSession()
+    session.conf.unset(setting)
+    rows = session.range(10, numPartitions=1).selectExpr("id", "id % 2 = 1 AS rejected")
+    parquet = type(rows.write).parquet
+
+    def recording(*arguments, **options):
+        seen.append(int(session.conf.get(setting)))
+        parquet(*arguments, **options)
+
+    monkeypatch.setattr(type(rows.write), "parquet", recording)
+    assert warehouse.table(NOTES).replace(rows, warehouse.table(BAD_NOTES)) == 5 == warehouse.read(BAD_NOTES).count()
+    assert min(seen) > 2 and session.conf.get(setting, None) is None
+
+
+def test_a_task_can_write_more_segments_than_it_keeps_open(spark, warehouse):
+    table, count = warehouse.table(NOTES), OPEN_FILES + 3
+    table.replace_partitions(spark.range(3 * count, numPartitions=1), F.col("id") % count)
+    assert len(table.segments()) == count
+    assert bag(table.read().select("id")) == bag((id_,) for id_ in range(3 * count))
