@@ -15,6 +15,8 @@ from scorebook.sources.tables import Table
 
 DELIVERIES_BY_SEASON = TableSpec("clean", "deliveries_by_season", MATCH_DELIVERIES.columns, key="delivery_id")
 
+_SEASON_KEY = ["season", *DELIVERY_KEY]
+
 _OVERS_PER_WORD = 5
 _BITS_PER_OVER = 12
 
@@ -31,9 +33,8 @@ def _suspect_matches(deliveries: DataFrame) -> DataFrame:
     return cut_lineage(checked.where("is_suspect").select("match_id").distinct())
 
 
-def _set_apart(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely have no repeat, and the rest. With too many suspects, all rows are the rest."""
-    suspects = _suspect_matches(deliveries)
+def _set_apart(deliveries: DataFrame, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the suspect matches, and the rest. With too many suspects, all rows are the rest."""
     if not fits_in_broadcast(suspects):
         return deliveries.where("false"), deliveries
     suspects = F.broadcast(suspects)
@@ -42,7 +43,7 @@ def _set_apart(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def possible_repeats(deliveries: DataFrame) -> DataFrame:
     """A usually small part of the deliveries that holds every row which repeats, or is repeated by, another."""
-    return _set_apart(deliveries)[1]
+    return _set_apart(deliveries, _suspect_matches(deliveries))[1]
 
 
 def first_arrivals(deliveries: DataFrame) -> DataFrame:
@@ -52,21 +53,28 @@ def first_arrivals(deliveries: DataFrame) -> DataFrame:
 
 def without_repeats(deliveries: DataFrame) -> DataFrame:
     """As :func:`first_arrivals`, for whole tables: repeats are rare, so only suspect matches are shuffled."""
-    sound, doubtful = _set_apart(deliveries)
+    sound, doubtful = _set_apart(deliveries, _suspect_matches(deliveries))
     return sound.unionByName(first_arrivals(doubtful))
 
 
+def _keep_firsts(deliveries: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Drop the rows of ``repeated`` keys but for their ``first_id``. Matches without any are not shuffled."""
+    is_first = "first_id IS NULL OR first_id = delivery_id"
+    if fits_in_broadcast(repeated):
+        return deliveries.join(F.broadcast(repeated), _SEASON_KEY, "left").where(is_first).select(deliveries.columns)
+    sound, doubtful = _set_apart(deliveries, repeated.select("match_id").distinct())
+    return sound.unionByName(doubtful.join(repeated, _SEASON_KEY, "left").where(is_first).select(deliveries.columns))
+
+
 def remove_repeats(table: Table) -> list[int]:
     """Remove repeated rows from a delivery table that is stored by season; return the seasons rewritten.
 
     The search reads only key columns, and the files of seasons without repeats are not touched.
     """
-    key = ["season", *DELIVERY_KEY]
     doubtful = possible_repeats(table.read())
-    copies = doubtful.groupBy(*key).agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("copies"))
+    copies = doubtful.groupBy(*_SEASON_KEY).agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("copies"))
     repeated = interim_table(copies.where("copies > 1"))
     seasons = sorted(season for (season,) in repeated.select("season").distinct().collect())
     if seasons:
-        rows = table.read(str(season) for season in seasons).join(repeated, key, "left")
-        table.replace_partitions(rows.where("first_id IS NULL OR first_id = delivery_id"), "season")
+        table.replace_partitions(_keep_firsts(table.read(map(str, seasons)), repeated), "season")
     return seasons

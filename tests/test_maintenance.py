@@ -15,9 +15,10 @@ from scorebook.plans.star import StarSources, store_star
 from scorebook.plans.summaries import star_by_match
 from scorebook.schemas import inputs, layers, star
 from scorebook.schemas.audit import UNREADABLE_VALUES
+from scorebook.sources.tables import Warehouse
 from tests.support import plain_json
 from tests.support.faults import stopping_before_commit
-from tests.support.frames import assert_equals_sql, bag, database, frame
+from tests.support.frames import assert_equals_sql, bag, database, final_plan, frame
 from tests.support.matches import file_records, match
 
 
@@ -163,3 +164,21 @@ def test_refreshing_an_empty_warehouse_builds_the_star(awkward, awkward_dir, war
     refresh_star(StarSources(matches, awkward.players(), awkward.deliveries()), F.lit(True), warehouse)
     for spec in (star.MATCH_FACT, star.DELIVERY_FACT):
         assert_equals_sql(warehouse.read(spec), database(awkward_dir), definition(spec.name))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 100])
+def test_a_repair_leaves_the_rows_of_sound_matches_unshuffled(spark, tmp_path, monkeypatch, broadcast_bytes):
+    """The smaller limit has room for the one affected match, but not for its repeated keys."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("scorebook.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    position = dict.fromkeys(("season", "innings_no", "over_no", "extra_no", "wicket_no"), 1)
+    balls = [{"match_id": match_id, "ball_no": ball_no} for match_id in (1, 2, 1) for ball_no in range(1, 5)]
+    rows = [position | ball | {"delivery_id": id_} for id_, ball in enumerate(balls)]
+    table = Warehouse(session, str(tmp_path)).table(DELIVERIES_BY_SEASON)
+    write, plans = table.replace_partitions, []
+    write(frame(session, inputs.MATCH_DELIVERIES, rows), "season")
+    monkeypatch.setattr(table, "replace_partitions", lambda kept, by: plans.append(final_plan(kept)) or write(kept, by))
+    assert remove_repeats(table) == [1]
+    assert bag(table.read().select("delivery_id")) == bag((id_,) for id_ in range(8))
+    assert "Exchange" not in plans[0].partition("FileScan")[0]
