@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.reshape import stack, union_all
+from scorebook.operators.sizing import tasks_for
 from scorebook.sources.scratch import interim_table
 
 # The number of pieces that the rows of one group are dealt into.
@@ -134,12 +135,15 @@ def look_up_by_block(
         The rows with an array of the answers to each key, or null if there are none.
     """
     blocks = rows.withColumn("block", F.shiftright(row_id, BLOCK_BITS))
-    asked = interim_table(blocks.select("block", F.explode(F.array(*keys.values())).alias("key")).distinct())
-    resolved = resolve(asked.select("*", "key.*")).repartition("block")
+    uses = blocks.select("block", F.explode(F.array(*keys.values())).alias("key"))
+    asked = interim_table(uses.groupBy("block", "key").count())
+    tasks = tasks_for(rows.sparkSession, (asked.select(F.sum("count")).first()[0] or 0) // len(keys))
+    resolved = resolve(asked.select("block", "key", "key.*")).repartition(tasks, "block")
     entries = resolved.groupBy("block", "key").agg(F.collect_list("answer").alias("answers"))
     maps = entries.groupBy("block").agg(F.expr("map_from_entries(collect_list((key, answers))) AS _answers"))
     answers = {name: F.try_element_at("_answers", key) for name, key in keys.items()}
-    return blocks.join(maps.hint("merge"), "block", "left").withColumns(answers).drop("block", "_answers")
+    joined = blocks.repartition(tasks, "block").join(maps.hint("merge"), "block", "left")
+    return joined.withColumns(answers).drop("block", "_answers")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

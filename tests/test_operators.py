@@ -195,3 +195,12 @@ def test_id_profiles_are_exact(spark):
     full, empty = (TableSpec("test", name, bigints("id")) for name in ("full", "empty"))
     profiles = id_profiles({full: rows, empty: rows.where("false")})
     assert bag(profiles) == bag([("full", len(ids) + 1, len(set(ids)), max(ids)), ("empty", 0, 0, None)])
+
+
+def test_blockwise_lookups_give_a_task_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("scorebook.operators.sizing.ROWS_PER_TASK", 4000)
+    keys = {"found": F.struct((F.col("id") % 3).alias("name"))}
+    found = look_up_by_block(spark.range(160_000), "id", keys, lambda asked: asked.withColumn("answer", F.col("name")))
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count_if(found = array(id % 3))"))
+    _, sizes, answered = zip(*tasks.collect(), strict=True)
+    assert sum(sizes) == sum(answered) == 160_000 and max(sizes) <= 10_000
