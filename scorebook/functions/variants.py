@@ -4,10 +4,15 @@ Spark's own casts are too generous for a hand-fed source (``true`` becomes 1 and
 and its JSON reader lets one bad value blank its neighbours. So a document is typed in two steps: a
 cast to its *outline*, the declared type with a variant at every leaf, and then one strict
 conversion for each leaf. A value that does not fit becomes null and affects nothing else.
+
+That is slow, and most documents do not need it. Where every leaf is already written as its declared
+type, Spark's cast has nothing to be generous about and gives the same result in one step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, LongType, MapType, StringType, StructType
@@ -25,6 +30,9 @@ ANY_ARRAY = "array<boolean>"
 # How Spark describes a JSON integer that needs more than 64 bits.
 _LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
+# A value whose undeclared fields nest deeper than this is converted leaf by leaf.
+_UNDECLARED_DEPTH = 6
+
 
 def outline(kind: DataType) -> str:
     """The SQL type that has the nesting of ``kind`` and a variant at every leaf."""
@@ -44,21 +52,49 @@ def typed(column: str, kind: DataType) -> Column:
     Text takes a string other than a null token, or an integer as its digits. An integer may also
     be written as a string of ASCII digits. A date is a string of the form yyyy-MM-dd.
     """
-    return F.expr(_conversion(column, kind, depth=0))
+    return F.expr(_conversion(column, kind, _leaf_conversion))
+
+
+def typed_variant(column: str, kind: DataType) -> Column:
+    """Convert a variant column to ``kind`` by the rules of :func:`typed`."""
+    is_plain = F.schema_of_variant(F.col(column)).rlike(rf"\A{_plain_schema(kind)}\z")
+    at_once = _conversion(f"try_cast({column} AS {kind.simpleString()})", kind, _without_null_token)
+    return F.when(is_plain, F.expr(at_once)).otherwise(typed(f"try_cast({column} AS {outline(kind)})", kind))
+
+
+def _plain_schema(kind: DataType) -> str:
+    """A pattern for how Spark describes a variant in which every leaf of ``kind`` is absent, null or of its type."""
+    match kind:
+        case StructType():
+            declared = "|".join(f"{field.name}: {_plain_schema(field.dataType)}" for field in kind)
+            nested = "(?:<(?:[^<>`]|" * _UNDECLARED_DEPTH + "(?!)" + ")*+>)" * _UNDECLARED_DEPTH
+            undeclared = rf"(?!(?:{'|'.join(kind.names)}):)\w++: \w++(?:\(\d+,\d+\)|{nested})?+"
+            return f"(?:VOID|OBJECT<(?:(?:{declared}|{undeclared})(?:, |(?=>)))*+>)"
+        case ArrayType():
+            return f"(?:VOID|ARRAY<{_plain_schema(kind.elementType)}>)"
+        case MapType():
+            return rf"(?:VOID|OBJECT<(?:\w++: {_plain_schema(kind.valueType)}(?:, |(?=>)))*+>)"
+        case StringType() | LongType():
+            return f"(?:VOID|{kind.simpleString().upper()})"
+    return "VOID"
+
+
+def _without_null_token(value: str, kind: DataType) -> str:
+    return f"CASE WHEN {value} NOT IN {NULL_TOKENS!r} THEN {value} END" if kind == StringType() else value
 
 
-def _conversion(value: str, kind: DataType, depth: int) -> str:
+def _conversion(value: str, kind: DataType, leaf: Callable[[str, DataType], str], depth: int = 0) -> str:
     """The conversion as SQL text; a whole document has too many leaves to build them one call at a time."""
     item = f"item_{depth}"
     match kind:
         case StructType():
-            fields = (f"'{f.name}', {_conversion(f'{value}.`{f.name}`', f.dataType, depth)}" for f in kind)
+            fields = (f"'{f.name}', {_conversion(f'{value}.`{f.name}`', f.dataType, leaf, depth)}" for f in kind)
             return f"CASE WHEN {value} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
         case ArrayType():
-            return f"transform({value}, {item} -> {_conversion(item, kind.elementType, depth + 1)})"
+            return f"transform({value}, {item} -> {_conversion(item, kind.elementType, leaf, depth + 1)})"
         case MapType():
-            return f"transform_values({value}, (key, {item}) -> {_conversion(item, kind.valueType, depth + 1)})"
-    return _leaf_conversion(value, kind)
+            return f"transform_values({value}, (key, {item}) -> {_conversion(item, kind.valueType, leaf, depth + 1)})"
+    return leaf(value, kind)
 
 
 def _leaf_conversion(value: str, kind: DataType) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from scorebook.functions.lists import length_of
-from scorebook.functions.variants import ANY_ARRAY, ANY_OBJECT, outline, typed
+from scorebook.functions.variants import ANY_ARRAY, ANY_OBJECT, outline, typed, typed_variant
 from scorebook.operators.reshape import flatten
 from scorebook.plans.oversized import LONG_DIGITS, parse_by_document
 from scorebook.schemas.documents import ROOTS
@@ -124,5 +124,7 @@ def scan_documents(files: DataFrame, roots: Mapping[str, str] = ROOTS) -> DataFr
 def type_documents(raw: DataFrame) -> DataFrame:
     """Rows of the raw table with their variant roots converted to the declared document schema."""
     roots = DataType.fromDDL(struct_of(ROOTS))
-    outlined = raw.withColumns({root.name: F.col(root.name).try_cast(outline(root.dataType)) for root in roots})
-    return outlined.withColumns({root.name: typed(root.name, root.dataType) for root in roots})
+    small = [root for root in roots if root.name != "innings"]
+    outlined = raw.withColumns({root.name: F.col(root.name).try_cast(outline(root.dataType)) for root in small})
+    columns = {root.name: typed(root.name, root.dataType) for root in small}
+    return outlined.withColumns(columns | {"innings": typed_variant("innings", roots["innings"].dataType)})

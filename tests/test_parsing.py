@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from scorebook.adhoc.files import landed_roots
+from scorebook.functions import variants
 from scorebook.plans.parsing import scan_documents, split_documents, type_documents
 from scorebook.plans.raw import load_files
 from scorebook.quality.landed import document_overview
@@ -162,3 +163,27 @@ def test_a_landing_folder_reads_like_a_table_of_files(spark, tmp_path):
 
 def test_an_empty_landing_folder_loads_nothing(spark, tmp_path, warehouse):
     assert load_files(read_landing(spark, str(tmp_path)), warehouse) == 0
+
+
+def test_well_typed_innings_are_not_converted_leaf_by_leaf(spark, warehouse, monkeypatch):
+    document = match()
+    document["innings"][1] |= {"team": "null", "target": {"overs": 19.5}, "powerplays": [{"from": 0.1, "type": "x"}]}
+    files = files_of(spark, {"a": document})
+    load_files(files, warehouse)
+    expected = scan_documents(files).select("innings").collect()
+    monkeypatch.setattr(variants, "_leaf_conversion", lambda value, kind: f"CAST(NULL AS {kind.simpleString()})")
+    assert type_documents(warehouse.read(RAW_MATCHES)).select("innings").collect() == expected
+
+
+def test_one_odd_value_among_well_typed_balls_is_still_typed_strictly(spark, warehouse):
+    text = json.dumps(match())
+    values = ["2.0", "2e0", "2.5", "true", '"-3"', '" 3"', '"07"', '""', '"null"', "null", "7", "9" * 20, "[]", "{}"]
+    values += ["[1]", '{"a": 1}', '{"a: BIGINT, b": true}', "[null]"]
+    fields = ['"batter": 4', '"bowler": "B3"', '"wides": 1', '"over": 1', '"name": "B1"', '"team": "Beta"']
+    fields += ['"extras": {"wides": 1}', '"fielders": [{"name": "B1"}]']
+    assert all(field in text for field in fields)
+    texts = [text.replace(field, f"{field.partition(':')[0]}: {value}", 1) for field in fields for value in values]
+    files = files_of(spark, {str(number): each for number, each in enumerate(texts)})
+    assert load_files(files, warehouse) == len(texts)
+    found = type_documents(warehouse.read(RAW_MATCHES)).select("stg_file_name", "innings")
+    assert dict(found.collect()) == dict(scan_documents(files).select("file_name", "innings").collect())
